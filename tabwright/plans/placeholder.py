@@ -1,0 +1,90 @@
+"""Labelled stand-in purchases for any table of keys, to try the purchase jobs before real data arrives.
+
+The labels depend on the features, so that a model has something to find.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tabwright.domains import purchases
+from tabwright.functions.columns import all_finite
+from tabwright.operators.quantiles import exact_limits
+from tabwright.operators.sampling import Sampler, added_weights, bell_weights, looked_up
+
+SAMPLER = Sampler([purchases.ID])
+
+# Distributions of the features.
+GENDER_SHARES = {"M": 0.55, "F": 0.45}
+CITY_SHARES = {"A": 0.3, "B": 0.4, "C": 0.3}
+INTEGER_RANGES = {"occupation": (0, 20), "stay_years": (0, 4), "marital_status": (0, 1), "quantity": (1, 5)}
+LOG_AMOUNT_MEAN, LOG_AMOUNT_DEVIATION = 6.0, 0.6
+
+# Age rises with the occupation code and with marriage; the deviation is in age groups.
+MARRIAGE_SHIFT = 0.30
+AGE_DEVIATION = 0.9
+
+# Label weights in hundredths, in the order of each target's labels. No label falls below the floor.
+WEIGHT_FLOOR = 1
+PAYMENT_BY_CITY = {"A": (50, 20, 16, 7, 7), "B": (28, 24, 27, 11, 10), "C": (12, 16, 30, 27, 15)}
+PAYMENT_BY_BAND = {"high": (30, 0, -12, -12, 0), "low": (-22, 0, 22, 12, 0)}
+PRODUCT_BY_GENDER = {"M": (26, 4, 8, 8, 2, 6, 46), "F": (6, 34, 10, 8, 36, 4, 2)}
+PRODUCT_BY_AGE = {
+    "0-17": (6, 0, -4, -3, 0, 25, 0),
+    "18-25": (10, 8, -4, -3, 6, 0, 6),
+    "26-35": (6, 5, 3, 0, 5, -2, 3),
+    "36-45": (0, 0, 10, 6, 0, 2, -3),
+    "46-50": (-4, -4, 14, 10, -1, -3, -4),
+    "51-55": (-5, -5, 16, 12, -2, -4, -5),
+    "55+": (-5, -5, 14, 20, -3, -5, -5),
+}
+# Per column: the value from which a boost applies, and the boost.
+PRODUCT_BOOSTS = {"occupation": (14, (0, 0, 6, 0, 0, 0, 5)), "quantity": (4, (0, 0, 4, 8, 0, 0, 0))}
+
+
+def draw_features(keys: DataFrame, sampler: Sampler = SAMPLER) -> DataFrame:
+    """Each key with seven independently drawn features."""
+    drawn = {
+        "gender": sampler.category("gender", GENDER_SHARES),
+        "city_category": sampler.category("city_category", CITY_SHARES),
+        "purchase_amount": sampler.log_normal("purchase_amount", LOG_AMOUNT_MEAN, LOG_AMOUNT_DEVIATION),
+        **{name: sampler.integer(name, *limits) for name, limits in INTEGER_RANGES.items()},
+    }
+    return keys.select(*sampler.keys, *(drawn[name].alias(name) for name in purchases.FEATURES.names))
+
+
+def draw_age_group(rows: DataFrame, sampler: Sampler = SAMPLER) -> DataFrame:
+    """Probabilities and a ``drawn`` age group, for rows whose occupation and marital status are 0 or more."""
+    occupation, married, labels = F.col("occupation"), F.col("marital_status"), purchases.LABELS["age_group"]
+    seniority = occupation / INTEGER_RANGES["occupation"][1] + MARRIAGE_SHIFT * married
+    weights = bell_weights(seniority, len(labels), AGE_DEVIATION)
+    return sampler.with_label(rows.where((occupation >= 0) & (married >= 0)), "age_group", labels, weights)
+
+
+def draw_payment_method(rows: DataFrame, sampler: Sampler = SAMPLER) -> DataFrame:
+    """Probabilities and a ``drawn`` payment method, for rows with a known city and a finite amount."""
+    city, labels = F.col("city_category"), purchases.LABELS["payment_method"]
+    band = exact_limits(rows, "purchase_amount").band()
+    vectors = [looked_up(city, PAYMENT_BY_CITY), looked_up(band, PAYMENT_BY_BAND)]
+    known = rows.where(city.isin(*PAYMENT_BY_CITY) & all_finite(["purchase_amount"]))
+    return sampler.with_label(known, "payment_method", labels, added_weights(vectors, len(labels), WEIGHT_FLOOR))
+
+
+def draw_product_category(rows: DataFrame, sampler: Sampler = SAMPLER) -> DataFrame:
+    """Probabilities and a ``drawn`` product category, for rows with a known gender and age group."""
+    gender, age_group, labels = F.col("gender"), F.col("age_group"), purchases.LABELS["product_category"]
+    boosts = [F.when(F.col(name) >= start, F.lit(list(boost))) for name, (start, boost) in PRODUCT_BOOSTS.items()]
+    vectors = [looked_up(gender, PRODUCT_BY_GENDER), looked_up(age_group, PRODUCT_BY_AGE), *boosts]
+    known = rows.where(gender.isin(*PRODUCT_BY_GENDER) & age_group.isin(*PRODUCT_BY_AGE))
+    return sampler.with_label(known, "product_category", labels, added_weights(vectors, len(labels), WEIGHT_FLOOR))
+
+
+def placeholder_purchases(keys: DataFrame, sampler: Sampler = SAMPLER) -> DataFrame:
+    """A complete labelled purchase for each key."""
+    rows = draw_features(keys, sampler)
+    for target, draw in (
+        ("age_group", draw_age_group),
+        ("payment_method", draw_payment_method),
+        ("product_category", draw_product_category),
+    ):
+        rows = draw(rows, sampler).select(*rows.columns, F.col("drawn").alias(target))
+    return rows.select(*sampler.keys, *purchases.FEATURES.columns)

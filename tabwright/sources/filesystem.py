@@ -1,0 +1,54 @@
+"""The few file operations that DataFrames do not offer, through Hadoop so that any of Spark's paths work."""
+
+from pyspark.sql import SparkSession
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything lies at ``path``, which may be a pattern."""
+    return bool(glob(spark, path))
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    files, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in files.globStatus(location) or ()]
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    files, location = _locate(spark, path)
+    return files.isFile(location)
+
+
+def first_data_file(spark: SparkSession, path: str) -> str | None:
+    """The name of one file at or under ``path`` that Spark would read, without listing the others."""
+    for match in glob(spark, path):
+        files, location = _locate(spark, match)
+        listing = files.listFiles(location, True)
+        while listing.hasNext():
+            name = listing.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                return name
+    return None
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    files, location = _locate(spark, path)
+    stream = files.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a UTF-8 file; fails if it exists."""
+    files, location = _locate(spark, path)
+    stream = files.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
