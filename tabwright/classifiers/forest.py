@@ -1,33 +1,48 @@
-"""Random forests, grown by Spark ML."""
+"""Random forests, grown by Spark ML and kept as a table of nodes."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import ClassVar
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.errors import TooLarge
 from tabwright.functions.hashing import uniform
+from tabwright.operators.matrices import from_matrix, to_matrix
 from tabwright.operators.points import PointSet
-from tabwright.runtime import SEED, cached, concurrently
-from tabwright.sources.documents import read_document, write_document
+from tabwright.runtime import SEED, cached, concurrently, scratch_path
+from tabwright.sources.documents import require_saved
 
-MIN_ROWS_PER_GROVE = 20_000
-MAX_GROVES = 10
+# Trees are grown in groves, side by side: one grove for each this many rows times trees, up to a limit.
+ROW_TREES_PER_GROVE = 200_000
+MAX_GROVES = 8
 
-MIN_ROWS_PER_PARTITION = 3_000
-MAX_ROWS_PER_PARTITION = 250_000
-SMALL_PARTITION_COUNT = 8
+MIN_ROWS_PER_PART = 14_000
+ROWS_PER_PARTITION = 100_000
 
 # Weights on this grid add up exactly, so the order in which tasks finish cannot tip a split.
 WEIGHT_GRID = 2.0**-20
 
+# The most that is broadcast for scoring, in nodes times classes; some 800 MB.
+MAX_MODEL_CELLS = 100_000_000
+
+# The part of a forest saved by Spark ML that prediction needs. Nodes are numbered depth first within each tree.
+SPARK_ML_NODES = (
+    "treeID int, nodeData struct<id: int, impurityStats: array<double>, leftChild: int, rightChild: int, "
+    "split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>, grove int"
+)
+
 
 @dataclass(frozen=True)
 class RandomForest:
@@ -36,7 +51,7 @@ class RandomForest:
     ``balanced`` weighs each row by n / (K * n_class), so that rare classes count as much as common ones.
 
     Spark ML's time and memory grow with rows times trees, while a tree of limited depth stops gaining from
-    more rows. So a large table is dealt at random into up to ``max_groves`` equal parts, and each part grows
+    more rows. So a large table is dealt at random into up to ``max_parts`` equal parts, and each part grows
     its share of the trees (Chawla et al., "Learning Ensembles from Bites", 2004). Every row is used.
     """
 
@@ -46,30 +61,33 @@ class RandomForest:
     max_depth: int = 8
     min_leaf_rows: int = 1
     balanced: bool = False
-    max_groves: int = MAX_GROVES
+    max_parts: int = MAX_GROVES
     seed: int = SEED
 
     def fit(self, points: PointSet, class_sizes: Sequence[int]) -> Forest:
-        n_groves = max(1, min(points.n_rows // MIN_ROWS_PER_GROVE, self.max_groves, self.n_trees))
-        jobs = [partial(self._grow, points, class_sizes, grove, n_groves) for grove in range(n_groves)]
-        return Forest(concurrently(points.frame.sparkSession, jobs), len(class_sizes))
-
-    def _grow(
-        self, points: PointSet, class_sizes: Sequence[int], grove: int, n_groves: int
-    ) -> RandomForestClassificationModel:
+        spark = points.frame.sparkSession
+        folder = scratch_path(spark, "forest")
+        n_groves = min(math.ceil(points.n_rows * self.n_trees / ROW_TREES_PER_GROVE), MAX_GROVES, self.n_trees)
+        n_parts = max(1, min(points.n_rows // MIN_ROWS_PER_PART, self.max_parts, n_groves))
+        with ExitStack() as caches:
+            parts = [caches.enter_context(cached(self._part(points, class_sizes, n, n_parts))) for n in range(n_parts)]
+            jobs = [partial(self._grow, parts[grove % n_parts], grove, n_groves, folder) for grove in range(n_groves)]
+            concurrently(spark, jobs)
+        return Forest.from_spark_ml(spark, folder)
+
+    def _part(self, points: PointSet, class_sizes: Sequence[int], part: int, n_parts: int) -> DataFrame:
+        dealt = points.frame.where(F.floor(uniform(points.ids, "forest", self.seed) * n_parts) == part)
         # The bootstrap is seeded per partition, so the layout is made a function of the rows alone.
-        n_partitions = max(
-            min(SMALL_PARTITION_COUNT, math.ceil(points.n_rows / MIN_ROWS_PER_PARTITION)),
-            math.ceil(points.n_rows / MAX_ROWS_PER_PARTITION),
-        )
-        dealt = points.frame.where(F.floor(uniform(points.ids, "grove", self.seed) * n_groves) == grove)
-        ordered = dealt.repartition(math.ceil(n_partitions / n_groves), *points.ids).sortWithinPartitions(*points.ids)
-        classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(class_sizes))}}
-        examples = ordered.select(
+        n_partitions = math.ceil(points.n_rows / n_parts / ROWS_PER_PARTITION)
+        ordered = dealt.repartition(n_partitions, *points.ids).sortWithinPartitions(*points.ids)
+        classes = {"ml_attr": {"type": "nominal", "num_vals": len(class_sizes)}}
+        return ordered.select(
             array_to_vector("features").alias("features"),
             F.col("class_no").cast("double").alias("label", metadata=classes),
             F.get(F.lit(self._weights(class_sizes)), "class_no").alias("weight"),
         )
+
+    def _grow(self, examples: DataFrame, grove: int, n_groves: int, folder: str) -> None:
         learner = RandomForestClassifier(
             numTrees=len(range(grove, self.n_trees, n_groves)),
             maxDepth=self.max_depth,
@@ -79,10 +97,9 @@ class RandomForest:
             # Remembering each row's node spares shipping the growing trees with every task.
             cacheNodeIds=True,
             checkpointInterval=-1,
-            seed=self.seed + grove * n_partitions,
+            seed=int(np.random.default_rng([self.seed, grove]).integers(2**31)),
         )
-        with cached(examples):
-            return learner.fit(examples)
+        learner.fit(examples).save(f"{folder}/grove={grove}")
 
     def _weights(self, class_sizes: Sequence[int]) -> list[float]:
         if not self.balanced:
@@ -93,31 +110,73 @@ class RandomForest:
 
 @dataclass(frozen=True)
 class Forest:
-    """Groves of trees. A class's probability is the mean of its leaf shares over all trees."""
+    """A class's probability is the mean, over all trees, of its share of the leaf that a row reaches.
 
-    groves: Sequence[RandomForestClassificationModel]
-    n_classes: int
+    ``nodes`` has ``tree``, ``node``, ``feature``, ``threshold``, the children ``left`` and ``right`` (for a leaf,
+    itself) and the class ``weights``. As flat arrays, broadcast once, they load and predict many times faster
+    than Spark ML's model, whose objects are serialised anew for every task.
+    """
 
-    @property
-    def n_trees(self) -> int:
-        return sum(grove.getNumTrees for grove in self.groves)
+    nodes: DataFrame
+
+    @classmethod
+    def from_spark_ml(cls, spark: SparkSession, folder: str) -> Forest:
+        """Merge the forests that Spark ML saved as ``grove=<number>`` in ``folder``."""
+        saved = spark.read.schema(SPARK_ML_NODES).option("basePath", folder).parquet(f"{folder}/grove=*/data")
+        return cls(
+            saved.select("grove", "treeID", "nodeData.*").selectExpr(
+                f"treeID * {MAX_GROVES} + grove AS tree",
+                "id AS node",
+                "greatest(split.featureIndex, 0) AS feature",
+                "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
+                "if(leftChild < 0, id, leftChild) AS left",
+                "if(rightChild < 0, id, rightChild) AS right",
+                "impurityStats AS weights",
+            )
+        )
 
     def probabilities(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        scored = rows.select(*keep, array_to_vector("features").alias("features"))
-        votes = [f"_votes_{number}" for number in range(len(self.groves))]
-        for name, grove in zip(votes, self.groves):
-            only_votes = {grove.rawPredictionCol: name, grove.probabilityCol: "", grove.predictionCol: ""}
-            scored = grove.transform(scored, only_votes).withColumn(name, vector_to_array(name))
-        sums = [" + ".join(f"{name}[{class_no}]" for name in votes) for class_no in range(self.n_classes)]
-        shares = ", ".join(f"least(({total}) / {self.n_trees}, 1D)" for total in sums)
-        return scored.select(*keep, F.expr(f"array({shares})").alias("probabilities"))
+        shared = self._broadcast
+
+        @F.arrow_udf("array<double>")
+        def predict(features: pa.Array) -> pa.Array:
+            return from_matrix(_mean_shares(shared.value, to_matrix(features)))
+
+        return rows.select(*keep, predict("features").alias("probabilities"))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        concurrently(spark, [partial(grove.save, f"{path}/grove-{n}") for n, grove in enumerate(self.groves)])
-        write_document(spark, f"{path}/forest.json", {"n_groves": len(self.groves), "n_classes": self.n_classes})
+        self.nodes.write.parquet(f"{path}/nodes")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Forest:
-        saved = read_document(spark, f"{path}/forest.json", "forest")
-        jobs = [partial(RandomForestClassificationModel.load, f"{path}/grove-{n}") for n in range(saved["n_groves"])]
-        return cls(concurrently(spark, jobs), saved["n_classes"])
+        return cls(spark.read.parquet(require_saved(spark, f"{path}/nodes", "forest")))
+
+    @cached_property
+    def _broadcast(self) -> Broadcast:
+        if self.nodes.agg(F.sum(F.size("weights"))).first()[0] > MAX_MODEL_CELLS:
+            raise TooLarge("The forest is too large to broadcast. Grow fewer or shallower trees.")
+        table = self.nodes.toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
+        starts = np.flatnonzero(table["node"].to_numpy() == 0)
+        trees = [_tree_arrays(table[start:end]) for start, end in zip(starts, [*starts[1:], len(table)])]
+        return self.nodes.sparkSession.sparkContext.broadcast(trees)
+
+
+def _tree_arrays(nodes: pa.Table) -> tuple[np.ndarray, ...]:
+    """One tree's features, thresholds, interleaved left and right children, and class shares, by node number."""
+    children = np.column_stack([nodes["left"], nodes["right"]]).ravel().astype(np.intp)
+    weights = to_matrix(nodes["weights"])
+    totals = weights.sum(axis=1, keepdims=True)
+    # The bootstrap of a very small table can be empty; such a tree has no opinion.
+    shares = np.divide(weights, totals, out=np.full_like(weights, 1 / weights.shape[1]), where=totals > 0)
+    return np.array(nodes["feature"], np.intp), np.array(nodes["threshold"]), children, shares
+
+
+def _mean_shares(trees: Sequence[tuple[np.ndarray, ...]], rows: np.ndarray) -> np.ndarray:
+    values, row_starts, votes = rows.ravel(), np.arange(len(rows)) * rows.shape[1], 0
+    for features, thresholds, children, shares in trees:
+        previous, node = None, np.zeros(len(rows), np.intp)
+        while not np.array_equal(node, previous):
+            goes_right = values.take(row_starts + features.take(node)) > thresholds.take(node)
+            previous, node = node, children.take(2 * node + goes_right)
+        votes += shares.take(node, axis=0)
+    return votes / votes.sum(axis=1, keepdims=True)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.classifiers.base import Learner, Scorer
@@ -61,15 +61,14 @@ class Classifier:
         scored = self.scorer.probabilities(self.preprocessor.transform(rows), keep)
         rounded = F.transform("probabilities", comparable)
         place = (F.array_position("_rounded", F.array_max("_rounded")) - 1).cast("int")
-        verdict = {"predicted": self._label(place), "confidence": F.get("probabilities", place)}
+        verdict = {"predicted": F.get(F.lit(self.classes), place), "confidence": F.get("probabilities", place)}
         return scored.withColumn("_rounded", rounded).withColumns(verdict).drop("_rounded")
 
     def class_probabilities(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row per row and class: ``keep``, ``label``, ``probability`` and ``is_predicted``."""
-        long = self.predict(rows, keep).select(*keep, "predicted", F.posexplode("probabilities").alias("place", "p"))
-        label = self._label(F.col("place"))
-        is_predicted = label == F.col("predicted")
-        return long.select(*keep, label.alias("label"), F.col("p").alias("probability"), is_predicted.alias("is_predicted"))
+        by_label = F.explode(F.map_from_arrays(F.lit(self.classes), "probabilities")).alias("label", "probability")
+        long = self.predict(rows, keep).select(*keep, "predicted", by_label)
+        return long.withColumn("is_predicted", F.col("label") == F.col("predicted")).drop("predicted")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write to a new folder. The description goes last, so a model that has one is whole."""
@@ -82,6 +81,3 @@ class Classifier:
         description = read_document(spark, f"{path}/classifier.json", "classifier")
         name, preprocessor = description["name"], Preprocessor.from_document(description["preprocessor"])
         return cls(name, preprocessor, description["classes"], SCORERS[name].load(spark, f"{path}/scorer"))
-
-    def _label(self, place: Column) -> Column:
-        return F.get(F.lit(self.classes), place)

@@ -8,6 +8,7 @@ from tabwright.operators.spec import NUMERIC, FeatureSpec
 from tabwright.sources.csv_files import CsvLayout
 
 LABEL = "quality"
+GRADES = range(3, 10)
 TEST_SHARE = 0.2
 
 # The source of a sample, which is also a feature. Sample ids are unique within a source only.

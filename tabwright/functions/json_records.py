@@ -1,44 +1,44 @@
-"""Strict reading of JSON objects held in a text column."""
+"""Strict reading of JSON objects held in a text column, with one parse per record.
 
-from collections.abc import Iterable
+Spark's parser is lenient in two ways that matter for validation. It ignores whatever follows the first value,
+so the text is parsed inside an array that ends in a seal, its own hash, which is reached only if nothing trails
+the object. And it reads 1 and "1" as the same text, so string values are tagged beforehand.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VariantType
+import math
 
-STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tabwright.functions.columns import with_column_once
 
-def object_keys(text: Column) -> Column:
-    """The top-level keys, or null unless the text is exactly one well-formed JSON object.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+ENVELOPE = "parts array<map<string, string>>, broken string"
 
-    Spark's parser stops at the end of the first value and ignores what follows. So the text is parsed
-    inside an array that ends in a seal, its own hash, which is reached only if nothing trails the object.
-    """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit('{"parts":['), text, F.lit(',{"seal":'), seal, F.lit("}]}"))
-    schema = "parts array<map<string,string>>, broken string"
-    parsed = F.from_json(sealed, schema, {**STRICT, "columnNameOfCorruptRecord": "broken"})
+TEXT_TAG = "$"
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+# Skips keys and all that is outside of strings; then group 1 ends just inside the opening quote of a value.
+_UP_TO_STRING_VALUE = rf'\G((?:[^"]++|"{_STRING_BODY}"\s*+:)*+")({_STRING_BODY}"?)'
 
-    def keys_if_intact(envelope: Column) -> Column:
-        parts = envelope["parts"]
-        intact = envelope["broken"].isNull() & (F.get(parts, 1)["seal"] == seal)
-        return F.when(intact, F.map_keys(F.get(parts, 0)))
 
-    return F.transform(F.array(parsed), keys_if_intact)[0]
+def with_json_object(frame: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add a map from the top-level keys to values for ``as_number`` and ``as_text``.
 
-
-def object_values(text: Column, keys: Iterable[str]) -> Column:
-    """A struct of the values under ``keys``, each a variant that remembers its JSON type."""
-    return F.from_json(text, StructType([StructField(key, VariantType()) for key in keys]), STRICT)
+    It is null unless ``text`` is exactly one well-formed JSON object.
+    """
+    tagged = F.regexp_replace(text, _UP_TO_STRING_VALUE, rf"$1\{TEXT_TAG}$2")
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit('{"parts":['), tagged, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    parsed, parts = with_column_once(frame, name, F.from_json(sealed, ENVELOPE, STRICT)), F.col(name)["parts"]
+    intact = F.col(name)["broken"].isNull() & (F.get(parts, 1)["seal"] == seal)
+    return with_column_once(parsed, name, F.when(intact, F.get(parts, 0)))
 
 
 def as_number(value: Column) -> Column:
     """A finite JSON number as a double. Anything else is null, a number in quotes included."""
-    number = value.try_cast("double")
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN") & (F.abs(number) < float("inf")), number)
+    return F.nullif(F.nullif(value.try_cast("double"), F.lit(math.inf)), F.lit(-math.inf))
 
 
 def as_text(value: Column) -> Column:
     """A JSON string, decoded. Anything else is null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    return F.when(value.startswith(TEXT_TAG), F.substr(value, F.lit(len(TEXT_TAG) + 1)))

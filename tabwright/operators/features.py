@@ -57,8 +57,15 @@ class Preprocessor:
         flags = [f"double({quoted(name)}) AS {quoted(name)}" for name in self.spec.flags]
         return [F.expr(sql) for sql in scaled + flags]
 
+    def coordinates(self) -> list[Column]:
+        """The entries of ``vector`` as separate columns."""
+        matches = [F.col(name).eqNullSafe(value) for name, values in self.categories.items() for value in values]
+        return [match.cast("double") for match in matches] + self.numbers()
+
     def vector(self) -> Column:
         """The model input, named ``features``: the indicators of each categorical feature, then ``numbers``."""
+        if all(len(values) <= UNROLLED_CATEGORIES for values in self.categories.values()):
+            return F.array(*self.coordinates()).alias("features")
         blocks = [indicators(name, values).cast("array<double>") for name, values in self.categories.items()]
         return F.concat(*blocks, F.array(*self.numbers())).alias("features")
 

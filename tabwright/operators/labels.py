@@ -55,8 +55,8 @@ class LabelDomains:
 
     def seen_in(self, labels: DataFrame) -> LabelDomains:
         """The part of the domains that occurs in a table of ``target`` and ``label``."""
-        listed = labels.select("target", "label").join(F.broadcast(self.table(labels.sparkSession)), ["target", "label"])
-        return LabelDomains.from_table(listed.distinct())
+        listed = labels.join(F.broadcast(self.table(labels.sparkSession)), ["target", "label"])
+        return LabelDomains.from_table(listed.select("target", "label", "label_no").distinct())
 
     def strays_in(self, labels: DataFrame) -> DataFrame:
         """The rows of a table of ``target`` and ``label`` whose label is not listed for their target."""

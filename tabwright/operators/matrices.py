@@ -7,7 +7,8 @@ import numpy as np
 import pyarrow as pa
 
 # Distances are computed this many at a time, which keeps them in the processor's cache.
-CHUNK_CELLS = 2**17
+CHUNK_CELLS = 2**16
+CHUNK_COLUMNS = 2**10
 MIN_CHUNK_ROWS = 16
 
 
@@ -36,20 +37,26 @@ def from_bytes(data: bytes) -> np.ndarray:
 def squared_distances(rows: np.ndarray, others: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
     """Squared distances from ``rows`` to all ``others``, for one slice of the rows at a time.
 
-    Each slice is a single matrix product. That loses the last digits, so a distance near 0 may be negative.
+    Each slice is a single matrix product, into memory that the next slice reuses. The product loses the last
+    digits, so a distance near 0 may be negative.
     """
     left = np.column_stack([rows, squared_norms(rows), np.ones(len(rows))])
-    right = np.vstack([-2 * others.T, np.ones(len(others)), squared_norms(others)])
+    right = np.ascontiguousarray(np.vstack([-2 * others.T, np.ones(len(others)), squared_norms(others)]))
     step = max(MIN_CHUNK_ROWS, CHUNK_CELLS // len(others))
-    for start in range(0, len(rows), step):
-        part = slice(start, start + step)
-        yield part, left[part] @ right
+    buffer = np.empty((step, len(others)))
+    for part in slices(len(rows), step):
+        yield part, np.matmul(left[part], right, out=buffer[: part.stop - part.start])
 
 
-def distances(rows: np.ndarray, others: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """As ``squared_distances``, unsquared."""
-    for part, squared in squared_distances(rows, others):
-        yield part, np.sqrt(np.abs(squared, out=squared), out=squared)
+def distances(rows: np.ndarray, others: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
+    """All distances between ``rows`` and ``others``, for a slice of each at a time."""
+    for columns in slices(len(others), CHUNK_COLUMNS):
+        for part, squared in squared_distances(rows, others[columns]):
+            yield part, columns, np.sqrt(np.abs(squared, out=squared), out=squared)
+
+
+def slices(length: int, step: int) -> Iterator[slice]:
+    return (slice(start, min(start + step, length)) for start in range(0, length, step))
 
 
 def squared_norms(rows: np.ndarray) -> np.ndarray:
@@ -60,5 +67,4 @@ def nearest_centre(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The index of each row's nearest centre; ties go to the lowest."""
     half_norms = squared_norms(centres) / 2
     step = max(MIN_CHUNK_ROWS, CHUNK_CELLS // len(centres))
-    parts = [(half_norms - rows[start : start + step] @ centres.T).argmin(axis=1) for start in range(0, len(rows), step)]
-    return np.concatenate(parts)
+    return np.concatenate([(half_norms - rows[part] @ centres.T).argmin(axis=1) for part in slices(len(rows), step)])

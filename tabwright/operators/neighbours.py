@@ -25,8 +25,8 @@ from tabwright.functions.columns import TIE_DECIMALS
 from tabwright.functions.hashing import bucket, every_bucket
 from tabwright.operators.kmeans import refine_centres
 from tabwright.operators.matrices import nearest_centre, squared_distances, squared_norms, to_matrix
-from tabwright.operators.points import PointSet, spread
-from tabwright.runtime import ROWS_PER_TILE, SEED, materialize, small_table
+from tabwright.operators.points import PointSet
+from tabwright.runtime import ROWS_PER_TILE, SEED, materialize, small_table, spread
 
 CELLS_PER_TILE = 8
 MAX_CELLS = 65_536
@@ -60,8 +60,10 @@ class NeighbourIndex:
 
         # Ties go to the lowest ids, so only the first k copies of a vector can ever be neighbours.
         # Spark applies this limit before the shuffle too, so a hot vector never reaches one task whole.
-        copy_no = F.row_number().over(Window.partitionBy("features").orderBy("neighbour"))
-        candidates = rows.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k).drop("copy_no")
+        # Leading with the hash lets the sort compare one number instead of two arrays.
+        copy_no = F.row_number().over(Window.partitionBy("hash", "features").orderBy("neighbour"))
+        numbered = rows.withColumn("hash", F.xxhash64("features")).withColumn("copy_no", copy_no)
+        candidates = numbered.where(F.col("copy_no") <= k).select(*rows.columns)
         pivots = _choose_pivots(points, min(MAX_CELLS, math.ceil(CELLS_PER_TILE * points.n_rows / tile)), k, seed)
         placed = materialize(_with_cell(candidates, pivots))
         sizes = dict(placed.groupBy("cell").count().collect())
@@ -73,13 +75,14 @@ class NeighbourIndex:
         ``queries`` have ``features``, and ``keep`` includes their unique ids. Distances tie at 9 decimals.
         With ``reach`` below 1 the search is approximate: it skips cells beyond that share of the bound.
         """
-        asked = materialize(queries.select(F.struct(*keep).alias("query"), "features"))
+        asked = queries.select(F.struct(*keep).alias("query"), "features")
         schema = StructType([asked.schema["query"], self.rows.schema["neighbour"]])
         schema = schema.add("distance", "double").add("rounded", "double").add("neighbour_no", "integer")
         found = self._search_cells(asked, schema, reach) if len(self.pivots) else self._search_broadcast(asked, schema)
         return found.select("query.*", "neighbour_no", "neighbour", "distance")
 
     def _search_broadcast(self, asked: DataFrame, schema: StructType) -> DataFrame:
+        asked = materialize(asked)
         n_tasks = math.ceil(asked.count() * sum(self.cell_sizes) / MIN_DISTANCES_PER_TASK)
         return spread(asked, n_tasks).mapInArrow(partial(_search_batches, self._broadcast, self.k), schema)
 
@@ -156,9 +159,9 @@ def _plan_visits(pivots: np.ndarray, k: int, reach: float, queries: pa.Table, ro
         visitor, cell = np.nonzero(to_border <= reach * bounds[part, None])
         visitors.append(visitor + part.start)
         cells.append(cell)
-    visitor = np.concatenate(visitors)
+    visitor, cell = np.concatenate(visitors), np.concatenate(cells).astype(np.int32)
     visits = queries.select(["query", "features"]).take(visitor)
-    return visits.append_column("cell", [np.concatenate(cells).astype(np.int32)]).append_column("bound", [bounds[visitor]])
+    return visits.append_column("cell", [cell]).append_column("bound", [bounds[visitor]])
 
 
 def _search_batches(shared: Broadcast, k: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame
 
 from tabwright.functions.hashing import uniform
 from tabwright.operators.matrices import from_bytes, to_bytes, to_matrix
-from tabwright.runtime import cached
+from tabwright.runtime import cached, spread
 
 Statistic = Callable[[np.ndarray], np.ndarray]
 
 # Below this, starting a Python task costs more than its rows do.
-MIN_ROWS_PER_TASK = 2_500
+MIN_ROWS_PER_TASK = 5_000
+SUBSET_ROWS_PER_TASK = 50_000
 
 # No task, nor the application itself, ever adds up more partial sums than this.
 FAN_IN = 32
@@ -38,15 +39,17 @@ class PointSet:
     blocks: DataFrame | None = None
 
     def subset(self, size: int, purpose: str, seed: int) -> PointSet:
-        """About ``size`` rows chosen by the hash of their ids, still distributed."""
+        """About ``size`` rows chosen by the hash of their ids, in as many partitions as suit that size."""
         if size >= self.n_rows:
             return self
-        return PointSet(self.frame.where(uniform(self.ids, purpose, seed) < size / self.n_rows), self.ids, size)
+        chosen = self.frame.where(uniform(self.ids, purpose, seed) < size / self.n_rows)
+        return PointSet(chosen.repartition(math.ceil(size / SUBSET_ROWS_PER_TASK), *self.ids), self.ids, size)
 
     def sample(self, size: int, purpose: str, seed: int) -> np.ndarray:
         """A matrix of at most ``size`` rows in random order, the same for any layout of the table."""
-        ample = self.subset(size + 8 * math.isqrt(size) + 32, purpose, seed).frame
-        chosen = ample.orderBy(uniform(self.ids, purpose, seed)).limit(size)
+        # The filter leaves a few more than enough, so that no task has to offer ``size`` rows of its own.
+        draw, ample = uniform(self.ids, purpose, seed), size + 8 * math.isqrt(size) + 32
+        chosen = self.frame.where(draw < ample / self.n_rows).orderBy(draw).limit(size)
         return to_matrix(chosen.select("features").toArrow()["features"])
 
     @contextmanager
@@ -64,7 +67,7 @@ class PointSet:
         sums, n_sums = source.mapInArrow(partial(_sum_partition, statistic), PARTIAL_SUM), self._n_partitions
         while n_sums > FAN_IN:
             sums, n_sums = sums.groupBy("slot").applyInArrow(_sum_slot, PARTIAL_SUM), math.ceil(n_sums / FAN_IN)
-        return sum(from_bytes(row.total) for row in sums.collect())
+        return _added(sums.toArrow())
 
     @cached_property
     def _spread(self) -> DataFrame:
@@ -75,12 +78,6 @@ class PointSet:
         return self._spread.rdd.getNumPartitions()
 
 
-def spread(frame: DataFrame, n_tasks: int) -> DataFrame:
-    """Repartition a table that is small in bytes but heavy in work, if it would leave cores idle."""
-    n_tasks = min(n_tasks, frame.sparkSession.sparkContext.defaultParallelism)
-    return frame.repartition(n_tasks) if frame.rdd.getNumPartitions() < n_tasks else frame
-
-
 def _matrices(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     for batch in batches:
         if "block" in batch.column_names:
@@ -100,5 +97,8 @@ def _sum_partition(statistic: Statistic, batches: Iterable[pa.RecordBatch]) -> I
 
 
 def _sum_slot(sums: pa.Table) -> pa.Table:
-    total = sum(from_bytes(part.as_py()) for part in sums["total"])
-    return pa.table({"slot": [sums["slot"][0].as_py() // FAN_IN], "total": [to_bytes(total)]})
+    return pa.table({"slot": [sums["slot"][0].as_py() // FAN_IN], "total": [to_bytes(_added(sums))]})
+
+
+def _added(sums: pa.Table) -> np.ndarray:
+    return sum(from_bytes(part.as_py()) for part in sums["total"])

@@ -42,10 +42,8 @@ class Projection:
     def coordinates(self) -> list[Column]:
         """``pc1``, ``pc2`` and so on, from ``features``. Unlike Spark ML's PCA, they are centred."""
         centred = [f"(features[{i}] - {double_sql(mean)})" for i, mean in enumerate(self.mean)]
-        return [
-            F.expr(" + ".join(f"{value} * {double_sql(loading)}" for value, loading in zip(centred, axis))).alias(f"pc{n}")
-            for n, axis in enumerate(self.axes, start=1)
-        ]
+        sums = [" + ".join(f"{x} * {double_sql(loading)}" for x, loading in zip(centred, axis)) for axis in self.axes]
+        return [F.expr(sql).alias(f"pc{number}") for number, sql in enumerate(sums, start=1)]
 
 
 def _products(rows: np.ndarray) -> np.ndarray:

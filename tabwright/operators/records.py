@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import with_column_once
-from tabwright.functions.json_records import as_number, as_text, object_keys, object_values
+from tabwright.functions.json_records import as_number, as_text, with_json_object
 from tabwright.operators.spec import FeatureSpec, require_columns
 from tabwright.operators.validation import ERROR
 
@@ -38,12 +38,12 @@ class RecordFormat:
 
         wrong_keys = F.concat(findings(self._missing(), "missing_column"), findings(self._extra(), "extra_column"))
         found = F.coalesce(wrong_keys, findings(F.lit(["payload"]), "unreadable"))
-        return self._with_keys(records).select(*ids, F.inline(found), F.lit(ERROR).alias("severity"))
+        return self._parsed(records).select(*ids, F.inline(found), F.lit(ERROR).alias("severity"))
 
     def align(self, records: DataFrame) -> DataFrame:
         """The records whose keys are right, with a typed column per feature; null for a value of the wrong type."""
-        sound = self._with_keys(records).where(self._has_right_keys())
-        return self._with_values(sound).drop("_keys", "payload")
+        sound = self._parsed(records).where(self._has_right_keys())
+        return self._with_values(sound).drop("_record", "payload")
 
     def gate(self, records: DataFrame) -> DataFrame:
         """Add the typed features and a verdict to every record.
@@ -53,7 +53,7 @@ class RecordFormat:
         ``missing_keys`` and ``extra_keys`` explain 'columns', and ``empty_keys`` explains 'missing'.
         """
         empty = [F.when(F.isnull(name), self.keys[name]) for name in self.spec.numbers]
-        rule = F.when(F.isnull("_keys"), "unreadable").when(~self._has_right_keys(), "columns")
+        rule = F.when(F.isnull("_record"), "unreadable").when(~self._has_right_keys(), "columns")
         for name, values in self.allowed.items():
             rule = rule.when(F.isnull(name) | ~F.col(name).isin(*values), name)
         rule = rule.when(F.coalesce(*empty, F.lit(None)).isNotNull(), "missing")
@@ -67,29 +67,30 @@ class RecordFormat:
             "extra_keys": explaining("columns", F.sort_array(self._extra())),
             "empty_keys": explaining("missing", *empty),
         }
-        parsed = self._with_values(self._with_keys(records))
-        return parsed.withColumn("error_rule", rule).withColumns(verdict).drop("_keys")
+        parsed = self._with_values(self._parsed(records))
+        return parsed.withColumn("error_rule", rule).withColumns(verdict).drop("_record")
 
-    def _with_keys(self, records: DataFrame) -> DataFrame:
+    def _parsed(self, records: DataFrame) -> DataFrame:
         require_columns(records, ["payload"])
-        return with_column_once(records, "_keys", object_keys(F.col("payload")))
+        return with_json_object(records, "_record", F.col("payload"))
 
-    def _with_values(self, records: DataFrame) -> DataFrame:
-        parsed = with_column_once(records, "_values", object_values(F.col("payload"), self.keys.values()))
+    def _with_values(self, parsed: DataFrame) -> DataFrame:
         typed = [
-            (as_text if name in self.spec.categories else as_number)(F.col("_values")[key]).alias(name)
+            (as_text if name in self.spec.categories else as_number)(F.col("_record")[key]).alias(name)
             for name, key in self.keys.items()
         ]
-        return with_column_once(parsed, "_typed", F.struct(*typed)).select(*records.columns, "_typed.*")
+        return with_column_once(parsed, "_typed", F.struct(*typed)).select(*parsed.columns, "_typed.*")
 
     def _expected(self) -> Column:
         return F.lit(list(self.keys.values()))
 
     def _missing(self) -> Column:
-        return F.array_except(self._expected(), "_keys")
+        return F.array_except(self._expected(), F.map_keys("_record"))
 
     def _extra(self) -> Column:
-        return F.array().cast("array<string>") if self.allow_extra else F.array_except("_keys", self._expected())
+        if self.allow_extra:
+            return F.array().cast("array<string>")
+        return F.array_except(F.map_keys("_record"), self._expected())
 
     def _has_right_keys(self) -> Column:
         return F.array_size(self._missing()) + F.array_size(self._extra()) == 0

@@ -7,6 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabwright.functions.columns import with_column_once
 from tabwright.functions.hashing import normal, uniform
 from tabwright.runtime import SEED
 
@@ -37,7 +38,7 @@ class Sampler:
         names = [f"p{i}" for i in range(len(labels))]
         weighted = rows.withColumns(dict(zip(names, weights, strict=True))).withColumn("_sum", sum(map(F.col, names)))
         normalised = weighted.withColumns({p: F.col(p) / F.col("_sum") for p in names}).drop("_sum")
-        return normalised.withColumn("drawn", self.category(name, dict(zip(labels, map(F.col, names)))))
+        return with_column_once(normalised, "drawn", self.category(name, dict(zip(labels, map(F.col, names)))))
 
 
 def bell_weights(score: Column, n_labels: int, deviation: float) -> list[Column]:

@@ -53,9 +53,11 @@ class Segmentation:
         ``cluster_no`` is the nearest centre, ties to the lowest. ``nearest`` and ``second`` are the two smallest
         distances, and ``ratio`` is second over nearest, null on a centre. All are null for an incomplete row.
         """
-        featured = with_column_once(rows, "features", self.preprocessor.vector())
-        distances = F.expr(f"CAST(array({', '.join(map(_distance_sql, self.centres.values()))}) AS ARRAY<DOUBLE>)")
-        measured = featured.withColumn("distances", F.when(self.preprocessor.spec.is_usable(), distances))
+        # Without null checks, the code generated for the sums stays small enough for the JVM to compile.
+        point = {f"_x{i}": F.coalesce(value, F.lit(0.0)) for i, value in enumerate(self.preprocessor.coordinates())}
+        placed = rows.withColumns({"features": self.preprocessor.vector(), **point})
+        sums = F.expr(f"CAST(array({', '.join(map(_distance_sql, self.centres.values()))}) AS ARRAY<DOUBLE>)")
+        measured = with_column_once(placed, "distances", F.when(self.preprocessor.spec.is_usable(), sums)).drop(*point)
         nearest, second = F.array_min("distances"), F.get(F.sort_array("distances"), 1)
         place = (F.array_position("distances", nearest) - 1).cast("int")
         return measured.withColumns(
@@ -86,7 +88,7 @@ class Segmentation:
 
 def _distance_sql(centre: Sequence[float]) -> str:
     """The sum is written out, because array lambdas would take the stage out of generated code."""
-    return f"sqrt({' + '.join(f'pow(features[{i}] - {double_sql(value)}, 2)' for i, value in enumerate(centre))})"
+    return f"sqrt({' + '.join(f'pow(_x{i} - {double_sql(value)}, 2)' for i, value in enumerate(centre))})"
 
 
 def prototype_segmentations(preprocessor: Preprocessor, prototypes: DataFrame) -> dict[int, Segmentation]:

@@ -38,27 +38,27 @@ def split_by_label(
     stratum = [*within, label]
     draw = uniform([*within, *ids], "split", seed).alias("draw")
     drawn = rows.withColumn("_ticket", F.struct(draw, F.struct(*ids).alias("id")))
-    quotas = class_quotas(rows, label, test_share, within)
+    quotas = class_quotas(rows.groupBy(*stratum).agg(F.count("*").alias("n_class")), label, test_share, within)
     cut_offs = _cut_offs(lookup(drawn.select(*stratum, "_ticket"), quotas, stratum, spread_by=["_ticket"]), stratum)
     split = F.when(F.col("_ticket") <= F.col("_cut_off"), TEST).otherwise(TRAIN).alias("split")
     return lookup(drawn, cut_offs, stratum, spread_by=ids).select(*rows.columns, split, "n_class", "n_class_test")
 
 
 def held_out_size(n_rows: Column, test_share: float) -> Column:
-    """ceil(test_share * n_rows) in whole numbers; in floating point, 0.07 * 100 would round up to 8."""
+    """ceil(test_share * n_rows) in whole numbers; in floating point, the ceiling of 0.07 * 100 is 8."""
     numerator, denominator = Fraction(test_share).limit_denominator().as_integer_ratio()
     return F.call_function("div", n_rows * numerator + (denominator - 1), F.lit(denominator))
 
 
-def class_quotas(rows: DataFrame, label: str, test_share: float, within: Sequence[str] = ()) -> DataFrame:
-    """Share ceil(test_share * n) test rows among the labels by largest remainder, ties to the lowest label."""
-    sizes = rows.groupBy(*within, label).agg(F.count("*").alias("n_class"))
+def class_quotas(sizes: DataFrame, label: str, test_share: float, within: Sequence[str] = ()) -> DataFrame:
+    """Share the test rows among labels of ``n_class`` rows by largest remainder, ties to the lowest."""
     totals = running_totals(sizes, within, [label], {"rows": F.col("n_class")})
     # The product of two row counts outgrows a bigint at a few billion rows.
     entitled = "CAST(n_class AS DECIMAL(18)) * CAST(n_test AS DECIMAL(18))"
     floors = totals.withColumn("n_test", held_out_size(F.col("rows_total"), test_share))
     floors = floors.selectExpr("*", f"{entitled} div rows_total AS granted", f"{entitled} % rows_total AS remainder")
-    ranked = running_totals(floors, within, [F.desc("remainder"), label], {"labels": F.lit(1), "given": F.col("granted")})
+    measures = {"labels": F.lit(1), "given": F.col("granted")}
+    ranked = running_totals(floors, within, [F.desc("remainder"), label], measures)
     gets_another = F.col("labels_before") < F.col("n_test") - F.col("given_total")
     return ranked.select(*within, label, "n_class", (F.col("granted") + gets_another.cast("int")).alias("n_class_test"))
 

@@ -1,6 +1,7 @@
 """Turn uploaded CSV files into typed tables, and vet them before anything is trained on them."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from tabwright.domains import purchases
 from tabwright.operators.labels import LabelDomains
 from tabwright.sources.csv_files import CsvLayout
 from tabwright.sources.outputs import publish
-from tabwright.sources.uploads import OK, check_files, fail_on_rejected_files, parse_lines, read_lines
+from tabwright.sources.uploads import OK, check_files, fail_on_rejected_files, infer_types, parse_lines, read_lines
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +31,14 @@ def ingest_folder(spark: SparkSession, path: str, feed: str, layout: CsvLayout,
     return ingest_lines(read_lines(spark, path, feed), layout, output)
 
 
+def publish_types(lines: DataFrame, separators: Mapping[str, str], output: str) -> DataFrame:
+    """Publish the inferred type of every column of every file, and return them as read back."""
+    types = infer_types(lines, separators)
+    with publish(lines.sparkSession, output) as folder:
+        types.write.parquet(f"{folder}/types")
+    return lines.sparkSession.read.schema(types.schema).parquet(f"{folder}/types")
+
+
 def check_purchase_files(lines: DataFrame, domains: LabelDomains, output: str, *, strict: bool = False) -> DataFrame:
     """Publish a report on each purchase file, and a warning for each unknown label. Returns the report.
 

@@ -10,6 +10,7 @@ from tabwright.plans import patient_segmentation
 from tabwright.plans.evaluation import labelled
 from tabwright.plans.patient_segmentation import Cohort
 from tabwright.plans.scoring import REQUEST_ID, once_each
+from tabwright.runtime import spread
 
 # The set of hand-made prototypes that serves as the standard centres.
 PROTOTYPE_SET = 3
@@ -27,14 +28,18 @@ def usable_wines(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_wines(spark, data_dir).where(wines.FEATURES.is_usable(wines.LABEL))
 
 
+def payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, name).select(REQUEST_ID, "payload"))
+
+
 def valid_wine_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    gated = wines.RECORD.gate(read_table(spark, data_dir, "wine_requests"))
+    gated = wines.RECORD.gate(payloads(spark, data_dir, "wine_requests"))
     return once_each(gated.where("accepted").select(REQUEST_ID, *wines.FEATURES.names))
 
 
 def aligned_purchase_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that hold all seven keys, as typed rows; redeliveries are still among them."""
-    return purchases.RECORD.align(read_table(spark, data_dir, "purchase_requests").select(REQUEST_ID, "payload"))
+    return purchases.RECORD.align(payloads(spark, data_dir, "purchase_requests"))
 
 
 def valid_patient_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from tabwright.domains.tables import read_table
 from tabwright.operators.validation import fail_on_errors, violations
 from tabwright.plans import patient_segmentation
 from tabwright.plans.scoring import REQUEST_ID, gate_payloads, screen
-from tabwright.queries.datasets import aligned_purchase_requests
+from tabwright.queries.datasets import aligned_purchase_requests, payloads
 from tabwright.queries.datasets_sql import PATIENT_REQUESTS_SQL, PURCHASE_RECORDS_SQL, WINE_RECORDS_SQL, each
 from tabwright.runtime import scratch_path
 
@@ -36,7 +36,7 @@ WITH {PURCHASE_RECORDS_SQL} SELECT request_id, {each("@", purchases.FEATURES.nam
 
 def check_required_columns(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Each required key that a purchase record lacks. In strict mode any finding raises."""
-    requests = read_table(spark, data_dir, "purchase_requests")
+    requests = payloads(spark, data_dir, "purchase_requests")
     return _reported(purchases.RECORD.key_violations(requests, [REQUEST_ID]), strict)
 
 
@@ -48,7 +48,7 @@ UNION ALL SELECT request_id, 'payload', 'unreadable', 'error' FROM purchase_reco
 
 def check_exact_columns(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Each key that a wine record lacks or should not have. In strict mode any finding raises."""
-    return _reported(wines.RECORD.key_violations(read_table(spark, data_dir, "wine_requests"), [REQUEST_ID]), strict)
+    return _reported(wines.RECORD.key_violations(payloads(spark, data_dir, "wine_requests"), [REQUEST_ID]), strict)
 
 
 CHECK_EXACT_COLUMNS_SQL = f"""
@@ -115,7 +115,7 @@ SELECT request_id, error_rule IS NULL AS accepted, error_column, error_rule FROM
 
 def wine_validation_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write new wines as accepted or quarantined, and name the keys behind each rejection."""
-    gated = gate_payloads(read_table(spark, data_dir, "wine_requests"), wines.RECORD)
+    gated = gate_payloads(payloads(spark, data_dir, "wine_requests"), wines.RECORD)
     screened = screen(gated, scratch_path(spark, "wines"))
     return screened.select(REQUEST_ID, "accepted", "error_rule", "missing_keys", "extra_keys", "empty_keys")
 

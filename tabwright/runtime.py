@@ -73,6 +73,16 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def spread(frame: DataFrame, max_tasks: int | None = None) -> DataFrame:
+    """Repartition a stored table that is small in bytes but heavy in work, if it would leave cores idle.
+
+    A table with a partition for every core is left alone, so at scale this adds no shuffle.
+    """
+    n_cores = frame.sparkSession.sparkContext.defaultParallelism
+    n_tasks = n_cores if max_tasks is None else min(max_tasks, n_cores)
+    return frame.repartition(n_tasks) if frame.rdd.getNumPartitions() < n_tasks else frame
+
+
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a model-sized table, and fail rather than truncate if it has over ``limit`` rows."""
     rows = frame.take(limit + 1)

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from tabwright.functions.columns import nan_to_null, quoted
 from tabwright.functions.delimited import is_missing
 
-# Spark's defaults trim spaces, escape with backslashes and guess the line ending, and each of these changes text.
+# Spark's defaults trim spaces, escape with backslash and NUL, and guess the line ending; each of these changes text.
 VERBATIM = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

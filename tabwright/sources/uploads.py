@@ -15,7 +15,7 @@ from tabwright.functions.delimited import is_decimal, is_integer, is_missing, sp
 from tabwright.operators.labels import LabelDomains
 from tabwright.operators.lookup import lookup
 from tabwright.operators.validation import WARNING
-from tabwright.runtime import materialize
+from tabwright.runtime import materialize, spread
 from tabwright.sources.csv_files import CsvLayout
 
 FILE = ["feed", "file_id"]
@@ -23,26 +23,25 @@ OK = "ok"
 
 
 def read_lines(spark: SparkSession, path: str, feed: str) -> DataFrame:
-    """The files at ``path`` as a table of lines. ``file_id`` is a hash of ``file_path``.
+    """The files at ``path`` as a table of lines. A file's path serves as its ``file_id``.
 
-    Large files are read in several splits; each split numbers its own lines and adds those of the splits before it.
+    A large file is read in several splits; each numbers its own lines and adds those of the splits before it.
     """
     raw = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line"),
     )
     lines = materialize(raw)
-    splits = lines.groupBy("file_path", "split").agg(F.min("serial").alias("first"), F.count("*").alias("n_lines"))
-    before = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("split")) - F.col("n_lines")
-    shifts = splits.select("file_path", "split", (before - F.col("first")).alias("shift"))
-    return lookup(lines, shifts, ["file_path", "split"], spread_by=["serial"]).select(
+    splits = lines.groupBy("file_id", "split").agg(F.min("serial").alias("first"), F.count("*").alias("n_lines"))
+    before = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("split")) - F.col("n_lines")
+    shifts = splits.select("file_id", "split", (before - F.col("first")).alias("shift"))
+    return lookup(lines, shifts, ["file_id", "split"], spread_by=["serial"]).select(
         F.lit(feed).alias("feed"),
-        F.xxhash64("file_path").alias("file_id"),
+        "file_id",
         (F.col("serial") + F.col("shift")).alias("line_no"),
         "line",
-        "file_path",
     )
 
 
@@ -114,18 +113,20 @@ def infer_types(lines: DataFrame, separators: Mapping[str, str]) -> DataFrame:
     """
     line = F.col("line")
     by_feed = [F.when(F.col("feed") == feed, split_fields(line, separator)) for feed, separator in separators.items()]
-    split = with_column_once(lines.where(line != ""), "fields", F.coalesce(*by_feed, split_fields(line, ",")))
-    headers = materialize(split.where("line_no = 0").select(*FILE, "fields"))
+    present, split = lines.where(line != ""), F.coalesce(*by_feed, split_fields(line, ","))
+    headers = materialize(present.where("line_no = 0").select(*FILE, split.alias("fields")))
+    data = with_column_once(spread(present.where("line_no > 0")), "fields", split)
     widths = headers.select(*FILE, F.size("fields").alias("n_fields"))
-    rows = lookup(split.where("line_no > 0"), widths, FILE, spread_by=["line_no"]).where("size(fields) = n_fields")
+    rows = lookup(data, widths, FILE, spread_by=["line_no"]).where("size(fields) = n_fields")
 
     def fields(of: DataFrame) -> DataFrame:
-        return of.select(*FILE, F.posexplode("fields").alias("position", "text")).withColumn("text", unquote(F.col("text")))
+        long = of.select(*FILE, F.posexplode("fields").alias("position", "text"))
+        return long.withColumn("text", unquote(F.col("text")))
 
     text, types = F.col("text"), ["bigint", "double", "string"]
     narrowest = F.when(is_integer(text), 0).when(is_missing(text) | is_decimal(text), 1).otherwise(2)
-    seen = fields(rows).groupBy(*FILE, "position")
-    seen = seen.agg(F.max(narrowest).alias("type_no"), F.count("*").alias("n"), F.count_if(is_missing(text)).alias("gaps"))
+    figures = [F.max(narrowest).alias("type_no"), F.count("*").alias("n"), F.count_if(is_missing(text)).alias("gaps")]
+    seen = fields(rows).groupBy(*FILE, "position").agg(*figures)
     return (
         fields(headers)
         .join(seen, [*FILE, "position"], "left")
@@ -148,9 +149,9 @@ def _with_cells(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """
     fields = split_fields(F.col("line"), layout.separator)
     names = lines.where("line_no = 0 AND line <> ''").select(*FILE, F.transform(fields, unquote).alias("names"))
-    places = [F.nullif(F.array_position("names", header), F.lit(0)).cast("int") - 1 for header in layout.headers.values()]
+    places = [F.nullifzero(F.array_position("names", name)).cast("int") - 1 for name in layout.headers.values()]
     headers = names.select(*FILE, F.size("names").alias("_n_fields"), F.array(*places).alias("_places"))
-    placed = lookup(lines, headers, FILE, spread_by=["line_no"])
+    placed = lookup(spread(lines), headers, FILE, spread_by=["line_no"])
     marked = placed.withColumn("_is_data", F.expr("line_no > 0 AND line IS NOT NULL AND line <> ''"))
 
     def cell(place: Column) -> Column:
