@@ -30,6 +30,11 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    with connect(data_dir) as database:
+        return database.sql(sql).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     with connect(data_dir) as database:
         expected = database.sql(sql)
