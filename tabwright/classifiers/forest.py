@@ -31,6 +31,9 @@ MAX_GROVES = 8
 MIN_ROWS_PER_PART = 14_000
 ROWS_PER_PARTITION = 100_000
 
+# Spark ML shuffles from every partition to every other at each level, so beyond this they get larger, not more.
+MAX_PARTITIONS = 4_000
+
 # Weights on this grid add up exactly, so the order in which tasks finish cannot tip a split.
 WEIGHT_GRID = 2.0**-20
 
@@ -78,7 +81,7 @@ class RandomForest:
     def _part(self, points: PointSet, class_sizes: Sequence[int], part: int, n_parts: int) -> DataFrame:
         dealt = points.frame.where(F.floor(uniform(points.ids, "forest", self.seed) * n_parts) == part)
         # The bootstrap is seeded per partition, so the layout is made a function of the rows alone.
-        n_partitions = math.ceil(points.n_rows / n_parts / ROWS_PER_PARTITION)
+        n_partitions = min(math.ceil(points.n_rows / n_parts / ROWS_PER_PARTITION), MAX_PARTITIONS)
         ordered = dealt.repartition(n_partitions, *points.ids).sortWithinPartitions(*points.ids)
         classes = {"ml_attr": {"type": "nominal", "num_vals": len(class_sizes)}}
         return ordered.select(
@@ -172,11 +175,14 @@ def _tree_arrays(nodes: pa.Table) -> tuple[np.ndarray, ...]:
 
 
 def _mean_shares(trees: Sequence[tuple[np.ndarray, ...]], rows: np.ndarray) -> np.ndarray:
+    """Walk all rows down one tree at a time, until each rests on a leaf."""
+    # Every index is in range; clipping is merely cheaper than checking.
+    take = partial(np.take, mode="clip")
     values, row_starts, votes = rows.ravel(), np.arange(len(rows)) * rows.shape[1], 0
     for features, thresholds, children, shares in trees:
         previous, node = None, np.zeros(len(rows), np.intp)
         while not np.array_equal(node, previous):
-            goes_right = values.take(row_starts + features.take(node)) > thresholds.take(node)
-            previous, node = node, children.take(2 * node + goes_right)
-        votes += shares.take(node, axis=0)
+            goes_right = take(values, row_starts + take(features, node)) > take(thresholds, node)
+            previous, node = node, take(children, 2 * node + goes_right)
+        votes += take(shares, node, axis=0)
     return votes / votes.sum(axis=1, keepdims=True)

@@ -16,7 +16,7 @@ from tabwright.operators.labels import LabelDomains
 from tabwright.operators.metrics import RATES, REPORTED_DECIMALS, accuracy_and_baseline, class_metrics, model_scores
 from tabwright.operators.spec import FeatureSpec
 from tabwright.operators.splitting import is_test
-from tabwright.runtime import concurrently, materialize, small_table
+from tabwright.runtime import concurrently, materialize, small_table, staged
 
 
 class Scores(NamedTuple):
@@ -80,7 +80,7 @@ def held_out_predictions(
     split: DataFrame, ids: Sequence[str], spec: FeatureSpec, label: str, learner: Learner
 ) -> DataFrame:
     """Ids, label and ``split`` of every row, with ``predicted`` and ``confidence`` on the test rows only."""
-    split, keep = materialize(split), [*ids, label, "split"]
+    split, keep = staged(split, ["split"]), [*ids, label, "split"]
     training = split.where(~is_test())
     tested = Classifier.fit(training, ids, spec, label, learner).predict(split.where(is_test()), keep)
     return tested.select(*keep, "predicted", "confidence").unionByName(training.select(*keep), allowMissingColumns=True)

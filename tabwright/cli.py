@@ -41,6 +41,7 @@ OPTIONS = {
     "interval": {"help": "keep running, with a batch this often, such as '1 minute'; by default stop once caught up"},
     "deduplicate": {"action": "store_true", "help": "drop duplicate wines before splitting"},
     "placeholder-rows": {"type": int, "help": "if the input is absent, train on this many generated purchases"},
+    "multi-line": {"action": "store_true", "help": "quoted CSV fields may hold line breaks"},
     "strict": {"action": "store_true", "help": "fail if a file lacks a column"},
 }
 
@@ -77,7 +78,7 @@ def _parser() -> argparse.ArgumentParser:
             "purchases",
             "predict the labels of purchases",
             _train_purchases,
-            "input domains placeholder-rows",
+            "input domains placeholder-rows multi-line",
             purchase_targets.score,
             PurchaseScorer,
         ),
@@ -125,9 +126,9 @@ def _train_wines(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _train_purchases(spark: SparkSession, args: Namespace) -> DataFrame:
-    n_rows = args.placeholder_rows
+    domains, n_rows = _domains(spark, args), args.placeholder_rows
     fallback = placeholder_purchases(spark.range(n_rows).toDF(purchases.ID)) if n_rows else None
-    return purchase_targets.train(spark, args.input, args.model, _domains(spark, args), fallback)
+    return purchase_targets.train(spark, args.input, args.model, domains, fallback, multi_line=args.multi_line)
 
 
 def _scoring(score: Callable) -> Step:
@@ -142,21 +143,19 @@ def _streaming(load: Callable, schema: str) -> Step:
     return step
 
 
-def _watch(monitor: Monitor, args: Namespace) -> None:
-    monitor.start(args.output, args.interval).awaitTermination()
+def _monitor_rejections(spark: SparkSession, args: Namespace) -> DataFrame:
+    requests = arrivals(spark, args.input, SCHEMAS["patient_requests"])
+    return daily_rejections(requests).run(args.output, args.interval)
 
 
-def _monitor_rejections(spark: SparkSession, args: Namespace) -> None:
-    _watch(daily_rejections(arrivals(spark, args.input, SCHEMAS["patient_requests"])), args)
+def _monitor_recall(spark: SparkSession, args: Namespace) -> DataFrame:
+    log = arrivals(spark, args.input, SCHEMAS["past_predictions"])
+    return daily_recall(log, _domains(spark, args)).run(args.output, args.interval)
 
 
-def _monitor_recall(spark: SparkSession, args: Namespace) -> None:
-    _watch(daily_recall(arrivals(spark, args.input, SCHEMAS["past_predictions"]), _domains(spark, args)), args)
-
-
-def _monitor_segments(spark: SparkSession, args: Namespace) -> None:
-    model = PatientScorer.load(spark, args.model).model
-    _watch(latest_segments(arrivals(spark, args.input, SCHEMAS["patient_requests"]), model), args)
+def _monitor_segments(spark: SparkSession, args: Namespace) -> DataFrame:
+    requests = arrivals(spark, args.input, SCHEMAS["patient_requests"])
+    return latest_segments(requests, PatientScorer.load(spark, args.model).model).run(args.output, args.interval)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:

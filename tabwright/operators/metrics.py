@@ -100,17 +100,19 @@ def matrix_cells(per_class: DataFrame, keys: Sequence[str], domains: LabelDomain
 
 def model_scores(per_class: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Roll ``class_metrics`` up to one row per model, with its classes, matrix and rounded class rates nested."""
+
+    def in_class_order(value: Column) -> Column:
+        return F.sort_array(F.collect_list(F.struct("position", value.alias("value"))))["value"]
+
     rates = [F.bround(name, REPORTED_DECIMALS).alias(name) for name in RATES]
-    entry = F.struct("position", "label", "matrix_row", F.struct("label", "support", *rates).alias("rates"))
-    in_class_order = F.sort_array(F.collect_list(entry))
     return per_class.groupBy(*keys, "n_classes", "n_test").agg(
         (F.col("n_test") - F.sum("support")).alias("n_outside"),
         F.max("accuracy").alias("accuracy"),
         F.avg("f1").alias("f1_macro"),
         share(F.sum(F.col("f1") * F.col("n_actual")), F.sum("n_actual")).alias("f1_weighted"),
-        in_class_order["label"].alias("classes"),
-        in_class_order["matrix_row"].alias("matrix"),
-        in_class_order["rates"].alias("per_class"),
+        in_class_order(F.col("label")).alias("classes"),
+        in_class_order(F.col("matrix_row")).alias("matrix"),
+        in_class_order(F.struct("label", "support", *rates)).alias("per_class"),
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from tabwright.functions.hashing import uniform
 from tabwright.operators.matrices import from_bytes, to_bytes, to_matrix
-from tabwright.runtime import cached, spread
+from tabwright.runtime import cached, materialize, spread
 
 Statistic = Callable[[np.ndarray], np.ndarray]
 
@@ -43,7 +43,7 @@ class PointSet:
         if size >= self.n_rows:
             return self
         chosen = self.frame.where(uniform(self.ids, purpose, seed) < size / self.n_rows)
-        return PointSet(chosen.repartition(math.ceil(size / SUBSET_ROWS_PER_TASK), *self.ids), self.ids, size)
+        return PointSet(materialize(chosen.repartition(math.ceil(size / SUBSET_ROWS_PER_TASK))), self.ids, size)
 
     def sample(self, size: int, purpose: str, seed: int) -> np.ndarray:
         """A matrix of at most ``size`` rows in random order, the same for any layout of the table."""
@@ -71,11 +71,12 @@ class PointSet:
 
     @cached_property
     def _spread(self) -> DataFrame:
-        return spread(self.frame.select("features"), math.ceil(self.n_rows / MIN_ROWS_PER_TASK))
+        return spread(self.frame, self._n_partitions).select("features")
 
     @cached_property
     def _n_partitions(self) -> int:
-        return self._spread.rdd.getNumPartitions()
+        n_cores = self.frame.sparkSession.sparkContext.defaultParallelism
+        return max(self.frame.rdd.getNumPartitions(), min(n_cores, math.ceil(self.n_rows / MIN_ROWS_PER_TASK)))
 
 
 def _matrices(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:

@@ -29,7 +29,7 @@ def running_totals(
     ranged = grouped.repartitionByRange(n_slices, *keys, *order)
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
     local = _windowed(sliced, ["_group", "_slice"], order, measures)
-    joined = local.join(F.broadcast(_carried_over(sliced, measures)), ["_group", "_slice"], "left")
+    joined = local.join(_carried_over(sliced, measures), ["_group", "_slice"], "left")
     corrected = {}
     for name in measures:
         corrected[f"{name}_before"] = F.col(f"{name}_before") + F.coalesce(f"_{name}_before", F.lit(0))

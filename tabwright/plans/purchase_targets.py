@@ -21,7 +21,7 @@ from tabwright.operators.spec import FeatureSpec, training_views
 from tabwright.operators.splitting import split_by_label
 from tabwright.operators.validation import count_broken, violations
 from tabwright.plans.scoring import REQUEST_ID, SCORED, ScoringResult, gate_payloads, score_table
-from tabwright.runtime import SEED, concurrently, materialize, small_table
+from tabwright.runtime import SEED, concurrently, small_table, staged
 from tabwright.sources import filesystem
 from tabwright.sources.documents import load_feature_list, read_document, save_feature_list, write_document
 from tabwright.sources.inputs import read_or_fall_back, read_payloads
@@ -55,21 +55,23 @@ def train(
     fallback: DataFrame | None = None,
     learner: Learner = FOREST,
     seed: int = SEED,
+    *,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Train, evaluate and publish a model per target. Returns a row per target and class.
 
     If nothing is at ``source``, ``fallback`` is used and all results are flagged as placeholder. Labels outside
     ``domains`` are trained on like any other, but are reported as warnings and left out of the class metrics.
+    ``multi_line`` is for CSV files with line breaks in quoted fields, such as notes.
     """
+    layout = replace(purchases.CSV, multi_line=multi_line)
     with publish(spark, output) as folder:
-        rows, is_placeholder = read_or_fall_back(
-            spark, source, purchases.CSV, purchases.ID, fallback, f"{folder}/placeholder"
-        )
+        rows, is_placeholder = read_or_fall_back(spark, source, layout, purchases.ID, fallback, f"{folder}/placeholder")
         facts, split, *_ = concurrently(
             spark,
             [
                 partial(input_summary, rows, purchases.FEATURES.columns),
-                partial(split_purchases, rows, seed=seed),
+                lambda: staged(split_purchases(rows, seed=seed), ["target", "split"]),
                 partial(_warn_of_unknown_labels, rows, domains, f"{folder}/unknown_labels"),
                 partial(_set_unusable_aside, rows, f"{folder}/unusable"),
             ],
@@ -77,7 +79,7 @@ def train(
         log.info("Purchases: %s", facts)
 
         def train_target(target: str) -> tuple[str, Evaluation]:
-            own = materialize(split.where(F.col("target") == target))
+            own = split.where(F.col("target") == target)
             classes = domains.seen_in(own).labels(target)
             result = evaluate(own, [purchases.ID], purchases.FEATURES, "label", learner, classes)
             result.model.save(spark, f"{folder}/models/{target}")

@@ -21,7 +21,7 @@ from tabwright.operators.profiling import collapse_duplicates, count_duplicates
 from tabwright.operators.selection import leaderboard
 from tabwright.operators.splitting import overlap_share, split_by_label
 from tabwright.plans.scoring import REQUEST_ID, SCORED, ScoringResult, gate_payloads, score_table
-from tabwright.runtime import SEED, collect_bounded, concurrently, materialize, small_table
+from tabwright.runtime import SEED, collect_bounded, concurrently, small_table, staged
 from tabwright.sources.csv_files import export_csv
 from tabwright.sources.documents import save_feature_list, write_document
 from tabwright.sources.inputs import read_input, read_payloads
@@ -72,8 +72,8 @@ def train(
     Duplicate wines are kept unless ``deduplicate`` is set, although they flatter the scores; see ``measure_leakage``.
     """
     samples = wines.unite(*(read_input(spark, path, wines.CSV, wines.SAMPLE_ID) for path in (red, white)))
-    chosen = materialize(without_duplicates(samples)) if deduplicate else samples
-    facts, split = concurrently(spark, [partial(_describe, samples), lambda: materialize(split_wines(chosen, seed))])
+    jobs = [partial(_describe, samples), partial(_stored_split, samples, deduplicate, seed)]
+    facts, split = concurrently(spark, jobs)
     log.info("Wines: %s", facts)
     results = _evaluate_all(split, candidates)
     comparison = _compare(spark, results)
@@ -96,6 +96,11 @@ def train(
     return small_table(spark, rows, COMPARISON_SCHEMA)
 
 
+def _stored_split(samples: DataFrame, deduplicate: bool, seed: int) -> DataFrame:
+    chosen = staged(without_duplicates(samples)) if deduplicate else samples
+    return staged(split_wines(chosen, seed), ["split"])
+
+
 def _describe(samples: DataFrame) -> dict:
     """Rows per source and per grade, and the number of duplicates."""
     counts = collect_bounded(samples.groupBy(wines.SOURCE, wines.LABEL).count(), 2 * MAX_CLASSES, "wine grades")
@@ -127,14 +132,13 @@ def _compare(spark: SparkSession, results: Sequence[Evaluation]) -> list[dict]:
 def measure_leakage(samples: DataFrame, learner: Learner = BALANCED_FOREST, seed: int = SEED) -> DataFrame:
     """The same learner's test scores with duplicate wines kept and removed, beside the train/test overlap of each."""
 
-    def measure(variant: str, rows: DataFrame) -> tuple:
-        split = materialize(split_wines(rows, seed))
+    def measure(variant: str, deduplicate: bool) -> tuple:
+        split = _stored_split(samples, deduplicate, seed)
         scores, overlap = _evaluate_all(split, [learner])[0].scores, overlap_share(split, wines.FEATURES.names)
         n_rows = scores.n_train + scores.n_test
         return variant, n_rows, scores.n_test, scores.baseline, overlap, scores.accuracy, scores.f1_macro
 
-    variants = {"kept": samples, "deduplicated": materialize(without_duplicates(samples))}
-    rows = concurrently(samples.sparkSession, [partial(measure, *variant) for variant in variants.items()])
+    rows = concurrently(samples.sparkSession, [partial(measure, "kept", False), partial(measure, "deduplicated", True)])
     return small_table(samples.sparkSession, rows, LEAKAGE_SCHEMA)
 
 

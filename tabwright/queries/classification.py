@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.classifiers.base import Learner
 from tabwright.classifiers.holdout import held_out_predictions
-from tabwright.classifiers.model import Classifier
 from tabwright.domains import purchases, wines
 from tabwright.domains.tables import read_table
 from tabwright.operators.features import Preprocessor
@@ -15,7 +14,7 @@ from tabwright.operators.points import PointSet
 from tabwright.plans.purchase_targets import FOREST, split_purchases
 from tabwright.plans.scoring import REQUEST_ID
 from tabwright.plans.wine_grading import BALANCED_FOREST, BOOSTING, NEIGHBOURS, measure_leakage, split_wines
-from tabwright.queries.datasets import all_wines, usable_wines, valid_wine_requests
+from tabwright.queries.datasets import all_wines, neighbour_classifier, usable_wines, valid_wine_requests
 from tabwright.queries.datasets_sql import WINE_RECORDS_SQL, WINES_SQL, each
 
 # Searching this share of the exact bound visits far fewer cells and still finds nearly every neighbour.
@@ -49,11 +48,6 @@ def duplicate_leakage_comparison(spark: SparkSession, data_dir: str) -> DataFram
     return measure_leakage(usable_wines(spark, data_dir))
 
 
-def neighbour_classifier(spark: SparkSession, data_dir: str) -> Classifier:
-    """The 15-neighbour classifier over all usable wines."""
-    return Classifier.fit(usable_wines(spark, data_dir), wines.IDS, wines.FEATURES, wines.LABEL, NEIGHBOURS)
-
-
 def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid new wine graded by the distance-weighted vote of its 15 nearest graded wines."""
     graded = neighbour_classifier(spark, data_dir).predict(valid_wine_requests(spark, data_dir), [REQUEST_ID])

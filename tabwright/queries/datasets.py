@@ -1,7 +1,8 @@
-"""The row sets that several queries start from."""
+"""The row sets and models that several queries start from."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabwright.classifiers.model import Classifier
 from tabwright.domains import purchases, wines
 from tabwright.domains.tables import read_table
 from tabwright.operators.labels import LabelDomains
@@ -10,6 +11,7 @@ from tabwright.plans import patient_segmentation
 from tabwright.plans.evaluation import labelled
 from tabwright.plans.patient_segmentation import Cohort
 from tabwright.plans.scoring import REQUEST_ID, once_each
+from tabwright.plans.wine_grading import NEIGHBOURS
 from tabwright.runtime import spread
 
 # The set of hand-made prototypes that serves as the standard centres.
@@ -28,6 +30,11 @@ def usable_wines(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_wines(spark, data_dir).where(wines.FEATURES.is_usable(wines.LABEL))
 
 
+def neighbour_classifier(spark: SparkSession, data_dir: str) -> Classifier:
+    """The 15-neighbour classifier over all usable wines."""
+    return Classifier.fit(usable_wines(spark, data_dir), wines.IDS, wines.FEATURES, wines.LABEL, NEIGHBOURS)
+
+
 def payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read_table(spark, data_dir, name).select(REQUEST_ID, "payload"))
 

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.domains import purchases
 from tabwright.domains.tables import read_table
-from tabwright.plans.placeholder import draw_age_group, draw_features, draw_payment_method, draw_product_category
+from tabwright.plans.placeholder import (
+    draw_age_group,
+    draw_features,
+    draw_payment_method,
+    draw_product_category,
+    placeholder_purchases,
+)
 
 
 def _draws(rows: DataFrame, target: str) -> DataFrame:
@@ -31,3 +37,8 @@ def sample_banded_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_additive_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """A product category drawn from the summed weights of gender, age group, occupation and quantity."""
     return _draws(draw_product_category(read_table(spark, data_dir, "purchases")), "product_category")
+
+
+def sample_placeholder_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A complete stand-in purchase for each purchase id: all the draws above, each feeding the next."""
+    return placeholder_purchases(read_table(spark, data_dir, "purchases"))

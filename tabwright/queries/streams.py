@@ -6,8 +6,8 @@ from tabwright.domains.tables import SCHEMAS, table_path
 from tabwright.plans import purchase_targets, wine_grading
 from tabwright.plans.patient_segmentation import PatientScorer, save_model
 from tabwright.plans.scoring import REQUEST_ID, RequestScorer
-from tabwright.queries.classification import NEAREST_WINES_SQL, neighbour_classifier
-from tabwright.queries.datasets import cohort_and_model, label_domains
+from tabwright.queries.classification import NEAREST_WINES_SQL
+from tabwright.queries.datasets import cohort_and_model, label_domains, neighbour_classifier
 from tabwright.queries.datasets_sql import ASSIGNED_REQUESTS_SQL, PATIENT_REQUESTS_SQL
 from tabwright.runtime import scratch_path
 from tabwright.sources.outputs import publish
@@ -64,7 +64,7 @@ def score_stream_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_rejections_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of arriving patient records by first error; late ones count on the day they were sent."""
-    return daily_rejections(_stream(spark, data_dir, "patient_requests")).catch_up(scratch_path(spark, "rejections"))
+    return daily_rejections(_stream(spark, data_dir, "patient_requests")).run(scratch_path(spark, "rejections"))
 
 
 STREAM_REJECTIONS_DAILY_SQL = f"""
@@ -77,7 +77,7 @@ FROM judged_patients GROUP BY ALL"""
 def stream_class_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each class's daily hit rate as evaluated predictions arrive, with all runs pooled."""
     monitor = daily_recall(_stream(spark, data_dir, "past_predictions"), label_domains(spark, data_dir))
-    return monitor.catch_up(scratch_path(spark, "recall"))
+    return monitor.run(scratch_path(spark, "recall"))
 
 
 STREAM_CLASS_RECALL_SQL = """
@@ -93,7 +93,7 @@ def stream_latest_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's current cluster, kept up to date as their measurements arrive in any order."""
     _, model = cohort_and_model(spark, data_dir)
     monitor = latest_segments(_stream(spark, data_dir, "patient_requests"), model)
-    return monitor.catch_up(scratch_path(spark, "segments"))
+    return monitor.run(scratch_path(spark, "segments"))
 
 
 STREAM_LATEST_SEGMENT_SQL = f"""

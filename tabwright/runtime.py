@@ -1,5 +1,6 @@
 """What every job needs from the cluster: a shared folder, size limits and model-sized tables."""
 
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -7,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import TypeVar
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -44,11 +46,13 @@ def shared_folder(spark: SparkSession) -> str:
     A local session without the setting gets a temporary folder. A cluster has to name one.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not context.master.startswith("local"):
+    named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if named and (in_use is None or posixpath.normpath(urlparse(named).path or "/") not in in_use):
+        context.setCheckpointDir(named)
+    elif in_use is None:
+        if not context.master.startswith("local"):
             raise InvalidInput(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tabwright-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tabwright-"))
     return context.getCheckpointDir()
 
 
@@ -63,6 +67,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def staged(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, for rows that are read often and by a few columns or partitions."""
+    path = scratch_path(frame.sparkSession, "table")
+    frame.write.partitionBy(*partition_by).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache ``frame`` for the length of a block. Lineage is kept, so lost partitions are rebuilt."""

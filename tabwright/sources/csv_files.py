@@ -26,11 +26,15 @@ ROWS_PER_FILE = 1_000_000
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """The columns of a kind of file with their SQL types, and their header names where these differ."""
+    """The columns of a kind of file with their SQL types, and their header names where these differ.
+
+    ``multi_line`` allows line breaks in quoted fields, at the price that no file can be split among tasks.
+    """
 
     types: Mapping[str, str]
     renamed: Mapping[str, str] = field(default_factory=dict)
     separator: str = ","
+    multi_line: bool = False
 
     @property
     def headers(self) -> dict[str, str]:
@@ -49,8 +53,9 @@ def read_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.options(**VERBATIM, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path, schema)
 
 
-def read_csv_text(spark: SparkSession, path: str, separator: str) -> DataFrame:
-    """Files that share one header and have one record per line, as text columns with missing fields as null."""
-    text = spark.read.csv(path, sep=separator, header=True, escape='"', enforceSchema=False)
+def read_csv_text(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
+    """Files that share one header, as text columns with missing fields as null. Another header is an error."""
+    reader = spark.read.options(sep=layout.separator, multiLine=layout.multi_line)
+    text = reader.csv(path, header=True, escape='"', enforceSchema=False)
     columns = {name: F.col(quoted(name)) for name in text.columns}
     return text.select(*(F.when(~is_missing(value), value).alias(name) for name, value in columns.items()))

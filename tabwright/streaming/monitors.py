@@ -26,9 +26,9 @@ class Monitor:
     def start(self, output: str, interval: str | None = None) -> StreamingQuery:
         return start(self.updates, UpsertTable(output, self.keys).upsert, output, interval)
 
-    def catch_up(self, output: str) -> DataFrame:
-        """Process all that has arrived since the last run, and return the stored table."""
-        self.start(output).awaitTermination()
+    def run(self, output: str, interval: str | None = None) -> DataFrame:
+        """Wait for the stream to end, which without an interval is when it has caught up, and return its table."""
+        self.start(output, interval).awaitTermination()
         return UpsertTable(output, self.keys).read(self.updates.sparkSession)
 
 

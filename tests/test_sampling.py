@@ -81,6 +81,15 @@ def test_additive_labels(spark, medium_tables, stored):
     assert_draws(sampling.sample_additive_label(spark, medium_tables).collect(), "product_category", weights)
 
 
+def test_placeholder_purchases_are_complete_and_their_labels_follow_their_features(spark, medium_tables, stored):
+    table = sampling.sample_placeholder_purchases(spark, medium_tables).toPandas()
+    assert sorted(table.purchase_id) == sorted(stored) and table.notna().all(axis=None)
+    assert all(set(table[name]) == set(values) for name, values in (purchases.CATEGORIES | purchases.LABELS).items())
+    assert_plausible(list(table.gender), placeholder.GENDER_SHARES)
+    assert table.groupby("age_group").occupation.mean()[purchases.LABELS["age_group"]].is_monotonic_increasing
+    assert table[table.gender == "M"].product_category.mode()[0] == "Esportes"
+
+
 def test_a_draw_ignores_layout_and_other_rows(spark):
     few, many = spark.range(50, 100).toDF(purchases.ID), spark.range(300).toDF(purchases.ID).repartition(7)
     assert set(placeholder.draw_features(few).collect()) < set(placeholder.draw_features(many).collect())

@@ -2,6 +2,7 @@
 
 import math
 import random
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -67,6 +68,11 @@ def test_csv_input_is_renamed_typed_and_given_ids(spark, tmp_path):
     assert rows.collect() == [(0, 1.5, 6), (1, None, None), (2, 2.0, None)]
 
 
+def test_quoted_line_breaks_are_read_when_the_layout_allows_them(spark, tmp_path):
+    path = written(tmp_path / "a.csv", 'note;size;grade\n"two\nlines";1.5;6\n')
+    assert read_input(spark, path, replace(LAYOUT, multi_line=True), "id").collect() == [(0, 1.5, 6)]
+
+
 def test_input_errors_say_what_is_absent(spark, tmp_path):
     with pytest.raises(InvalidInput, match="size, grade"):
         read_input(spark, written(tmp_path / "a.csv", "Grade;other\n1;2\n"), LAYOUT, "id")

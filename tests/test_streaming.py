@@ -69,7 +69,7 @@ def test_monitors_survive_late_rows_repeats_and_stops(spark, odd_tables, tmp_pat
         monitor, sql = latest_segments(inbox.stream, model), streams.STREAM_LATEST_SEGMENT_SQL
 
     def catch_up():
-        return monitor.catch_up(f"{tmp_path}/out")
+        return monitor.run(f"{tmp_path}/out")
 
     inbox.deliver(1)
     catch_up()
