@@ -28,10 +28,11 @@ from tabwright.sources.documents import require_saved
 ROW_TREES_PER_GROVE = 200_000
 MAX_GROVES = 8
 
-MIN_ROWS_PER_PART = 14_000
-ROWS_PER_PARTITION = 100_000
+# A table is dealt into parts only as far as each keeps this many rows for every leaf that a tree could have.
+MIN_ROWS_PER_LEAF = 10
 
-# Spark ML shuffles from every partition to every other at each level, so beyond this they get larger, not more.
+# Spark ML shuffles from every partition to every other at each level, so past a limit they get larger, not more.
+ROWS_PER_PARTITION = 100_000
 MAX_PARTITIONS = 4_000
 
 # Weights on this grid add up exactly, so the order in which tasks finish cannot tip a split.
@@ -56,6 +57,7 @@ class RandomForest:
     Spark ML's time and memory grow with rows times trees, while a tree of limited depth stops gaining from
     more rows. So a large table is dealt at random into up to ``max_parts`` equal parts, and each part grows
     its share of the trees (Chawla et al., "Learning Ensembles from Bites", 2004). Every row is used.
+    With ``max_parts=1`` each tree draws from the whole table.
     """
 
     name: ClassVar[str] = "random_forest"
@@ -70,8 +72,9 @@ class RandomForest:
     def fit(self, points: PointSet, class_sizes: Sequence[int]) -> Forest:
         spark = points.frame.sparkSession
         folder = scratch_path(spark, "forest")
-        n_groves = min(math.ceil(points.n_rows * self.n_trees / ROW_TREES_PER_GROVE), MAX_GROVES, self.n_trees)
-        n_parts = max(1, min(points.n_rows // MIN_ROWS_PER_PART, self.max_parts, n_groves))
+        most = min(MAX_GROVES, self.n_trees)
+        n_parts = max(1, min(points.n_rows // (MIN_ROWS_PER_LEAF * 2**self.max_depth), self.max_parts, most))
+        n_groves = max(n_parts, min(math.ceil(points.n_rows / n_parts * self.n_trees / ROW_TREES_PER_GROVE), most))
         with ExitStack() as caches:
             parts = [caches.enter_context(cached(self._part(points, class_sizes, n, n_parts))) for n in range(n_parts)]
             jobs = [partial(self._grow, parts[grove % n_parts], grove, n_groves, folder) for grove in range(n_groves)]
@@ -102,7 +105,8 @@ class RandomForest:
             checkpointInterval=-1,
             seed=int(np.random.default_rng([self.seed, grove]).integers(2**31)),
         )
-        learner.fit(examples).save(f"{folder}/grove={grove}")
+        # The model stays in the JVM: ``fit`` would also mirror each tree in Python, at some 80 calls a tree.
+        learner._fit_java(examples).save(f"{folder}/grove={grove}")
 
     def _weights(self, class_sizes: Sequence[int]) -> list[float]:
         if not self.balanced:

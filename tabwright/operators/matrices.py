@@ -9,7 +9,7 @@ import pyarrow as pa
 # Distances are computed this many at a time, which keeps them in the processor's cache.
 CHUNK_CELLS = 2**16
 CHUNK_COLUMNS = 2**10
-MIN_CHUNK_ROWS = 16
+MIN_CHUNK_ROWS = 32
 
 
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

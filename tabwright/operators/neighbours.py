@@ -17,16 +17,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from tabwright.functions.columns import TIE_DECIMALS
 from tabwright.functions.hashing import bucket, every_bucket
 from tabwright.operators.kmeans import refine_centres
 from tabwright.operators.matrices import nearest_centre, squared_distances, squared_norms, to_matrix
 from tabwright.operators.points import PointSet
-from tabwright.runtime import ROWS_PER_TILE, SEED, materialize, small_table, spread
+from tabwright.runtime import ROWS_PER_TILE, SEED, collect_bounded, materialize, small_table, spread
 
 CELLS_PER_TILE = 8
 MAX_CELLS = 65_536
@@ -37,8 +37,13 @@ PIVOT_ITERATIONS = 4
 
 MIN_DISTANCES_PER_TASK = 20_000_000
 
-# Relative room for rounding wherever a fast distance decides what gets measured exactly.
-SLACK = 1e-8
+# A fast squared distance is off by far less than this share of the squared lengths that went into it.
+RELATIVE_ERROR = 1e-12
+
+# Distances this close may tie, so a bound has to admit that much more.
+TIE_GAP = 2 * 10.0**-TIE_DECIMALS
+
+TILE_KEY = ["cell", "shard", "chunk"]
 
 
 @dataclass(frozen=True)
@@ -66,7 +71,7 @@ class NeighbourIndex:
         candidates = numbered.where(F.col("copy_no") <= k).select(*rows.columns)
         pivots = _choose_pivots(points, min(MAX_CELLS, math.ceil(CELLS_PER_TILE * points.n_rows / tile)), k, seed)
         placed = materialize(_with_cell(candidates, pivots))
-        sizes = dict(placed.groupBy("cell").count().collect())
+        sizes = _rows_per_cell(placed)
         return cls(placed, k, pivots, [sizes.get(cell, 0) for cell in range(len(pivots))])
 
     def search(self, queries: DataFrame, keep: Sequence[str], reach: float = 1.0) -> DataFrame:
@@ -92,9 +97,10 @@ class NeighbourIndex:
         return self.rows.sparkSession.sparkContext.broadcast(self.rows.toArrow())
 
     def _search_cells(self, asked: DataFrame, schema: StructType, reach: float) -> DataFrame:
-        at_home = _with_cell(asked, self.pivots)
-        bounded = StructType(list(at_home.schema)).add("bound", "double")
-        visits = self._meet(at_home, partial(_plan_visits, self.pivots, self.k, reach), bounded, whole_cell=False)
+        at_home = materialize(_with_cell(asked, self.pivots))
+        itinerary = StructType(list(asked.schema)).add("bound", "double").add("cells", ArrayType(IntegerType()))
+        planned = self._meet(at_home, partial(_plan_visits, self.pivots, self.k, reach), itinerary, whole_cell=False)
+        visits = materialize(planned).withColumn("cell", F.explode("cells")).drop("cells")
         candidates = self._meet(visits, partial(_search_tile, self.k), schema, whole_cell=True)
         place = F.row_number().over(Window.partitionBy("query").orderBy("rounded", "neighbour"))
         return candidates.withColumn("neighbour_no", place).where(F.col("neighbour_no") <= self.k)
@@ -104,26 +110,29 @@ class NeighbourIndex:
     ) -> DataFrame:
         """Run ``work`` on queries and rows of the same cell, with both sides of a hot cell cut to tile size.
 
-        Each query meets every shard of the cell's rows, or just one unless ``whole_cell``.
+        A cell's rows are cut into shards and its queries into chunks. Each query meets every shard, or just one
+        unless ``whole_cell``.
         """
         spark = visits.sparkSession
-        visits, tile = materialize(visits), ROWS_PER_TILE.of(spark)
+        tile = ROWS_PER_TILE.of(spark)
         cuts = [
             (cell, max(1, math.ceil(self.cell_sizes[cell] / tile)), math.ceil(n_visits / tile))
-            for cell, n_visits in visits.groupBy("cell").count().collect()
+            for cell, n_visits in _rows_per_cell(visits).items()
         ]
 
-        def cut(side: DataFrame) -> DataFrame:
-            return side.join(F.broadcast(small_table(spark, cuts, "cell int, n_shards int, n_chunks int")), "cell")
+        def with_cuts(side: DataFrame, shard: Column, chunk: Column) -> GroupedData:
+            cut = side.join(F.broadcast(small_table(spark, cuts, "cell int, n_shards int, n_chunks int")), "cell")
+            return cut.select(*side.columns, shard.alias("shard"), chunk.alias("chunk")).groupBy(*TILE_KEY)
 
         n_shards, n_chunks = F.col("n_shards"), F.col("n_chunks")
-        shard = every_bucket(n_shards) if whole_cell else bucket(["cell", "query"], n_shards)
-        queries = cut(visits).select(*visits.columns, shard.alias("shard"), bucket(["query"], n_chunks).alias("chunk"))
-        rows = cut(self.rows).select(
-            *self.rows.columns, bucket(["neighbour"], n_shards).alias("shard"), every_bucket(n_chunks).alias("chunk")
-        )
-        key = ["cell", "shard", "chunk"]
-        return queries.groupBy(*key).cogroup(rows.groupBy(*key)).applyInArrow(lambda q, r: work(q, r), schema)
+        visited = every_bucket(n_shards) if whole_cell else bucket(["cell", "query"], n_shards)
+        queries = with_cuts(visits, shard=visited, chunk=bucket(["query"], n_chunks))
+        rows = with_cuts(self.rows, shard=bucket(["neighbour"], n_shards), chunk=every_bucket(n_chunks))
+        return queries.cogroup(rows).applyInArrow(lambda left, right: work(left, right), schema)
+
+
+def _rows_per_cell(rows: DataFrame) -> dict[int, int]:
+    return dict(collect_bounded(rows.groupBy("cell").count(), MAX_CELLS, "cells"))
 
 
 def _choose_pivots(points: PointSet, n_cells: int, k: int, seed: int) -> np.ndarray:
@@ -144,24 +153,26 @@ def _with_cell(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
 
 
 def _plan_visits(pivots: np.ndarray, k: int, reach: float, queries: pa.Table, rows: pa.Table) -> pa.Table:
-    """Send each query, with its bound, to every cell that could hold one of its neighbours."""
-    features, home = to_matrix(queries["features"]), queries["cell"][0].as_py()
+    """Give each query of one cell its bound, and the list of cells that could hold a row within that bound."""
+    features = to_matrix(queries["features"])
     bounds = np.full(len(features), np.inf)
     if rows.num_rows >= k:
-        query, _, distance, place = _nearest(features, to_matrix(rows["features"]), k, bounds)
-        bounds[query[place == k]] = distance[place == k]
+        _, _, distance, place = _nearest(features, to_matrix(rows["features"]), k, bounds)
+        bounds = distance[place == k]
+
+    home = queries["cell"][0].as_py()
     pivot_gaps = np.sqrt(squared_norms(pivots - pivots[home]))
-    room = SLACK * (1 + squared_norms(features) + squared_norms(pivots).max())
-    visitors, cells = [], []
+    error = RELATIVE_ERROR * (squared_norms(features) + squared_norms(pivots).max())
+    cells = []
     for part, squared in squared_distances(features, pivots):
         # The border between home and a cell lies (d_cell^2 - d_home^2) / (2 * pivot gap) from the query.
-        to_border = (squared - squared[:, [home]] - room[part, None]) / np.maximum(2 * pivot_gaps, SLACK)
-        visitor, cell = np.nonzero(to_border <= reach * bounds[part, None])
-        visitors.append(visitor + part.start)
-        cells.append(cell)
-    visitor, cell = np.concatenate(visitors), np.concatenate(cells).astype(np.int32)
-    visits = queries.select(["query", "features"]).take(visitor)
-    return visits.append_column("cell", [cell]).append_column("bound", [bounds[visitor]])
+        to_border = (squared - squared[:, [home]] - error[part, None]) / np.maximum(2 * pivot_gaps, TIE_GAP)
+        in_reach = to_border <= reach * bounds[part, None] + TIE_GAP
+        offsets = np.append(0, in_reach.sum(axis=1).cumsum())
+        cells.append(pa.ListArray.from_arrays(offsets, np.nonzero(in_reach)[1].astype(np.int32)))
+    return pa.table(
+        {"query": queries["query"], "features": queries["features"], "bound": bounds, "cells": pa.chunked_array(cells)}
+    )
 
 
 def _search_batches(shared: Broadcast, k: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,22 +200,24 @@ def _search_tile(k: int, queries: pa.Table, rows: pa.Table) -> pa.Table:
     )
 
 
-def _nearest(queries: np.ndarray, rows: np.ndarray, k: int, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+def _nearest(queries: np.ndarray, rows: np.ndarray, k: int, bounds: np.ndarray) -> list[np.ndarray]:
     """Query index, row index, distance and place of up to k nearest rows per query; ties to the first row.
 
     Fast distances draw up a shortlist, which is then measured exactly, so equal vectors lie at exactly 0.
     """
-    room = SLACK * (1 + squared_norms(queries))
-    shortlists = []
+    lengths = squared_norms(queries)
+    found = []
     for part, squared in squared_distances(queries, rows):
         limits = bounds[part] ** 2
         if len(rows) > k and np.isinf(limits).any():
-            limits = np.minimum(limits, np.partition(squared, k - 1, axis=1)[:, k - 1])
-        close = np.flatnonzero(squared <= (limits * (1 + SLACK) + room[part])[:, None])
-        shortlists.append(close + part.start * len(rows))
-    query, row = np.divmod(np.concatenate(shortlists), len(rows))
-    distance = np.sqrt(squared_norms(queries[query] - rows[row]))
-    order = np.lexsort([distance.round(TIE_DECIMALS), query])
-    place = np.arange(len(query)) - np.searchsorted(query, query) + 1
-    best = order[place <= k]
-    return query[best], row[best], distance[best], place[place <= k]
+            limits = np.minimum(limits, np.abs(np.partition(squared, k - 1, axis=1)[:, k - 1]))
+        limits = (np.sqrt(limits) + TIE_GAP) ** 2 + RELATIVE_ERROR * (limits + lengths[part])
+        query, row = np.divmod(np.flatnonzero(squared <= limits[:, None]), len(rows))
+        query += part.start
+
+        distance = np.sqrt(squared_norms(queries[query] - rows[row]))
+        order = np.lexsort([distance.round(TIE_DECIMALS), query])
+        place = np.arange(len(query)) - np.searchsorted(query, query) + 1
+        best = order[place <= k]
+        found.append((query[best], row[best], distance[best], place[place <= k]))
+    return [np.concatenate(column) for column in zip(*found)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabwright.operators.labels import LabelDomains
 from tabwright.operators.lookup import lookup
 from tabwright.operators.metrics import accuracy_and_baseline, class_metrics, model_reports, model_scores
-from tabwright.runtime import SEED, materialize
+from tabwright.runtime import SEED, staged
 from tabwright.sources.documents import read_json_lines, write_json_lines
 from tabwright.sources.outputs import publish
 
@@ -25,13 +25,17 @@ def distinct_predictions(log: DataFrame) -> DataFrame:
 
 
 def labelled(log: DataFrame) -> DataFrame:
-    """The distinct predictions whose true label is known."""
-    return distinct_predictions(log.where(F.col("actual").isNotNull()))
+    """The distinct predictions whose true label is known.
+
+    A model's keys are never null. Saying so here stops joins from adding that test to some branches of a plan and
+    not to others, so that all branches share the one shuffle.
+    """
+    return distinct_predictions(log.where(" AND ".join(f"{name} IS NOT NULL" for name in ["actual", *MODEL])))
 
 
 def with_baseline(log: DataFrame) -> DataFrame:
     """Every distinct prediction with its model's majority baseline, which is null until some label is known."""
-    predictions = materialize(distinct_predictions(log))
+    predictions = staged(distinct_predictions(log))
     baselines = accuracy_and_baseline(predictions.where(F.col("actual").isNotNull()), MODEL)
     return lookup(predictions, baselines.select(*MODEL, "baseline"), MODEL, spread_by=["prediction_id"])
 
@@ -52,7 +56,7 @@ def publish_run_documents(log: DataFrame, domains: LabelDomains, output: str, se
 
     Only finished scores are gathered per run, never predictions, so a document's size follows from its models.
     """
-    predictions = materialize(labelled(log))
+    predictions = labelled(log)
     scores = model_scores(class_metrics(predictions, MODEL, domains), MODEL)
     model = F.struct("target", "model_no", "n_test", "accuracy", "f1_macro", "f1_weighted", "classes", "matrix")
     models = scores.groupBy("run_id").agg(F.sort_array(F.collect_list(model)).alias("models"))
@@ -61,7 +65,7 @@ def publish_run_documents(log: DataFrame, domains: LabelDomains, output: str, se
 
 def publish_model_reports(log: DataFrame, domains: LabelDomains, output: str) -> DataFrame:
     """Write one JSON record per model and target, with class rates to 4 decimals, and return them as read back."""
-    return _publish_documents(model_reports(materialize(labelled(log)), MODEL, domains), output)
+    return _publish_documents(model_reports(labelled(log), MODEL, domains), output)
 
 
 def _publish_documents(documents: DataFrame, output: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tabwright.plans.ingestion import check_purchase_files, ingest_lines
 from tabwright.plans.patient_segmentation import load_segmentation, save_segmentation
 from tabwright.queries.datasets import cohort_and_model, label_domains
 from tabwright.queries.datasets_sql import COHORT_SQL, each
-from tabwright.runtime import scratch_path, small_table
+from tabwright.runtime import scratch_path, small_table, spread
 from tabwright.sources.csv_files import CsvLayout, export_csv, read_export
 from tabwright.sources.documents import load_feature_list, save_feature_list
 from tabwright.sources.outputs import current, publish
@@ -17,7 +17,7 @@ from tabwright.sources.uploads import infer_types
 
 
 def _uploads(spark: SparkSession, data_dir: str, *feeds: str) -> DataFrame:
-    return read_table(spark, data_dir, "upload_lines").where(F.col("feed").isin(*feeds))
+    return spread(read_table(spark, data_dir, "upload_lines")).where(F.col("feed").isin(*feeds))
 
 
 _IS_DECIMAL_SQL = r"regexp_full_match(cell, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')"
@@ -75,7 +75,7 @@ CSV_SCAN_DELIMITED_SQL = _parsed_sql(wines.CSV, "'red', 'white'", tag="(feed = '
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of every column of every uploaded file, judged from all of its lines."""
     separators = dict.fromkeys(wines.SOURCE_CODES, wines.CSV.separator)
-    return infer_types(read_table(spark, data_dir, "upload_lines"), separators)
+    return infer_types(spread(read_table(spark, data_dir, "upload_lines")), separators)
 
 
 CSV_TYPE_INFERENCE_SQL = f"""

@@ -129,3 +129,24 @@ SELECT request_id, error_rule IS NULL AS accepted, error_rule,
        if(error_rule = 'columns', coalesce(array_to_string(list_sort(extra), ','), ''), NULL) AS extra_keys,
        if(error_rule = 'missing', concat_ws(',', {_EMPTY_KEYS_SQL}), NULL) AS empty_keys
 FROM judged_wines"""
+
+
+def purchase_validation_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write new purchases as accepted or quarantined, and name the keys behind each rejection."""
+    gated = gate_payloads(payloads(spark, data_dir, "purchase_requests"), purchases.RECORD)
+    screened = screen(gated, scratch_path(spark, "purchases"))
+    return screened.select(REQUEST_ID, "accepted", "error_rule", "missing_keys", "empty_keys")
+
+
+PURCHASE_VALIDATION_GATE_SQL = f"""
+WITH {PURCHASE_RECORDS_SQL},
+judged AS (
+    SELECT *, concat_ws(',', {each("if(@ IS NULL, '@', NULL)", purchases.FEATURES.numbers)}) AS empties,
+           CASE WHEN keys IS NULL THEN 'unreadable' WHEN len(lacks) > 0 THEN 'columns'
+                WHEN empties <> '' THEN 'missing' END AS error_rule
+    FROM purchase_records
+)
+SELECT request_id, error_rule IS NULL AS accepted, error_rule,
+       if(error_rule = 'columns', array_to_string(list_sort(lacks), ','), NULL) AS missing_keys,
+       if(error_rule = 'missing', empties, NULL) AS empty_keys
+FROM judged"""

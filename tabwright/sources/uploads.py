@@ -37,7 +37,7 @@ def read_lines(spark: SparkSession, path: str, feed: str) -> DataFrame:
     splits = lines.groupBy("file_id", "split").agg(F.min("serial").alias("first"), F.count("*").alias("n_lines"))
     before = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("split")) - F.col("n_lines")
     shifts = splits.select("file_id", "split", (before - F.col("first")).alias("shift"))
-    return lookup(lines, shifts, ["file_id", "split"], spread_by=["serial"]).select(
+    return lookup(spread(lines), shifts, ["file_id", "split"], spread_by=["serial"]).select(
         F.lit(feed).alias("feed"),
         "file_id",
         (F.col("serial") + F.col("shift")).alias("line_no"),
@@ -113,53 +113,50 @@ def infer_types(lines: DataFrame, separators: Mapping[str, str]) -> DataFrame:
     """
     line = F.col("line")
     by_feed = [F.when(F.col("feed") == feed, split_fields(line, separator)) for feed, separator in separators.items()]
-    present, split = lines.where(line != ""), F.coalesce(*by_feed, split_fields(line, ","))
-    headers = materialize(present.where("line_no = 0").select(*FILE, split.alias("fields")))
-    data = with_column_once(spread(present.where("line_no > 0")), "fields", split)
+    split = with_column_once(lines.where(line != ""), "fields", F.coalesce(*by_feed, split_fields(line, ",")))
+    headers = materialize(split.where("line_no = 0").select(*FILE, "fields"))
     widths = headers.select(*FILE, F.size("fields").alias("n_fields"))
-    rows = lookup(data, widths, FILE, spread_by=["line_no"]).where("size(fields) = n_fields")
-
-    def fields(of: DataFrame) -> DataFrame:
-        long = of.select(*FILE, F.posexplode("fields").alias("position", "text"))
-        return long.withColumn("text", unquote(F.col("text")))
-
-    text, types = F.col("text"), ["bigint", "double", "string"]
-    narrowest = F.when(is_integer(text), 0).when(is_missing(text) | is_decimal(text), 1).otherwise(2)
-    figures = [F.max(narrowest).alias("type_no"), F.count("*").alias("n"), F.count_if(is_missing(text)).alias("gaps")]
-    seen = fields(rows).groupBy(*FILE, "position").agg(*figures)
-    return (
-        fields(headers)
-        .join(seen, [*FILE, "position"], "left")
-        .select(
-            *FILE,
-            "position",
-            text.alias("column_name"),
-            F.coalesce(F.get(F.lit(types), "type_no"), F.lit("string")).alias("inferred_type"),
-            F.coalesce("n", F.lit(0)).alias("n_rows"),
-            F.coalesce("gaps", F.lit(0)).alias("n_missing"),
-        )
+    rows = lookup(split.where("line_no > 0"), widths, FILE, spread_by=["line_no"]).where("size(fields) = n_fields")
+
+    text = F.col("text")
+    type_no = F.when(is_integer(text), 0).when(is_missing(text) | is_decimal(text), 1).otherwise(2)
+    columns = _one_row_per_field(rows).groupBy(*FILE, "position")
+    seen = columns.agg(
+        F.get(F.lit(["bigint", "double", "string"]), F.max(type_no)).alias("inferred_type"),
+        F.count("*").alias("n_rows"),
+        F.count_if(is_missing(text)).alias("n_missing"),
     )
+    named = _one_row_per_field(headers).withColumnRenamed("text", "column_name")
+    without_rows = {"inferred_type": "string", "n_rows": 0, "n_missing": 0}
+    return named.join(seen, [*FILE, "position"], "left").fillna(without_rows)
+
+
+def _one_row_per_field(lines: DataFrame) -> DataFrame:
+    fields = lines.select(*FILE, F.posexplode("fields").alias("position", "text"))
+    return fields.withColumn("text", unquote(F.col("text")))
+
+
+def _headers(lines: DataFrame, layout: CsvLayout) -> DataFrame:
+    """Per file with a header: its width ``_n_fields``, and ``_places``, the index of each of the layout's columns."""
+    names = F.transform(split_fields(F.col("line"), layout.separator), unquote)
+    headers = lines.where("line_no = 0 AND line <> ''").select(*FILE, names.alias("names"))
+    places = [F.nullifzero(F.array_position("names", name)).cast("int") - 1 for name in layout.headers.values()]
+    return headers.select(*FILE, F.size("names").alias("_n_fields"), F.array(*places).alias("_places"))
 
 
 def _with_cells(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Add to every line what its header says about it.
+    """Add the columns of ``_headers`` and ``_is_data`` to every line, and ``_cells`` to data lines of the right width.
 
-    ``_n_fields`` is the header's width and ``_places`` the index of each of the layout's columns in it. On data
-    lines of that width, ``_cells`` is a struct of those columns' text, with null for an absent or missing field.
+    ``_cells`` is a struct of the layout's columns as text, with null for an absent or missing field.
     """
-    fields = split_fields(F.col("line"), layout.separator)
-    names = lines.where("line_no = 0 AND line <> ''").select(*FILE, F.transform(fields, unquote).alias("names"))
-    places = [F.nullifzero(F.array_position("names", name)).cast("int") - 1 for name in layout.headers.values()]
-    headers = names.select(*FILE, F.size("names").alias("_n_fields"), F.array(*places).alias("_places"))
-    placed = lookup(spread(lines), headers, FILE, spread_by=["line_no"])
+    placed = lookup(lines, _headers(lines, layout), FILE, spread_by=["line_no"])
     marked = placed.withColumn("_is_data", F.expr("line_no > 0 AND line IS NOT NULL AND line <> ''"))
-
-    def cell(place: Column) -> Column:
-        return unquote(F.get("_fields", place))
+    split = with_column_once(marked, "_fields", split_fields(F.col("line"), layout.separator))
 
     is_row = F.col("_is_data") & (F.size("_fields") == F.col("_n_fields"))
-    texts = F.transform(F.transform("_places", cell), lambda text: F.when(~is_missing(text), text))
-    read = with_column_once(with_column_once(marked, "_fields", fields), "_texts", F.when(is_row, texts))
+    picked = F.transform("_places", lambda place: unquote(F.get("_fields", place)))
+    texts = F.transform(picked, lambda text: F.when(~is_missing(text), text))
+    read = with_column_once(split, "_texts", F.when(is_row, texts))
     cells = F.struct(*(F.col("_texts")[i].alias(name) for i, name in enumerate(layout.types)))
     return read.withColumn("_cells", F.when(F.col("_texts").isNotNull(), cells)).drop("_fields", "_texts")
 

@@ -23,13 +23,17 @@ STATE_SETTINGS = {
 # A backlog is worked off in batches of this many files, so that a stop loses one batch of work at most.
 FILES_PER_BATCH = 1_000
 
+# By default Spark silently skips a new file whose time stamp is over a week behind the newest.
+ANY_FILE_AGE = "36500d"
+
 
 def arrivals(spark: SparkSession, path: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files in a folder as they appear, or a single file, as a stream with a declared schema."""
     if filesystem.is_file(spark, path):
         # The file source takes folders and patterns only, so a single file is written as a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+    return reader.schema(schema).parquet(path)
 
 
 def start(

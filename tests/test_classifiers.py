@@ -88,8 +88,8 @@ def test_the_node_table_predicts_like_spark_ml(spark, tmp_path):
 
 
 def test_a_forest_grown_in_parts_has_all_its_trees(spark, monkeypatch):
-    monkeypatch.setattr(forest, "ROW_TREES_PER_GROVE", 3_000)
-    monkeypatch.setattr(forest, "MIN_ROWS_PER_PART", 300)
+    monkeypatch.setattr(forest, "ROW_TREES_PER_GROVE", 1_000)
+    monkeypatch.setattr(forest, "MIN_ROWS_PER_LEAF", 1)
     model = Classifier.fit(shapes(spark, 900, seed=0), ["id"], SPEC, "label", RandomForest(n_trees=13))
     assert model.scorer.nodes.where("node = 0").select("tree").distinct().count() == 13
     assert model.predict(shapes(spark, 200, seed=1), ["id", "label"]).where("predicted = label").count() > 180

@@ -82,7 +82,7 @@ def test_input_errors_say_what_is_absent(spark, tmp_path):
 
 def test_json_lines_become_requests(spark, tmp_path):
     path = written(tmp_path / "new.jsonl", '{"a": 1}\nnot json\n')
-    assert read_payloads(spark, path).collect() == [(0, '{"a": 1}'), (1, "not json")]
+    assert sorted(read_payloads(spark, path).collect()) == [(0, '{"a": 1}'), (1, "not json")]
 
 
 def test_only_an_absent_source_brings_in_the_fallback(spark, tmp_path, caplog):

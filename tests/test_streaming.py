@@ -1,6 +1,9 @@
 """Streams fed in shuffled pieces, stopped and resumed, must end up with the batch result."""
 
+import os
 import random
+from datetime import timedelta
+from itertools import islice
 from pathlib import Path
 
 import pytest
@@ -35,8 +38,11 @@ class Inbox:
         self.stream = arrivals(spark, str(folder), SCHEMAS[table], files_per_batch=1)
 
     def deliver(self, n_files: int) -> None:
-        for _ in range(n_files):
-            made_up.write_table(*next(self.deliveries))
+        """Each file is stamped a month earlier than the one before, like a backlog copied with its dates."""
+        for path, table, rows in islice(self.deliveries, n_files):
+            made_up.write_table(path, table, rows)
+            stamp = (made_up.START - timedelta(days=30 * int(path.stem))).timestamp()
+            os.utime(path, (stamp, stamp))
 
 
 @pytest.fixture
