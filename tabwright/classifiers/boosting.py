@@ -110,7 +110,8 @@ class BoostedTrees:
         """By class and row, the node reached after ``n_levels`` splits, numbered from 0 within its level."""
         reached = np.zeros((len(self.priors), bins.shape[1]), np.min_scalar_type(2**n_levels - 1))
         for level in range(n_levels):
-            features, cuts = self.features[stage, :, _nodes(level)], self.cuts[stage, :, _nodes(level)]
+            features = self.features[stage, :, _nodes(level)]
+            cuts = self.cuts[stage, :, _nodes(level)]
             at_node = reached[:, None] == np.arange(2**level, dtype=reached.dtype)[:, None]
             reached = 2 * reached + (at_node & (bins[features] > cuts[..., None])).any(axis=1)
         return reached
@@ -135,12 +136,14 @@ def _bins(edges: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 def _encode(edges: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Rows of features and a class number as small integers, with one line per column."""
-    return np.vstack([_bins(edges, rows[:, :-1]), rows[:, -1].astype(np.uint16)])
+    labels = rows[:, -1]
+    return np.vstack([_bins(edges, rows[:, :-1]), labels.astype(np.min_scalar_type(int(labels.max())))])
 
 
 def _histograms(trees: BoostedTrees, growing: dict[int, int], block: np.ndarray) -> np.ndarray:
     """Sums of gradient and curvature by class, node, feature and bin, where each level belongs to its own stage."""
-    bins, labels = block[:-1].astype(np.uint8), block[-1]
+    bins = block[:-1].astype(np.uint8)
+    labels = block[-1]
     classes = np.arange(len(trees.priors))[:, None]
     predicted = trees.softmax(bins, n_stages=min(growing.values()))
     measures = np.array([(labels == classes) - predicted, predicted * (1 - predicted)])

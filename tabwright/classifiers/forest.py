@@ -24,7 +24,7 @@ from tabwright.operators.points import PointSet
 from tabwright.runtime import SEED, cached, concurrently, scratch_path
 from tabwright.sources.documents import require_saved
 
-# Trees are grown in groves, side by side: one grove for each this many rows times trees, up to a limit.
+# A grove is the trees of one Spark ML fit. Several fits run side by side once rows times trees make it worthwhile.
 ROW_TREES_PER_GROVE = 200_000
 MAX_GROVES = 8
 
@@ -72,14 +72,20 @@ class RandomForest:
     def fit(self, points: PointSet, class_sizes: Sequence[int]) -> Forest:
         spark = points.frame.sparkSession
         folder = scratch_path(spark, "forest")
-        most = min(MAX_GROVES, self.n_trees)
-        n_parts = max(1, min(points.n_rows // (MIN_ROWS_PER_LEAF * 2**self.max_depth), self.max_parts, most))
-        n_groves = max(n_parts, min(math.ceil(points.n_rows / n_parts * self.n_trees / ROW_TREES_PER_GROVE), most))
+        n_parts, n_groves = self._division(points.n_rows)
         with ExitStack() as caches:
             parts = [caches.enter_context(cached(self._part(points, class_sizes, n, n_parts))) for n in range(n_parts)]
             jobs = [partial(self._grow, parts[grove % n_parts], grove, n_groves, folder) for grove in range(n_groves)]
             concurrently(spark, jobs)
-        return Forest.from_spark_ml(spark, folder)
+        return Forest.from_spark_ml(spark, folder, n_groves)
+
+    def _division(self, n_rows: int) -> tuple[int, int]:
+        """The number of parts of the table, and of groves. Groves take turns at the parts, so each part has one."""
+        most = min(MAX_GROVES, self.n_trees)
+        affordable_parts = n_rows // (MIN_ROWS_PER_LEAF * 2**self.max_depth)
+        n_parts = max(1, min(affordable_parts, self.max_parts, most))
+        worthwhile_groves = math.ceil(n_rows / n_parts * self.n_trees / ROW_TREES_PER_GROVE)
+        return n_parts, max(n_parts, min(worthwhile_groves, most))
 
     def _part(self, points: PointSet, class_sizes: Sequence[int], part: int, n_parts: int) -> DataFrame:
         dealt = points.frame.where(F.floor(uniform(points.ids, "forest", self.seed) * n_parts) == part)
@@ -127,9 +133,10 @@ class Forest:
     nodes: DataFrame
 
     @classmethod
-    def from_spark_ml(cls, spark: SparkSession, folder: str) -> Forest:
+    def from_spark_ml(cls, spark: SparkSession, folder: str, n_groves: int) -> Forest:
         """Merge the forests that Spark ML saved as ``grove=<number>`` in ``folder``."""
-        saved = spark.read.schema(SPARK_ML_NODES).option("basePath", folder).parquet(f"{folder}/grove=*/data")
+        paths = [f"{folder}/grove={grove}/data" for grove in range(n_groves)]
+        saved = spark.read.schema(SPARK_ML_NODES).option("basePath", folder).parquet(*paths)
         return cls(
             saved.select("grove", "treeID", "nodeData.*").selectExpr(
                 f"treeID * {MAX_GROVES} + grove AS tree",
@@ -182,9 +189,12 @@ def _mean_shares(trees: Sequence[tuple[np.ndarray, ...]], rows: np.ndarray) -> n
     """Walk all rows down one tree at a time, until each rests on a leaf."""
     # Every index is in range; clipping is merely cheaper than checking.
     take = partial(np.take, mode="clip")
-    values, row_starts, votes = rows.ravel(), np.arange(len(rows)) * rows.shape[1], 0
+    values = rows.ravel()
+    row_starts = np.arange(len(rows)) * rows.shape[1]
+    votes = 0
     for features, thresholds, children, shares in trees:
-        previous, node = None, np.zeros(len(rows), np.intp)
+        previous = None
+        node = np.zeros(len(rows), np.intp)
         while not np.array_equal(node, previous):
             goes_right = take(values, row_starts + take(features, node)) > take(thresholds, node)
             previous, node = node, take(children, 2 * node + goes_right)

@@ -20,6 +20,8 @@ from tabwright.runtime import concurrently, materialize, small_table, staged
 
 
 class Scores(NamedTuple):
+    """``baseline`` is the accuracy of always guessing the most frequent test label."""
+
     n_train: int
     n_test: int
     baseline: float
@@ -62,7 +64,8 @@ def evaluate(
     model = Classifier.fit(split.where(~is_test()), ids, spec, label, learner)
     tested = model.predict(split.where(is_test()), [*ids, label])
     as_text = [F.col(label).cast("string").alias("actual"), F.col("predicted").cast("string")]
-    predictions, keys = materialize(tested.select(F.lit(label).alias("target"), *as_text)), ["target"]
+    predictions = materialize(tested.select(F.lit(label).alias("target"), *as_text))
+    keys = ["target"]
     per_class = materialize(class_metrics(predictions, keys, LabelDomains.of({label: classes})))
     overall, f1, rows = concurrently(
         split.sparkSession,

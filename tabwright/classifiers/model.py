@@ -79,5 +79,6 @@ class Classifier:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Classifier:
         description = read_document(spark, f"{path}/classifier.json", "classifier")
-        name, preprocessor = description["name"], Preprocessor.from_document(description["preprocessor"])
+        name = description["name"]
+        preprocessor = Preprocessor.from_document(description["preprocessor"])
         return cls(name, preprocessor, description["classes"], SCORERS[name].load(spark, f"{path}/scorer"))

@@ -51,7 +51,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tabwright").setLevel(logging.INFO)
-    spark = build_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
+    spark = build_session(args.master, dict(args.conf))
     try:
         for step in args.steps:
             if (result := step(spark, args)) is not None:
@@ -65,32 +65,27 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tabwright", description="Segment and classify large tables on Spark.")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
-    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    parser.add_argument("--conf", action="append", type=_setting, default=[], help="a Spark setting, as KEY=VALUE")
     groups = parser.add_subparsers(required=True, dest="group")
 
     def group(name: str, purpose: str):
         return groups.add_parser(name, help=purpose, description=purpose).add_subparsers(required=True, dest="job")
 
-    for name, purpose, train, inputs, score, scorer in (
-        ("patients", "segment patients", _train_patients, "input", patient_segmentation.score, PatientScorer),
-        ("wines", "grade wines", _train_wines, "red white deduplicate", wine_grading.score, WineScorer),
-        (
-            "purchases",
-            "predict the labels of purchases",
-            _train_purchases,
-            "input domains placeholder-rows multi-line",
-            purchase_targets.score,
-            PurchaseScorer,
-        ),
-    ):
-        jobs, scoring = group(name, purpose), "model requests output"
-        stream = _streaming(scorer.load, SCHEMAS[f"{name.removesuffix('s')}_requests"])
-        _add(jobs, "train", "train, evaluate and save a model", f"{inputs} model", train)
-        _add(jobs, "score", "score new records with the saved model", scoring, _scoring(score))
-        _add(jobs, "run", "train, then score", f"{inputs} {scoring}", train, _scoring(score))
-        _add(jobs, "stream", "score Parquet files of requests as they arrive", f"{scoring} interval", stream)
-
-    jobs, watching = group("monitor", "keep a table current from a stream"), "input output interval"
+    jobs = group("patients", "segment patients")
+    scoring = _scoring(patient_segmentation.score)
+    _add_workflow(jobs, "input", _train_patients, scoring, _streaming(PatientScorer.load, "patient_requests"))
+
+    jobs = group("wines", "grade wines")
+    scoring = _scoring(wine_grading.score)
+    _add_workflow(jobs, "red white deduplicate", _train_wines, scoring, _streaming(WineScorer.load, "wine_requests"))
+
+    jobs = group("purchases", "predict the labels of purchases")
+    inputs = "input domains placeholder-rows multi-line"
+    scoring = _scoring(purchase_targets.score)
+    _add_workflow(jobs, inputs, _train_purchases, scoring, _streaming(PurchaseScorer.load, "purchase_requests"))
+
+    jobs = group("monitor", "keep a table current from a stream")
+    watching = "input output interval"
     _add(jobs, "rejections", "daily counts of patient requests by first error", watching, _monitor_rejections)
     _add(jobs, "recall", "daily hit rate per class of a prediction log", f"{watching} domains", _monitor_recall)
     _add(jobs, "segments", "each person's current cluster", f"{watching} model", _monitor_segments)
@@ -104,13 +99,29 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_workflow(jobs, inputs: str, train: Step, score: Step, stream: Step) -> None:
+    scoring = "model requests output"
+    _add(jobs, "train", "train, evaluate and save a model", f"{inputs} model", train)
+    _add(jobs, "score", "score new records with the saved model", scoring, score)
+    _add(jobs, "run", "train, then score", f"{inputs} {scoring}", train, score)
+    _add(jobs, "stream", "score Parquet files of requests as they arrive", f"{scoring} interval", stream)
+
+
 def _add(jobs, name: str, purpose: str, options: str, *steps: Step) -> None:
+    """Add a job that takes the space-separated ``options``."""
     job = jobs.add_parser(name, help=purpose, description=purpose)
     for option in options.split():
         job.add_argument(f"--{option}", **OPTIONS[option])
     job.set_defaults(steps=steps)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text} is not of the form KEY=VALUE")
+    return key, value
+
+
 def _domains(spark: SparkSession, args: Namespace) -> LabelDomains:
     if args.domains:
         return LabelDomains.from_table(spark.read.parquet(args.domains))
@@ -126,7 +137,8 @@ def _train_wines(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _train_purchases(spark: SparkSession, args: Namespace) -> DataFrame:
-    domains, n_rows = _domains(spark, args), args.placeholder_rows
+    domains = _domains(spark, args)
+    n_rows = args.placeholder_rows
     fallback = placeholder_purchases(spark.range(n_rows).toDF(purchases.ID)) if n_rows else None
     return purchase_targets.train(spark, args.input, args.model, domains, fallback, multi_line=args.multi_line)
 
@@ -135,9 +147,9 @@ def _scoring(score: Callable) -> Step:
     return lambda spark, args: score(spark, args.model, args.requests, args.output).scored
 
 
-def _streaming(load: Callable, schema: str) -> Step:
+def _streaming(load: Callable, table: str) -> Step:
     def step(spark: SparkSession, args: Namespace) -> None:
-        requests = arrivals(spark, args.requests, schema)
+        requests = arrivals(spark, args.requests, SCHEMAS[table])
         score_arrivals(load(spark, args.model), requests, args.output, args.interval).awaitTermination()
 
     return step
@@ -174,6 +186,7 @@ def _check_files(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
-    log, domains = spark.read.parquet(args.input), _domains(spark, args)
+    log = spark.read.parquet(args.input)
+    domains = _domains(spark, args)
     evaluation.publish_run_documents(log, domains, f"{args.output}/runs")
     return evaluation.publish_model_reports(log, domains, f"{args.output}/models")

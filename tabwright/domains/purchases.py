@@ -39,4 +39,5 @@ RECORD = RecordFormat(FEATURES)
 
 
 def category_warnings() -> list[Check]:
+    """A warning for each category outside its domain; a prediction for such a row rests on little."""
     return [known_category(name, values) for name, values in CATEGORIES.items()]

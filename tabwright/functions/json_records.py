@@ -29,7 +29,8 @@ def with_json_object(frame: DataFrame, name: str, text: Column) -> DataFrame:
     tagged = F.regexp_replace(text, _UP_TO_STRING_VALUE, rf"$1\{TEXT_TAG}$2")
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit('{"parts":['), tagged, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
-    parsed, parts = with_column_once(frame, name, F.from_json(sealed, ENVELOPE, STRICT)), F.col(name)["parts"]
+    parsed = with_column_once(frame, name, F.from_json(sealed, ENVELOPE, STRICT))
+    parts = F.col(name)["parts"]
     intact = F.col(name)["broken"].isNull() & (F.get(parts, 1)["seal"] == seal)
     return with_column_once(parsed, name, F.when(intact, F.get(parts, 0)))
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 from tabwright.functions.hashing import bucket, every_bucket
 from tabwright.runtime import BROADCAST_BYTES, ROWS_PER_TASK, materialize
 
-# A key that misses a list of this length holds under a ten-thousandth of the rows and needs no salt.
+# A key that misses a list of this length holds under a ten-thousandth of the rows and is left in one piece.
 MAX_HOT_KEYS = 10_000
 
 
@@ -24,17 +24,28 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, spread_by:
     if size_in_bytes(table) <= BROADCAST_BYTES.of(rows.sparkSession):
         return rows.join(F.broadcast(table), list(keys), "left")
 
-    hot_keys = F.broadcast(_hot_keys(rows, keys))
-    n_salts = F.coalesce("_n_salts", F.lit(1))
+    hot = F.broadcast(materialize(hot_keys(rows, keys)))
+    n_salts = F.coalesce("_n_tasks", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key_hash", F.xxhash64(*keys)).join(hot_keys, "_key_hash", "left")
-        return marked.withColumn("_salt", salt).drop("_key_hash", "_n_salts")
+        marked = side.withColumn("_key_hash", F.xxhash64(*keys)).join(hot, "_key_hash", "left")
+        return marked.withColumn("_salt", salt).drop("_key_hash", "_n_tasks")
 
-    left, right = salted(rows, bucket(spread_by, n_salts)), salted(table, every_bucket(n_salts))
+    left = salted(rows, bucket(spread_by, n_salts))
+    right = salted(table, every_bucket(n_salts))
     return left.join(right.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``_key_hash`` of each key with more rows than one task should take, and the ``_n_tasks`` it needs.
+
+    Bounded in rows and in width, so it is safe to collect or broadcast.
+    """
+    n_tasks = F.ceil(F.count("*") / ROWS_PER_TASK.of(rows.sparkSession))
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).agg(n_tasks.alias("_n_tasks"))
+    return sizes.where("_n_tasks > 1").orderBy(F.desc("_n_tasks")).limit(MAX_HOT_KEYS)
+
+
 def size_in_bytes(table: DataFrame) -> int:
     """The size of the rows in memory, measured from the values rather than estimated from the plan."""
     return table.agg(F.sum(_width(F.struct("*"), table.schema))).first()[0] or 0
@@ -49,10 +60,3 @@ def _width(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StringType):
         return F.coalesce(F.octet_length(value) + slot, slot)
     return slot
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hashes of the keys with more rows than one task should take, with the number of tasks each needs."""
-    n_salts = F.ceil(F.count("*") / ROWS_PER_TASK.of(rows.sparkSession))
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).agg(n_salts.alias("_n_salts"))
-    return materialize(sizes.where("_n_salts > 1").orderBy(F.desc("_n_salts")).limit(MAX_HOT_KEYS))

@@ -20,6 +20,7 @@ def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:
+    """A matrix as a column with one array per row."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
@@ -56,6 +57,7 @@ def distances(rows: np.ndarray, others: np.ndarray) -> Iterator[tuple[slice, sli
 
 
 def slices(length: int, step: int) -> Iterator[slice]:
+    """Consecutive slices of up to ``step`` items that cover ``length``."""
     return (slice(start, min(start + step, length)) for start in range(0, length, step))
 
 

@@ -21,7 +21,9 @@ def accuracy_and_baseline(predictions: DataFrame, keys: Sequence[str]) -> DataFr
     per_label = predictions.groupBy(*keys, "actual").agg(
         F.count("*").alias("support"), F.count_if(F.col("actual") == F.col("predicted")).alias("hits")
     )
-    n_test, n_correct, n_majority = F.sum("support"), F.sum("hits"), F.max("support")
+    n_test = F.sum("support")
+    n_correct = F.sum("hits")
+    n_majority = F.max("support")
     return per_label.groupBy(*keys).agg(
         n_test.alias("n_test"),
         n_correct.alias("n_correct"),
@@ -44,7 +46,8 @@ def class_metrics(predictions: DataFrame, keys: Sequence[str], domains: LabelDom
     # Places count from 1 and leave 0 for strays. A model has few cells, so the rest runs without a shuffle.
     cells = _confusion_cells(predictions, keys, domains).repartition(*keys).join(classes, "target")
     place = F.col("position") + 1
-    is_actual, is_predicted = F.col("actual_place") == place, F.col("predicted_place") == place
+    is_actual = F.col("actual_place") == place
+    is_predicted = F.col("predicted_place") == place
     listed = (F.col("actual_place") > 0) & (F.col("predicted_place") > 0)
 
     def count(condition: Column) -> Column:

@@ -124,7 +124,8 @@ class NeighbourIndex:
             cut = side.join(F.broadcast(small_table(spark, cuts, "cell int, n_shards int, n_chunks int")), "cell")
             return cut.select(*side.columns, shard.alias("shard"), chunk.alias("chunk")).groupBy(*TILE_KEY)
 
-        n_shards, n_chunks = F.col("n_shards"), F.col("n_chunks")
+        n_shards = F.col("n_shards")
+        n_chunks = F.col("n_chunks")
         visited = every_bucket(n_shards) if whole_cell else bucket(["cell", "query"], n_shards)
         queries = with_cuts(visits, shard=visited, chunk=bucket(["query"], n_chunks))
         rows = with_cuts(self.rows, shard=bucket(["neighbour"], n_shards), chunk=every_bucket(n_chunks))

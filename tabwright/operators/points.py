@@ -48,7 +48,8 @@ class PointSet:
     def sample(self, size: int, purpose: str, seed: int) -> np.ndarray:
         """A matrix of at most ``size`` rows in random order, the same for any layout of the table."""
         # The filter leaves a few more than enough, so that no task has to offer ``size`` rows of its own.
-        draw, ample = uniform(self.ids, purpose, seed), size + 8 * math.isqrt(size) + 32
+        draw = uniform(self.ids, purpose, seed)
+        ample = size + 8 * math.isqrt(size) + 32
         chosen = self.frame.where(draw < ample / self.n_rows).orderBy(draw).limit(size)
         return to_matrix(chosen.select("features").toArrow()["features"])
 
@@ -64,9 +65,11 @@ class PointSet:
     def total(self, statistic: Statistic) -> np.ndarray:
         """The sum of ``statistic`` over matrices that hold every row once. Only partial sums are shuffled."""
         source = self._spread if self.blocks is None else self.blocks
-        sums, n_sums = source.mapInArrow(partial(_sum_partition, statistic), PARTIAL_SUM), self._n_partitions
+        sums = source.mapInArrow(partial(_sum_partition, statistic), PARTIAL_SUM)
+        n_sums = self._n_partitions
         while n_sums > FAN_IN:
-            sums, n_sums = sums.groupBy("slot").applyInArrow(_sum_slot, PARTIAL_SUM), math.ceil(n_sums / FAN_IN)
+            sums = sums.groupBy("slot").applyInArrow(_sum_slot, PARTIAL_SUM)
+            n_sums = math.ceil(n_sums / FAN_IN)
         return _added(sums.toArrow())
 
     @cached_property

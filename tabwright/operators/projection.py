@@ -31,7 +31,8 @@ class Projection:
         """Fit on standardised rows in a single scan. Each axis is signed so that its largest loading is positive."""
         products = points.total(_products) if points.n_rows else np.zeros((width + 1, width + 1))
         moments = products / max(products[-1, -1], 1)
-        mean, second_moments = moments[-1, :-1], moments[:-1, :-1]
+        mean = moments[-1, :-1]
+        second_moments = moments[:-1, :-1]
         variances, vectors = np.linalg.eigh(second_moments - np.outer(mean, mean))
         variances, axes = variances.clip(min=0)[::-1], vectors.T[::-1][:n_components]
         signs = np.sign(axes[np.arange(len(axes)), np.abs(axes).argmax(axis=1)])

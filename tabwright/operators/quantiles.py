@@ -76,7 +76,8 @@ class _Percentile:
     def __init__(self, percent: int) -> None:
         # Positions are kept in hundredths, as integers, so that a whole position is recognised exactly.
         position = percent * (F.col("rows_total") - 1)
-        start, end = F.col("rows_before"), F.col("rows_before") + F.col("n")
+        start = F.col("rows_before")
+        end = F.col("rows_before") + F.col("n")
         self.is_neighbour = (position > 100 * (start - 1)) & (position < 100 * end)
 
         def left(value: Column) -> Column:
@@ -85,7 +86,8 @@ class _Percentile:
         def right(value: Column) -> Column:
             return F.max(F.when(self.is_neighbour, value))
 
-        below, above = left(F.col("value")), right(F.col("value"))
+        below = left(F.col("value"))
+        above = right(F.col("value"))
         self.value = below + (above - below) * (F.max(position % 100) / 100)
         self.n_below = F.when(self.value > below, left(end)).otherwise(left(start))
         self.n_at_most = F.when(self.value < above, right(start)).otherwise(right(end))

@@ -1,12 +1,12 @@
 """Running totals and ranks inside groups of any size."""
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabwright.runtime import ROWS_PER_TASK, materialize
+from tabwright.operators.lookup import hot_keys
+from tabwright.runtime import materialize
 
 
 def running_totals(
@@ -16,25 +16,27 @@ def running_totals(
 
     ``order`` must be unique within a group. The measure 1 gives a position from 0 and the group's size.
 
-    A plain window puts a whole group on one task, so it is used only when all rows fit one. Otherwise the
-    rows are cut into ordered slices, summed slice by slice, and corrected by what the other slices hold.
+    A window puts a whole group on one task, so a group too large for that is first cut into ordered slices.
+    These are summed one by one, and corrected by what the group's other slices hold.
     """
-    rows = materialize(rows)
-    n_slices = math.ceil(rows.count() / ROWS_PER_TASK.of(rows.sparkSession))
-    grouped = rows.withColumn("_group", F.struct(*keys) if keys else F.lit(0))
-    if n_slices <= 1:
+    # As a struct, a null key joins like any other.
+    grouped = materialize(rows.withColumn("_group", F.struct(*keys) if keys else F.lit(0)))
+    hot = dict(hot_keys(grouped, ["_group"]).collect())
+    if not hot:
         return _windowed(grouped, ["_group"], order, measures).drop("_group")
 
+    is_hot = F.xxhash64("_group").isin(*hot)
+    ranged = grouped.where(is_hot).repartitionByRange(sum(hot.values()), *keys, *order)
     # Range bounds come from a sample, so the slices are fixed before they are read twice.
-    ranged = grouped.repartitionByRange(n_slices, *keys, *order)
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
     local = _windowed(sliced, ["_group", "_slice"], order, measures)
-    joined = local.join(_carried_over(sliced, measures), ["_group", "_slice"], "left")
+    joined = local.join(_carried_over(sliced, measures), ["_group", "_slice"])
     corrected = {}
     for name in measures:
-        corrected[f"{name}_before"] = F.col(f"{name}_before") + F.coalesce(f"_{name}_before", F.lit(0))
-        corrected[f"{name}_total"] = F.coalesce(f"_{name}_total", f"{name}_total")
-    return joined.withColumns(corrected).select(*rows.columns, *corrected)
+        corrected[f"{name}_before"] = F.col(f"{name}_before") + F.col(f"_{name}_before")
+        corrected[f"{name}_total"] = F.col(f"_{name}_total")
+    others = _windowed(grouped.where(~is_hot), ["_group"], order, measures).drop("_group")
+    return others.unionByName(joined.withColumns(corrected).select(*others.columns))
 
 
 def _windowed(
@@ -51,7 +53,7 @@ def _windowed(
 
 
 def _carried_over(sliced: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
-    """Sums across slices for the groups that straddle a cut: at most two rows for each slice."""
-    subtotals = sliced.groupBy("_group", "_slice").agg(*(F.sum(m).alias(f"_{name}") for name, m in measures.items()))
-    across = {"_pieces": F.lit(1), **{f"_{name}": F.col(f"_{name}") for name in measures}}
-    return _windowed(subtotals, ["_group"], ["_slice"], across).where("_pieces_total > 1")
+    """Per group and slice, ``_<name>_before`` and ``_<name>_total`` over the group's slices."""
+    sums = [F.sum(measure).alias(f"_{name}") for name, measure in measures.items()]
+    subtotals = sliced.groupBy("_group", "_slice").agg(*sums)
+    return _windowed(subtotals, ["_group"], ["_slice"], {f"_{name}": F.col(f"_{name}") for name in measures})

@@ -58,7 +58,8 @@ class Segmentation:
         placed = rows.withColumns({"features": self.preprocessor.vector(), **point})
         sums = F.expr(f"CAST(array({', '.join(map(_distance_sql, self.centres.values()))}) AS ARRAY<DOUBLE>)")
         measured = with_column_once(placed, "distances", F.when(self.preprocessor.spec.is_usable(), sums)).drop(*point)
-        nearest, second = F.array_min("distances"), F.get(F.sort_array("distances"), 1)
+        nearest = F.array_min("distances")
+        second = F.get(F.sort_array("distances"), 1)
         place = (F.array_position("distances", nearest) - 1).cast("int")
         return measured.withColumns(
             {

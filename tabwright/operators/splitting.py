@@ -77,6 +77,7 @@ def _cut_offs(tickets: DataFrame, stratum: list[str]) -> DataFrame:
 
 
 def is_test() -> Column:
+    """True on the test side of a split."""
     return F.col("split") == TEST
 
 

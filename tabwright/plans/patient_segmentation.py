@@ -177,19 +177,23 @@ def save_model(spark: SparkSession, folder: str, model: Segmentation, profile: D
 
 
 def save_segmentation(spark: SparkSession, folder: str, model: Segmentation) -> None:
+    """Write scaling, feature roles and centres as one JSON document."""
     write_document(spark, f"{folder}/segmentation.json", model.to_document())
 
 
 def load_segmentation(spark: SparkSession, folder: str) -> Segmentation:
+    """The saved model, which needs no training data."""
     return Segmentation.from_document(read_document(spark, f"{folder}/segmentation.json", "segmentation model"))
 
 
 def save_profile(profile: DataFrame, folder: str) -> None:
+    """Write the cluster profile as a single CSV file, in cluster order."""
     one_file = pinned(profile).select("cluster_no", "n_patients", *MEANS, "death_rate").coalesce(1)
     export_csv(one_file.sortWithinPartitions("cluster_no"), f"{folder}/profile")
 
 
 def load_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved profile, keyed by ``cluster_no``."""
     return read_export(spark, require_saved(spark, f"{folder}/profile", "cluster profile"), PROFILE_SCHEMA)
 
 

@@ -17,7 +17,8 @@ SAMPLER = Sampler([purchases.ID])
 GENDER_SHARES = {"M": 0.55, "F": 0.45}
 CITY_SHARES = {"A": 0.3, "B": 0.4, "C": 0.3}
 INTEGER_RANGES = {"occupation": (0, 20), "stay_years": (0, 4), "marital_status": (0, 1), "quantity": (1, 5)}
-LOG_AMOUNT_MEAN, LOG_AMOUNT_DEVIATION = 6.0, 0.6
+LOG_AMOUNT_MEAN = 6.0
+LOG_AMOUNT_DEVIATION = 0.6
 
 # Age rises with the occupation code and with marriage; the deviation is in age groups.
 MARRIAGE_SHIFT = 0.30
@@ -54,7 +55,9 @@ def draw_features(keys: DataFrame, sampler: Sampler = SAMPLER) -> DataFrame:
 
 def draw_age_group(rows: DataFrame, sampler: Sampler = SAMPLER) -> DataFrame:
     """Probabilities and a ``drawn`` age group, for rows whose occupation and marital status are 0 or more."""
-    occupation, married, labels = F.col("occupation"), F.col("marital_status"), purchases.LABELS["age_group"]
+    occupation = F.col("occupation")
+    married = F.col("marital_status")
+    labels = purchases.LABELS["age_group"]
     seniority = occupation / INTEGER_RANGES["occupation"][1] + MARRIAGE_SHIFT * married
     weights = bell_weights(seniority, len(labels), AGE_DEVIATION)
     return sampler.with_label(rows.where((occupation >= 0) & (married >= 0)), "age_group", labels, weights)
@@ -62,7 +65,8 @@ def draw_age_group(rows: DataFrame, sampler: Sampler = SAMPLER) -> DataFrame:
 
 def draw_payment_method(rows: DataFrame, sampler: Sampler = SAMPLER) -> DataFrame:
     """Probabilities and a ``drawn`` payment method, for rows with a known city and a finite amount."""
-    city, labels = F.col("city_category"), purchases.LABELS["payment_method"]
+    city = F.col("city_category")
+    labels = purchases.LABELS["payment_method"]
     band = exact_limits(rows, "purchase_amount").band()
     vectors = [looked_up(city, PAYMENT_BY_CITY), looked_up(band, PAYMENT_BY_BAND)]
     known = rows.where(city.isin(*PAYMENT_BY_CITY) & all_finite(["purchase_amount"]))
@@ -71,7 +75,9 @@ def draw_payment_method(rows: DataFrame, sampler: Sampler = SAMPLER) -> DataFram
 
 def draw_product_category(rows: DataFrame, sampler: Sampler = SAMPLER) -> DataFrame:
     """Probabilities and a ``drawn`` product category, for rows with a known gender and age group."""
-    gender, age_group, labels = F.col("gender"), F.col("age_group"), purchases.LABELS["product_category"]
+    gender = F.col("gender")
+    age_group = F.col("age_group")
+    labels = purchases.LABELS["product_category"]
     boosts = [F.when(F.col(name) >= start, F.lit(list(boost))) for name, (start, boost) in PRODUCT_BOOSTS.items()]
     vectors = [looked_up(gender, PRODUCT_BY_GENDER), looked_up(age_group, PRODUCT_BY_AGE), *boosts]
     known = rows.where(gender.isin(*PRODUCT_BY_GENDER) & age_group.isin(*PRODUCT_BY_AGE))

@@ -69,6 +69,7 @@ def score_table(scorer: RequestScorer, requests: DataFrame, output: str) -> Scor
 
 
 def write_scores(scorer: RequestScorer, gated: DataFrame, folder: str) -> ScoringResult:
+    """Write distinct, gated requests into ``folder``, and then the scores of the accepted ones."""
     screened = _write_screened(gated, folder)
     tables = scorer.score(screened.where(F.col("accepted")))
     for name, table in tables.items():

@@ -134,7 +134,8 @@ def measure_leakage(samples: DataFrame, learner: Learner = BALANCED_FOREST, seed
 
     def measure(variant: str, deduplicate: bool) -> tuple:
         split = _stored_split(samples, deduplicate, seed)
-        scores, overlap = _evaluate_all(split, [learner])[0].scores, overlap_share(split, wines.FEATURES.names)
+        scores = _evaluate_all(split, [learner])[0].scores
+        overlap = overlap_share(split, wines.FEATURES.names)
         n_rows = scores.n_train + scores.n_test
         return variant, n_rows, scores.n_test, scores.baseline, overlap, scores.accuracy, scores.f1_macro
 

@@ -19,14 +19,17 @@ PROTOTYPE_SET = 3
 
 
 def label_domains(spark: SparkSession, data_dir: str) -> LabelDomains:
+    """The allowed labels of each target."""
     return LabelDomains.from_table(read_table(spark, data_dir, "label_domains"))
 
 
 def all_wines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Red and white wines with their source tag, incomplete ones included."""
     return wines.unite(read_table(spark, data_dir, "red_wines"), read_table(spark, data_dir, "white_wines"))
 
 
 def usable_wines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The graded wines whose measurements are all finite."""
     return all_wines(spark, data_dir).where(wines.FEATURES.is_usable(wines.LABEL))
 
 
@@ -36,10 +39,12 @@ def neighbour_classifier(spark: SparkSession, data_dir: str) -> Classifier:
 
 
 def payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The ids and JSON records of a request table."""
     return spread(read_table(spark, data_dir, name).select(REQUEST_ID, "payload"))
 
 
 def valid_wine_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct request that passes the strict record format, as a typed row."""
     gated = wines.RECORD.gate(payloads(spark, data_dir, "wine_requests"))
     return once_each(gated.where("accepted").select(REQUEST_ID, *wines.FEATURES.names))
 
@@ -55,10 +60,12 @@ def valid_patient_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patient_cohort(spark: SparkSession, data_dir: str) -> Cohort:
+    """The complete patients with their scaling."""
     return Cohort.of(read_table(spark, data_dir, "patients"))
 
 
 def prototype_models(spark: SparkSession, data_dir: str, cohort: Cohort) -> dict[int, Segmentation]:
+    """Each set of prototypes, by k, as centres in the cohort's space."""
     return prototype_segmentations(cohort.preprocessor, read_table(spark, data_dir, "patient_prototypes"))
 
 
@@ -70,4 +77,5 @@ def cohort_and_model(spark: SparkSession, data_dir: str) -> tuple[Cohort, Segmen
 
 
 def labelled_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct past prediction whose true label is known."""
     return labelled(read_table(spark, data_dir, "past_predictions"))

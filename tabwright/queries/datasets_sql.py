@@ -68,12 +68,13 @@ aligned_purchases AS (FROM purchase_records WHERE keys IS NOT NULL AND len(lacks
 
 
 def _fault_sql(name: str) -> str:
+    """NaN is found by its text: DuckDB may fold ``isnan`` to false from Parquet statistics, which leave NaN out."""
     low, high = patients.RANGES.get(name, ("NULL", "NULL"))
     broken = "NOT BETWEEN low AND high THEN 'range'" if name in patients.RANGES else "NOT IN (0, 1) THEN 'binary'"
     return f"""
     SELECT DISTINCT request_id, '{name}' AS column_name, {patients.FEATURES.names.index(name)} AS place,
            {name} AS value, {low}::DOUBLE AS low, {high}::DOUBLE AS high,
-           CASE WHEN {name} IS NULL OR isnan({name}) THEN 'missing' WHEN {name} {broken} END AS rule
+           CASE WHEN {name} IS NULL OR {name}::VARCHAR LIKE '%nan' THEN 'missing' WHEN {name} {broken} END AS rule
     FROM patient_requests"""
 
 

@@ -77,7 +77,8 @@ FROM matrix_rows JOIN guesses USING (run_id, target, model_no, label) JOIN model
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One complete evaluation record per model, stored as JSON and read back with classes and matrix as text."""
-    log, domains = read_table(spark, data_dir, "past_predictions"), label_domains(spark, data_dir)
+    log = read_table(spark, data_dir, "past_predictions")
+    domains = label_domains(spark, data_dir)
     return publish_model_reports(log, domains, scratch_path(spark, "reports")).select(
         *MODEL,
         *("n_test", "n_outside", "accuracy", "baseline", "f1_macro", "f1_weighted"),
@@ -101,10 +102,12 @@ FROM models JOIN model_f1 USING (run_id, target, model_no) JOIN matrices USING (
 
 def metrics_json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """One nested metrics document per run, written as JSON and read back as one row per model and class."""
-    log, domains = read_table(spark, data_dir, "past_predictions"), label_domains(spark, data_dir)
+    log = read_table(spark, data_dir, "past_predictions")
+    domains = label_domains(spark, data_dir)
     models = publish_run_documents(log, domains, scratch_path(spark, "metrics")).select("*", F.inline("models"))
     classes = models.select(*MODEL, "seed", "n_rows", "accuracy", F.inline(F.arrays_zip("classes", "matrix")))
-    label, matrix_row = F.col("classes").alias("label"), _joined(F.col("matrix")).alias("matrix_row")
+    label = F.col("classes").alias("label")
+    matrix_row = _joined(F.col("matrix")).alias("matrix_row")
     return classes.select(*MODEL, label, "seed", "n_rows", "accuracy", matrix_row)
 
 

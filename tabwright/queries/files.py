@@ -96,7 +96,8 @@ FROM seen GROUP BY feed, file_id, place, column_name"""
 
 def purchase_file_check(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Whether each uploaded purchase file is fit for training. In strict mode an absent column raises."""
-    lines, domains = _uploads(spark, data_dir, "purchases"), label_domains(spark, data_dir)
+    lines = _uploads(spark, data_dir, "purchases")
+    domains = label_domains(spark, data_dir)
     return check_purchase_files(lines, domains, scratch_path(spark, "files"), strict=strict).drop("feed")
 
 

@@ -40,7 +40,8 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     def counted(rows: DataFrame, *shapes: Column) -> DataFrame:
         return rows.agg(F.array(*shapes).alias("shapes")).select(F.inline("shapes"))
 
-    n_usable, source = F.count_if(wines.FEATURES.is_usable(wines.LABEL)), F.col(wines.SOURCE)
+    n_usable = F.count_if(wines.FEATURES.is_usable(wines.LABEL))
+    source = F.col(wines.SOURCE)
     n_test = held_out_size(n_usable, wines.TEST_SHARE)
     wine_shapes = counted(
         all_wines(spark, data_dir),
@@ -151,7 +152,8 @@ FROM purchase_labels ANTI JOIN label_domains USING (target, label) GROUP BY targ
 
 
 def _banded(rows: DataFrame, limits: BandLimits) -> DataFrame:
-    q33, q66 = F.lit(limits.lower).cast("double"), F.lit(limits.upper).cast("double")
+    q33 = F.lit(limits.lower).cast("double")
+    q66 = F.lit(limits.upper).cast("double")
     return rows.select(purchases.ID, limits.band().alias("band"), q33.alias("q33"), q66.alias("q66"))
 
 

@@ -29,7 +29,8 @@ def patient_segmentation_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wine_model_selection_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest, boosting and nearest neighbours compared on one split: a row per model and grade, winner marked."""
-    red, white = table_path(data_dir, "red_wines"), table_path(data_dir, "white_wines")
+    red = table_path(data_dir, "red_wines")
+    white = table_path(data_dir, "white_wines")
     return wine_grading.train(spark, red, white, scratch_path(spark, "model"))
 
 
@@ -48,7 +49,8 @@ def wine_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_targets_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forest for each purchase target, evaluated class by class on its own held-out rows."""
-    source, domains = table_path(data_dir, "purchases"), label_domains(spark, data_dir)
+    source = table_path(data_dir, "purchases")
+    domains = label_domains(spark, data_dir)
     return purchase_targets.train(spark, source, scratch_path(spark, "model"), domains)
 
 

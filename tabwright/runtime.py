@@ -46,7 +46,8 @@ def shared_folder(spark: SparkSession) -> str:
     A local session without the setting gets a temporary folder. A cluster has to name one.
     """
     context = spark.sparkContext
-    named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    named = spark.conf.get(CHECKPOINT_SETTING, None)
+    in_use = context.getCheckpointDir()
     if named and (in_use is None or posixpath.normpath(urlparse(named).path or "/") not in in_use):
         context.setCheckpointDir(named)
     elif in_use is None:

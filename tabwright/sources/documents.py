@@ -11,10 +11,12 @@ from tabwright.sources import filesystem
 
 
 def write_document(spark: SparkSession, path: str, document: dict | list) -> None:
+    """Create an indented UTF-8 JSON file."""
     filesystem.write_text(spark, path, json.dumps(document, indent=2, ensure_ascii=False) + "\n")
 
 
 def read_document(spark: SparkSession, path: str, what: str) -> dict | list:
+    """The JSON file at ``path``; ``what`` names it in the error if it is absent."""
     return json.loads(filesystem.read_text(spark, require_saved(spark, path, what)))
 
 
@@ -31,6 +33,7 @@ def save_feature_list(spark: SparkSession, folder: str, spec: FeatureSpec) -> No
 
 
 def load_feature_list(spark: SparkSession, folder: str) -> FeatureSpec:
+    """What ``save_feature_list`` wrote; an absent list is an error."""
     return FeatureSpec.from_document(read_document(spark, f"{folder}/features.json", "feature list"))
 
 

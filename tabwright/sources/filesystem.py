@@ -9,6 +9,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The full URI of every file and folder that matches."""
     files, location = _locate(spark, pattern)
     return [status.getPath().toString() for status in files.globStatus(location) or ()]
 
@@ -31,6 +32,7 @@ def first_data_file(spark: SparkSession, path: str) -> str | None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """A whole, small UTF-8 file."""
     files, location = _locate(spark, path)
     stream = files.open(location)
     try:

@@ -26,6 +26,7 @@ def versions(spark: SparkSession, output: str) -> dict[int, str]:
 
 
 def is_published(spark: SparkSession, output: str, number: int) -> bool:
+    """Whether a complete folder has this number."""
     return filesystem.exists(spark, f"{output}/v{number:06d}-*/{MARKER}")
 
 

@@ -11,6 +11,8 @@ from tests import made_up
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        # Thousands of tiny jobs are over before the optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         # Not UTC, so that a result which depends on the session's zone shows up.
         "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -84,7 +84,8 @@ def test_the_node_table_predicts_like_spark_ml(spark, tmp_path):
     grown = RandomForestClassifier(numTrees=5, maxDepth=6, seed=1).fit(vectors)
     grown.save(f"{tmp_path}/grove=0")
     expected = grown.transform(vectors).select("id", vector_to_array("probability")).collect()
-    assert_same_rows(Forest.from_spark_ml(spark, str(tmp_path)).probabilities(points, ["id"]).collect(), expected)
+    merged = Forest.from_spark_ml(spark, str(tmp_path), n_groves=1)
+    assert_same_rows(merged.probabilities(points, ["id"]).collect(), expected)
 
 
 def test_a_forest_grown_in_parts_has_all_its_trees(spark, monkeypatch):

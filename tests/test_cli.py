@@ -28,6 +28,14 @@ def test_patients_are_trained_scored_and_streamed(spark, run, tmp_path, capsys):
     assert not UpsertTable(f"{tmp_path}/now", ["person_id"]).read(spark).isEmpty()
 
 
+@pytest.mark.parametrize(
+    "job, table, shown", [("rejections", "patient_requests", "binary"), ("recall", "past_predictions", "Boleto")]
+)
+def test_a_monitor_shows_its_table_once_it_has_caught_up(run, capsys, job, table, shown):
+    assert run(f"monitor {job} --input {{tables}}/{table}.parquet --output {{out}}") == 0
+    assert shown in capsys.readouterr().out
+
+
 def test_a_prediction_log_is_evaluated(spark, run, tmp_path):
     assert run("evaluate --input {tables}/past_predictions.parquet --output {out}") == 0
     reports = spark.read.json(current(spark, f"{tmp_path}/models"))
