@@ -11,6 +11,9 @@ CHUNK_CELLS = 2**16
 CHUNK_COLUMNS = 2**10
 MIN_CHUNK_ROWS = 32
 
+# Up to this many centres, comparing whole columns is several times faster than an argmin along each short row.
+FEW_CENTRES = 16
+
 
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long arrays as a matrix."""
@@ -68,5 +71,9 @@ def squared_norms(rows: np.ndarray) -> np.ndarray:
 def nearest_centre(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The index of each row's nearest centre; ties go to the lowest."""
     half_norms = squared_norms(centres) / 2
+    if len(centres) <= FEW_CENTRES:
+        scores = half_norms[:, None] - centres @ rows.T
+        precedence = np.arange(len(centres), 0, -1, dtype=np.uint8)[:, None]
+        return len(centres) - ((scores == scores.min(axis=0)) * precedence).max(axis=0).astype(np.intp)
     step = max(MIN_CHUNK_ROWS, CHUNK_CELLS // len(centres))
     return np.concatenate([(half_norms - rows[part] @ centres.T).argmin(axis=1) for part in slices(len(rows), step)])
