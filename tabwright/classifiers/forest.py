@@ -21,7 +21,7 @@ from tabwright.errors import TooLarge
 from tabwright.functions.hashing import uniform
 from tabwright.operators.matrices import from_matrix, to_matrix
 from tabwright.operators.points import PointSet
-from tabwright.runtime import SEED, cached, concurrently, scratch_path
+from tabwright.runtime import SEED, cached, concurrently, temporary_path
 from tabwright.sources.documents import require_saved
 
 # A grove is the trees of one Spark ML fit. Several fits run side by side once rows times trees make it worthwhile.
@@ -71,7 +71,7 @@ class RandomForest:
 
     def fit(self, points: PointSet, class_sizes: Sequence[int]) -> Forest:
         spark = points.frame.sparkSession
-        folder = scratch_path(spark, "forest")
+        folder = temporary_path(spark, "forest")
         n_parts, n_groves = self._division(points.n_rows)
         with ExitStack() as caches:
             parts = [caches.enter_context(cached(self._part(points, class_sizes, n, n_parts))) for n in range(n_parts)]

@@ -1,5 +1,7 @@
 """The few file operations that DataFrames do not offer, through Hadoop so that any of Spark's paths work."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -51,6 +53,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a new random name in ``parent``. That folder alone is removed when the application ends."""
+    path = f"{parent}/temporary-{uuid.uuid4().hex}"
+    files, location = _locate(spark, path)
+    files.mkdirs(location)
+    files.deleteOnExit(location)
+    return path
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -48,6 +48,10 @@ class Segmentation:
         return Segmentation(self.preprocessor, dict(zip(self.centres, centres.tolist(), strict=True)))
 
     def assign(self, rows: DataFrame) -> DataFrame:
+        """As ``attach``, for only the rows that join a cluster."""
+        return self.attach(rows).where(F.array_size("distances") > 0)
+
+    def attach(self, rows: DataFrame) -> DataFrame:
         """Add ``features``, the ``distances`` to all centres, and what follows from them.
 
         ``cluster_no`` is the nearest centre, ties to the lowest. ``nearest`` and ``second`` are the two smallest

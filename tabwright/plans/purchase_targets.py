@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright import filesystem
 from tabwright.classifiers.base import Learner
 from tabwright.classifiers.forest import RandomForest
 from tabwright.classifiers.holdout import Evaluation, evaluate
@@ -22,7 +23,6 @@ from tabwright.operators.splitting import split_by_label
 from tabwright.operators.validation import count_broken, violations
 from tabwright.plans.scoring import REQUEST_ID, SCORED, ScoringResult, gate_payloads, score_table
 from tabwright.runtime import SEED, concurrently, small_table, staged
-from tabwright.sources import filesystem
 from tabwright.sources.documents import load_feature_list, read_document, save_feature_list, write_document
 from tabwright.sources.inputs import read_or_fall_back, read_payloads
 from tabwright.sources.outputs import current, publish
@@ -92,7 +92,7 @@ def train(
         metrics["targets"] = {target: result.to_document() for target, result in results.items()}
         write_document(spark, f"{folder}/metrics.json", metrics)
     report = [
-        (target, c.label, c.support, c.tp, c.fp, c.fn, c.tn, c.sensitivity, c.specificity, c.ovr_accuracy, *r.scores)
+        (target, c.label, c.n_actual, c.tp, c.fp, c.fn, c.tn, c.sensitivity, c.specificity, c.ovr_accuracy, *r.scores)
         for target, r in results.items()
         for c in r.classes
     ]

@@ -63,7 +63,7 @@ def attach_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every patient row, unscaled, with its cluster; null for an incomplete row."""
     _, model = cohort_and_model(spark, data_dir)
     records = read_table(spark, data_dir, "patients")
-    return model.assign(records).select(*records.columns, "cluster_no")
+    return model.attach(records).select(*records.columns, "cluster_no")
 
 
 ATTACH_CLUSTER_SQL = f"""

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tabwright import filesystem
 from tabwright.errors import InvalidInput, TooLarge
 
 T = TypeVar("T")
@@ -58,10 +59,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """An unused path in the shared folder."""
+    """An unused path in the shared folder, for a result that has been given no place of its own."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def temporary_path(spark: SparkSession, name: str) -> str:
+    """An unused path in the shared folder, for intermediate files that last as long as the application."""
+    return f"{filesystem.make_temporary_folder(spark, shared_folder(spark))}/{name}"
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
@@ -70,7 +76,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def staged(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like ``materialize``, but as a Parquet table, for rows that are read often and by a few columns or partitions."""
-    path = scratch_path(frame.sparkSession, "table")
+    path = temporary_path(frame.sparkSession, "table")
     frame.write.partitionBy(*partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 

@@ -4,10 +4,10 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabwright import filesystem
 from tabwright.errors import MissingArtifact
 from tabwright.operators.spec import FeatureSpec
 from tabwright.runtime import small_table
-from tabwright.sources import filesystem
 
 
 def write_document(spark: SparkSession, path: str, document: dict | list) -> None:

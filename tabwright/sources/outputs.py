@@ -12,8 +12,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from tabwright import filesystem
 from tabwright.errors import MissingArtifact
-from tabwright.sources import filesystem
 
 MARKER = "_COMPLETE"
 COMPLETE_VERSION = re.compile(rf"(?P<folder>.*/v(?P<number>\d+)-[0-9a-f]+)/{MARKER}")

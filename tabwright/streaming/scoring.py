@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tabwright import filesystem
 from tabwright.errors import MissingArtifact
 from tabwright.plans.scoring import SCORED, RequestScorer, once_each, write_scores
-from tabwright.sources import filesystem
 from tabwright.sources.outputs import versions
 from tabwright.streaming.streams import start, write_once
 

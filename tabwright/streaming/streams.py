@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tabwright.sources import filesystem
+from tabwright import filesystem
 from tabwright.sources.outputs import is_published, publish
 
 STATE_SETTINGS = {

@@ -11,7 +11,7 @@ from tabwright.operators.spec import BINARY, FeatureSpec
 from tabwright.queries import clustering
 from tabwright.queries.datasets import patient_cohort, prototype_models
 from tabwright.runtime import small_table
-from tests import brute_force
+from tests import brute_force, made_up
 from tests.brute_force import assignment, cohort_space, point_set
 
 
@@ -22,7 +22,7 @@ def on_a_line(spark, clusters: list[list[float]]):
 
 def test_ties_go_to_the_lowest_cluster_and_a_centre_has_no_ratio(spark):
     model = Segmentation(Preprocessor(FeatureSpec({"x": BINARY}), 1, {}, {}, {}), {3: [0.0], 7: [4.0]})
-    assigned = model.assign(small_table(spark, [(2.0,), (4.0,), (None,)], "x double"))
+    assigned = model.attach(small_table(spark, [(2.0,), (4.0,), (None,)], "x double"))
     rows = assigned.select("cluster_no", "nearest", "second", "ratio").collect()
     assert rows == [(3, 2.0, 2.0, 1.0), (7, 0.0, 4.0, None), (None, None, None, None)]
 
@@ -152,3 +152,11 @@ def test_an_empty_cohort_gives_empty_or_null_results(spark, empty_tables):
     assert clustering.pca_project(spark, empty_tables).isEmpty()
     assert clustering.pca_explained_variance(spark, empty_tables).collect() == [(1, None, None), (2, None, None)]
     assert clustering.silhouette_estimate(spark, empty_tables).collect() == [(0, 0, None)]
+
+
+@pytest.mark.parametrize("emptied", ["patients", "patient_prototypes"])
+def test_without_centres_nobody_is_assigned(spark, tmp_path, emptied):
+    data_dir = made_up.write_tables(tmp_path, {**made_up.odd_tables(), emptied: []})
+    for query in (clustering.assign_cluster, clustering.cluster_profile, clustering.silhouette):
+        assert query(spark, data_dir).isEmpty()
+    assert clustering.silhouette_estimate(spark, data_dir).first()[1:] == (0, None)

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tabwright import filesystem
 from tabwright.classifiers.forest import RandomForest
 from tabwright.domains.tables import SCHEMAS, table_path
 from tabwright.errors import MissingArtifact
@@ -18,7 +19,6 @@ from tabwright.plans.scoring import QUARANTINE
 from tabwright.queries import streams, validation
 from tabwright.queries.datasets import cohort_and_model, label_domains
 from tabwright.runtime import small_table
-from tabwright.sources import filesystem
 from tabwright.streaming.monitors import daily_recall, daily_rejections, latest_segments
 from tabwright.streaming.scoring import read_results, score_arrivals
 from tabwright.streaming.streams import STATE_SETTINGS, arrivals

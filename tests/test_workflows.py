@@ -21,7 +21,7 @@ from tabwright.plans.placeholder import placeholder_purchases
 from tabwright.queries import classification, validation, workflows
 from tabwright.queries.datasets import cohort_and_model
 from tabwright.sources.outputs import current, publish
-from tests import brute_force
+from tests import brute_force, made_up
 from tests.comparison import assert_same_rows, sql_rows
 
 SMALL_FOREST = RandomForest(n_trees=10)
@@ -157,6 +157,15 @@ def test_purchase_training_and_scoring(spark, odd_tables, tmp_path, caplog):
     assert_same_rows(without_metrics, [(*row[:5], None, False) for row in scored])
 
 
+def test_support_includes_rows_that_were_predicted_as_a_stray_label(spark, tmp_path):
+    rows = made_up.purchase_records(400)[:400]
+    rows = [{**row, "payment_method": "PIX" if number % 10 == 0 else "stray"} for number, row in enumerate(rows)]
+    source = table_path(made_up.write_tables(tmp_path, {"purchases": rows}), "purchases")
+    report = purchase_targets.train(spark, source, f"{tmp_path}/model", learner=GradientBoosting(n_stages=1, depth=1))
+    row = report.where("target = 'payment_method'").first()
+    assert (row.label, row.support, row.tp, row.fn, row.tn) == ("PIX", 10, 0, 0, 100)
+
+
 def test_placeholder_data_is_flagged_all_the_way_to_the_predictions(spark, odd_tables, tmp_path):
     model, fallback = f"{tmp_path}/model", placeholder_purchases(spark.range(2_000).toDF(purchases.ID))
     report = purchase_targets.train(spark, f"{tmp_path}/absent.csv", model, fallback=fallback, learner=SMALL_FOREST)
