@@ -49,7 +49,7 @@ class Segmentation:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """As ``attach``, for only the rows that join a cluster."""
-        return self.attach(rows).where(F.array_size("distances") > 0)
+        return self.attach(rows.where(self.preprocessor.spec.is_usable() & F.lit(bool(self.centres))))
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add ``features``, the ``distances`` to all centres, and what follows from them.

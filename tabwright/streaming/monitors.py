@@ -11,7 +11,8 @@ from tabwright.domains import patients
 from tabwright.operators.labels import LabelDomains
 from tabwright.operators.segments import Segmentation
 from tabwright.operators.validation import with_first_error
-from tabwright.plans.scoring import REQUEST_ID, once_each
+from tabwright.plans.scoring import REQUEST_ID
+from tabwright.streaming.redeliveries import first_deliveries
 from tabwright.streaming.streams import start
 from tabwright.streaming.upserts import UpsertTable
 
@@ -36,8 +37,8 @@ def daily_rejections(requests: DataFrame) -> Monitor:
     """Distinct patient requests per day sent and first error; accepted ones count under 'none' and 'ok'."""
     keys = ["sent_date", "error_column", "error_rule"]
     judged = with_first_error(requests, patients.checks()).fillna({"error_column": "none", "error_rule": "ok"})
-    distinct = once_each(judged.withColumn("sent_date", F.to_date("sent_at")).select(REQUEST_ID, *keys))
-    return Monitor(distinct.groupBy(*keys).agg(F.count("*").alias("n_requests")), keys)
+    dated = judged.withColumn("sent_date", F.to_date("sent_at")).select(REQUEST_ID, *keys)
+    return Monitor(first_deliveries(dated, REQUEST_ID).groupBy(*keys).agg(F.count("*").alias("n_requests")), keys)
 
 
 def daily_recall(log: DataFrame, domains: LabelDomains) -> Monitor:
@@ -46,8 +47,9 @@ def daily_recall(log: DataFrame, domains: LabelDomains) -> Monitor:
     with_classes = log.join(F.broadcast(domains.lists(log.sparkSession)), "target")
     listed = with_classes.where("array_contains(classes, actual) AND array_contains(classes, predicted)")
     named = listed.withColumns({"scored_date": F.to_date("scored_at"), "label": F.col("actual")})
-    hits = named.select("prediction_id", *keys, F.expr("actual = predicted AS hit")).dropDuplicates(["prediction_id"])
-    counts = hits.groupBy(*keys).agg(F.count("*").alias("support"), F.count_if("hit").alias("n_correct"))
+    hits = named.select("prediction_id", *keys, F.expr("actual = predicted AS hit"))
+    days = first_deliveries(hits, "prediction_id").groupBy(*keys)
+    counts = days.agg(F.count("*").alias("support"), F.count_if("hit").alias("n_correct"))
     return Monitor(counts.withColumn("recall", F.col("n_correct") / F.col("support")), keys)
 
 

@@ -5,8 +5,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tabwright import filesystem
 from tabwright.errors import MissingArtifact
-from tabwright.plans.scoring import SCORED, RequestScorer, once_each, write_scores
+from tabwright.plans.scoring import REQUEST_ID, SCORED, RequestScorer, write_scores
 from tabwright.sources.outputs import versions
+from tabwright.streaming.redeliveries import first_deliveries
 from tabwright.streaming.streams import start, write_once
 
 
@@ -21,7 +22,7 @@ def score_arrivals(
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_once(batch, batch_id, f"{output}/batches", write)
 
-    return start(once_each(requests), handle, output, interval)
+    return start(first_deliveries(requests, REQUEST_ID), handle, output, interval)
 
 
 def read_results(spark: SparkSession, output: str, table: str = SCORED) -> DataFrame:

@@ -11,6 +11,7 @@ from tabwright.operators.lookup import lookup, size_in_bytes
 from tabwright.operators.points import FAN_IN
 from tabwright.operators.ranking import running_totals
 from tabwright.runtime import collect_bounded, small_table
+from tabwright.streaming.redeliveries import drop_nearby_copies
 from tests.brute_force import point_set
 
 
@@ -48,6 +49,12 @@ def test_running_totals_equal_a_plain_scan(spark, any_size):
         assert (row.n_total, row.sum_total) == (len(group), sum(other.amount for other in group))
 
 
+def test_a_hot_id_is_thinned_before_any_shuffle_and_no_id_is_lost(spark):
+    records = spark.range(0, 600, numPartitions=4).selectExpr("if(id % 3 = 0, 0, id) AS id")
+    ids = Counter(row.id for row in drop_nearby_copies(records, "id").collect())
+    assert ids == {0: 4, **{n: 1 for n in range(600) if n % 3}}
+
+
 def test_totals_over_many_partitions_are_summed_in_stages(spark):
     matrix = np.arange(300.0).reshape(100, 3)
     total = point_set(spark, matrix, n_partitions=2 * FAN_IN + 5).total(lambda rows: rows.sum(axis=0))
