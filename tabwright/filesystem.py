@@ -16,6 +16,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in files.globStatus(location) or ()]
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI that Spark takes ``path`` to mean."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     files, location = _locate(spark, path)
     return files.isFile(location)

@@ -77,7 +77,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 def staged(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like ``materialize``, but as a Parquet table, for rows that are read often and by a few columns or partitions."""
     path = temporary_path(frame.sparkSession, "table")
-    frame.write.partitionBy(*partition_by).parquet(path)
+    frame.write.partitionBy(*partition_by).parquet(path, compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 
