@@ -46,7 +46,9 @@ class DoubleArrayTrie:
 
         return cls(dense(base, 0), dense(check, -1), dense(value, -1))
 
-    def matches(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+    def matches(
+        self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
         """For each key length, the starts at which such a key ends no later than their ends, the length and values."""
         nodes = np.full(len(starts), ROOT, np.int32)
         for length in itertools.count(1):

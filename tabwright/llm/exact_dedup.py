@@ -5,6 +5,7 @@ texts are never shuffled or compared. Hits are verified against the content stor
 """
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -90,28 +91,30 @@ class DigestIndex:
         filters = self._update(leaving, _delete).drop("hits")
         return replace(self, filters=filters, content=self.content.join(listed, "doc_id", "left_anti"))
 
-    def _update(self, digests: DataFrame, change) -> DataFrame:
+    def _update(self, digests: DataFrame, change: Callable) -> DataFrame:
         """Apply ``change`` to each shard's filter. Adds the column ``hits``: inserted digests that were seen before."""
 
-        def count_per_batch(batches):
-            for batch in batches:
-                counted = pa.table(batch).group_by(["shard", "digest"], use_threads=False).aggregate([([], "count_all")])
-                yield from counted.select(["shard", "digest", "count_all"]).to_batches()
-
         def update(group, stored, changes):
             held = [stored[name][0].as_py() for name in ("table", "keys", "copies")] if len(stored) else []
             shard = CuckooFilter(*held)
             keys, key_no = np.unique(changes["digest"].to_numpy(), return_inverse=True)
-            copies = np.bincount(key_no, changes["count_all"].to_numpy(), len(keys)).astype(np.int64)
+            copies = np.bincount(key_no, changes["n"].to_numpy(), len(keys)).astype(np.int64)
             hits = change(shard, keys, copies)
             columns = dict(zip(("table", "keys", "copies"), ([value] for value in shard.to_bytes())))
             return pa.table({"shard": [group[0]], **columns, "hits": pa.array([hits], pa.list_(pa.int64()))})
 
-        counted = digests.select("shard", "digest").mapInArrow(count_per_batch, "shard int, digest long, count_all long")
+        counted = digests.select("shard", "digest").mapInArrow(_count_per_batch, "shard int, digest long, n long")
         shards = self.filters.groupBy("shard").cogroup(counted.groupBy("shard"))
         return staged(shards.applyInArrow(update, f"{FILTERS}, hits array<long>"))
 
 
+def _count_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Copies are counted before the shuffle, so that the most repeated text costs one row per batch."""
+    for batch in batches:
+        counted = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([([], "count_all")])
+        yield from counted.rename_columns([*batch.column_names, "n"]).to_batches()
+
+
 def _insert(shard: CuckooFilter, keys: np.ndarray, copies: np.ndarray) -> np.ndarray:
     """Insert each digest's first copy and then its others, which so meet the first. Returns the digests that hit."""
     hits = shard.insert(keys, np.ones_like(copies))

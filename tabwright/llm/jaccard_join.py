@@ -148,9 +148,10 @@ def _probe(allocated: DataFrame) -> DataFrame:
     postings = allocated.select(F.explode("postings").alias("key"), "cell", "size")
     index = postings.groupBy("key", "cell").agg(F.min("size").alias("smallest"))
     probes = allocated.select(F.explode("probes").alias("key"), "doc_id", "size")
-    hits = probes.join(index, "key").where("smallest <= size").select("cell", "doc_id", "size", F.lit(True).alias("hit"))
-    roles = hits.unionByName(allocated.select("cell", "doc_id", "size", F.lit(False).alias("hit")))
-    return roles.groupBy("cell", "doc_id", "size").agg(F.max("hit").alias("probes"), (~F.min("hit")).alias("indexed"))
+    member = ["cell", "doc_id", "size"]
+    hits = probes.join(index, "key").where("smallest <= size").select(*member, F.lit(True).alias("hit"))
+    roles = hits.unionByName(allocated.select(*member, F.lit(False).alias("hit")))
+    return roles.groupBy(*member).agg(F.max("hit").alias("probes"), (~F.min("hit")).alias("indexed"))
 
 
 def _tiles(members: DataFrame) -> DataFrame:

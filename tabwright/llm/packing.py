@@ -27,7 +27,7 @@ ISLANDS = "pool int, island int, sizes array<int>, population array<array<int>>,
 
 @dataclass(frozen=True)
 class Search:
-    """Pieces are hashed into pools. Each pool evolves on a ring of islands, which pass on their best after each epoch."""
+    """Pieces are hashed into pools. Each evolves on a ring of islands, which pass on their best after an epoch."""
 
     pool_size: int = 8192
     n_islands: int = 3
@@ -69,8 +69,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, search: Search = Search()) ->
 
     items = F.sort_array(F.collect_list(F.struct("length", "doc_id", "piece"))).alias("items")
     pools = staged(pieces.groupBy(bucket(["doc_id", "piece"], n_pools).alias("pool")).agg(items))
-    sizes = pools.select("pool", F.filter("items.length", lambda size: size < capacity).cast("array<int>").alias("sizes"))
-    solved = pools.join(_evolve(sizes, n_pools, capacity, search), "pool")
+    sizes = F.filter("items.length", lambda size: size < capacity).cast("array<int>").alias("sizes")
+    solved = pools.join(_evolve(pools.select("pool", sizes), n_pools, capacity, search), "pool")
 
     # Full pieces come last in their pool and have no bin; their place is a number that no bin has.
     listed = solved.select("pool", F.posexplode(F.arrays_zip("items", "bin_of")))

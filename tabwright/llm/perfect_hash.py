@@ -33,7 +33,8 @@ class PerfectHash:
             is_alone = np.bincount(bits, minlength=n_bits) == 1
             levels.append(np.packbits(is_alone, bitorder="little").view("<u8"))
             keys = keys[~is_alone[bits]]
-        return cls._with_ranks(np.array([len(level) for level in levels]), np.concatenate([np.zeros(0, "<u8"), *levels]))
+        words = np.concatenate([np.zeros(0, "<u8"), *levels])
+        return cls._with_ranks(np.array([len(level) for level in levels]), words)
 
     @classmethod
     def from_bytes(cls, data: bytes) -> "PerfectHash":

@@ -25,13 +25,16 @@ TRIMMED_FROM_WORDS = string.punctuation + "¡¿«»‘’‚“”„…"
 # Digits count as punctuation, since a few numbers in a short text are no sign of junk.
 CHARACTER_CLASSES = LETTER, CAPITAL, SPACE, PUNCTUATION, SYMBOL = range(5)
 
+# A class's share of a text is rounded to one of this many values, from which its median is exact.
+SHARE_STEPS = 1_001
+
 VERDICT = """struct<n_words: long, word_chars: long, n_symbols: long, n_dup_lines: long, n_repeat_words: long,
     base_failed: boolean, kept: boolean, nearest_language: string, character_distance: double, word_distance: double>"""
 
 
 @dataclass(frozen=True)
 class Rules:
-    """Distances are Jensen-Shannon distances, from 0 to 1. Their limits widen for a short text by its sampling noise."""
+    """Jensen-Shannon distances run from 0 to 1. Their limits widen for a short text by its sampling noise."""
 
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -96,7 +99,7 @@ def learn_profiles(docs: DataFrame, rules: Rules = Rules()) -> list[LanguageProf
     counts = counts.where(F.col("language").isin(*n_words))
     place = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("n"), "word"))
     common = counts.where("word != ''").withColumn("place", place).where(F.col("place") <= rules.n_common_words)
-    words, histograms = defaultdict(dict), defaultdict(lambda: np.zeros((len(CHARACTER_CLASSES), 1001)))
+    words, histograms = defaultdict(dict), defaultdict(lambda: np.zeros((len(CHARACTER_CLASSES), SHARE_STEPS)))
     for row in sorted(common.collect()):
         words[row.language][row.word] = row.n
     for row in counts.where("bin IS NOT NULL").toArrow().to_pylist():
@@ -113,7 +116,7 @@ def learn_profiles(docs: DataFrame, rules: Rules = Rules()) -> list[LanguageProf
 
 def jensen_shannon_distance(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
     """From each row of counts to one distribution: the root of the divergence in bits."""
-    own = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    own = _shares(counts)
 
     def entropy(p: np.ndarray) -> np.ndarray:
         return -(p * np.log2(np.where(p > 0, p, 1))).sum(axis=-1)
@@ -121,6 +124,10 @@ def jensen_shannon_distance(counts: np.ndarray, shares: np.ndarray) -> np.ndarra
     return np.sqrt(np.maximum(entropy((own + shares) / 2) - (entropy(own) + entropy(shares)) / 2, 0))
 
 
+def _shares(counts: np.ndarray) -> np.ndarray:
+    return counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+
+
 def _verdict(profiles: list[LanguageProfile], rules: Rules) -> Column:
     def judge(texts):
         parts = [_judge(texts[rows], profiles, rules) for rows in arrays.text_slices(texts, SLICE_BYTES)]
@@ -178,13 +185,13 @@ def _compare(counts: np.ndarray, shares: np.ndarray, limit: float) -> tuple[np.n
 
 
 def _tally(texts: pa.Array, rules: Rules) -> pa.Table:
-    """For the texts that pass the counting rules: each word's count, and the documents per class and per-mille share."""
+    """Over the texts that pass the counting rules: each word's count, and the texts per class and share."""
     words = split_words(texts)
     passed = ~_fails_counts(words, _count_repeat_words(words), rules)
     n_each = np.bincount(words.codes[np.repeat(passed, words.counts)], minlength=len(words.vocabulary))
     characters = _count_characters(texts)[0][passed]
-    per_mille = np.rint(1000 * characters / np.maximum(characters.sum(axis=1, keepdims=True), 1)).astype(np.int32)
-    bins, n_documents = np.unique(per_mille + 1001 * np.array(CHARACTER_CLASSES, np.int32), return_counts=True)
+    steps = np.rint((SHARE_STEPS - 1) * _shares(characters)).astype(np.int32)
+    bins, n_documents = np.unique(steps + SHARE_STEPS * np.array(CHARACTER_CLASSES, np.int32), return_counts=True)
     of_words = pa.table({"word": _bare(words.vocabulary).cast(pa.string()), "n": n_each}).filter(n_each > 0)
     return pa.concat_tables([of_words, pa.table({"bin": bins, "n": n_documents})], promote_options="default")
 
@@ -224,7 +231,8 @@ def _count_duplicate_lines(texts: pa.Array) -> np.ndarray:
     split = pc.split_pattern(texts, "\n")
     lines = split.flatten()
     has_word = pc.binary_length(pc.ascii_trim_whitespace(lines)).to_numpy() > 0
-    row, line = split.value_parent_indices().to_numpy()[has_word], lines.dictionary_encode().indices.to_numpy()[has_word]
+    row = split.value_parent_indices().to_numpy()[has_word]
+    line = lines.dictionary_encode().indices.to_numpy()[has_word]
     _, firsts = np.unique(number_tuples([row, line]), return_index=True)
     return np.bincount(row, minlength=len(texts)) - np.bincount(row[firsts], minlength=len(texts))
 

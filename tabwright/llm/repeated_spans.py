@@ -194,7 +194,9 @@ def _split_crowded(found: _Stretches, is_crowded: np.ndarray, data: np.ndarray,
     return parts
 
 
-def _distinct_stretches(found: _Stretches, data: np.ndarray, doc_ids: np.ndarray, length: int) -> tuple[dict, np.ndarray]:
+def _distinct_stretches(
+    found: _Stretches, data: np.ndarray, doc_ids: np.ndarray, length: int
+) -> tuple[dict, np.ndarray]:
     """Per distinct text, a record for its first document and a settled one for all later ones; and their keys."""
     sizes, widest = found.n_windows + length - 1, 2 * length
     padded = sliding_window_view(np.concatenate([data, np.zeros(widest, np.uint8)]), widest)[found.start]

@@ -147,8 +147,8 @@ class UnigramModel:
         surfaces = pa.array([*self.surfaces, b""], pa.large_binary())
         data, offsets = arrays.flat_bytes(surfaces.take(np.where(is_set, ids, len(self.surfaces))))
         joined = arrays.binary_column(data, offsets[arrays.offsets_of(lists.value_lengths().to_numpy())])
-        prefix = " " * self.adds_space
-        return pa.array([text.decode(errors="replace").removeprefix(prefix) for text in joined.to_pylist()], pa.string())
+        texts = (text.decode(errors="replace") for text in joined.to_pylist())
+        return pa.array([text.removeprefix(" " * self.adds_space) for text in texts], pa.string())
 
 
 def log_probabilities(scores: np.ndarray) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 A store is a folder of little-endian files:
 
-- ``shard-N.ids``: nothing but ids, in ascending ``doc_id`` order over all shards; 16 bits each if the vocabulary allows.
+- ``shard-N.ids``: nothing but ids, in ascending ``doc_id`` order over all shards; 16 bits each if they fit, else 32.
 - ``shard-N.keys``: that shard's ``doc_id`` values, 64 bits each, for listing the store.
 - ``index-N.mph``: for the keys that hash to part N, the 8-byte size of a minimal perfect hash function, the function,
   and an ``ENTRY`` at each key's number. The fingerprint tells a stored key from a foreign one.
