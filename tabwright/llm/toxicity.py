@@ -34,6 +34,9 @@ STEM_LENGTHS = range(4, 9)
 MAX_CHANCE = 0.002
 FLAT_PENALTY, PROPORTIONAL_PENALTY = 0.02, 0.05
 
+# However many of the examples are toxic, a text without a match is not.
+MAX_BIAS = -1.0
+
 SCORED = pa.struct({"score": pa.float64(), "terms": pa.list_(pa.string()), "strengths": pa.list_(pa.float64())})
 
 
@@ -163,4 +166,4 @@ def _fit_weights(examples: pa.Table, terms: list[str], n_steps: int = 400) -> tu
         squares = 0.9 * squares + gradient**2
         values -= (1 - step / n_steps) * gradient / np.sqrt(squares)
         np.maximum(weights, 0, out=weights)
-    return weights, float(values[-1])
+    return weights, min(float(values[-1]), MAX_BIAS)
