@@ -21,6 +21,9 @@ N_TERMS = WORD_COLUMNS + FORM_COLUMNS
 SLICE_BYTES = 4 << 20
 BLOCK_ROWS = 256
 
+# A neighbour's weight grows by a factor of e with this much similarity, so a few close ones outvote many far ones.
+TEMPERATURE = 0.02
+
 
 @dataclass(frozen=True)
 class NeighbourVote:
@@ -81,7 +84,7 @@ class NeighbourVote:
         place = max(0, len(self.labels) - self.n_neighbours)
         least = np.maximum(np.partition(similarity, place, axis=1)[:, [place]], np.finfo(np.float32).tiny)
         row, example = np.divmod(np.flatnonzero(similarity >= least), len(self.labels))
-        weights = similarity[row, example]
+        weights = np.exp(similarity[row, example].astype(np.float64) / TEMPERATURE)
         total, in_favour = (np.bincount(row, each, len(block)) for each in (weights, weights * self.labels[example]))
         return np.divide(in_favour, total, out=np.full(len(block), self.labels.mean()), where=total > 0)
 

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from tabwright.llm import queries
-from tabwright.llm.quality_classifier import WORD_COLUMNS, NeighbourVote, term_counts
+from tabwright.llm.quality_classifier import TEMPERATURE, WORD_COLUMNS, NeighbourVote, term_counts
 from tabwright.runtime import small_table
 from tests.llm.made_up import ODD_TEXTS, documents, junk, prose
 
@@ -42,7 +42,8 @@ def test_scores_equal_a_brute_force_vote(spark):
         cosines = model.vectors @ vector / np.linalg.norm(vector)
         nearest = np.argsort(-cosines)[:6]
         if cosines[nearest[4]] - cosines[nearest[5]] > 1e-5:
-            assert score == pytest.approx(np.average(model.labels[nearest[:5]], weights=cosines[nearest[:5]]), abs=1e-4)
+            weights = np.exp(cosines[nearest[:5]] / TEMPERATURE)
+            assert score == pytest.approx(np.average(model.labels[nearest[:5]], weights=weights), abs=1e-4)
 
 
 def test_odd_rows_and_odd_labels(spark):
