@@ -22,8 +22,10 @@ SLICE_BYTES = 4 << 20
 COUNTED_SYMBOLS = b"#*$%&|<>"
 PROSE_PUNCTUATION = ".,;:?'\"()-"
 TRIMMED_FROM_WORDS = string.punctuation + "¡¿«»‘’‚“”„…"
-# Digits count as punctuation, since a few numbers in a short text are no sign of junk.
+
+# Digits are left out of the histogram: a few long numbers are no sign of junk, and many show in the other shares.
 CHARACTER_CLASSES = LETTER, CAPITAL, SPACE, PUNCTUATION, SYMBOL = range(5)
+DIGIT, COUNTED_SYMBOL = 5, 6
 
 # A class's share of a text is rounded to one of this many values, from which its median is exact.
 SHARE_STEPS = 1_001
@@ -38,8 +40,8 @@ class Rules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_character_distance: float = 0.17
-    max_word_distance: float = 0.34
+    max_character_distance: float = 0.16
+    max_word_distance: float = 0.35
     n_common_words: int = 24
     # Rarer values of ``lang`` get no profile of their own, which bounds the model; their texts are still judged.
     max_languages: int = 256
@@ -207,24 +209,24 @@ def _bare(words: pa.Array) -> pa.Array:
 def _count_characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each text's characters per class, and its number of ``COUNTED_SYMBOLS``."""
     points = np.frombuffer(arrays.flat_bytes(texts)[0].tobytes().decode().encode("utf-32-le"), "<u4")
-    n_bins = len(CHARACTER_CLASSES) + 1
+    n_bins = COUNTED_SYMBOL + 1
     bins = np.zeros(points.max(initial=127) + 1, np.uint8)
     present = [*range(128), *np.flatnonzero(np.bincount(points[points > 127]))]
     bins[present] = [_class_of(chr(point)) for point in present]
-    bins[list(COUNTED_SYMBOLS)] = n_bins - 1
+    bins[list(COUNTED_SYMBOLS)] = COUNTED_SYMBOL
     cells = np.repeat(np.arange(len(texts)) * n_bins, pc.utf8_length(texts).to_numpy()) + bins[points]
     counts = np.bincount(cells, minlength=len(texts) * n_bins).reshape(-1, n_bins)
-    counts[:, SYMBOL] += counts[:, -1]
-    return counts[:, :-1], counts[:, -1]
+    counts[:, SYMBOL] += counts[:, COUNTED_SYMBOL]
+    return counts[:, CHARACTER_CLASSES], counts[:, COUNTED_SYMBOL]
 
 
 def _class_of(character: str) -> int:
     category = unicodedata.category(character)
     if category[0] in "LM":
         return CAPITAL if category == "Lu" else LETTER
-    if character in PROSE_PUNCTUATION or category[0] == "N" or (category[0] == "P" and not character.isascii()):
+    if character in PROSE_PUNCTUATION or (category[0] == "P" and not character.isascii()):
         return PUNCTUATION
-    return SPACE if character.isspace() else SYMBOL
+    return SPACE if character.isspace() else DIGIT if category[0] == "N" else SYMBOL
 
 
 def _count_duplicate_lines(texts: pa.Array) -> np.ndarray:
