@@ -6,11 +6,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.operators.neighbours import NeighbourIndex
+from tabwright.operators.pivots import Pivots
 from tabwright.operators.points import PointSet
 from tabwright.runtime import SEED
 from tabwright.sources.documents import read_document, write_document
@@ -57,11 +57,11 @@ class NeighbourVote:
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.index.rows.write.parquet(f"{path}/rows")
-        cells = {"pivots": self.index.pivots.tolist(), "cell_sizes": self.index.cell_sizes}
+        cells = {"pivots": self.index.pivots.to_document(), "cell_sizes": self.index.cell_sizes}
         write_document(spark, f"{path}/index.json", {"k": self.index.k, "n_classes": self.n_classes, **cells})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> NeighbourVote:
         saved = read_document(spark, f"{path}/index.json", "neighbour index")
-        rows = spark.read.parquet(f"{path}/rows")
-        return cls(NeighbourIndex(rows, saved["k"], np.array(saved["pivots"]), saved["cell_sizes"]), saved["n_classes"])
+        rows, pivots = spark.read.parquet(f"{path}/rows"), Pivots.from_document(saved["pivots"])
+        return cls(NeighbourIndex(rows, saved["k"], pivots, saved["cell_sizes"]), saved["n_classes"])

@@ -1,7 +1,7 @@
 """Arrow columns as NumPy matrices, and the distance arithmetic that tasks run on them."""
 
 import io
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,8 @@ CHUNK_CELLS = 2**16
 CHUNK_COLUMNS = 2**10
 MIN_CHUNK_ROWS = 32
 
+UNDERSHOOT = 1 - 2.0**-48
+
 # Up to this many centres, comparing whole columns is several times faster than an argmin along each short row.
 FEW_CENTRES = 16
 
@@ -42,9 +44,9 @@ def squared_distances(rows: np.ndarray, others: np.ndarray) -> Iterator[tuple[sl
     """Squared distances from ``rows`` to all ``others``, for one slice of the rows at a time.
 
     Each slice is a single matrix product, into memory that the next slice reuses. The product loses the last
-    digits, so a distance near 0 may be negative.
+    digits; it is made to err on the low side, so that equal rows never lie apart, and may be negative near 0.
     """
-    left = np.column_stack([rows, squared_norms(rows), np.ones(len(rows))])
+    left = np.column_stack([rows, UNDERSHOOT * squared_norms(rows), np.full(len(rows), UNDERSHOOT)])
     right = np.ascontiguousarray(np.vstack([-2 * others.T, np.ones(len(others)), squared_norms(others)]))
     step = max(MIN_CHUNK_ROWS, CHUNK_CELLS // len(others))
     buffer = np.empty((step, len(others)))
@@ -56,7 +58,7 @@ def distances(rows: np.ndarray, others: np.ndarray) -> Iterator[tuple[slice, sli
     """All distances between ``rows`` and ``others``, for a slice of each at a time."""
     for columns in slices(len(others), CHUNK_COLUMNS):
         for part, squared in squared_distances(rows, others[columns]):
-            yield part, columns, np.sqrt(np.abs(squared, out=squared), out=squared)
+            yield part, columns, np.sqrt(np.maximum(squared, 0, out=squared), out=squared)
 
 
 def slices(length: int, step: int) -> Iterator[slice]:
@@ -68,6 +70,16 @@ def squared_norms(rows: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", rows, rows)
 
 
+def cluster_sums(cluster: np.ndarray, columns: Iterable[np.ndarray], k: int) -> np.ndarray:
+    """One line per cluster, with the sum of each column over its members."""
+    return np.column_stack([np.bincount(cluster, column, k) for column in columns])
+
+
+def means_or(sums: np.ndarray, sizes: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Each cluster's mean, or its old centre if it has no members."""
+    return np.divide(sums, sizes[:, None], out=centres.copy(), where=sizes[:, None] > 0)
+
+
 def nearest_centre(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The index of each row's nearest centre; ties go to the lowest."""
     half_norms = squared_norms(centres) / 2

@@ -3,45 +3,32 @@
 Indexed rows are grouped into cells around pivots. A query first searches its own cell, which bounds the
 distance of its k-th neighbour, and then only the cells whose border lies within that bound. The result
 is exact (Lu, Shen, Chen and Ooi, "Efficient Processing of k Nearest Neighbor Joins using MapReduce", 2012).
-An index that fits one tile is broadcast instead, and the queries are not shuffled.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from tabwright.functions.columns import TIE_DECIMALS
 from tabwright.functions.hashing import bucket, every_bucket
-from tabwright.operators.kmeans import refine_centres
-from tabwright.operators.matrices import nearest_centre, squared_distances, squared_norms, to_matrix
+from tabwright.operators.matrices import squared_distances, squared_norms, to_matrix
+from tabwright.operators.pivots import RELATIVE_ERROR, TIE_GAP, Pivots
 from tabwright.operators.points import PointSet
-from tabwright.runtime import ROWS_PER_TILE, SEED, collect_bounded, materialize, small_table, spread
+from tabwright.runtime import ROWS_PER_TILE, SEED, collect_bounded, materialize, small_table
 
-CELLS_PER_TILE = 8
-MAX_CELLS = 65_536
-
-# Pivots get a few k-means iterations on this many rows per cell; even cells make for tighter bounds.
-PIVOT_ROWS_PER_CELL = 128
-PIVOT_ITERATIONS = 4
-
-MIN_DISTANCES_PER_TASK = 20_000_000
-
-# A fast squared distance is off by far less than this share of the squared lengths that went into it.
-RELATIVE_ERROR = 1e-12
-
-# Distances this close may tie, so a bound has to admit that much more.
-TIE_GAP = 2 * 10.0**-TIE_DECIMALS
+# A cell holds four times the square root of the rows, up to this many. The pivots are broadcast, hence their limit.
+ROWS_PER_CELL = 4_096
+MAX_CELLS = 262_144
 
 TILE_KEY = ["cell", "shard", "chunk"]
 
@@ -52,27 +39,25 @@ class NeighbourIndex:
 
     rows: DataFrame
     k: int
-    pivots: np.ndarray
+    pivots: Pivots
     cell_sizes: list[int]
 
     @classmethod
     def build(cls, points: PointSet, k: int, carry: Sequence[str] = (), seed: int = SEED) -> NeighbourIndex:
         """Index ``points`` for searches of ``k`` neighbours, reported by their ids and the ``carry`` columns."""
         rows = points.frame.select("features", F.struct(*points.ids, *carry).alias("neighbour"))
-        tile = ROWS_PER_TILE.of(rows.sparkSession)
-        if points.n_rows <= tile:
-            return cls(rows.withColumn("cell", F.lit(0)), k, np.empty((0, 0)), [points.n_rows])
-
         # Ties go to the lowest ids, so only the first k copies of a vector can ever be neighbours.
         # Spark applies this limit before the shuffle too, so a hot vector never reaches one task whole.
         # Leading with the hash lets the sort compare one number instead of two arrays.
         copy_no = F.row_number().over(Window.partitionBy("hash", "features").orderBy("neighbour"))
         numbered = rows.withColumn("hash", F.xxhash64("features")).withColumn("copy_no", copy_no)
         candidates = numbered.where(F.col("copy_no") <= k).select(*rows.columns)
-        pivots = _choose_pivots(points, min(MAX_CELLS, math.ceil(CELLS_PER_TILE * points.n_rows / tile)), k, seed)
+        n_cells = math.ceil(points.n_rows / min(ROWS_PER_CELL, 4 * math.sqrt(points.n_rows)))
+        # A cell of under k rows bounds nothing, and its queries would have to visit every other cell.
+        pivots = Pivots.fit(points, min(n_cells, MAX_CELLS), min_rows=k, seed=seed)
         placed = materialize(_with_cell(candidates, pivots))
         sizes = _rows_per_cell(placed)
-        return cls(placed, k, pivots, [sizes.get(cell, 0) for cell in range(len(pivots))])
+        return cls(placed, k, pivots, [sizes.get(cell, 0) for cell in range(len(pivots.cells))])
 
     def search(self, queries: DataFrame, keep: Sequence[str], reach: float = 1.0) -> DataFrame:
         """The k nearest rows of each query: ``keep``, ``neighbour_no`` from 1, ``neighbour`` and ``distance``.
@@ -83,19 +68,9 @@ class NeighbourIndex:
         asked = queries.select(F.struct(*keep).alias("query"), "features")
         schema = StructType([asked.schema["query"], self.rows.schema["neighbour"]])
         schema = schema.add("distance", "double").add("rounded", "double").add("neighbour_no", "integer")
-        found = self._search_cells(asked, schema, reach) if len(self.pivots) else self._search_broadcast(asked, schema)
+        found = self._search_cells(asked, schema, reach)
         return found.select("query.*", "neighbour_no", "neighbour", "distance")
 
-    def _search_broadcast(self, asked: DataFrame, schema: StructType) -> DataFrame:
-        asked = materialize(asked)
-        n_tasks = math.ceil(asked.count() * sum(self.cell_sizes) / MIN_DISTANCES_PER_TASK)
-        return spread(asked, n_tasks).mapInArrow(partial(_search_batches, self._broadcast, self.k), schema)
-
-    @cached_property
-    def _broadcast(self) -> Broadcast:
-        """Only for an index without pivots, which ``build`` counted to fit one tile."""
-        return self.rows.sparkSession.sparkContext.broadcast(self.rows.toArrow())
-
     def _search_cells(self, asked: DataFrame, schema: StructType, reach: float) -> DataFrame:
         at_home = materialize(_with_cell(asked, self.pivots))
         itinerary = StructType(list(asked.schema)).add("bound", "double").add("cells", ArrayType(IntegerType()))
@@ -136,24 +111,15 @@ def _rows_per_cell(rows: DataFrame) -> dict[int, int]:
     return dict(collect_bounded(rows.groupBy("cell").count(), MAX_CELLS, "cells"))
 
 
-def _choose_pivots(points: PointSet, n_cells: int, k: int, seed: int) -> np.ndarray:
-    subset = points.subset(n_cells * PIVOT_ROWS_PER_CELL, "cells", seed)
-    start = np.unique(points.sample(n_cells, "pivots", seed), axis=0)
-    with subset.packed() as packed:
-        [cells] = refine_centres(packed, [start], PIVOT_ITERATIONS, tolerance=0.0)
-    # A cell of under k rows bounds nothing, and its queries would have to visit every other cell.
-    return cells.centres[cells.sizes >= min(k, cells.sizes.max())]
-
-
-def _with_cell(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
+def _with_cell(rows: DataFrame, pivots: Pivots) -> DataFrame:
     @F.arrow_udf("int")
     def cell(features: pa.Array) -> pa.Array:
-        return pa.array(nearest_centre(to_matrix(features), pivots), pa.int32())
+        return pa.array(pivots.cell_of(to_matrix(features)))
 
     return rows.withColumn("cell", cell("features"))
 
 
-def _plan_visits(pivots: np.ndarray, k: int, reach: float, queries: pa.Table, rows: pa.Table) -> pa.Table:
+def _plan_visits(pivots: Pivots, k: int, reach: float, queries: pa.Table, rows: pa.Table) -> pa.Table:
     """Give each query of one cell its bound, and the list of cells that could hold a row within that bound."""
     features = to_matrix(queries["features"])
     bounds = np.full(len(features), np.inf)
@@ -161,34 +127,19 @@ def _plan_visits(pivots: np.ndarray, k: int, reach: float, queries: pa.Table, ro
         _, _, distance, place = _nearest(features, to_matrix(rows["features"]), k, bounds)
         bounds = distance[place == k]
 
-    home = queries["cell"][0].as_py()
-    pivot_gaps = np.sqrt(squared_norms(pivots - pivots[home]))
-    error = RELATIVE_ERROR * (squared_norms(features) + squared_norms(pivots).max())
-    cells = []
-    for part, squared in squared_distances(features, pivots):
-        # The border between home and a cell lies (d_cell^2 - d_home^2) / (2 * pivot gap) from the query.
-        to_border = (squared - squared[:, [home]] - error[part, None]) / np.maximum(2 * pivot_gaps, TIE_GAP)
-        in_reach = to_border <= reach * bounds[part, None] + TIE_GAP
-        offsets = np.append(0, in_reach.sum(axis=1).cumsum())
-        cells.append(pa.ListArray.from_arrays(offsets, np.nonzero(in_reach)[1].astype(np.int32)))
-    return pa.table(
-        {"query": queries["query"], "features": queries["features"], "bound": bounds, "cells": pa.chunked_array(cells)}
-    )
-
-
-def _search_batches(shared: Broadcast, k: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from _search_tile(k, pa.Table.from_batches([batch]), shared.value).to_batches()
+    query, cell = pivots.cells_within(features, reach * bounds)
+    cells = pa.ListArray.from_arrays(np.searchsorted(query, np.arange(len(features) + 1)), cell.astype(np.int32))
+    return pa.table({"query": queries["query"], "features": queries["features"], "bound": bounds, "cells": cells})
 
 
 def _search_tile(k: int, queries: pa.Table, rows: pa.Table) -> pa.Table:
-    """Each query's k nearest among ``rows``, leaving out those beyond its bound if it has one."""
+    """Each query's k nearest among ``rows``, leaving out those beyond its bound."""
     query = row = place = np.empty(0, np.int64)
     distance = np.empty(0)
     if queries.num_rows and rows.num_rows:
         by_id = [(field.name, "ascending") for field in rows["neighbour"].type]
         rows = rows.take(pc.sort_indices(rows["neighbour"].combine_chunks(), by_id))
-        bounds = queries["bound"].to_numpy() if "bound" in queries.column_names else np.full(queries.num_rows, np.inf)
+        bounds = queries["bound"].to_numpy()
         query, row, distance, place = _nearest(to_matrix(queries["features"]), to_matrix(rows["features"]), k, bounds)
     return pa.table(
         {

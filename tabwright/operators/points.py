@@ -53,6 +53,13 @@ class PointSet:
         chosen = self.frame.where(draw < ample / self.n_rows).orderBy(draw).limit(size)
         return to_matrix(chosen.select("features").toArrow()["features"])
 
+    def stretch(self, start: int, end: int, purpose: str, seed: int) -> np.ndarray:
+        """A matrix of the rows from about place ``start`` to ``end`` in a random order. Stretches never overlap."""
+        draw = uniform(self.ids, purpose, seed)
+        chosen = self.frame.where((draw >= start / self.n_rows) & (draw < end / self.n_rows))
+        rows = chosen.select(draw.alias("draw"), "features").toArrow().sort_by("draw")
+        return to_matrix(rows["features"]) if len(rows) else np.empty((0, 0))
+
     @contextmanager
     def packed(self, encode: Statistic = np.asarray) -> Iterator[PointSet]:
         """Cache the rows as ready-made matrices, so that each further ``total`` costs no work per row in the JVM.
@@ -62,6 +69,10 @@ class PointSet:
         with cached(self._spread.mapInArrow(partial(_pack, encode), "block binary")) as blocks:
             yield replace(self, blocks=blocks)
 
+    def rewritten(self, change: Statistic) -> PointSet:
+        """Packed points with ``change`` applied to each matrix, stored in the shared folder so that lineage is cut."""
+        return replace(self, blocks=materialize(self.blocks.mapInArrow(partial(_pack, change), "block binary")))
+
     def total(self, statistic: Statistic) -> np.ndarray:
         """The sum of ``statistic`` over matrices that hold every row once. Only partial sums are shuffled."""
         source = self._spread if self.blocks is None else self.blocks

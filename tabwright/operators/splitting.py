@@ -88,6 +88,7 @@ def overlap_share(split: DataFrame, features: Sequence[str]) -> float:
 
 def with_overlap(split: DataFrame, ids: Sequence[str], features: Sequence[str]) -> DataFrame:
     """Add ``n_same``, the rows with these very features, ``seen_in_train`` on test rows, and ``overlap_share``."""
+    split = materialize(split)
     twins = materialize(_twins(split, features))
     matched = lookup(split, twins.where("n_same > 1"), features, spread_by=ids)
     return matched.select(

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from tabwright import filesystem
 from tabwright.errors import InvalidInput, TooLarge
+from tabwright.functions.columns import quoted
 
 T = TypeVar("T")
 
@@ -27,7 +28,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 @dataclass(frozen=True)
 class Limit:
-    """A size at which an operator changes strategy. Results are the same on both sides of it."""
+    """A size that a session setting can change."""
 
     setting: str
     default: int
@@ -36,10 +37,14 @@ class Limit:
         return int(spark.conf.get(self.setting, str(self.default)))
 
 
+# Sizes at which an operator changes its plan. Results are the same on both sides of them.
 BROADCAST_BYTES = Limit("spark.tabwright.broadcastBytes", 32 * 1024 * 1024)
 ROWS_PER_TASK = Limit("spark.tabwright.rowsPerTask", 1_000_000)
 ROWS_PER_TILE = Limit("spark.tabwright.rowsPerTile", 32_768)
 
+# A model's size grows with its classes, so training on more labels than this fails unless the setting is raised.
+MAX_CLASSES = Limit("spark.tabwright.maxClasses", 1_000)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
@@ -78,7 +83,7 @@ def staged(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like ``materialize``, but as a Parquet table, for rows that are read often and by a few columns or partitions."""
     path = temporary_path(frame.sparkSession, "table")
     frame.write.partitionBy(*partition_by).parquet(path, compression="zstd")
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*map(quoted, frame.columns))
 
 
 @contextmanager

@@ -59,11 +59,19 @@ def test_silhouettes_worked_out_by_hand(spark, clusters, expected):
 
 def test_the_estimate_takes_more_probes_until_it_is_within_tolerance(spark, monkeypatch):
     monkeypatch.setattr(silhouette, "FIRST_PROBES", 20)
+    monkeypatch.setattr(silhouette, "PROBES_PER_SCAN", 500)
     rows = np.random.default_rng(0).standard_t(3, size=(3_000, 2))
     [estimate] = silhouette.estimate_silhouettes(point_set(spark, rows), [rows[:3]], tolerance=0.03)
     assert estimate.value == pytest.approx(brute_force.silhouettes(rows, assignment(rows, rows[:3])).mean(), abs=0.03)
 
 
+def test_a_tiny_tolerance_probes_every_row_once_in_bounded_batches(spark, monkeypatch):
+    monkeypatch.setattr(silhouette, "PROBES_PER_SCAN", 100)
+    rows = np.random.default_rng(0).normal(size=(450, 2))
+    [estimate] = silhouette.estimate_silhouettes(point_set(spark, rows), [rows[:3]], tolerance=1e-9)
+    assert estimate.value == pytest.approx(brute_force.silhouettes(rows, assignment(rows, rows[:3])).mean())
+
+
 def test_the_estimate_is_close_to_the_exact_silhouette(spark, medium_tables):
     exact = clustering.silhouette(spark, medium_tables).collect()
     [estimate] = clustering.silhouette_estimate(spark, medium_tables).collect()
@@ -113,9 +121,16 @@ def test_the_sweep_reports_true_sizes_costs_and_silhouettes(spark, small_tables)
     assert {row.k for row in rows if row.is_best} == {max(rows, key=lambda row: row.silhouette).k}
 
 
-def test_kmeans_finishes_on_all_rows_whatever_it_started_from(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "SEEDING_ROWS", 40)
-    monkeypatch.setattr(kmeans, "WARM_UP_ROWS", (200,))
+def test_eight_far_rows_among_400_000_get_their_own_cluster(spark):
+    random = np.random.default_rng(0)
+    centres = np.array([[0, 0], [8, 0], [0, 8], [200, 200]])
+    rows = random.normal(size=(400_008, 2)) + centres[[*random.integers(3, size=400_000), *[3] * 8]]
+    with point_set(spark, rows).packed() as points:
+        fit = kmeans.fit_kmeans(points, [4])[4]
+    assert fit.sizes[-1] == 8 and fit.within_ss <= 1.02 * brute_force.lloyd(rows, centres)[1]
+
+
+def test_kmeans_does_not_depend_on_the_layout(spark):
     random = np.random.default_rng(0)
     rows = random.normal(size=(3_000, 2)) + 8 * np.eye(3, 2)[random.integers(3, size=3_000)]
     one, other = (kmeans.fit_kmeans(point_set(spark, rows, n), [3], n_starts=3)[3] for n in (1, 6))
@@ -123,8 +138,7 @@ def test_kmeans_finishes_on_all_rows_whatever_it_started_from(spark, monkeypatch
     assert np.allclose(one.centres, other.centres)
 
 
-def test_rare_rows_get_clusters_even_if_the_sample_misses_them(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "SEEDING_ROWS", 5)
+def test_a_few_rows_beside_a_mass_of_copies_get_clusters(spark):
     fits = kmeans.fit_kmeans(point_set(spark, np.array([[0.0]] * 997 + [[5.0], [9.0], [20.0]])), [4, 5], n_starts=2)
     assert fits[4].sizes.tolist() == [997, 1, 1, 1] and fits[5].sizes.tolist() == [997, 1, 1, 1, 0]
 

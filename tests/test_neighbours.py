@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 
 from tabwright.operators.neighbours import NeighbourIndex
+from tabwright.operators.pivots import Pivots
 from tabwright.queries import classification
-from tabwright.runtime import ROWS_PER_TILE
 from tests.brute_force import all_distances, point_set
 from tests.comparison import connect
 
@@ -34,13 +34,23 @@ def test_an_index_of_one_repeated_vector(spark, as_if_huge):
     assert search(spark, np.ones((300, 2)), np.zeros((1, 2)), k=3).tolist() == [[0, 1, 2]]
 
 
-def test_approximate_search_finds_nearly_all_neighbours_and_every_twin(spark, medium_tables, configure):
-    configure({ROWS_PER_TILE.setting: 1_000})
-    with connect(medium_tables) as database:
+def test_pivots_in_regions_skip_most_cells_but_none_with_a_point_in_reach(spark):
+    rows = np.random.default_rng(0).random((4_000, 2))
+    pivots = Pivots.fit(point_set(spark, rows), n_cells=100, min_rows=5, seed=0)
+    visits = set(zip(*pivots.cells_within(rows[:300], np.full(300, 0.05))))
+    query, near = np.nonzero(all_distances(rows[:300], rows) <= 0.05)
+    assert len(pivots.regions) == 10 and set(zip(query, pivots.cell_of(rows)[near])) <= visits
+    assert len(visits) < 300 * 10
+
+
+@pytest.mark.parametrize("tables", ["small_tables", "medium_tables"])
+def test_approximate_search_finds_nearly_all_neighbours_and_every_twin(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    with connect(data_dir) as database:
         limits = "SELECT request_id, [min(distance), max(distance)] FROM neighbours GROUP BY request_id"
         truth = dict(database.sql(f"WITH {classification.NEAREST_WINES_SQL} {limits}").fetchall())
     by_request = defaultdict(list)
-    for row in sorted(classification.knn_neighbours_approx(spark, medium_tables).collect()):
+    for row in sorted(classification.knn_neighbours_approx(spark, data_dir).collect()):
         by_request[row.request_id].append(row)
 
     assert by_request.keys() == truth.keys()
