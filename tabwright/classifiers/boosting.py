@@ -1,9 +1,9 @@
 """Multiclass gradient boosting with log loss (Friedman, 2001), from histograms that Spark sums.
 
 Spark ML boosts two classes only, and one model per class scans the table once per class, stage and tree level.
-Here one scan serves all classes and all levels: it finishes the trees of one stage, and adds a level to those
-of the next stages. Leaves and the splits above them always see current gradients; a root split sees gradients
-that are ``depth - 1`` small steps old. Rows carry no state between scans, so a lost executor costs only its cache.
+Here one scan grows a level of the trees of all classes. The rows carry their margins, which are brought up to date
+and stored in the shared folder every few stages; so a scan's cost does not grow with the stages before it, and a lost
+executor costs nothing but the scan.
 """
 
 from __future__ import annotations
@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 
 from tabwright.operators.matrices import from_matrix, to_matrix
 from tabwright.operators.points import PointSet
-from tabwright.runtime import SEED
+from tabwright.operators.ranking import running_totals
 from tabwright.sources.documents import read_document, write_document
 
 N_BINS = 64
-BIN_EDGE_ROWS = 20_000
 NO_SPLIT = N_BINS
+STAGES_PER_CHECKPOINT = 10
 
 # Added to each node's curvature, which keeps a leaf of a few rows from taking a huge step.
 RIDGE = 1.0
@@ -36,32 +36,32 @@ GRADIENT_GRID = 2.0**-20
 
 @dataclass(frozen=True)
 class GradientBoosting:
-    """Each stage adds one tree of ``depth`` levels per class, shrunk by ``rate``."""
+    """Each stage adds one tree of ``depth`` levels per class, shrunk by ``rate``. Nothing is left to chance."""
 
     name: ClassVar[str] = "gradient_boosting"
 
     n_stages: int = 100
     depth: int = 3
     rate: float = 0.1
-    seed: int = SEED
 
     def fit(self, points: PointSet, class_sizes: Sequence[int]) -> BoostedTrees:
-        sample = points.sample(BIN_EDGE_ROWS, "bins", self.seed)
         splits = (self.n_stages, len(class_sizes), 2**self.depth - 1)
         trees = BoostedTrees(
-            edges=np.quantile(sample, np.arange(1, N_BINS) / N_BINS, axis=0).T,
+            edges=_bin_edges(points),
             priors=np.log(np.array(class_sizes) / sum(class_sizes)),
             features=np.zeros(splits, np.int32),
             cuts=np.full(splits, NO_SPLIT, np.uint8),
             leaves=np.zeros((*splits[:2], 2**self.depth)),
         )
         labelled = points.frame.withColumn("features", F.array_append("features", F.col("class_no").cast("double")))
-        with replace(points, frame=labelled).packed(partial(_encode, trees.edges)) as blocks:
-            for scan in range(self.n_stages + self.depth - 1):
-                growing = {level: scan - level for level in range(self.depth) if 0 <= scan - level < self.n_stages}
-                histograms = blocks.total(partial(_histograms, trees, growing))
-                for level, stage in growing.items():
-                    self._split(trees, stage, level, histograms[:, :, _nodes(level)])
+        with replace(points, frame=labelled).packed(partial(_encode, trees)) as blocks:
+            n_stored = 0
+            for stage in range(self.n_stages):
+                if stage - n_stored == STAGES_PER_CHECKPOINT:
+                    blocks, n_stored = blocks.rewritten(partial(_advance, trees, range(n_stored, stage))), stage
+                for level in range(self.depth):
+                    histograms = blocks.total(partial(_histograms, trees, range(n_stored, stage), level))
+                    self._split(trees, stage, level, histograms)
         return trees
 
     def _split(self, trees: BoostedTrees, stage: int, level: int, histograms: np.ndarray) -> None:
@@ -92,19 +92,19 @@ class BoostedTrees:
     def probabilities(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         @F.arrow_udf("array<double>")
         def predict(features: pa.Array) -> pa.Array:
-            return from_matrix(self.softmax(_bins(self.edges, to_matrix(features)), len(self.leaves)).T)
+            bins = _bins(self.edges, to_matrix(features))
+            return from_matrix(_softmax(self.priors[:, None] + self.steps(bins, range(len(self.leaves)))).T)
 
         return rows.select(*keep, predict("features").alias("probabilities"))
 
-    def softmax(self, bins: np.ndarray, n_stages: int) -> np.ndarray:
-        """Probabilities by class and row after the first ``n_stages`` stages."""
-        margins = np.repeat(self.priors[:, None], bins.shape[1], axis=1)
-        for stage in range(n_stages):
+    def steps(self, bins: np.ndarray, stages: range) -> np.ndarray:
+        """What these stages add to the margins, by class and row."""
+        total = np.zeros((len(self.priors), bins.shape[1]))
+        for stage in stages:
             reached = self.descend(bins, stage, self.leaves.shape[2].bit_length() - 1)
-            for margin, values, leaf in zip(margins, self.leaves[stage], reached):
+            for margin, values, leaf in zip(total, self.leaves[stage], reached):
                 margin += values.take(leaf)
-        odds = np.exp(margins - margins.max(axis=0))
-        return odds / odds.sum(axis=0)
+        return total
 
     def descend(self, bins: np.ndarray, stage: int, n_levels: int) -> np.ndarray:
         """By class and row, the node reached after ``n_levels`` splits, numbered from 0 within its level."""
@@ -129,31 +129,49 @@ def _nodes(level: int) -> slice:
     return slice(2**level - 1, 2 ** (level + 1) - 1)
 
 
+def _softmax(margins: np.ndarray) -> np.ndarray:
+    odds = np.exp(margins - margins.max(axis=0))
+    return odds / odds.sum(axis=0)
+
+
+def _bin_edges(points: PointSet) -> np.ndarray:
+    """By feature, the exact quantiles of all rows that end its bins. With ties, the last edge repeats."""
+    counts = points.frame.select(F.posexplode("features").alias("feature", "value")).groupBy("feature", "value").count()
+    ranked = running_totals(counts, ["feature"], ["value"], {"rows": F.col("count")})
+    ends_a_bin = f"(rows_before + count) * {N_BINS} div rows_total > rows_before * {N_BINS} div rows_total"
+    edges = ranked.where(ends_a_bin).groupBy("feature").agg(F.sort_array(F.collect_list("value"))).collect()
+    return np.array([np.pad(values, (0, N_BINS), "edge")[: N_BINS - 1] for _, values in sorted(edges)])
+
+
 def _bins(edges: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Bin numbers by feature and row."""
     return np.array([np.searchsorted(steps, values) for steps, values in zip(edges, rows.T)], np.uint8)
 
 
-def _encode(edges: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Rows of features and a class number as small integers, with one line per column."""
-    labels = rows[:, -1]
-    return np.vstack([_bins(edges, rows[:, :-1]), labels.astype(np.min_scalar_type(int(labels.max())))])
+def _encode(trees: BoostedTrees, rows: np.ndarray) -> np.ndarray:
+    """Rows of features and a class number as records of ``bins``, ``label`` and starting ``margins``."""
+    fields = [("bins", np.uint8, trees.edges.shape[:1]), ("label", np.int32), ("margins", float, trees.priors.shape)]
+    block = np.empty(len(rows), fields)
+    block["bins"], block["label"], block["margins"] = _bins(trees.edges, rows[:, :-1]).T, rows[:, -1], trees.priors
+    return block
+
+
+def _advance(trees: BoostedTrees, stages: range, block: np.ndarray) -> np.ndarray:
+    block["margins"] += trees.steps(block["bins"].T.copy(), stages).T
+    return block
 
 
-def _histograms(trees: BoostedTrees, growing: dict[int, int], block: np.ndarray) -> np.ndarray:
-    """Sums of gradient and curvature by class, node, feature and bin, where each level belongs to its own stage."""
-    bins = block[:-1].astype(np.uint8)
-    labels = block[-1]
-    classes = np.arange(len(trees.priors))[:, None]
-    predicted = trees.softmax(bins, n_stages=min(growing.values()))
-    measures = np.array([(labels == classes) - predicted, predicted * (1 - predicted)])
+def _histograms(trees: BoostedTrees, unstored: range, level: int, block: np.ndarray) -> np.ndarray:
+    """Sums of gradient and curvature by class, node, feature and bin, for a level of the stage after ``unstored``."""
+    bins, classes = block["bins"].T.copy(), np.arange(len(trees.priors))[:, None]
+    predicted = _softmax(block["margins"].T + trees.steps(bins, unstored))
+    measures = np.array([(block["label"] == classes) - predicted, predicted * (1 - predicted)])
     measures = (np.rint(measures / GRADIENT_GRID) * GRADIENT_GRID).reshape(2, -1)
-    histograms = np.zeros((2, *trees.cuts.shape[1:], len(bins), N_BINS))
-    for level, stage in growing.items():
-        shape = (len(classes), 2**level, N_BINS)
-        first_cell = (classes * 2**level + trees.descend(bins, stage, level)) * N_BINS
-        for feature, values in enumerate(bins):
-            cells = (first_cell + values).ravel()
-            for sums, measure in zip(histograms, measures):
-                sums[:, _nodes(level), feature] = np.bincount(cells, measure, np.prod(shape)).reshape(shape)
+    shape = (len(classes), 2**level, N_BINS)
+    first_cell = (classes * 2**level + trees.descend(bins, unstored.stop, level)) * N_BINS
+    histograms = np.empty((2, *shape[:2], len(bins), N_BINS))
+    for feature, values in enumerate(bins):
+        cells = (first_cell + values).ravel()
+        for sums, measure in zip(histograms, measures):
+            sums[:, :, feature] = np.bincount(cells, measure, np.prod(shape)).reshape(shape)
     return histograms

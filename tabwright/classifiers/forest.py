@@ -1,63 +1,47 @@
-"""Random forests, grown by Spark ML and kept as a table of nodes."""
+"""Random forests, grown, applied and saved by Spark ML."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial, reduce
 from typing import ClassVar
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.errors import TooLarge
-from tabwright.functions.hashing import uniform
-from tabwright.operators.matrices import from_matrix, to_matrix
+from tabwright.errors import InvalidInput
+from tabwright.functions.columns import with_column_once
 from tabwright.operators.points import PointSet
-from tabwright.runtime import SEED, cached, concurrently, temporary_path
-from tabwright.sources.documents import require_saved
+from tabwright.runtime import SEED, cached, concurrently
+from tabwright.sources.documents import read_document, write_document
 
-# A grove is the trees of one Spark ML fit. Several fits run side by side once rows times trees make it worthwhile.
-ROW_TREES_PER_GROVE = 200_000
-MAX_GROVES = 8
+# Spark ML grows no tree deeper than this.
+FULL_DEPTH = 30
 
-# A table is dealt into parts only as far as each keeps this many rows for every leaf that a tree could have.
-MIN_ROWS_PER_LEAF = 10
+# Spark ML sends statistics on every open node from every partition, so few partitions are best, and the cores are
+# filled by fitting several groves side by side instead. A grove is a share of the trees, on all of the rows.
+TREES_PER_GROVE = 25
+MAX_GROVES = 8
+ROWS_PER_PARTITION = 200_000
 
-# Spark ML shuffles from every partition to every other at each level, so past a limit they get larger, not more.
-ROWS_PER_PARTITION = 100_000
-MAX_PARTITIONS = 4_000
+LEVELS_PER_CHECKPOINT = 5
 
 # Weights on this grid add up exactly, so the order in which tasks finish cannot tip a split.
 WEIGHT_GRID = 2.0**-20
 
-# The most that is broadcast for scoring, in nodes times classes; some 800 MB.
-MAX_MODEL_CELLS = 100_000_000
-
-# The part of a forest saved by Spark ML that prediction needs. Nodes are numbered depth first within each tree.
-SPARK_ML_NODES = (
-    "treeID int, nodeData struct<id: int, impurityStats: array<double>, leftChild: int, rightChild: int, "
-    "split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>, grove int"
-)
-
 
 @dataclass(frozen=True)
 class RandomForest:
-    """Bootstrapped Gini trees that try the square root of the features at each split.
+    """Gini trees that try the square root of the features at each split. All bootstrap from the same rows.
 
     ``balanced`` weighs each row by n / (K * n_class), so that rare classes count as much as common ones.
-
-    Spark ML's time and memory grow with rows times trees, while a tree of limited depth stops gaining from
-    more rows. So a large table is dealt at random into up to ``max_parts`` equal parts, and each part grows
-    its share of the trees (Chawla et al., "Learning Ensembles from Bites", 2004). Every row is used.
-    With ``max_parts=1`` each tree draws from the whole table.
+    Time and memory grow with rows times trees. To bound them, ``max_training_rows`` takes a random sample of about
+    that size first; by default there is none.
     """
 
     name: ClassVar[str] = "random_forest"
@@ -66,53 +50,46 @@ class RandomForest:
     max_depth: int = 8
     min_leaf_rows: int = 1
     balanced: bool = False
-    max_parts: int = MAX_GROVES
+    max_training_rows: int | None = None
     seed: int = SEED
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.max_depth <= FULL_DEPTH:
+            raise InvalidInput(f"The depth of a forest must lie from 1 to {FULL_DEPTH}.")
+
     def fit(self, points: PointSet, class_sizes: Sequence[int]) -> Forest:
-        spark = points.frame.sparkSession
-        folder = temporary_path(spark, "forest")
-        n_parts, n_groves = self._division(points.n_rows)
-        with ExitStack() as caches:
-            parts = [caches.enter_context(cached(self._part(points, class_sizes, n, n_parts))) for n in range(n_parts)]
-            jobs = [partial(self._grow, parts[grove % n_parts], grove, n_groves, folder) for grove in range(n_groves)]
-            concurrently(spark, jobs)
-        return Forest.from_spark_ml(spark, folder, n_groves)
-
-    def _division(self, n_rows: int) -> tuple[int, int]:
-        """The number of parts of the table, and of groves. Groves take turns at the parts, so each part has one."""
-        most = min(MAX_GROVES, self.n_trees)
-        affordable_parts = n_rows // (MIN_ROWS_PER_LEAF * 2**self.max_depth)
-        n_parts = max(1, min(affordable_parts, self.max_parts, most))
-        worthwhile_groves = math.ceil(n_rows / n_parts * self.n_trees / ROW_TREES_PER_GROVE)
-        return n_parts, max(n_parts, min(worthwhile_groves, most))
-
-    def _part(self, points: PointSet, class_sizes: Sequence[int], part: int, n_parts: int) -> DataFrame:
-        dealt = points.frame.where(F.floor(uniform(points.ids, "forest", self.seed) * n_parts) == part)
+        n_groves = min(MAX_GROVES, math.ceil(self.n_trees / TREES_PER_GROVE))
+        chosen = points.subset(self.max_training_rows or points.n_rows, "forest", self.seed)
+        with cached(self._examples(chosen, class_sizes)) as examples:
+            examples.count()
+            jobs = [partial(self._learner(grove, n_groves).fit, examples) for grove in range(n_groves)]
+            return Forest(concurrently(examples.sparkSession, jobs))
+
+    def _examples(self, points: PointSet, class_sizes: Sequence[int]) -> DataFrame:
         # The bootstrap is seeded per partition, so the layout is made a function of the rows alone.
-        n_partitions = min(math.ceil(points.n_rows / n_parts / ROWS_PER_PARTITION), MAX_PARTITIONS)
-        ordered = dealt.repartition(n_partitions, *points.ids).sortWithinPartitions(*points.ids)
+        n_partitions = math.ceil(points.n_rows / ROWS_PER_PARTITION)
+        ordered = points.frame.repartition(n_partitions, *points.ids).sortWithinPartitions(*points.ids)
         classes = {"ml_attr": {"type": "nominal", "num_vals": len(class_sizes)}}
         return ordered.select(
-            array_to_vector("features").alias("features"),
+            array_to_vector("features").alias("_vector"),
             F.col("class_no").cast("double").alias("label", metadata=classes),
             F.get(F.lit(self._weights(class_sizes)), "class_no").alias("weight"),
         )
 
-    def _grow(self, examples: DataFrame, grove: int, n_groves: int, folder: str) -> None:
-        learner = RandomForestClassifier(
+    def _learner(self, grove: int, n_groves: int) -> RandomForestClassifier:
+        return RandomForestClassifier(
             numTrees=len(range(grove, self.n_trees, n_groves)),
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy="sqrt",
+            featuresCol="_vector",
             weightCol="weight",
+            rawPredictionCol=f"_votes_{grove}",
             # Remembering each row's node spares shipping the growing trees with every task.
             cacheNodeIds=True,
-            checkpointInterval=-1,
+            checkpointInterval=LEVELS_PER_CHECKPOINT,
             seed=int(np.random.default_rng([self.seed, grove]).integers(2**31)),
         )
-        # The model stays in the JVM: ``fit`` would also mirror each tree in Python, at some 80 calls a tree.
-        learner._fit_java(examples).save(f"{folder}/grove={grove}")
 
     def _weights(self, class_sizes: Sequence[int]) -> list[float]:
         if not self.balanced:
@@ -123,80 +100,27 @@ class RandomForest:
 
 @dataclass(frozen=True)
 class Forest:
-    """A class's probability is the mean, over all trees, of its share of the leaf that a row reaches.
+    """A class's probability is the mean, over all trees, of its share of the leaf that a row reaches."""
 
-    ``nodes`` has ``tree``, ``node``, ``feature``, ``threshold``, the children ``left`` and ``right`` (for a leaf,
-    itself) and the class ``weights``. As flat arrays, broadcast once, they load and predict many times faster
-    than Spark ML's model, whose objects are serialised anew for every task.
-    """
-
-    nodes: DataFrame
-
-    @classmethod
-    def from_spark_ml(cls, spark: SparkSession, folder: str, n_groves: int) -> Forest:
-        """Merge the forests that Spark ML saved as ``grove=<number>`` in ``folder``."""
-        paths = [f"{folder}/grove={grove}/data" for grove in range(n_groves)]
-        saved = spark.read.schema(SPARK_ML_NODES).option("basePath", folder).parquet(*paths)
-        return cls(
-            saved.select("grove", "treeID", "nodeData.*").selectExpr(
-                f"treeID * {MAX_GROVES} + grove AS tree",
-                "id AS node",
-                "greatest(split.featureIndex, 0) AS feature",
-                "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
-                "if(leftChild < 0, id, leftChild) AS left",
-                "if(rightChild < 0, id, rightChild) AS right",
-                "impurityStats AS weights",
-            )
-        )
+    groves: Sequence[RandomForestClassificationModel]
 
     def probabilities(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        shared = self._broadcast
-
-        @F.arrow_udf("array<double>")
-        def predict(features: pa.Array) -> pa.Array:
-            return from_matrix(_mean_shares(shared.value, to_matrix(features)))
-
-        return rows.select(*keep, predict("features").alias("probabilities"))
+        voted = rows.select(*keep, array_to_vector("features").alias("_vector"))
+        for grove in self.groves:
+            voted = grove.setProbabilityCol("").setPredictionCol("").transform(voted)
+        votes = [vector_to_array(grove.getRawPredictionCol()) for grove in self.groves]
+        summed = with_column_once(voted, "_votes", reduce(lambda a, b: F.zip_with(a, b, lambda x, y: x + y), votes))
+        totalled = summed.withColumn("_total", F.aggregate("_votes", F.lit(0.0), lambda x, y: x + y))
+        # The bootstraps of a very small table can all be empty; such a forest has no opinion.
+        shares = F.transform("_votes", lambda vote: F.coalesce(F.try_divide(vote, "_total"), 1 / F.size("_votes")))
+        return totalled.select(*keep, shares.alias("probabilities"))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.nodes.write.parquet(f"{path}/nodes")
+        concurrently(spark, [partial(grove.save, f"{path}/grove-{n}") for n, grove in enumerate(self.groves)])
+        write_document(spark, f"{path}/forest.json", {"n_groves": len(self.groves)})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Forest:
-        return cls(spark.read.parquet(require_saved(spark, f"{path}/nodes", "forest")))
-
-    @cached_property
-    def _broadcast(self) -> Broadcast:
-        if self.nodes.agg(F.sum(F.size("weights"))).first()[0] > MAX_MODEL_CELLS:
-            raise TooLarge("The forest is too large to broadcast. Grow fewer or shallower trees.")
-        table = self.nodes.toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
-        starts = np.flatnonzero(table["node"].to_numpy() == 0)
-        trees = [_tree_arrays(table[start:end]) for start, end in zip(starts, [*starts[1:], len(table)])]
-        return self.nodes.sparkSession.sparkContext.broadcast(trees)
-
-
-def _tree_arrays(nodes: pa.Table) -> tuple[np.ndarray, ...]:
-    """One tree's features, thresholds, interleaved left and right children, and class shares, by node number."""
-    children = np.column_stack([nodes["left"], nodes["right"]]).ravel().astype(np.intp)
-    weights = to_matrix(nodes["weights"])
-    totals = weights.sum(axis=1, keepdims=True)
-    # The bootstrap of a very small table can be empty; such a tree has no opinion.
-    shares = np.divide(weights, totals, out=np.full_like(weights, 1 / weights.shape[1]), where=totals > 0)
-    return np.array(nodes["feature"], np.intp), np.array(nodes["threshold"]), children, shares
-
-
-def _mean_shares(trees: Sequence[tuple[np.ndarray, ...]], rows: np.ndarray) -> np.ndarray:
-    """Walk all rows down one tree at a time, until each rests on a leaf."""
-    # Every index is in range; clipping is merely cheaper than checking.
-    take = partial(np.take, mode="clip")
-    values = rows.ravel()
-    row_starts = np.arange(len(rows)) * rows.shape[1]
-    votes = 0
-    for features, thresholds, children, shares in trees:
-        previous = None
-        node = np.zeros(len(rows), np.intp)
-        while not np.array_equal(node, previous):
-            goes_right = take(values, row_starts + take(features, node)) > take(thresholds, node)
-            previous, node = node, take(children, 2 * node + goes_right)
-        votes += take(shares, node, axis=0)
-    return votes / votes.sum(axis=1, keepdims=True)
+        numbers = range(read_document(spark, f"{path}/forest.json", "forest")["n_groves"])
+        jobs = [partial(RandomForestClassificationModel.load, f"{path}/grove-{n}") for n in numbers]
+        return cls(concurrently(spark, jobs))

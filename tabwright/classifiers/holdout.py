@@ -3,20 +3,21 @@
 Test rows have no part in scaling, categories, classes or model.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.classifiers.base import Learner
 from tabwright.classifiers.model import Classifier
-from tabwright.operators.labels import LabelDomains
-from tabwright.operators.metrics import RATES, REPORTED_DECIMALS, accuracy_and_baseline, class_metrics, model_scores
+from tabwright.operators.metrics import RATES, REPORTED_DECIMALS
 from tabwright.operators.spec import FeatureSpec
 from tabwright.operators.splitting import is_test
-from tabwright.runtime import concurrently, materialize, small_table, staged
+from tabwright.runtime import MAX_CLASSES, collect_bounded, small_table, staged
 
 
 class Scores(NamedTuple):
@@ -30,13 +31,30 @@ class Scores(NamedTuple):
     f1_weighted: float
 
 
+class ClassScores(NamedTuple):
+    """One class against the rest, as ``operators.metrics.class_metrics`` defines it for many models at once."""
+
+    label: str
+    matrix_row: list[int]
+    n_actual: int
+    n_predicted: int
+    support: int
+    tp: int
+    fp: int
+    fn: int
+    tn: int
+    sensitivity: float
+    specificity: float
+    ovr_accuracy: float
+
+
 @dataclass(frozen=True)
 class Evaluation:
-    """A model with its test results. ``classes`` holds the rows of ``class_metrics`` in class order."""
+    """A model with its test results, overall and in class order."""
 
     model: Classifier
     scores: Scores
-    classes: list[Row]
+    classes: list[ClassScores]
 
     def to_document(self) -> dict:
         """For a metrics file. Only the class rates are rounded, and only here."""
@@ -46,7 +64,8 @@ class Evaluation:
             "classes": [row.label for row in self.classes],
             "confusion_matrix": [row.matrix_row for row in self.classes],
             "per_class": {
-                row.label: {"support": row.support, **{rate: round(row[rate], REPORTED_DECIMALS) for rate in RATES}}
+                row.label: {"support": row.support}
+                | {rate: round(getattr(row, rate), REPORTED_DECIMALS) for rate in RATES}
                 for row in self.classes
             },
         }
@@ -63,20 +82,40 @@ def evaluate(
     """Fit ``learner`` and measure it over ``classes``, which may differ from the labels it was trained on."""
     model = Classifier.fit(split.where(~is_test()), ids, spec, label, learner)
     tested = model.predict(split.where(is_test()), [*ids, label])
-    as_text = [F.col(label).cast("string").alias("actual"), F.col("predicted").cast("string")]
-    predictions = materialize(tested.select(F.lit(label).alias("target"), *as_text))
-    keys = ["target"]
-    per_class = materialize(class_metrics(predictions, keys, LabelDomains.of({label: classes})))
-    overall, f1, rows = concurrently(
-        split.sparkSession,
-        [
-            accuracy_and_baseline(predictions, keys).select("n_test", "baseline", "accuracy").first,
-            model_scores(per_class, keys).select("f1_macro", "f1_weighted").first,
-            per_class.collect,
-        ],
-    )
-    scores = Scores(model.preprocessor.n_rows, *overall, *(f1 or (0.0, 0.0)))
-    return Evaluation(model, scores, sorted(rows, key=lambda row: row.position))
+    counts = tested.groupBy(F.col(label).cast("string"), F.col("predicted").cast("string")).count()
+    found = collect_bounded(counts, MAX_CLASSES.of(split.sparkSession) ** 2, "pairs of actual and predicted labels")
+    pairs = {(actual, predicted): n for actual, predicted, n in found}
+    return Evaluation(model, *measure(pairs, list(map(str, classes)), model.preprocessor.n_rows))
+
+
+def measure(
+    pairs: Mapping[tuple[str, str], int], classes: Sequence[str], n_train: int
+) -> tuple[Scores, list[ClassScores]]:
+    """All scores of one model, from its test rows per actual and predicted label."""
+    n_test, n_actual, n_predicted = sum(pairs.values()), Counter(), Counter()
+    for (actual, predicted), n in pairs.items():
+        n_actual[actual] += n
+        n_predicted[predicted] += n
+    matrix = [[pairs.get((actual, predicted), 0) for predicted in classes] for actual in classes]
+
+    rows = []
+    for place, (label, counts) in enumerate(zip(classes, matrix)):
+        tp, support = counts[place], sum(counts)
+        fp = sum(other[place] for other in matrix) - tp
+        fn, tn = support - tp, n_test - support - fp
+        rates = _share(tp, support), _share(tn, tn + fp), _share(tp + tn, n_test)
+        rows.append(ClassScores(label, counts, n_actual[label], n_predicted[label], support, tp, fp, fn, tn, *rates))
+
+    f1 = [_share(2 * row.tp, row.n_actual + row.n_predicted) for row in rows]
+    weights = [row.n_actual for row in rows]
+    baseline = _share(max(n_actual.values(), default=0), n_test)
+    accuracy = _share(sum(n for (actual, predicted), n in pairs.items() if actual == predicted), n_test)
+    f1_macro, f1_weighted = _share(sum(f1), len(f1)), _share(float(np.dot(f1, weights)), sum(weights))
+    return Scores(n_train, n_test, baseline, accuracy, f1_macro, f1_weighted), rows
+
+
+def _share(part: float, whole: float) -> float:
+    return part / whole if whole else 0.0
 
 
 def held_out_predictions(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tabwright.classifiers.base import Learner, Scorer
 from tabwright.classifiers.boosting import BoostedTrees, GradientBoosting
+from tabwright.classifiers.calibration import Calibration
 from tabwright.classifiers.forest import Forest, RandomForest
 from tabwright.classifiers.knn import NearestNeighbours, NeighbourVote
 from tabwright.errors import InvalidInput
@@ -18,11 +19,9 @@ from tabwright.functions.columns import comparable
 from tabwright.operators.features import Preprocessor
 from tabwright.operators.points import PointSet
 from tabwright.operators.spec import FeatureSpec
-from tabwright.runtime import collect_bounded, concurrently
+from tabwright.runtime import MAX_CLASSES, collect_bounded, concurrently
 from tabwright.sources.documents import read_document, write_document
 
-MAX_CLASSES = 1_000
-
 SCORERS: dict[str, type[Scorer]] = {
     RandomForest.name: Forest,
     GradientBoosting.name: BoostedTrees,
@@ -38,13 +37,15 @@ class Classifier:
     preprocessor: Preprocessor
     classes: list
     scorer: Scorer
+    calibration: Calibration | None = None
 
     @classmethod
     def fit(cls, rows: DataFrame, ids: Sequence[str], spec: FeatureSpec, label: str, learner: Learner) -> Classifier:
         """Learn scaling, categories, classes and model from ``rows`` alone, which must all be usable."""
         if label in spec.names:
             raise InvalidInput(f"A target cannot be a feature: {label}.")
-        count_classes = partial(collect_bounded, rows.groupBy(label).count(), MAX_CLASSES, f"classes of {label}")
+        what = f"classes of {label}; {MAX_CLASSES.setting} allows more"
+        count_classes = partial(collect_bounded, rows.groupBy(label).count(), MAX_CLASSES.of(rows.sparkSession), what)
         preprocessor, counts = concurrently(rows.sparkSession, [partial(Preprocessor.fit, rows, spec), count_classes])
         if not counts:
             raise InvalidInput(f"There are no usable rows to learn {label} from.")
@@ -53,12 +54,22 @@ class Classifier:
         points = PointSet(rows.select(*ids, preprocessor.vector(), class_no), ids, preprocessor.n_rows)
         return cls(learner.name, preprocessor, classes, learner.fit(points, class_sizes))
 
+    def calibrated(self, held_out: DataFrame, ids: Sequence[str], label: str) -> Classifier:
+        """This model with a calibration, learned from labelled rows that it was not fitted on."""
+        scored = self.scorer.probabilities(self.preprocessor.transform(held_out), [*ids, label])
+        numbered = scored.withColumn("class_no", F.array_position(F.lit(self.classes), F.col(label)) - 1)
+        return replace(self, calibration=Calibration.fit(numbered, len(self.classes)))
+
     def predict(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns, which include unique ids, with ``probabilities``, ``predicted`` and ``confidence``.
 
-        The most probable class is predicted, ties to the lowest. Its probability, the confidence, is not calibrated.
+        The most probable class is predicted, ties to the lowest. Its probability is the confidence. Only a
+        ``calibrated`` model's can be taken at face value; such a model also gives its ``raw_probabilities``.
         """
         scored = self.scorer.probabilities(self.preprocessor.transform(rows), keep)
+        if self.calibration:
+            scored = scored.withColumnRenamed("probabilities", "raw_probabilities")
+            scored = scored.withColumn("probabilities", self.calibration.apply(F.col("raw_probabilities")))
         rounded = F.transform("probabilities", comparable)
         place = (F.array_position("_rounded", F.array_max("_rounded")) - 1).cast("int")
         verdict = {"predicted": F.get(F.lit(self.classes), place), "confidence": F.get("probabilities", place)}
@@ -74,6 +85,7 @@ class Classifier:
         """Write to a new folder. The description goes last, so a model that has one is whole."""
         self.scorer.save(spark, f"{path}/scorer")
         description = {"name": self.name, "classes": self.classes, "preprocessor": self.preprocessor.to_document()}
+        description["calibration"] = self.calibration and vars(self.calibration)
         write_document(spark, f"{path}/classifier.json", description)
 
     @classmethod
@@ -81,4 +93,5 @@ class Classifier:
         description = read_document(spark, f"{path}/classifier.json", "classifier")
         name = description["name"]
         preprocessor = Preprocessor.from_document(description["preprocessor"])
-        return cls(name, preprocessor, description["classes"], SCORERS[name].load(spark, f"{path}/scorer"))
+        calibration = description.get("calibration") and Calibration(**description["calibration"])
+        return cls(name, preprocessor, description["classes"], SCORERS[name].load(spark, f"{path}/scorer"), calibration)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -15,15 +15,15 @@ from tabwright.classifiers.boosting import GradientBoosting
 from tabwright.classifiers.forest import RandomForest
 from tabwright.classifiers.holdout import Evaluation, evaluate
 from tabwright.classifiers.knn import NearestNeighbours
-from tabwright.classifiers.model import MAX_CLASSES, Classifier
+from tabwright.classifiers.model import Classifier
 from tabwright.domains import wines
 from tabwright.operators.profiling import collapse_duplicates, count_duplicates
 from tabwright.operators.selection import leaderboard
 from tabwright.operators.splitting import overlap_share, split_by_label
 from tabwright.plans.scoring import REQUEST_ID, SCORED, ScoringResult, gate_payloads, score_table
-from tabwright.runtime import SEED, collect_bounded, concurrently, small_table, staged
+from tabwright.runtime import MAX_CLASSES, SEED, collect_bounded, concurrently, small_table, staged
 from tabwright.sources.csv_files import export_csv
-from tabwright.sources.documents import save_feature_list, write_document
+from tabwright.sources.documents import read_document, save_feature_list, write_document
 from tabwright.sources.inputs import read_input, read_payloads
 from tabwright.sources.outputs import current, publish
 
@@ -82,8 +82,7 @@ def train(
 
     with publish(spark, output) as folder:
         samples.where(~wines.FEATURES.is_usable(wines.LABEL)).write.parquet(f"{folder}/incomplete")
-        winner.model.save(spark, f"{folder}/winner")
-        save_feature_list(spark, folder, wines.FEATURES)
+        save_model(spark, folder, winner.model)
         export_csv(winner.matrix_table(spark), f"{folder}/confusion_matrix")
         write_document(spark, f"{folder}/comparison.json", comparison)
         metrics = {**facts, "seed": seed, "deduplicated": deduplicate, "chosen_by": "f1_macro, then accuracy"}
@@ -103,7 +102,8 @@ def _stored_split(samples: DataFrame, deduplicate: bool, seed: int) -> DataFrame
 
 def _describe(samples: DataFrame) -> dict:
     """Rows per source and per grade, and the number of duplicates."""
-    counts = collect_bounded(samples.groupBy(wines.SOURCE, wines.LABEL).count(), 2 * MAX_CLASSES, "wine grades")
+    limit = len(wines.SOURCE_CODES) * MAX_CLASSES.of(samples.sparkSession)
+    counts = collect_bounded(samples.groupBy(wines.SOURCE, wines.LABEL).count(), limit, "wine grades")
     grades = sorted({grade for _, grade, _ in counts} - {None})
     return {
         "rows_by_source": {
@@ -116,7 +116,8 @@ def _describe(samples: DataFrame) -> dict:
 
 def _evaluate_all(split: DataFrame, learners: Sequence[Learner]) -> list[Evaluation]:
     """All grades of the split count as classes, so that a rare one cannot drop out of the macro F1."""
-    grades = sorted(grade for (grade,) in collect_bounded(split.select(wines.LABEL).distinct(), MAX_CLASSES, "grades"))
+    found = collect_bounded(split.select(wines.LABEL).distinct(), MAX_CLASSES.of(split.sparkSession), "grades")
+    grades = sorted(grade for (grade,) in found)
     jobs = [partial(evaluate, split, wines.IDS, wines.FEATURES, wines.LABEL, learner, grades) for learner in learners]
     return concurrently(split.sparkSession, jobs)
 
@@ -145,26 +146,37 @@ def measure_leakage(samples: DataFrame, learner: Learner = BALANCED_FOREST, seed
 
 @dataclass(frozen=True)
 class WineScorer:
-    """A saved wine classifier behind the strict record format."""
+    """A saved wine classifier behind the strict record format. ``keys`` has each feature's name in a record."""
 
     model: Classifier
+    keys: Mapping[str, str]
 
     @classmethod
     def load(cls, spark: SparkSession, model_path: str) -> WineScorer:
-        return cls(Classifier.load(spark, f"{current(spark, model_path, 'wine model')}/winner"))
+        folder = current(spark, model_path, "wine model")
+        return cls(Classifier.load(spark, f"{folder}/winner"), read_document(spark, f"{folder}/keys.json", "key list"))
 
     def gate(self, requests: DataFrame) -> DataFrame:
-        return gate_payloads(requests, replace(wines.RECORD, spec=self.model.preprocessor.spec))
+        return gate_payloads(requests, replace(wines.RECORD, spec=self.model.preprocessor.spec, renamed=self.keys))
 
     def score(self, accepted: DataFrame) -> dict[str, DataFrame]:
         graded = self.model.predict(accepted, [REQUEST_ID])
         return {SCORED: graded.select(REQUEST_ID, F.lit(self.model.name).alias("model"), "predicted", "confidence")}
 
 
+def save_model(
+    spark: SparkSession, folder: str, model: Classifier, keys: Mapping[str, str] = wines.RECORD.keys
+) -> None:
+    """Write all that scoring needs: the classifier, its ordered features and their names in a record."""
+    model.save(spark, f"{folder}/winner")
+    save_feature_list(spark, folder, model.preprocessor.spec)
+    write_document(spark, f"{folder}/keys.json", keys)
+
+
 def publish_model(spark: SparkSession, model: Classifier, output: str) -> None:
     """Make a classifier chosen some other way the one that scoring jobs load from ``output``."""
     with publish(spark, output) as folder:
-        model.save(spark, f"{folder}/winner")
+        save_model(spark, folder, model)
 
 
 def score(spark: SparkSession, model_path: str, requests: str, output: str) -> ScoringResult:

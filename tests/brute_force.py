@@ -66,3 +66,47 @@ def macro_f1(actual, predicted, classes) -> float:
     hits = [((actual == label) & (predicted == label)).sum() for label in classes]
     sizes = [(actual == label).sum() + (predicted == label).sum() for label in classes]
     return float(np.mean([2 * hit / size if size else 0.0 for hit, size in zip(hits, sizes)]))
+
+
+def boosted_probabilities(rows: np.ndarray, labels: np.ndarray, n_stages: int, depth: int, rate: float) -> np.ndarray:
+    """Newton boosting that tries every cut, with each tree grown from its own stage's gradients."""
+    truth = labels[:, None] == np.unique(labels)
+    margins = np.tile(np.log(truth.mean(axis=0)), (len(rows), 1))
+
+    def grow(members: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, n_levels: int) -> np.ndarray:
+        if n_levels == 0:
+            return members * gradient[members].sum() / (curvature[members].sum() + 1)
+        cuts = [(members & (column <= cut), members & (column > cut)) for column in rows.T for cut in np.unique(column)]
+        sides = max(cuts, key=lambda cut: sum(gradient[side].sum() ** 2 / (curvature[side].sum() + 1) for side in cut))
+        return sum(grow(side, gradient, curvature, n_levels - 1) for side in sides)
+
+    for _ in range(n_stages + 1):
+        predicted = np.exp(margins) / np.exp(margins).sum(axis=1, keepdims=True)
+        trees = [grow(np.ones(len(rows), bool), y - p, p * (1 - p), depth) for y, p in zip(truth.T, predicted.T)]
+        margins += rate * (1 - 1 / truth.shape[1]) * np.column_stack(trees)
+    return predicted
+
+
+def forest_predictions(rows: np.ndarray, labels: np.ndarray, unseen: np.ndarray, n_trees: int = 20) -> np.ndarray:
+    """A plain random forest that tries every cut of three features, and splits until under 20 rows are left."""
+    random, classes = np.random.default_rng(7), np.unique(labels)
+    truth, votes = labels[:, None] == classes, np.zeros((len(unseen), len(classes)))
+
+    def grow(members: np.ndarray, asked: np.ndarray) -> None:
+        cuts = []
+        for feature in random.permutation(rows.shape[1])[: 3 * (len(members) >= 20 and len(asked) > 0)]:
+            order = members[np.argsort(rows[members, feature])]
+            places = np.flatnonzero(np.diff(rows[order, feature]))
+            left = truth[order].cumsum(axis=0)[places]
+            purity = sum((side**2).sum(axis=1) / side.sum(axis=1) for side in (left, truth[order].sum(axis=0) - left))
+            cuts += [(purity.max(), feature, rows[order[places[purity.argmax()]], feature])] if len(places) else []
+        if not cuts:
+            votes[asked] += truth[members].mean(axis=0)
+            return
+        _, feature, cut = max(cuts)
+        for side in (np.less_equal, np.greater):
+            grow(members[side(rows[members, feature], cut)], asked[side(unseen[asked, feature], cut)])
+
+    for _ in range(n_trees):
+        grow(random.integers(len(rows), size=len(rows)), np.arange(len(unseen)))
+    return classes[votes.argmax(axis=1)]

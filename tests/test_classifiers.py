@@ -1,22 +1,24 @@
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from tabwright.classifiers import forest
+from tabwright.classifiers import boosting
 from tabwright.classifiers.boosting import RIDGE, GradientBoosting
-from tabwright.classifiers.forest import Forest, RandomForest
-from tabwright.classifiers.holdout import evaluate
+from tabwright.classifiers.forest import RandomForest
+from tabwright.classifiers.holdout import evaluate, measure
 from tabwright.classifiers.knn import NearestNeighbours
 from tabwright.classifiers.model import Classifier
-from tabwright.errors import InvalidInput, MissingArtifact
+from tabwright.errors import InvalidInput, MissingArtifact, TooLarge
+from tabwright.operators.labels import LabelDomains
+from tabwright.operators.metrics import class_metrics, model_reports
 from tabwright.operators.spec import BINARY, CATEGORICAL, NUMERIC, FeatureSpec
 from tabwright.queries import classification
-from tabwright.runtime import small_table
-from tests.brute_force import macro_f1, point_set
+from tabwright.runtime import MAX_CLASSES, small_table
+from tests.brute_force import boosted_probabilities, macro_f1, point_set
 from tests.comparison import assert_same_rows
 
 SPEC = FeatureSpec({"x": NUMERIC, "y": NUMERIC, "colour": CATEGORICAL}, targets=("label",))
@@ -78,22 +80,38 @@ def test_test_rows_have_no_part_in_the_model(spark):
     assert result.scores == (60, 1, 1.0, 0.0, 0.0, 0.0)
 
 
-def test_the_node_table_predicts_like_spark_ml(spark, tmp_path):
-    points = point_set(spark, np.random.default_rng(0).integers(9, size=(300, 4)) / 2).frame
-    vectors = points.select("id", array_to_vector("features").alias("features"), (F.col("id") % 3).alias("label"))
-    grown = RandomForestClassifier(numTrees=5, maxDepth=6, seed=1).fit(vectors)
-    grown.save(f"{tmp_path}/grove=0")
-    expected = grown.transform(vectors).select("id", vector_to_array("probability")).collect()
-    merged = Forest.from_spark_ml(spark, str(tmp_path), n_groves=1)
-    assert_same_rows(merged.probabilities(points, ["id"]).collect(), expected)
+def test_the_number_of_classes_is_limited_by_a_setting(spark, configure):
+    configure({MAX_CLASSES.setting: 2})
+    with pytest.raises(TooLarge, match=MAX_CLASSES.setting):
+        Classifier.fit(shapes(spark, 30, seed=0), ["id"], SPEC, "label", RandomForest())
 
 
-def test_a_forest_grown_in_parts_has_all_its_trees(spark, monkeypatch):
-    monkeypatch.setattr(forest, "ROW_TREES_PER_GROVE", 1_000)
-    monkeypatch.setattr(forest, "MIN_ROWS_PER_LEAF", 1)
-    model = Classifier.fit(shapes(spark, 900, seed=0), ["id"], SPEC, "label", RandomForest(n_trees=13))
-    assert model.scorer.nodes.where("node = 0").select("tree").distinct().count() == 13
-    assert model.predict(shapes(spark, 200, seed=1), ["id", "label"]).where("predicted = label").count() > 180
+def test_one_model_is_measured_like_the_models_of_a_log(spark):
+    labels, classes = np.random.default_rng(0).choice(["a", "b", "c", "stray"], (200, 2)).tolist(), ["c", "a", "b", "z"]
+    scores, per_class = measure(Counter(map(tuple, labels)), classes, n_train=0)
+    log = small_table(spark, labels, "actual string, predicted string").withColumn("target", F.lit("t"))
+    arguments = log, ["target"], LabelDomains.of({"t": classes})
+    assert_same_rows(per_class, class_metrics(*arguments).select(*per_class[0]._fields).collect())
+    assert_same_rows([scores[1:]], model_reports(*arguments).select(*scores._fields[1:]).collect())
+
+
+def test_a_forest_is_the_mean_of_all_its_trees(spark):
+    rows = shapes(spark, 300, seed=0)
+    model = Classifier.fit(rows, ["id"], SPEC, "label", RandomForest(n_trees=53))
+    trees = [tree for grove in model.scorer.groves for tree in grove.trees]
+    row = model.predict(rows, ["id", "features"]).first()
+    assert len(trees) == 53 and len(model.scorer.groves) == 3
+    each = [tree.predictProbability(Vectors.dense(row.features)).toArray() for tree in trees]
+    assert row.probabilities == pytest.approx(np.mean(each, axis=0))
+
+
+@pytest.mark.parametrize("max_training_rows, expected", [(None, 30_000), (3_000, 3_000)])
+def test_every_tree_draws_from_all_training_rows_unless_they_are_bounded(spark, max_training_rows, expected):
+    rows = spark.range(30_000).selectExpr("id", "0D AS x", "int(id % 2) AS label")
+    learner = RandomForest(n_trees=30, max_depth=1, max_training_rows=max_training_rows)
+    groves = Classifier.fit(rows, ["id"], LINE, "label", learner).scorer.groves
+    drawn = [sum(tree.predictRaw(Vectors.dense([0.0]))) for grove in groves for tree in grove.trees]
+    assert drawn == pytest.approx([expected] * 30, rel=0.1)
 
 
 def test_balanced_weights_let_a_rare_class_win_its_corner(spark):
@@ -111,6 +129,18 @@ def test_one_boosting_stage_is_a_newton_step_from_the_class_shares(spark):
     assert model.predict(line(spark, [(1.0, 0)]), ["id"]).first().probabilities == pytest.approx(odds / odds.sum())
 
 
+def test_boosting_across_checkpoints_equals_a_plain_booster(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "STAGES_PER_CHECKPOINT", 2)
+    random = np.random.default_rng(0)
+    rows = random.integers(12, size=(900, 3)).astype(float)
+    labels = ((rows[:, 0] * rows[:, 1] + 3 * rows[:, 2] + random.normal(0, 10, 900)) // 35).clip(0, 2).astype(int)
+    points = point_set(spark, rows)
+    frame = points.frame.withColumn("class_no", F.get(F.lit(labels.tolist()), F.col("id").cast("int")))
+    trees = GradientBoosting(n_stages=5, depth=3, rate=0.5).fit(replace(points, frame=frame), np.bincount(labels))
+    found = [row.probabilities for row in sorted(trees.probabilities(frame, ["id"]).collect())]
+    assert np.allclose(found, boosted_probabilities(rows, labels, n_stages=5, depth=3, rate=0.5), atol=1e-4)
+
+
 def test_neighbours_vote_by_closeness_unless_one_is_a_twin(spark):
     model = Classifier.fit(line(spark, [(0.0, 5), (4.0, 3), (4.0, 3)]), ["id"], LINE, "label", NearestNeighbours(k=2))
     rows = model.predict(line(spark, [(0.0, 0), (1.0, 0), (2.0, 0)]), ["id"]).drop("probabilities").orderBy("id")

@@ -1,34 +1,68 @@
 """The workflow queries with their real settings: hundreds of trees and a hundred boosting stages."""
 
-from tabwright.domains import wines
+import numpy as np
+import pytest
+
+from tabwright.domains import purchases, wines
+from tabwright.domains.tables import table_path
+from tabwright.plans import purchase_targets, wine_grading
 from tabwright.queries import streams, validation, workflows
-from tabwright.queries.datasets_sql import WINE_RECORDS_SQL, WINES_SQL
+from tabwright.queries.datasets_sql import PURCHASE_RECORDS_SQL, USABLE_PURCHASES_SQL, WINE_RECORDS_SQL, WINES_SQL
+from tests.brute_force import forest_predictions
 from tests.comparison import assert_same_rows, sql_rows
 
 
-def test_every_wine_candidate_clearly_beats_the_baseline(spark, medium_tables):
-    rows = workflows.wine_model_selection_train(spark, medium_tables).collect()
+@pytest.fixture(scope="module")
+def wine_run(spark, medium_tables, tmp_path_factory):
+    """The training report and the scored requests."""
+    model, scores = (str(tmp_path_factory.mktemp(name)) for name in ("model", "scores"))
+    red, white, requests = (table_path(medium_tables, name) for name in ("red_wines", "white_wines", "wine_requests"))
+    return wine_grading.train(spark, red, white, model), wine_grading.score(spark, model, requests, scores).scored
+
+
+@pytest.fixture(scope="module")
+def purchase_run(spark, medium_tables, tmp_path_factory):
+    """The training report and the scored requests."""
+    model, scores = (str(tmp_path_factory.mktemp(name)) for name in ("model", "scores"))
+    source, requests = (table_path(medium_tables, name) for name in ("purchases", "purchase_requests"))
+    return purchase_targets.train(spark, source, model), purchase_targets.score(spark, model, requests, scores).scored
+
+
+def test_every_wine_candidate_clearly_beats_the_baseline(wine_run):
+    rows = wine_run[0].collect()
     assert {row.model for row in rows} == {"random_forest", "gradient_boosting", "knn"}
     assert all(row.accuracy >= row.baseline + 0.15 for row in rows)
     assert {row.model for row in rows if row.is_winner} == {max(rows, key=lambda row: row.f1_macro).model}
 
 
-def test_wines_that_were_graded_before_mostly_get_that_grade_again(spark, small_tables):
+def test_wines_that_were_graded_before_mostly_get_that_grade_again(wine_run, medium_tables):
     twins = f"""
     WITH {WINES_SQL}, {WINE_RECORDS_SQL}
     SELECT request_id, list(quality) FROM valid_wines JOIN usable_wines USING ({", ".join(wines.FEATURES.names)})
     GROUP BY request_id"""
-    predicted = dict(workflows.wine_model_score(spark, small_tables).select("request_id", "predicted").collect())
-    hits = [predicted[request_id] in grades for request_id, grades in sql_rows(twins, small_tables)]
+    predicted = dict(wine_run[1].select("request_id", "predicted").collect())
+    hits = [predicted[request_id] in grades for request_id, grades in sql_rows(twins, medium_tables)]
     assert sum(hits) > len(hits) / 2
 
 
-def test_every_purchase_target_clearly_beats_its_baseline(spark, small_tables):
-    rows = workflows.purchase_targets_train(spark, small_tables).collect()
+def test_every_purchase_target_clearly_beats_its_baseline(purchase_run):
+    rows = purchase_run[0].collect()
     assert len({row.target for row in rows}) == 3
     assert all(row.accuracy >= row.baseline + 0.08 for row in rows)
 
 
+@pytest.mark.parametrize("target", purchases.TARGETS)
+def test_predictions_largely_agree_with_an_independent_forest(purchase_run, medium_tables, target):
+    flags = [f"if({name} = '{value}', 1, 0)" for name, values in purchases.CATEGORIES.items() for value in values]
+    vector = f"[{', '.join(flags + purchases.FEATURES.numbers)}]"
+    known = f"WITH {USABLE_PURCHASES_SQL} SELECT {vector}, {target} FROM usable_purchases WHERE {target} IS NOT NULL"
+    asked = f"WITH {PURCHASE_RECORDS_SQL} SELECT {vector} FROM aligned_purchases WHERE list_count({vector}) = 10"
+    rows, labels = map(np.array, zip(*sql_rows(f"{known} ORDER BY purchase_id", medium_tables)))
+    expected = forest_predictions(rows, labels, np.array(sql_rows(f"{asked} ORDER BY request_id", medium_tables))[:, 0])
+    scored = sorted(purchase_run[1].where(f"target = '{target}'").collect())
+    assert (expected == [row.predicted for row in scored]).mean() >= 0.45
+
+
 def test_separately_trained_batch_and_stream_give_the_same_predictions(spark, odd_tables):
     batch = workflows.purchase_targets_score(spark, odd_tables).drop("baseline", "is_placeholder").collect()
     accepted = f"SELECT request_id FROM ({validation.PURCHASE_VALIDATION_GATE_SQL}) WHERE accepted"
