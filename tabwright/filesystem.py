@@ -49,10 +49,10 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a UTF-8 file; fails if it exists."""
+def write_text(spark: SparkSession, path: str, text: str, *, overwrite: bool = False) -> None:
+    """Create a UTF-8 file. Unless told to ``overwrite``, fails if it exists."""
     files, location = _locate(spark, path)
-    stream = files.create(location, False)
+    stream = files.create(location, overwrite)
     try:
         stream.write(text.encode())
     finally:

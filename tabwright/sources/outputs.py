@@ -1,8 +1,8 @@
 """Output folders that a rerun replaces in one step.
 
-Each run writes a new numbered folder under the output path and marks it complete when every file is there.
-Readers take the highest complete number. So they never see half a run or a mix of two, a stopped run leaves the
-previous one in force, and nothing is renamed or deleted, which also suits object stores.
+Each run writes a new numbered folder under the output path and marks it complete when every file is there. Then it
+puts that folder's name into the file ``_LATEST``, which is the fixed address for other tools. So readers never see
+half a run or a mix of two, a stopped run leaves the previous one in force, and nothing is renamed or deleted.
 """
 
 import re
@@ -16,33 +16,32 @@ from tabwright import filesystem
 from tabwright.errors import MissingArtifact
 
 MARKER = "_COMPLETE"
+POINTER = "_LATEST"
 COMPLETE_VERSION = re.compile(rf"(?P<folder>.*/v(?P<number>\d+)-[0-9a-f]+)/{MARKER}")
 
 
-def versions(spark: SparkSession, output: str) -> dict[int, str]:
-    """The complete folders under ``output``, by rising number."""
-    matches = map(COMPLETE_VERSION.fullmatch, filesystem.glob(spark, f"{output}/v*/{MARKER}"))
-    return dict(sorted((int(match["number"]), match["folder"]) for match in matches if match))
-
-
-def is_published(spark: SparkSession, output: str, number: int) -> bool:
-    """Whether a complete folder has this number."""
-    return filesystem.exists(spark, f"{output}/v{number:06d}-*/{MARKER}")
-
-
 @contextmanager
-def publish(spark: SparkSession, output: str, number: int | None = None) -> Iterator[str]:
+def publish(spark: SparkSession, output: str) -> Iterator[str]:
     """A new folder to write into, which becomes the current one if the block ends without an error."""
-    if number is None:
-        number = max(versions(spark, output), default=0) + 1
-    folder = f"{output}/v{number:06d}-{uuid.uuid4().hex[:8]}"
-    yield folder
-    filesystem.write_text(spark, f"{folder}/{MARKER}", "")
+    name = folder_name(max(_versions(spark, output), default=0) + 1)
+    yield f"{output}/{name}"
+    filesystem.write_text(spark, f"{output}/{name}/{MARKER}", "")
+    filesystem.write_text(spark, f"{output}/{POINTER}", name, overwrite=True)
 
 
 def current(spark: SparkSession, output: str, what: str = "output") -> str:
     """The folder of the latest complete run."""
-    complete = versions(spark, output)
+    complete = _versions(spark, output)
     if not complete:
         raise MissingArtifact(f"No {what} is saved at {output}. Run the job that writes it first.")
     return complete[max(complete)]
+
+
+def folder_name(number: int) -> str:
+    """A name for one attempt at writing version ``number``."""
+    return f"v{number:06d}-{uuid.uuid4().hex[:8]}"
+
+
+def _versions(spark: SparkSession, output: str) -> dict[int, str]:
+    matches = map(COMPLETE_VERSION.fullmatch, filesystem.glob(spark, f"{output}/v*/{MARKER}"))
+    return dict(sorted((int(match["number"]), match["folder"]) for match in matches if match))

@@ -6,30 +6,37 @@ from pyspark.sql.streaming import StreamingQuery
 from tabwright import filesystem
 from tabwright.errors import MissingArtifact
 from tabwright.plans.scoring import REQUEST_ID, SCORED, RequestScorer, write_scores
-from tabwright.sources.outputs import versions
+from tabwright.streaming.commits import CommitLog
 from tabwright.streaming.redeliveries import first_deliveries
-from tabwright.streaming.streams import start, write_once
+from tabwright.streaming.streams import start
 
 
 def score_arrivals(
     scorer: RequestScorer, requests: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Score or quarantine each distinct request exactly once, across restarts. The model is never refitted."""
+    """Score or quarantine each distinct request exactly once, across restarts. The model is never refitted.
 
-    def write(batch: DataFrame, folder: str) -> None:
-        write_scores(scorer, scorer.gate(batch), folder)
+    Requests are gated first, so that only their typed features are shuffled, and the payloads of the rejected ones.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch, batch_id, f"{output}/batches", write)
+        def write(name: str) -> dict:
+            write_scores(scorer, batch, f"{output}/batches/{name}")
+            return {"folder": f"batches/{name}"}
 
-    return start(first_deliveries(requests, REQUEST_ID), handle, output, interval)
+        CommitLog(batch.sparkSession, output).commit(batch, batch_id, write)
 
+    return start(first_deliveries(scorer.gate(requests), REQUEST_ID), handle, output, interval)
 
-def read_results(spark: SparkSession, output: str, table: str = SCORED) -> DataFrame:
-    """One of the tables of all complete batches: ``SCORED``, ``QUARANTINE`` or another that the scorer writes."""
-    complete = set(versions(spark, f"{output}/batches").values())
-    written = filesystem.glob(spark, f"{output}/batches/*/{table}")
-    paths = [path for path in written if path.removesuffix(f"/{table}") in complete]
-    if not paths:
+
+def read_results(spark: SparkSession, output: str, table: str = SCORED, batches: range | None = None) -> DataFrame:
+    """One of the tables that the scorer writes, such as ``SCORED`` or ``QUARANTINE``, of all committed batches.
+
+    A consumer that keeps up passes the ``batches`` that are new to it, and touches no others.
+    """
+    commits = CommitLog(spark, output)
+    entries = map(commits.entry, range(commits.n_committed()) if batches is None else batches)
+    paths = [f"{output}/{entry['folder']}/{table}" for entry in entries if entry]
+    if not (written := [path for path in paths if filesystem.exists(spark, path)]):
         raise MissingArtifact(f"No batch at {output} has written {table} yet.")
-    return spark.read.parquet(*paths)
+    return spark.read.parquet(*written)

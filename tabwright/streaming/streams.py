@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tabwright import filesystem
-from tabwright.sources.outputs import is_published, publish
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -49,16 +48,6 @@ def start(
         return writer.start(checkpointLocation=f"{output}/checkpoint")
 
 
-def write_once(batch: DataFrame, batch_id: int, path: str, write: Callable[[DataFrame, str], object]) -> None:
-    """Publish a batch under its own number, unless it was published just before the stream stopped."""
-    if is_published(batch.sparkSession, path, batch_id):
-        # State is committed only by reading the batch to its end.
-        batch.write.format("noop").mode("append").save()
-        return
-    with publish(batch.sparkSession, path, batch_id) as folder:
-        write(batch, folder)
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply settings that the session leaves open. A stream copies them as it starts, so they are then withdrawn."""

@@ -7,48 +7,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.errors import MissingArtifact
-from tabwright.sources.outputs import publish, versions
-from tabwright.streaming.streams import write_once
-
-BATCHES_PER_SNAPSHOT = 20
+from tabwright.functions.hashing import bucket
+from tabwright.streaming.commits import CommitLog
 
 
 @dataclass(frozen=True)
 class UpsertTable:
     """Each batch writes only the rows that changed, and reading takes the latest row of each key.
 
-    Now and then the changes are folded into a snapshot, which bounds what a reader has to merge.
+    Keys are hashed into ``n_buckets``, fixed by the first batch. Once that many batches have gone by, each also folds
+    the recent changes of one bucket, in turn, into that bucket's base. So no batch rewrites more than one bucket, and
+    every commit names a bounded number of live folders.
     """
 
     path: str
     keys: Sequence[str]
-    batches_per_snapshot: int = BATCHES_PER_SNAPSHOT
+    n_buckets: int = 64
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace ``rows``, at most one per key. Repeating a batch changes nothing."""
         spark = rows.sparkSession
-        stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        write_once(stamped, batch_id, f"{self.path}/changes", lambda batch, folder: batch.write.parquet(folder))
-        if len(self._live_folders(spark)) > self.batches_per_snapshot:
-            with publish(spark, f"{self.path}/snapshots", batch_id) as folder:
-                self._merged(spark).write.parquet(folder)
+        commits = CommitLog(spark, self.path)
+
+        def write(name: str) -> dict:
+            before = commits.entry(batch_id - 1) if batch_id else {"changes": [], "bases": [None] * self.n_buckets}
+            changes, bases = [*before["changes"], f"changes/{name}"], before["bases"]
+            stamps = {"bucket": bucket(self.keys, len(bases)), "batch_id": F.lit(batch_id).cast("bigint")}
+            rows.withColumns(stamps).sortWithinPartitions("bucket").write.parquet(f"{self.path}/{changes[-1]}")
+            turn = batch_id % len(bases)
+            if batch_id >= len(bases):
+                in_turn = F.col("bucket") == turn
+                if not self._scan(spark, changes).where(in_turn).isEmpty():
+                    folded = self._latest(self._scan(spark, [*changes, bases[turn]]).where(in_turn))
+                    bases[turn] = f"bases/{name}"
+                    folded.write.parquet(f"{self.path}/{bases[turn]}")
+            # A change can be forgotten when every bucket has had a turn since.
+            return {"changes": changes[-len(bases) :] if batch_id >= 2 * len(bases) - 1 else changes, "bases": bases}
+
+        commits.commit(rows, batch_id, write)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._merged(spark).drop("batch_id")
-
-    def _merged(self, spark: SparkSession) -> DataFrame:
-        folders = self._live_folders(spark)
-        if not folders:
+        commits = CommitLog(spark, self.path)
+        live = commits.entry(commits.n_committed() - 1)
+        if live is None:
             raise MissingArtifact(f"Nothing is stored at {self.path} yet.")
-        rows = spark.read.parquet(*folders)
-        if len(folders) == 1:
-            return rows
+        return self._latest(self._scan(spark, live["changes"] + live["bases"])).drop("bucket", "batch_id")
+
+    def _scan(self, spark: SparkSession, folders: Sequence[str | None]) -> DataFrame:
+        return spark.read.parquet(*(f"{self.path}/{folder}" for folder in folders if folder))
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in self.keys]
         return rows.groupBy(*self.keys).agg(*(F.max_by(name, "batch_id").alias(name) for name in values))
-
-    def _live_folders(self, spark: SparkSession) -> list[str]:
-        """The latest snapshot and the changes since."""
-        snapshots = versions(spark, f"{self.path}/snapshots")
-        folded = max(snapshots, default=-1)
-        changes = [folder for number, folder in versions(spark, f"{self.path}/changes").items() if number > folded]
-        return [snapshots[folded], *changes] if snapshots else changes

@@ -47,13 +47,12 @@ class Inbox:
 
 @pytest.fixture
 def crash(monkeypatch):
-    """Run a stream that dies on its next batch, just before or just after marking that batch's files complete."""
+    """Run a stream that dies on its next batch, halfway through or just after writing that batch's commit."""
     write_text = filesystem.write_text
 
     def run(stream, *, after_marking: bool) -> None:
-        def die(*args) -> None:
-            if after_marking:
-                write_text(*args)
+        def die(spark, path: str, text: str, **options) -> None:
+            write_text(spark, path, text if after_marking else text[:5], **options)
             raise InterruptedError("stopped by the test")
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
@@ -104,6 +103,7 @@ def test_scoring_loses_and_repeats_nothing_across_stops(spark, odd_tables, tmp_p
     rejected = read_results(spark, output, QUARANTINE).select("request_id", "error_column", "error_rule")
     expected = f"SELECT * EXCLUDE (accepted) FROM ({validation.VALIDATION_GATE_SQL}) WHERE NOT accepted"
     assert_matches_sql(rejected, expected, odd_tables)
+    assert sum(read_results(spark, output, batches=range(n, n + 1)).count() for n in range(3)) == scored.count()
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
@@ -118,10 +118,14 @@ def test_streamed_purchases_score_like_a_batch(spark, odd_tables, tmp_path):
     assert read_results(spark, f"{tmp_path}/out", QUARANTINE).count() == batch.rejected.count()
 
 
-def test_snapshots_bound_what_a_reader_merges_and_change_no_row(spark, tmp_path):
-    table, expected = UpsertTable(str(tmp_path), ["key"], batches_per_snapshot=2), {}
-    for batch_id in range(6):
+def test_a_batch_lists_nothing_and_rewrites_one_bucket_at_most(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(filesystem, "glob")
+    table, expected = UpsertTable(str(tmp_path), ["key"], n_buckets=3), {}
+    for batch_id in range(10):
         changes = {batch_id % 4: batch_id, 9: None if batch_id % 2 else batch_id}
+        changes |= {} if batch_id else dict.fromkeys(range(60))
         table.upsert(small_table(spark, changes.items(), "key int, value int").coalesce(1), batch_id)
         expected |= changes
-        assert dict(table.read(spark).collect()) == expected and len(table.read(spark).inputFiles()) <= 2
+        assert dict(table.read(spark).collect()) == expected and len(table.read(spark).inputFiles()) <= 7
+    bases = [spark.read.parquet(str(folder)).count() for folder in tmp_path.glob("bases/v*")]
+    assert bases and max(bases) < 30
