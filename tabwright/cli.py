@@ -5,30 +5,43 @@ import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabwright.domains import patients, purchases, wines
+from tabwright.classifiers.forest import RandomForest
+from tabwright.domains import purchases, wines
 from tabwright.domains.tables import SCHEMAS
 from tabwright.errors import TabwrightError
 from tabwright.operators.labels import LabelDomains
-from tabwright.plans import evaluation, ingestion, patient_segmentation, purchase_targets, wine_grading
+from tabwright.plans import (
+    evaluation,
+    ingestion,
+    patient_records,
+    patient_segmentation,
+    purchase_calibration,
+    purchase_targets,
+    upload_loading,
+    wine_grading,
+    wine_uploads,
+)
 from tabwright.plans.patient_segmentation import PatientScorer
-from tabwright.plans.placeholder import placeholder_purchases
 from tabwright.plans.purchase_targets import PurchaseScorer
+from tabwright.plans.upload_loading import FEEDS
 from tabwright.plans.wine_grading import WineScorer
 from tabwright.session import build_session
-from tabwright.sources.uploads import read_lines
+from tabwright.sources.inputs import read_input
+from tabwright.sources.lines import read_lines
 from tabwright.streaming.monitors import daily_recall, daily_rejections, latest_segments
 from tabwright.streaming.scoring import score_arrivals
 from tabwright.streaming.streams import arrivals
 
 Step = Callable[[SparkSession, Namespace], DataFrame | None]
 
-FEEDS = {"patients": patients.CSV, **dict.fromkeys(wines.SOURCE_CODES, wines.CSV), "purchases": purchases.CSV}
-
 SHOWN_ROWS = 30
 
+FOREST_OPTIONS = "max-depth max-training-rows"
+
 OPTIONS = {
     "input": {"required": True, "help": "file or folder to read"},
     "red": {"required": True, "help": "red wines, as Parquet or semicolon CSV"},
@@ -40,9 +53,11 @@ OPTIONS = {
     "domains": {"help": "Parquet table of target, label and label_no; by default the built-in labels"},
     "interval": {"help": "keep running, with a batch this often, such as '1 minute'; by default stop once caught up"},
     "deduplicate": {"action": "store_true", "help": "drop duplicate wines before splitting"},
-    "placeholder-rows": {"type": int, "help": "if the input is absent, train on this many generated purchases"},
+    "fallback": {"help": "purchases to train on if the input is absent; all results are then flagged as placeholder"},
+    "max-depth": {"type": int, "help": "depth limit of a forest's trees, up to 30"},
+    "max-training-rows": {"type": int, "help": "grow a forest on a sample of about this many rows; by default on all"},
     "multi-line": {"action": "store_true", "help": "quoted CSV fields may hold line breaks"},
-    "strict": {"action": "store_true", "help": "fail if a file lacks a column"},
+    "strict": {"action": "store_true", "help": "fail on a faulty file instead of reporting it"},
 }
 
 
@@ -74,15 +89,21 @@ def _parser() -> argparse.ArgumentParser:
     jobs = group("patients", "segment patients")
     scoring = _scoring(patient_segmentation.score)
     _add_workflow(jobs, "input", _train_patients, scoring, _streaming(PatientScorer.load, "patient_requests"))
+    scoring = _scoring(patient_records.score_files)
+    _add(jobs, "records", "score free-form records, as CSV or JSON lines", "model requests output", scoring)
 
     jobs = group("wines", "grade wines")
     scoring = _scoring(wine_grading.score)
-    _add_workflow(jobs, "red white deduplicate", _train_wines, scoring, _streaming(WineScorer.load, "wine_requests"))
+    inputs = f"red white {FOREST_OPTIONS}"
+    _add_workflow(jobs, f"{inputs} deduplicate", _train_wines, scoring, _streaming(WineScorer.load, "wine_requests"))
+    _add(jobs, "train-uploads", "train on the columns that CSV headers name", f"{inputs} model strict", _train_uploads)
 
     jobs = group("purchases", "predict the labels of purchases")
-    inputs = "input domains placeholder-rows multi-line"
+    inputs = f"input domains fallback multi-line {FOREST_OPTIONS}"
     scoring = _scoring(purchase_targets.score)
     _add_workflow(jobs, inputs, _train_purchases, scoring, _streaming(PurchaseScorer.load, "purchase_requests"))
+    inputs = f"input multi-line model {FOREST_OPTIONS}"
+    _add(jobs, "calibrate", "train models whose confidence is a calibrated probability", inputs, _calibrate_purchases)
 
     jobs = group("monitor", "keep a table current from a stream")
     watching = "input output interval"
@@ -91,6 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     _add(jobs, "segments", "each person's current cluster", f"{watching} model", _monitor_segments)
 
     jobs = group("uploads", "read CSV files whose headers and lines may be faulty")
+    _add(jobs, "load", "load into a training table, refusing faulty files", "feed input output strict", _load)
     _add(jobs, "ingest", "parse into typed rows and set unreadable lines aside", "feed input output", _ingest)
     _add(jobs, "types", "infer the type of every column of every file", "feed input output", _infer_types)
     _add(jobs, "check", "vet purchase files before training", "input output domains strict", _check_files)
@@ -132,15 +154,33 @@ def _train_patients(spark: SparkSession, args: Namespace) -> DataFrame:
     return patient_segmentation.train(spark, args.input, args.model).drop(*patient_segmentation.MEANS)
 
 
+def _forest(default: RandomForest, args: Namespace) -> RandomForest:
+    depth = default.max_depth if args.max_depth is None else args.max_depth
+    return replace(default, max_depth=depth, max_training_rows=args.max_training_rows)
+
+
 def _train_wines(spark: SparkSession, args: Namespace) -> DataFrame:
-    return wine_grading.train(spark, args.red, args.white, args.model, deduplicate=args.deduplicate)
+    candidates = [_forest(wine_grading.BALANCED_FOREST, args), wine_grading.BOOSTING, wine_grading.NEIGHBOURS]
+    return wine_grading.train(spark, args.red, args.white, args.model, candidates, deduplicate=args.deduplicate)
+
+
+def _train_uploads(spark: SparkSession, args: Namespace) -> DataFrame:
+    lines = upload_loading.read_folders(spark, {"red": args.red, "white": args.white})
+    outcome = wine_uploads.train(lines, args.model, _forest(wine_uploads.FULL_FOREST, args), strict=args.strict)
+    return outcome.groupBy("status").count()
 
 
 def _train_purchases(spark: SparkSession, args: Namespace) -> DataFrame:
+    layout, forest = replace(purchases.CSV, multi_line=args.multi_line), _forest(purchase_targets.FOREST, args)
+    fallback = read_input(spark, args.fallback, layout, purchases.ID) if args.fallback else None
     domains = _domains(spark, args)
-    n_rows = args.placeholder_rows
-    fallback = placeholder_purchases(spark.range(n_rows).toDF(purchases.ID)) if n_rows else None
-    return purchase_targets.train(spark, args.input, args.model, domains, fallback, multi_line=args.multi_line)
+    return purchase_targets.train(spark, args.input, args.model, domains, fallback, forest, multi_line=args.multi_line)
+
+
+def _calibrate_purchases(spark: SparkSession, args: Namespace) -> DataFrame:
+    forest = _forest(purchase_targets.FOREST, args)
+    tested = purchase_calibration.calibrate(spark, args.input, args.model, forest, multi_line=args.multi_line)
+    return tested.groupBy("target").avg("raw_brier", "brier")
 
 
 def _scoring(score: Callable) -> Step:
@@ -170,13 +210,17 @@ def _monitor_segments(spark: SparkSession, args: Namespace) -> DataFrame:
     return latest_segments(requests, PatientScorer.load(spark, args.model).model).run(args.output, args.interval)
 
 
+def _load(spark: SparkSession, args: Namespace) -> DataFrame:
+    return upload_loading.load(read_lines(spark, args.input, args.feed), args.output, strict=args.strict)
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
-    rows = ingestion.ingest_folder(spark, args.input, args.feed, FEEDS[args.feed], args.output)
+    rows = ingestion.ingest_folder(spark, args.input, args.feed, FEEDS[args.feed].layout, args.output)
     return rows.groupBy("status").count()
 
 
 def _infer_types(spark: SparkSession, args: Namespace) -> DataFrame:
-    separators = {args.feed: FEEDS[args.feed].separator}
+    separators = {args.feed: FEEDS[args.feed].layout.separator}
     return ingestion.publish_types(read_lines(spark, args.input, args.feed), separators, args.output)
 
 

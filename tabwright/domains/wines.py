@@ -1,6 +1,7 @@
 """Laboratory samples of red and white wines, graded by tasters."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tabwright.operators.profiling import union_tagged
 from tabwright.operators.records import RecordFormat
@@ -39,6 +40,11 @@ CSV = CsvLayout({**dict.fromkeys(MEASUREMENTS, "double"), LABEL: "int"}, MEASURE
 RECORD = RecordFormat(FEATURES, MEASUREMENTS, allow_extra=False, allowed={SOURCE: list(SOURCE_CODES.values())})
 
 
+def source_of_feed() -> Column:
+    """The source code for an uploaded line's ``feed``."""
+    return F.coalesce(*(F.when(F.col("feed") == feed, code) for feed, code in SOURCE_CODES.items())).alias(SOURCE)
+
+
 def unite(red: DataFrame, white: DataFrame) -> DataFrame:
     """Both sources as one table, with the source's code in front."""
     return union_tagged({SOURCE_CODES["red"]: red, SOURCE_CODES["white"]: white}, SOURCE)

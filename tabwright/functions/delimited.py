@@ -37,6 +37,11 @@ def is_decimal(text: Column) -> Column:
     return text.rlike(DECIMAL)
 
 
+def as_decimal(text: Column) -> Column:
+    """A decimal number as a double; null for any other text."""
+    return F.when(is_decimal(text), text).cast("double")
+
+
 def is_integer(text: Column) -> Column:
     """A whole number short enough to be sure to fit a bigint."""
     return text.rlike(INTEGER)

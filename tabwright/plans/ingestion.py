@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tabwright.domains import purchases
 from tabwright.operators.labels import LabelDomains
 from tabwright.sources.csv_files import CsvLayout
+from tabwright.sources.lines import read_lines
 from tabwright.sources.outputs import publish
-from tabwright.sources.uploads import OK, check_files, fail_on_rejected_files, infer_types, parse_lines, read_lines
+from tabwright.sources.uploads import OK, check_files, fail_on_rejected_files, infer_types, parse_lines
 
 log = logging.getLogger(__name__)
 

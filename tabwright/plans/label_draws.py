@@ -1,7 +1,4 @@
-"""Labelled stand-in purchases for any table of keys, to try the purchase jobs before real data arrives.
-
-The labels depend on the features, so that a model has something to find.
-"""
+"""Reproducible random columns and labels for purchases, with weights that follow each row's own values."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +10,9 @@ from tabwright.operators.sampling import Sampler, added_weights, bell_weights, l
 
 SAMPLER = Sampler([purchases.ID])
 
-# Distributions of the features.
-GENDER_SHARES = {"M": 0.55, "F": 0.45}
+# Distributions of the drawn columns.
 CITY_SHARES = {"A": 0.3, "B": 0.4, "C": 0.3}
-INTEGER_RANGES = {"occupation": (0, 20), "stay_years": (0, 4), "marital_status": (0, 1), "quantity": (1, 5)}
+HIGHEST_OCCUPATION = 20
 LOG_AMOUNT_MEAN = 6.0
 LOG_AMOUNT_DEVIATION = 0.6
 
@@ -42,15 +38,14 @@ PRODUCT_BY_AGE = {
 PRODUCT_BOOSTS = {"occupation": (14, (0, 0, 6, 0, 0, 0, 5)), "quantity": (4, (0, 0, 4, 8, 0, 0, 0))}
 
 
-def draw_features(keys: DataFrame, sampler: Sampler = SAMPLER) -> DataFrame:
-    """Each key with seven independently drawn features."""
-    drawn = {
-        "gender": sampler.category("gender", GENDER_SHARES),
-        "city_category": sampler.category("city_category", CITY_SHARES),
-        "purchase_amount": sampler.log_normal("purchase_amount", LOG_AMOUNT_MEAN, LOG_AMOUNT_DEVIATION),
-        **{name: sampler.integer(name, *limits) for name, limits in INTEGER_RANGES.items()},
-    }
-    return keys.select(*sampler.keys, *(drawn[name].alias(name) for name in purchases.FEATURES.names))
+def draw_columns(keys: DataFrame, sampler: Sampler = SAMPLER) -> DataFrame:
+    """Each key with an independently drawn city, occupation and amount."""
+    return keys.select(
+        *sampler.keys,
+        sampler.category("city_category", CITY_SHARES).alias("drawn_city"),
+        sampler.integer("occupation", 0, HIGHEST_OCCUPATION).alias("drawn_occupation"),
+        sampler.log_normal("purchase_amount", LOG_AMOUNT_MEAN, LOG_AMOUNT_DEVIATION).alias("drawn_amount"),
+    )
 
 
 def draw_age_group(rows: DataFrame, sampler: Sampler = SAMPLER) -> DataFrame:
@@ -58,7 +53,7 @@ def draw_age_group(rows: DataFrame, sampler: Sampler = SAMPLER) -> DataFrame:
     occupation = F.col("occupation")
     married = F.col("marital_status")
     labels = purchases.LABELS["age_group"]
-    seniority = occupation / INTEGER_RANGES["occupation"][1] + MARRIAGE_SHIFT * married
+    seniority = occupation / HIGHEST_OCCUPATION + MARRIAGE_SHIFT * married
     weights = bell_weights(seniority, len(labels), AGE_DEVIATION)
     return sampler.with_label(rows.where((occupation >= 0) & (married >= 0)), "age_group", labels, weights)
 
@@ -82,15 +77,3 @@ def draw_product_category(rows: DataFrame, sampler: Sampler = SAMPLER) -> DataFr
     vectors = [looked_up(gender, PRODUCT_BY_GENDER), looked_up(age_group, PRODUCT_BY_AGE), *boosts]
     known = rows.where(gender.isin(*PRODUCT_BY_GENDER) & age_group.isin(*PRODUCT_BY_AGE))
     return sampler.with_label(known, "product_category", labels, added_weights(vectors, len(labels), WEIGHT_FLOOR))
-
-
-def placeholder_purchases(keys: DataFrame, sampler: Sampler = SAMPLER) -> DataFrame:
-    """A complete labelled purchase for each key."""
-    rows = draw_features(keys, sampler)
-    for target, draw in (
-        ("age_group", draw_age_group),
-        ("payment_method", draw_payment_method),
-        ("product_category", draw_product_category),
-    ):
-        rows = draw(rows, sampler).select(*rows.columns, F.col("drawn").alias(target))
-    return rows.select(*sampler.keys, *purchases.FEATURES.columns)

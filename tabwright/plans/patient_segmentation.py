@@ -211,6 +211,7 @@ class PatientScorer:
     features: FeatureSpec
     profile: DataFrame
     strict: bool = True
+    ids: Sequence[str] = (REQUEST_ID,)
 
     @classmethod
     def load(cls, spark: SparkSession, model_path: str, *, strict: bool = True) -> PatientScorer:
@@ -223,7 +224,7 @@ class PatientScorer:
 
     def score(self, accepted: DataFrame) -> dict[str, DataFrame]:
         described = with_profile(self.model.assign(accepted), self.profile, strict=self.strict)
-        return {SCORED: described.select(REQUEST_ID, "cluster_no", "nearest", "second", "ratio", *REPORTED_PROFILE)}
+        return {SCORED: described.select(*self.ids, "cluster_no", "nearest", "second", "ratio", *REPORTED_PROFILE)}
 
 
 def score(spark: SparkSession, model_path: str, requests: str, output: str) -> ScoringResult:

@@ -1,6 +1,7 @@
 """The row sets and models that several queries start from."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabwright.classifiers.model import Classifier
 from tabwright.domains import purchases, wines
@@ -12,7 +13,8 @@ from tabwright.plans.evaluation import labelled
 from tabwright.plans.patient_segmentation import Cohort
 from tabwright.plans.scoring import REQUEST_ID, once_each
 from tabwright.plans.wine_grading import NEIGHBOURS
-from tabwright.runtime import spread
+from tabwright.runtime import scratch_path, spread
+from tabwright.sources.outputs import publish
 
 # The set of hand-made prototypes that serves as the standard centres.
 PROTOTYPE_SET = 3
@@ -76,6 +78,20 @@ def cohort_and_model(spark: SparkSession, data_dir: str) -> tuple[Cohort, Segmen
     return cohort, models.get(PROTOTYPE_SET, Segmentation(cohort.preprocessor, {}))
 
 
+def saved_prototype_model(spark: SparkSession, data_dir: str) -> str:
+    """The path of a newly saved segmentation around the standard prototypes, with the cohort's profile."""
+    cohort, model = cohort_and_model(spark, data_dir)
+    model_path = scratch_path(spark, "model")
+    with publish(spark, model_path) as folder:
+        patient_segmentation.save_model(spark, folder, model, cohort.profile(model))
+    return model_path
+
+
+def uploads(spark: SparkSession, data_dir: str, *feeds: str) -> DataFrame:
+    """The uploaded lines of these feeds."""
+    return spread(read_table(spark, data_dir, "upload_lines")).where(F.col("feed").isin(*feeds))
+
+
 def labelled_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct past prediction whose true label is known."""
     return labelled(read_table(spark, data_dir, "past_predictions"))

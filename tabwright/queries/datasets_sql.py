@@ -67,10 +67,22 @@ purchase_records AS ({_records_sql("purchase_requests", purchases.RECORD)}),
 aligned_purchases AS (FROM purchase_records WHERE keys IS NOT NULL AND len(lacks) = 0)"""
 
 
+# The plausible range of each measurement, stated here again so that the SQL does not share a mistake with the code.
+PLAUSIBLE_RANGES = {
+    "age": (18, 110),
+    "creatinine_phosphokinase": (10, 10_000),
+    "ejection_fraction": (5, 90),
+    "platelets": (10_000, 1_000_000),
+    "serum_creatinine": (0.1, 15),
+    "serum_sodium": (110, 160),
+    "time_days": (0, 400),
+}
+
+
 def _fault_sql(name: str) -> str:
     """NaN is found by its text: DuckDB may fold ``isnan`` to false from Parquet statistics, which leave NaN out."""
-    low, high = patients.RANGES.get(name, ("NULL", "NULL"))
-    broken = "NOT BETWEEN low AND high THEN 'range'" if name in patients.RANGES else "NOT IN (0, 1) THEN 'binary'"
+    low, high = PLAUSIBLE_RANGES.get(name, ("NULL", "NULL"))
+    broken = "NOT BETWEEN low AND high THEN 'range'" if name in PLAUSIBLE_RANGES else "NOT IN (0, 1) THEN 'binary'"
     return f"""
     SELECT DISTINCT request_id, '{name}' AS column_name, {patients.FEATURES.names.index(name)} AS place,
            {name} AS value, {low}::DOUBLE AS low, {high}::DOUBLE AS high,
@@ -86,17 +98,17 @@ first_faults AS (
 ),
 judged_patients AS (FROM (SELECT DISTINCT * FROM patient_requests) LEFT JOIN first_faults USING (request_id))"""
 
-_POINT_SQL = f"[{each('(@ - mean_@) / deviation_@', patients.FEATURES.scaled)}, {each('@', patients.FEATURES.flags)}]"
+POINT_SQL = f"[{each('(@ - mean_@) / deviation_@', patients.FEATURES.scaled)}, {each('@', patients.FEATURES.flags)}]"
 
 COHORT_SQL = f"""
 cohort AS (FROM patients WHERE {each("isfinite(@::DOUBLE)", patients.FEATURES.names, " AND ")}),
 cohort_scale AS ({_scale_sql(patients.FEATURES.scaled, "cohort")}),
 centres AS (
-    SELECT cluster_no, {_POINT_SQL} AS centre FROM patient_prototypes, cohort_scale
+    SELECT cluster_no, {POINT_SQL} AS centre FROM patient_prototypes, cohort_scale
     WHERE k = {PROTOTYPE_SET} AND {each("isfinite(@)", patients.FEATURES.names, " AND ")}
 ),
 members AS (
-    SELECT cohort.*, {_POINT_SQL} AS point, cluster_no FROM cohort, cohort_scale, centres
+    SELECT cohort.*, {POINT_SQL} AS point, cluster_no FROM cohort, cohort_scale, centres
     QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY list_distance(point, centre), cluster_no) = 1
 ),
 profile AS (
@@ -107,7 +119,7 @@ profile AS (
 
 ASSIGNED_REQUESTS_SQL = f"""{COHORT_SQL}, {PATIENT_REQUESTS_SQL},
 request_distances AS (
-    SELECT request_id, person_id, sent_at, cluster_no, list_distance({_POINT_SQL}, centre) AS distance,
+    SELECT request_id, person_id, sent_at, cluster_no, list_distance({POINT_SQL}, centre) AS distance,
            row_number() OVER (PARTITION BY request_id ORDER BY distance, cluster_no) AS place
     FROM judged_patients, cohort_scale, centres WHERE error_rule IS NULL
 ),

@@ -100,11 +100,12 @@ SELECT run_id, target, model_no, n_test, n_test - n_inside AS n_outside, accurac
 FROM models JOIN model_f1 USING (run_id, target, model_no) JOIN matrices USING (run_id, target, model_no)"""
 
 
-def metrics_json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One nested metrics document per run, written as JSON and read back as one row per model and class."""
+def metrics_json_sink(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """One nested JSON document per run, written to ``output`` and read back as one row per model and class."""
     log = read_table(spark, data_dir, "past_predictions")
     domains = label_domains(spark, data_dir)
-    models = publish_run_documents(log, domains, scratch_path(spark, "metrics")).select("*", F.inline("models"))
+    documents = publish_run_documents(log, domains, output or scratch_path(spark, "metrics"))
+    models = documents.select("*", F.inline("models"))
     classes = models.select(*MODEL, "seed", "n_rows", "accuracy", F.inline(F.arrays_zip("classes", "matrix")))
     label = F.col("classes").alias("label")
     matrix_row = _joined(F.col("matrix")).alias("matrix_row")

@@ -5,20 +5,16 @@ from pyspark.sql import functions as F
 
 from tabwright.domains import patients, purchases, wines
 from tabwright.domains.tables import read_table, table_path
+from tabwright.plans import patient_records, upload_loading, wine_uploads
 from tabwright.plans.ingestion import check_purchase_files, ingest_lines
 from tabwright.plans.patient_segmentation import load_segmentation, save_segmentation
-from tabwright.queries.datasets import cohort_and_model, label_domains
-from tabwright.queries.datasets_sql import COHORT_SQL, each
+from tabwright.queries.datasets import cohort_and_model, label_domains, saved_prototype_model, uploads
+from tabwright.queries.datasets_sql import COHORT_SQL, PLAUSIBLE_RANGES, POINT_SQL, each
 from tabwright.runtime import scratch_path, small_table, spread
 from tabwright.sources.csv_files import CsvLayout, export_csv, read_export
 from tabwright.sources.documents import load_feature_list, save_feature_list
 from tabwright.sources.outputs import current, publish
-from tabwright.sources.uploads import infer_types
-
-
-def _uploads(spark: SparkSession, data_dir: str, *feeds: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "upload_lines")).where(F.col("feed").isin(*feeds))
-
+from tabwright.sources.uploads import check_files, infer_types
 
 _IS_DECIMAL_SQL = r"regexp_full_match(cell, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')"
 
@@ -55,7 +51,7 @@ def _parsed_sql(layout: CsvLayout, feeds: str, tag: str = "") -> str:
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploaded patient files as typed rows, each file read by its own header, with unreadable lines marked."""
-    rows = ingest_lines(_uploads(spark, data_dir, "patients"), patients.CSV, scratch_path(spark, "patients"))
+    rows = ingest_lines(uploads(spark, data_dir, "patients"), patients.CSV, scratch_path(spark, "patients"))
     return rows.select("file_id", "line_no", "status", *patients.CSV.types)
 
 
@@ -64,9 +60,8 @@ CSV_SCAN_SQL = _parsed_sql(patients.CSV, "'patients'")
 
 def csv_scan_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploaded red and white wine files, which use semicolons and quoted names, as one table with a source tag."""
-    rows = ingest_lines(_uploads(spark, data_dir, *wines.SOURCE_CODES), wines.CSV, scratch_path(spark, "wines"))
-    source = F.coalesce(*(F.when(F.col("feed") == feed, code) for feed, code in wines.SOURCE_CODES.items()))
-    return rows.select("file_id", "line_no", source.alias(wines.SOURCE), "status", *wines.CSV.types)
+    rows = ingest_lines(uploads(spark, data_dir, *wines.SOURCE_CODES), wines.CSV, scratch_path(spark, "wines"))
+    return rows.select("file_id", "line_no", wines.source_of_feed(), "status", *wines.CSV.types)
 
 
 CSV_SCAN_DELIMITED_SQL = _parsed_sql(wines.CSV, "'red', 'white'", tag="(feed = 'white')::INT AS tipo,")
@@ -96,7 +91,7 @@ FROM seen GROUP BY feed, file_id, place, column_name"""
 
 def purchase_file_check(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Whether each uploaded purchase file is fit for training. In strict mode an absent column raises."""
-    lines = _uploads(spark, data_dir, "purchases")
+    lines = uploads(spark, data_dir, "purchases")
     domains = label_domains(spark, data_dir)
     return check_purchase_files(lines, domains, scratch_path(spark, "files"), strict=strict).drop("feed")
 
@@ -126,10 +121,110 @@ SELECT id AS file_id, lacks = '' AS accepted, lacks AS missing_columns,
 FROM files"""
 
 
-def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled purchases exported as CSV and read back. Only NaN and empty text change: they become null."""
+def upload_label_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each label outside its target's domain in an uploaded purchase file that has all columns, with its rows."""
+    lines, domains = uploads(spark, data_dir, "purchases"), label_domains(spark, data_dir)
+    _, warnings = check_files(lines, purchases.CSV, purchases.TARGETS, domains)
+    return warnings.drop("feed", "severity")
+
+
+UPLOAD_LABEL_WARNINGS_SQL = f"""
+WITH {_UPLOADS_SQL},
+asked AS (
+    SELECT *, unnest({purchases.TARGETS}) AS target FROM data_lines
+    WHERE feed = 'purchases' AND fits AND list_has_all(names, {list(purchases.CSV.types)})
+),
+labels AS (SELECT file_id, target, cells[list_position(names, target)] AS label FROM asked)
+SELECT file_id, target, label, count(*) AS n_rows
+FROM labels ANTI JOIN label_domains USING (target, label) WHERE label IS NOT NULL GROUP BY ALL"""
+
+
+def training_upload_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploaded files loaded into training tables: per file, why it was refused or what was loaded and set aside."""
+    report = upload_loading.load(uploads(spark, data_dir, *upload_loading.FEEDS), scratch_path(spark, "tables"))
+    return report.drop("absent_columns", "extra_columns")
+
+
+def _loaded_sql(feeds: str, layout: CsvLayout) -> str:
+    n_numbers = sum(kind != "string" for kind in layout.types.values())
+    return f"""
+    SELECT feed, file_id, line_no, names, cells, list_has_all(names, {list(layout.headers.values())}) AS is_whole,
+           {_picked_sql(layout)} AS picked,
+           fits AND len([cell FOR cell IN picked[:{n_numbers}] IF NOT {_IS_DECIMAL_SQL}]) = 0 AS is_sound
+    FROM (SELECT DISTINCT feed, file_id FROM upload_lines WHERE feed IN ({feeds}))
+    LEFT JOIN headers USING (feed, file_id)
+    LEFT JOIN (SELECT * EXCLUDE (names) FROM data_lines) USING (feed, file_id)"""
+
+
+TRAINING_UPLOAD_LOAD_SQL = f"""
+WITH {_UPLOADS_SQL},
+judged AS (
+    {_loaded_sql("'patients'", patients.CSV)} UNION ALL {_loaded_sql("'purchases'", purchases.CSV)}
+    UNION ALL {_loaded_sql("'red', 'white'", wines.CSV)}
+),
+files AS (
+    SELECT feed, file_id, min(line_no) FILTER (len(cells) > len(names)) AS first_long, count(line_no) AS n_data,
+           CASE WHEN count(names) = 0 THEN 'no_header' WHEN NOT bool_and(is_whole) THEN 'columns'
+                WHEN first_long IS NOT NULL THEN 'too_long' END AS error_rule,
+           count(*) FILTER (is_sound) AS n_sound, sum(if(is_sound, len(picked) - list_count(picked), 0)) AS n_gaps
+    FROM judged GROUP BY feed, file_id
+)
+SELECT feed, file_id, error_rule, if(error_rule = 'too_long', first_long, NULL) AS error_line,
+       if(error_rule IS NULL, n_sound, 0) AS n_loaded, if(error_rule IS NULL, n_gaps, 0)::BIGINT AS n_missing,
+       n_data - n_loaded AS n_set_aside
+FROM files"""
+
+
+def wine_upload_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fully grown forest on the measurements that uploaded wine files name: each line's status and grade."""
+    outcome = wine_uploads.train(uploads(spark, data_dir, *wines.SOURCE_CODES), scratch_path(spark, "model"))
+    return outcome.withColumn("line_no", F.col("line_no").cast("int"))
+
+
+def patient_record_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each uploaded patient record's fault, or else its cluster and margin under the saved standard prototypes."""
+    lines, model_path = uploads(spark, data_dir, "patients"), saved_prototype_model(spark, data_dir)
+    records = patient_records.score_lines(lines, model_path, scratch_path(spark, "scores")).all_requests()
+    assignment = ["cluster_no", "nearest", "second", "ratio"]
+    return records.select(*patient_records.PLACE, "error_rule", "error_column", *assignment)
+
+
+def _record_fault_sql(name: str, header: str) -> str:
+    broken = "NOT BETWEEN {} AND {} THEN ['range'" if name in PLAUSIBLE_RANGES else "NOT IN (0, 1) THEN ['binary'"
+    broken = broken.format(*PLAUSIBLE_RANGES.get(name, ()))
+    return f"WHEN {name} IS NULL THEN ['missing', '{header}'] WHEN {name} {broken}, '{header}']"
+
+
+PATIENT_RECORD_SCORE_SQL = f"""
+WITH {_UPLOADS_SQL}, {COHORT_SQL},
+records AS (
+    SELECT *, [h FOR h IN {sorted(patients.REQUEST_CSV.headers.values())} IF NOT list_contains(names, h)] AS lacks,
+           [if({_IS_DECIMAL_SQL}, try_cast(cell AS DOUBLE), NULL) FOR cell IN {_picked_sql(patients.REQUEST_CSV)}] AS x,
+           {", ".join(f"x[{place}] AS {name}" for place, name in enumerate(patients.FEATURES.names, 1))}
+    FROM data_lines WHERE feed = 'patients'
+),
+judged AS (
+    SELECT *, CASE WHEN fits IS NOT TRUE THEN ['unreadable']
+                   WHEN len(lacks) > 0 THEN ['columns', array_to_string(lacks, ',')]
+                   {" ".join(_record_fault_sql(*column) for column in patients.REQUEST_CSV.headers.items())}
+              END AS fault
+    FROM records
+),
+assigned AS (
+    SELECT file_id, line_no, first(cluster_no ORDER BY distance, cluster_no) AS cluster_no,
+           list_sort(list(distance)) AS d
+    FROM (SELECT *, list_distance({POINT_SQL}, centre) AS distance FROM judged, cohort_scale, centres)
+    WHERE fault IS NULL GROUP BY file_id, line_no
+)
+SELECT file_id, line_no, fault[1] AS error_rule, fault[2] AS error_column, cluster_no, d[1] AS "nearest",
+       d[2] AS "second", d[2] / nullif(d[1], 0) AS ratio
+FROM judged LEFT JOIN assigned USING (file_id, line_no)"""
+
+
+def csv_sink(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Labelled purchases exported as CSV to ``output`` and read back. Only NaN and empty text change, to null."""
     rows = read_table(spark, data_dir, "purchases").select(purchases.ID, *purchases.FEATURES.columns, "note")
-    with publish(spark, scratch_path(spark, "export")) as folder:
+    with publish(spark, output or scratch_path(spark, "export")) as folder:
         export_csv(rows, folder)
     return read_export(spark, folder, rows.schema.toDDL())
 

@@ -4,13 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.domains import purchases
 from tabwright.domains.tables import read_table
-from tabwright.plans.placeholder import (
-    draw_age_group,
-    draw_features,
-    draw_payment_method,
-    draw_product_category,
-    placeholder_purchases,
-)
+from tabwright.plans.label_draws import draw_age_group, draw_columns, draw_payment_method, draw_product_category
 
 
 def _draws(rows: DataFrame, target: str) -> DataFrame:
@@ -19,9 +13,7 @@ def _draws(rows: DataFrame, target: str) -> DataFrame:
 
 def sample_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weighted city, a uniform occupation and a log-normal amount for each purchase id."""
-    return draw_features(read_table(spark, data_dir, "purchases")).selectExpr(
-        purchases.ID, "city_category AS drawn_city", "occupation AS drawn_occupation", "purchase_amount AS drawn_amount"
-    )
+    return draw_columns(read_table(spark, data_dir, "purchases"))
 
 
 def sample_ordinal_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +29,3 @@ def sample_banded_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_additive_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """A product category drawn from the summed weights of gender, age group, occupation and quantity."""
     return _draws(draw_product_category(read_table(spark, data_dir, "purchases")), "product_category")
-
-
-def sample_placeholder_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A complete stand-in purchase for each purchase id: all the draws above, each feeding the next."""
-    return placeholder_purchases(read_table(spark, data_dir, "purchases"))

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.domains.tables import SCHEMAS, table_path
 from tabwright.plans import purchase_targets, wine_grading
-from tabwright.plans.patient_segmentation import PatientScorer, save_model
+from tabwright.plans.patient_segmentation import PatientScorer
 from tabwright.plans.scoring import REQUEST_ID, RequestScorer
 from tabwright.queries.classification import NEAREST_WINES_SQL
-from tabwright.queries.datasets import cohort_and_model, label_domains, neighbour_classifier
+from tabwright.queries.datasets import cohort_and_model, label_domains, neighbour_classifier, saved_prototype_model
 from tabwright.queries.datasets_sql import ASSIGNED_REQUESTS_SQL, PATIENT_REQUESTS_SQL
 from tabwright.runtime import scratch_path
-from tabwright.sources.outputs import publish
 from tabwright.streaming.monitors import daily_recall, daily_rejections, latest_segments
 from tabwright.streaming.scoring import read_results, score_arrivals
 from tabwright.streaming.streams import arrivals
@@ -28,10 +27,7 @@ def _scored(scorer: RequestScorer, requests: DataFrame) -> DataFrame:
 
 def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving patients validated, assigned to the saved prototypes and given their cluster's size and death rate."""
-    cohort, model = cohort_and_model(spark, data_dir)
-    model_path = scratch_path(spark, "model")
-    with publish(spark, model_path) as folder:
-        save_model(spark, folder, model, cohort.profile(model))
+    model_path = saved_prototype_model(spark, data_dir)
     # A hand-made centre may have no members, and that must not stop the stream.
     scored = _scored(PatientScorer.load(spark, model_path, strict=False), _stream(spark, data_dir, "patient_requests"))
     return scored.select(REQUEST_ID, "cluster_no", "nearest", "ratio", "n_patients", "death_rate")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.domains.tables import table_path
-from tabwright.plans import patient_segmentation, purchase_targets, wine_grading
+from tabwright.plans import patient_segmentation, purchase_calibration, purchase_targets, wine_grading
 from tabwright.plans.scoring import REQUEST_ID
 from tabwright.queries.datasets import label_domains
 from tabwright.runtime import scratch_path
@@ -63,3 +63,8 @@ def purchase_targets_score(spark: SparkSession, data_dir: str) -> DataFrame:
         requests=table_path(data_dir, "purchase_requests"),
         output=scratch_path(spark, "scores"),
     ).scored
+
+
+def purchase_confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each target's held-out purchases, with confidence and Brier score before and after calibration."""
+    return purchase_calibration.calibrate(spark, table_path(data_dir, "purchases"), scratch_path(spark, "model"))

@@ -4,10 +4,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tabwright.functions.columns import nan_to_null, quoted
-from tabwright.functions.delimited import is_missing
+from tabwright.functions.columns import nan_to_null
 
 # Spark's defaults trim spaces, escape with backslash and NUL, and guess the line ending; each of these changes text.
 VERBATIM = {
@@ -51,11 +49,3 @@ def export_csv(rows: DataFrame, path: str) -> None:
 def read_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read back what ``export_csv`` wrote. A wrong header or a damaged row is an error."""
     return spark.read.options(**VERBATIM, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path, schema)
-
-
-def read_csv_text(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
-    """Files that share one header, as text columns with missing fields as null. Another header is an error."""
-    reader = spark.read.options(sep=layout.separator, multiLine=layout.multi_line)
-    text = reader.csv(path, header=True, escape='"', enforceSchema=False)
-    columns = {name: F.col(quoted(name)) for name in text.columns}
-    return text.select(*(F.when(~is_missing(value), value).alias(name) for name, value in columns.items()))

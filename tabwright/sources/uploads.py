@@ -6,7 +6,7 @@ empty lines count as absent. A line looks up what it needs from its header, so n
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.errors import InvalidInput
@@ -15,34 +15,51 @@ from tabwright.functions.delimited import is_decimal, is_integer, is_missing, sp
 from tabwright.operators.labels import LabelDomains
 from tabwright.operators.lookup import lookup
 from tabwright.operators.validation import WARNING
-from tabwright.runtime import materialize, spread
+from tabwright.runtime import materialize
 from tabwright.sources.csv_files import CsvLayout
 
 FILE = ["feed", "file_id"]
 OK = "ok"
 
 
-def read_lines(spark: SparkSession, path: str, feed: str) -> DataFrame:
-    """The files at ``path`` as a table of lines. A file's path serves as its ``file_id``.
+def header_names(lines: DataFrame, separator: str) -> DataFrame:
+    """The ``names`` in the header of each file that has one."""
+    names = F.transform(split_fields(F.col("line"), separator), unquote)
+    return lines.where("line_no = 0 AND line <> ''").select(*FILE, names.alias("names"))
 
-    A large file is read in several splits; each numbers its own lines and adds those of the splits before it.
+
+def with_cells(lines: DataFrame, layout: CsvLayout, headers: DataFrame | None = None) -> DataFrame:
+    """Match every line with its file's header, which is taken from ``headers`` if given. Adds:
+
+    - ``_is_data``, and ``_places``, the index in the header of each of the layout's columns;
+    - ``_surplus``, how many more fields the line has than its header; null without a header;
+    - ``_cells``, on data lines of the right width: the layout's columns as text, null if absent or missing.
     """
-    raw = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line"),
-    )
-    lines = materialize(raw)
-    splits = lines.groupBy("file_id", "split").agg(F.min("serial").alias("first"), F.count("*").alias("n_lines"))
-    before = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("split")) - F.col("n_lines")
-    shifts = splits.select("file_id", "split", (before - F.col("first")).alias("shift"))
-    return lookup(spread(lines), shifts, ["file_id", "split"], spread_by=["serial"]).select(
-        F.lit(feed).alias("feed"),
-        "file_id",
-        (F.col("serial") + F.col("shift")).alias("line_no"),
-        "line",
-    )
+    headers = header_names(lines, layout.separator) if headers is None else headers
+    places = [F.nullifzero(F.array_position("names", name)).cast("int") - 1 for name in layout.headers.values()]
+    shapes = headers.select(*FILE, F.size("names").alias("_n_fields"), F.array(*places).alias("_places"))
+    placed = lookup(lines, shapes, FILE, spread_by=["line_no"])
+    marked = placed.withColumn("_is_data", F.expr("line_no > 0 AND line IS NOT NULL AND line <> ''"))
+    split = with_column_once(marked, "_fields", split_fields(F.col("line"), layout.separator))
+    measured = split.withColumn("_surplus", F.array_size("_fields") - F.col("_n_fields"))
+
+    picked = F.transform("_places", lambda place: unquote(F.get("_fields", place)))
+    texts = F.transform(picked, lambda text: F.when(~is_missing(text), text))
+    read = with_column_once(measured, "_texts", F.when(F.col("_is_data") & (F.col("_surplus") == 0), texts))
+    cells = F.struct(*(F.col("_texts")[i].alias(name) for i, name in enumerate(layout.types)))
+    return read.withColumn("_cells", F.when(F.col("_texts").isNotNull(), cells)).drop("_n_fields", "_fields", "_texts")
+
+
+def absent_headers(layout: CsvLayout) -> Column:
+    """After ``with_cells``: the layout's header names that the line's file lacks."""
+    names = enumerate(layout.headers.values())
+    return F.array_compact(F.array(*(F.when(F.get("_places", i).isNull(), name) for i, name in names)))
+
+
+def has_non_number(layout: CsvLayout) -> Column:
+    """After ``with_cells``: true if a field that is there and should be a number is not."""
+    numbers = [F.col("_cells")[name] for name, kind in layout.types.items() if kind != "string"]
+    return F.array_contains(F.array(F.lit(False), *(~is_decimal(text) for text in numbers)), True)
 
 
 def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
@@ -52,10 +69,9 @@ def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     'ok', all values are null. Numbers come as doubles; absent columns and missing fields give null.
     """
     numbers = [name for name, kind in layout.types.items() if kind != "string"]
-    cells = _with_cells(lines, layout).where("_is_data")
-    not_number = F.array_contains(F.array(F.lit(False), *(~is_decimal(F.col("_cells")[n]) for n in numbers)), True)
-    status = F.when(F.isnull("_n_fields"), "no_header").when(F.isnull("_cells"), "field_count")
-    judged = with_column_once(cells, "status", status.when(not_number, "not_number").otherwise(OK))
+    cells = with_cells(lines, layout).where("_is_data")
+    status = F.when(F.isnull("_surplus"), "no_header").when(F.isnull("_cells"), "field_count")
+    judged = with_column_once(cells, "status", status.when(has_non_number(layout), "not_number").otherwise(OK))
     values = [
         F.when(F.col("status") == OK, F.col("_cells")[name]).cast("double" if name in numbers else "string").alias(name)
         for name in layout.types
@@ -76,11 +92,10 @@ def check_files(
     n_missing = sum(F.col("_cells")[name].isNull().cast("int") for name in layout.types)
     # A line appears once for each of its unknown labels, and its own figures count on its first appearance.
     first = F.coalesce(F.col("place") == 0, F.lit(True))
-    absent = [F.when(F.get("_places", i).isNull(), header) for i, header in enumerate(layout.headers.values())]
     by_label = materialize(
-        _with_cells(lines, layout)
+        with_cells(lines, layout)
         .select("*", F.posexplode_outer(_unknown_labels(targets, domains)).alias("place", "unknown"))
-        .groupBy(*FILE, F.concat_ws(",", *absent).alias("missing_columns"), "unknown")
+        .groupBy(*FILE, F.array_join(absent_headers(layout), ",").alias("missing_columns"), "unknown")
         .agg(
             F.count("*").alias("n_lines"),
             F.count_if(first & is_row).alias("n_rows"),
@@ -136,31 +151,6 @@ def _one_row_per_field(lines: DataFrame) -> DataFrame:
     return fields.withColumn("text", unquote(F.col("text")))
 
 
-def _headers(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Per file with a header: its width ``_n_fields``, and ``_places``, the index of each of the layout's columns."""
-    names = F.transform(split_fields(F.col("line"), layout.separator), unquote)
-    headers = lines.where("line_no = 0 AND line <> ''").select(*FILE, names.alias("names"))
-    places = [F.nullifzero(F.array_position("names", name)).cast("int") - 1 for name in layout.headers.values()]
-    return headers.select(*FILE, F.size("names").alias("_n_fields"), F.array(*places).alias("_places"))
-
-
-def _with_cells(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Add the columns of ``_headers`` and ``_is_data`` to every line, and ``_cells`` to data lines of the right width.
-
-    ``_cells`` is a struct of the layout's columns as text, with null for an absent or missing field.
-    """
-    placed = lookup(lines, _headers(lines, layout), FILE, spread_by=["line_no"])
-    marked = placed.withColumn("_is_data", F.expr("line_no > 0 AND line IS NOT NULL AND line <> ''"))
-    split = with_column_once(marked, "_fields", split_fields(F.col("line"), layout.separator))
-
-    is_row = F.col("_is_data") & (F.size("_fields") == F.col("_n_fields"))
-    picked = F.transform("_places", lambda place: unquote(F.get("_fields", place)))
-    texts = F.transform(picked, lambda text: F.when(~is_missing(text), text))
-    read = with_column_once(split, "_texts", F.when(is_row, texts))
-    cells = F.struct(*(F.col("_texts")[i].alias(name) for i, name in enumerate(layout.types)))
-    return read.withColumn("_cells", F.when(F.col("_texts").isNotNull(), cells)).drop("_fields", "_texts")
-
-
 def _unknown_labels(targets: Sequence[str], domains: LabelDomains) -> Column:
     def stray(target: str) -> Column:
         label = F.col("_cells")[target]

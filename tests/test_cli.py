@@ -3,6 +3,9 @@ import shlex
 import pytest
 
 from tabwright import cli
+from tabwright.classifiers.forest import RandomForest
+from tabwright.classifiers.model import Classifier
+from tabwright.plans import purchase_targets
 from tabwright.sources.outputs import current
 from tabwright.streaming.scoring import read_results
 from tabwright.streaming.upserts import UpsertTable
@@ -28,6 +31,16 @@ def test_patients_are_trained_scored_and_streamed(spark, run, tmp_path, capsys):
     assert not UpsertTable(f"{tmp_path}/now", ["person_id"]).read(spark).isEmpty()
 
 
+def test_a_fallback_is_flagged_all_the_way_to_the_predictions(spark, run, tmp_path, monkeypatch):
+    monkeypatch.setattr(purchase_targets, "FOREST", RandomForest(n_trees=5))
+    training = "--input {out}/absent.csv --fallback {tables}/purchases.parquet --model {out}/model --max-depth 2"
+    assert run(f"purchases run {training} --requests {{tables}}/purchase_requests.parquet --output {{out}}/scores") == 0
+    scored = spark.read.parquet(f"{current(spark, f'{tmp_path}/scores')}/scored")
+    assert scored.select("is_placeholder").distinct().collect() == [(True,)]
+    [grove] = Classifier.load(spark, f"{current(spark, f'{tmp_path}/model')}/models/age_group").scorer.groves
+    assert max(tree.depth for tree in grove.trees) == 2 and list(tmp_path.glob("model/*/placeholder/*.csv"))
+
+
 @pytest.mark.parametrize(
     "job, table, shown", [("rejections", "patient_requests", "binary"), ("recall", "past_predictions", "Boleto")]
 )
@@ -43,7 +56,13 @@ def test_a_prediction_log_is_evaluated(spark, run, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "job, shown", [("ingest --feed purchases", "field_count"), ("types --feed purchases", "bigint"), ("check", "true")]
+    "job, shown",
+    [
+        ("load --feed purchases", "n_set_aside"),
+        ("ingest --feed purchases", "field_count"),
+        ("types --feed purchases", "bigint"),
+        ("check", "true"),
+    ],
 )
 def test_uploads_are_read_from_a_folder(run, tmp_path, capsys, job, shown):
     lines = [row for row in made_up.upload_lines() if row["feed"] == "purchases"]

@@ -8,9 +8,23 @@ import pytest
 
 from tabwright.domains import purchases
 from tabwright.domains.tables import read_table
-from tabwright.plans import placeholder
+from tabwright.plans import label_draws
 from tabwright.queries import sampling
 
+# The expected weights in hundredths, stated apart from the library's so that a change there shows.
+PAYMENT_BY_CITY = {"A": (50, 20, 16, 7, 7), "B": (28, 24, 27, 11, 10), "C": (12, 16, 30, 27, 15)}
+PAYMENT_BY_BAND = {"high": (30, 0, -12, -12, 0), "low": (-22, 0, 22, 12, 0)}
+PRODUCT_BY_GENDER = {"M": (26, 4, 8, 8, 2, 6, 46), "F": (6, 34, 10, 8, 36, 4, 2)}
+PRODUCT_BY_AGE = {
+    "0-17": (6, 0, -4, -3, 0, 25, 0),
+    "18-25": (10, 8, -4, -3, 6, 0, 6),
+    "26-35": (6, 5, 3, 0, 5, -2, 3),
+    "36-45": (0, 0, 10, 6, 0, 2, -3),
+    "46-50": (-4, -4, 14, 10, -1, -3, -4),
+    "51-55": (-5, -5, 16, 12, -2, -4, -5),
+    "55+": (-5, -5, 14, 20, -3, -5, -5),
+}
+
 
 @pytest.fixture(scope="module")
 def stored(spark, medium_tables) -> dict:
@@ -62,7 +76,7 @@ def test_banded_labels(spark, medium_tables, stored):
 
     def weigh(row) -> np.ndarray:
         band = "high" if row.purchase_amount >= upper else "low" if row.purchase_amount <= lower else "middle"
-        return np.add(placeholder.PAYMENT_BY_CITY[row.city_category], placeholder.PAYMENT_BY_BAND.get(band, 0)).clip(1)
+        return np.add(PAYMENT_BY_CITY[row.city_category], PAYMENT_BY_BAND.get(band, 0)).clip(1)
 
     weights = {row.purchase_id: weigh(row) for row in finite if row.city_category in ("A", "B", "C")}
     assert_draws(sampling.sample_banded_label(spark, medium_tables).collect(), "payment_method", weights)
@@ -70,7 +84,7 @@ def test_banded_labels(spark, medium_tables, stored):
 
 def test_additive_labels(spark, medium_tables, stored):
     def weigh(row) -> np.ndarray:
-        base = np.add(placeholder.PRODUCT_BY_GENDER[row.gender], placeholder.PRODUCT_BY_AGE[row.age_group])
+        base = np.add(PRODUCT_BY_GENDER[row.gender], PRODUCT_BY_AGE[row.age_group])
         boosts = Counter({"Casa": 6, "Esportes": 5} if (row.occupation or 0) >= 14 else {})
         boosts.update({"Alimentos": 8, "Casa": 4} if (row.quantity or 0) >= 4 else {})
         return (base + [boosts[label] for label in purchases.LABELS["product_category"]]).clip(1)
@@ -81,15 +95,6 @@ def test_additive_labels(spark, medium_tables, stored):
     assert_draws(sampling.sample_additive_label(spark, medium_tables).collect(), "product_category", weights)
 
 
-def test_placeholder_purchases_are_complete_and_their_labels_follow_their_features(spark, medium_tables, stored):
-    table = sampling.sample_placeholder_purchases(spark, medium_tables).toPandas()
-    assert sorted(table.purchase_id) == sorted(stored) and table.notna().all(axis=None)
-    assert all(set(table[name]) == set(values) for name, values in (purchases.CATEGORIES | purchases.LABELS).items())
-    assert_plausible(list(table.gender), placeholder.GENDER_SHARES)
-    assert table.groupby("age_group").occupation.mean()[purchases.LABELS["age_group"]].is_monotonic_increasing
-    assert table[table.gender == "M"].product_category.mode()[0] == "Esportes"
-
-
 def test_a_draw_ignores_layout_and_other_rows(spark):
     few, many = spark.range(50, 100).toDF(purchases.ID), spark.range(300).toDF(purchases.ID).repartition(7)
-    assert set(placeholder.draw_features(few).collect()) < set(placeholder.draw_features(many).collect())
+    assert set(label_draws.draw_columns(few).collect()) < set(label_draws.draw_columns(many).collect())

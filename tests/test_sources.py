@@ -6,18 +6,21 @@ from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 
+from tabwright import filesystem
 from tabwright.domains import purchases
 from tabwright.errors import InvalidInput, MissingArtifact
+from tabwright.operators.splitting import split_by_label
 from tabwright.plans.ingestion import check_purchase_files, ingest_folder
-from tabwright.queries import files
+from tabwright.queries import evaluation, files
 from tabwright.runtime import CHECKPOINT_SETTING, scratch_path, shared_folder, small_table
 from tabwright.sources.csv_files import CsvLayout, export_csv, read_export
 from tabwright.sources.documents import load_feature_list, read_document, write_document
 from tabwright.sources.inputs import read_input, read_or_fall_back, read_payloads
+from tabwright.sources.lines import read_lines
 from tabwright.sources.outputs import current, publish
-from tabwright.sources.uploads import read_lines
 
 LAYOUT = CsvLayout({"size": "double", "grade": "int"}, {"size": "Size in cm"}, separator=";")
 
@@ -65,12 +68,58 @@ def test_csv_input_is_renamed_typed_and_given_ids(spark, tmp_path):
     path = written(tmp_path / "a.csv", '\ufeff"grade";"note.1";"Size in cm"\r\n6.0;x;1.5\r\nNA;;?\r\n6.5;"a;b";2\r\n')
     rows = read_input(spark, path, LAYOUT, "id")
     assert rows.dtypes == [("id", "bigint"), ("size", "double"), ("grade", "int")]
-    assert rows.collect() == [(0, 1.5, 6), (1, None, None), (2, 2.0, None)]
+    assert sorted(rows.collect()) == [(1, 1.5, 6), (2, None, None), (3, 2.0, None)]
 
 
 def test_quoted_line_breaks_are_read_when_the_layout_allows_them(spark, tmp_path):
     path = written(tmp_path / "a.csv", 'note;size;grade\n"two\nlines";1.5;6\n')
-    assert read_input(spark, path, replace(LAYOUT, multi_line=True), "id").collect() == [(0, 1.5, 6)]
+    assert read_input(spark, path, replace(LAYOUT, multi_line=True), "id").collect() == [(1, 1.5, 6)]
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+@pytest.mark.parametrize("line", ["1;9;6", "1.5", "garbage"])
+def test_a_line_of_the_wrong_width_fails_the_load(spark, tmp_path, line, multi_line):
+    path = written(tmp_path / "a.csv", f"size;grade\n1.5;6\n{line}\n2.5;7\n")
+    with pytest.raises(InvalidInput, match="number 2 of a.csv.*multi_line"):
+        read_input(spark, path, replace(LAYOUT, multi_line=multi_line), "id")
+
+
+def test_files_may_order_their_columns_freely_and_unused_ones_are_reported(spark, tmp_path, caplog):
+    written(tmp_path / "a.csv", "id;size;grade\n5;1.5;6\n\n")
+    written(tmp_path / "b.csv", "grade;tannin;id;Size in cm\n7;1;6;2.5\n")
+    assert sorted(read_input(spark, str(tmp_path), LAYOUT, "id").collect()) == [(5, 1.5, 6), (6, 2.5, 7)]
+    assert "not used: tannin" in caplog.text
+
+
+def test_the_split_depends_neither_on_how_files_are_cut_nor_on_where_they_lie(spark, tmp_path, configure):
+    splits = []
+    for folder, split_bytes in (("here", "128m"), ("there", 1_000)):
+        for name in ("a", "b"):
+            written(tmp_path / folder / f"{name}.csv", "size;grade\n" + "".join(f"{n};{n % 3}\n" for n in range(500)))
+        configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+        rows = read_input(spark, f"{tmp_path}/{folder}", LAYOUT, "id")
+        splits.append(sorted(split_by_label(rows, ["id"], "grade", 0.2).collect()))
+    assert splits[0] == splits[1] and len({row.id for row in splits[0]}) == 1_000
+
+
+@pytest.mark.parametrize("sink, ending", [(files.csv_sink, "csv"), (evaluation.metrics_json_sink, "json")])
+def test_other_tools_find_one_copy_of_a_sink_s_latest_run(spark, small_tables, tmp_path, monkeypatch, sink, ending):
+    def latest() -> tuple[str, int]:
+        name = (tmp_path / "_LATEST").read_text()
+        read = pd.read_csv if ending == "csv" else lambda path: pd.read_json(path, lines=True)
+        return name, sum(len(read(path)) for path in (tmp_path / name).glob(f"*.{ending}"))
+
+    def stop(*args, **options) -> None:
+        raise InterruptedError
+
+    sink(spark, small_tables, output=str(tmp_path))
+    first = latest()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(filesystem, "write_text", stop)
+        sink(spark, small_tables, output=str(tmp_path))
+    assert latest() == first
+    sink(spark, small_tables, output=str(tmp_path))
+    assert latest()[0] != first[0] and latest()[1] == first[1] > 0
 
 
 def test_input_errors_say_what_is_absent(spark, tmp_path):
