@@ -26,6 +26,11 @@ class Corpus:
     n_rows: int
     n_bytes: int
 
+    @property
+    def texts(self) -> DataFrame:
+        """Just ``doc_id`` and ``text``, in the types that tasks expect."""
+        return self.rows.select(F.col("doc_id").cast("long"), text_of().alias("text"))
+
     def n_blocks(self, block_bytes: int, row_bytes: int = 100) -> int:
         """Enough blocks to keep each near ``block_bytes``, and to give every shuffle partition one."""
         needed = math.ceil((self.n_bytes + row_bytes * self.n_rows) / block_bytes)

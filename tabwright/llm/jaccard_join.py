@@ -26,7 +26,7 @@ from tabwright.functions.hashing import bucket
 from tabwright.llm import pigeonholes
 from tabwright.llm.arrays import offsets_of, ranges
 from tabwright.llm.components import connected_components
-from tabwright.llm.corpus import Corpus, identified, shuffle_partitions, text_of
+from tabwright.llm.corpus import Corpus, identified, shuffle_partitions
 from tabwright.llm.parcels import KeyCensus, in_blocks
 from tabwright.llm.words import shingle_sets
 from tabwright.operators.lookup import lookup
@@ -64,8 +64,7 @@ def _groups(corpus: Corpus, width: int, threshold: float, block_bytes: int) -> D
     if width < 1 or not 0.1 <= threshold <= 1:
         raise InvalidInput("Shingles need at least one word, and the threshold must lie between 0.1 and 1.")
     limit, n_blocks = Fraction(threshold).limit_denominator(10_000), corpus.n_blocks(block_bytes)
-    rows = corpus.rows.select(F.col("doc_id").cast("long"), text_of().alias("text"))
-    screened = staged(_screen(rows, width, limit, n_blocks))
+    screened = staged(_screen(corpus.texts, width, limit, n_blocks))
     suspects = screened.where(F.col("set_digest").isNotNull())
     distinct = staged(
         suspects.groupBy("set_digest").agg(

@@ -13,7 +13,7 @@ from tabwright.functions.hashing import bucket, every_bucket
 from tabwright.llm import arrays
 from tabwright.llm.bin_evolution import Island
 from tabwright.llm.corpus import identified
-from tabwright.llm.tokens import map_encoded
+from tabwright.llm.tokens import DocumentEncoder
 from tabwright.runtime import SEED, staged
 
 # Pieces that fill a sequence by themselves need no search, so a pool takes this many times more of them.
@@ -42,16 +42,18 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: i
     One over ``capacity`` is cut into pieces of that length, of which the first may be shorter. A null or empty text
     is one piece with the end id alone. Null and repeated ids follow ``identified``.
     """
-
-    def cut(doc_ids, ids, offsets):
-        n_pieces = -(-np.diff(offsets) // capacity)
-        row, piece = arrays.owners(n_pieces), arrays.ranges(0, n_pieces)
-        bounds = np.append(0, offsets[1:][row] - (n_pieces[row] - 1 - piece) * capacity)
-        columns = {"doc_id": doc_ids.take(row), "piece": piece.astype(np.int32), "start": bounds[:-1] - offsets[row]}
-        return pa.record_batch({**columns, "length": np.diff(bounds), "ids": arrays.binary_column(ids, bounds)})
-
-    rows = identified(docs.select("doc_id", "text")).rows
-    return map_encoded(rows, tokenizer_path, end_id, cut, "doc_id long, piece int, start long, length long, ids binary")
+    encoder = DocumentEncoder(docs.sparkSession, tokenizer_path, end_id)
+
+    def cut(batches):
+        for doc_ids, ids, offsets in encoder.encode(batches):
+            n_pieces = -(-np.diff(offsets) // capacity)
+            row, piece = arrays.owners(n_pieces), arrays.ranges(0, n_pieces)
+            bounds = np.append(0, offsets[1:][row] - (n_pieces[row] - 1 - piece) * capacity)
+            place = {"doc_id": doc_ids.take(row), "piece": piece.astype(np.int32), "start": bounds[:-1] - offsets[row]}
+            yield pa.record_batch({**place, "length": np.diff(bounds), "ids": arrays.binary_column(ids, bounds)})
+
+    texts = identified(docs.select("doc_id", "text")).texts
+    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, search: Search = Search()) -> DataFrame:

@@ -12,7 +12,6 @@ A store is a folder of little-endian files:
 import json
 import math
 from dataclasses import dataclass, field
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +19,12 @@ import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tabwright import filesystem
 from tabwright.errors import MissingArtifact
 from tabwright.functions.hashing import bucket
 from tabwright.llm import arrays, task_files
-from tabwright.llm.corpus import identified, shuffle_partitions, text_of
+from tabwright.llm.corpus import identified, shuffle_partitions
 from tabwright.llm.perfect_hash import PerfectHash
 from tabwright.llm.tokens import ID_TYPE, DocumentEncoder
 from tabwright.runtime import small_table, staged
@@ -52,8 +50,8 @@ def write_store(
     spark = docs.sparkSession
     folder = task_files.new_folder(spark, path)
     corpus = identified(docs.select("doc_id", "text"))
-    definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
-    id_bytes = 2 if max(end_id, *Tokenizer.from_str(definition.value).get_vocab().values()) < 2**16 else 4
+    encoder = DocumentEncoder(spark, tokenizer_path, end_id)
+    id_bytes = 2 if encoder.highest_id < 2**16 else 4
     n_shards = max(math.ceil(corpus.n_bytes / shard_text_bytes), spark.sparkContext.defaultParallelism)
     n_parts = max(math.ceil(corpus.n_rows / KEYS_PER_PART), shuffle_partitions(spark))
 
@@ -63,7 +61,7 @@ def write_store(
             task_files.create_file(_shard_file(folder, shard, "ids")) as id_file,
             task_files.create_file(_shard_file(folder, shard, "keys")) as key_file,
         ):
-            for doc_ids, ids, offsets in DocumentEncoder(definition.value, end_id).encode(batches):
+            for doc_ids, ids, offsets in encoder.encode(batches):
                 id_file.write(ids.astype(f"<u{id_bytes}"))
                 key_file.write(doc_ids.to_numpy().astype("<i8"))
                 yield _locations(doc_ids, np.full(len(doc_ids), shard), n_written + offsets[:-1], np.diff(offsets))
@@ -80,8 +78,7 @@ def write_store(
             file.writelines([len(header).to_bytes(8, "little"), header, entries.tobytes()])
         return pa.table({"part": [group[0]]})
 
-    rows = corpus.rows.select(F.col("doc_id").cast("long"), text_of().alias("text"))
-    in_order = rows.repartitionByRange(n_shards, "doc_id").sortWithinPartitions("doc_id")
+    in_order = corpus.texts.repartitionByRange(n_shards, "doc_id").sortWithinPartitions("doc_id")
     located = staged(in_order.mapInArrow(write_shard, LOCATIONS))
     parts = located.withColumn("part", bucket(["doc_id"], n_parts)).groupBy("part")
     # Both lists have one entry per file.

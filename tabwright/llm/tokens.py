@@ -3,17 +3,14 @@
 import itertools
 import os
 import re
-from collections.abc import Callable, Iterator
-from pathlib import Path
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tabwright.llm import arrays
-from tabwright.llm.corpus import text_of
 
 # In a column, a document's ids are one binary value of little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
@@ -31,22 +28,6 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def map_encoded(
-    docs: DataFrame,
-    tokenizer_path: str,
-    end_id: int,
-    to_rows: Callable[[pa.Array, np.ndarray, np.ndarray], pa.RecordBatch],
-    schema: str,
-) -> DataFrame:
-    """Encode all texts, null as empty, and make rows of each few documents' ids, token ids and offsets."""
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
-
-    def encode(batches):
-        return itertools.starmap(to_rows, DocumentEncoder(definition.value, end_id).encode(batches))
-
-    return docs.select(F.col("doc_id").cast("long"), text_of().alias("text")).mapInArrow(encode, schema)
-
-
 class DocumentEncoder:
     """Gives the library's ids without special tokens, followed by an end id.
 
@@ -54,13 +35,14 @@ class DocumentEncoder:
     word of a batch is encoded once. The ids are the same, and come several times faster.
     """
 
-    def __init__(self, definition: str, end_id: int):
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer, self._end_id = Tokenizer.from_str(definition), end_id
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
-        self._token_bytes = _bytes_per_token(self._tokenizer)
+    def __init__(self, spark: SparkSession, tokenizer_path: str, end_id: int):
+        tokenizer = Tokenizer.from_file(tokenizer_path)
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        self.highest_id = max(end_id, *tokenizer.get_vocab().values())
+        self._token_bytes, self._end_id = _bytes_per_token(tokenizer), end_id
+        # A worker keeps a broadcast from task to task. A tokenizer per task would leave a word cache behind each time.
+        self._tokenizer = spark.sparkContext.broadcast(tokenizer)
 
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         """For rows of ``doc_id`` and ``text``, in order and a few at a time: their ids, token ids and offsets."""
@@ -72,8 +54,10 @@ class DocumentEncoder:
                     yield batch["doc_id"][rows][part], ended, offsets + np.arange(len(offsets))
 
     def _by_text(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for part in arrays.text_slices(texts, SLICE_BYTES):
-            encoded = self._tokenizer.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)
+            encoded = self._tokenizer.value.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)
             offsets = arrays.offsets_of(np.array([len(each) for each in encoded]))
             yield part, np.fromiter(itertools.chain.from_iterable(each.ids for each in encoded), ID_TYPE), offsets
 

@@ -1,5 +1,4 @@
 import itertools
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +19,9 @@ AWKWARD_TEXTS = st.lists(st.sampled_from(AWKWARD)).map("".join)
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
-def encoders(request):
-    definition = Path(tokens.tokenizer_file(request.param)).read_text()
-    return tokens.DocumentEncoder(definition, 2), Tokenizer.from_str(definition)
+def encoders(spark, request):
+    path = tokens.tokenizer_file(request.param)
+    return tokens.DocumentEncoder(spark, path, 2), Tokenizer.from_file(path)
 
 
 @settings(deadline=None, max_examples=400)
