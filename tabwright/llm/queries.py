@@ -141,13 +141,13 @@ def sequence_layout(docs: DataFrame) -> DataFrame:
 def sentence_piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     model = UnigramModel.load(tokenizer_file(PIECE_FILE))
-    decoded = model.decode(model.encode(_table(spark, sf_dir, "documents")), target="decoded")
-    return decoded.select(
+    trips = _table(spark, sf_dir, "documents").select("doc_id", "text", model.round_trip().alias("trip"))
+    return trips.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_pieces"),
-        "ids",
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        (F.col("decoded") == text_of()).alias("round_trip"),
+        F.size("trip.ids").cast("long").alias("n_pieces"),
+        "trip.ids",
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
+        (F.col("trip.decoded") == text_of()).alias("round_trip"),
     )
 
 

@@ -1,11 +1,12 @@
 """SentencePiece encoding by unigram Viterbi search (Kudo, 2018), and decoding."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.errors import InvalidInput
@@ -63,13 +64,11 @@ class UnigramModel:
     def encode(self, docs: DataFrame, source: str = "text", target: str = "ids") -> DataFrame:
         """Set the column ``target`` to the ids of each row's text. A null or empty text has none."""
 
-        def encode(texts):
-            return pa.concat_arrays([self._encode(texts[rows]) for rows in arrays.text_slices(texts, SLICE_BYTES)])
+        @F.arrow_udf("array<int>")
+        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return map(self._encode, _in_slices(batches))
 
-        text = text_of(source)
-        if self.adds_space:
-            text = F.when(text == "", text).otherwise(F.concat(F.lit(" "), text))
-        return docs.withColumn(target, F.arrow_udf(encode, "array<int>")(text))
+        return docs.withColumn(target, encode(self._spaced(source)))
 
     def decode(self, docs: DataFrame, source: str = "ids", target: str = "text") -> DataFrame:
         """Set the column ``target`` to the text of each row's ids; exactly the encoded text, if they came from one.
@@ -78,12 +77,28 @@ class UnigramModel:
         the vocabulary is an error.
         """
 
-        def decode(lists):
-            parts = arrays.bounded_slices(lists.value_lengths().to_numpy(), SLICE_BYTES // 8)
-            return pa.concat_arrays([self._decode(lists[rows]) for rows in parts])
+        @F.arrow_udf("string")
+        def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for lists in batches:
+                for rows in arrays.bounded_slices(lists.value_lengths().to_numpy(), SLICE_BYTES):
+                    yield self._decode(lists[rows])
+
+        return docs.withColumn(target, decode(F.coalesce(F.col(source).cast("array<int>"), F.array())))
+
+    def round_trip(self, source: str = "text") -> Column:
+        """A struct of a text's ``ids`` and what they are ``decoded`` to. The ids cross into the JVM only once."""
+
+        @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+        def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for ids in map(self._encode, _in_slices(batches)):
+                yield pa.StructArray.from_arrays([ids, self._decode(ids)], ["ids", "decoded"])
 
-        ids = F.coalesce(F.col(source).cast("array<int>"), F.array())
-        return docs.withColumn(target, F.arrow_udf(decode, "string")(ids))
+        return round_trip(self._spaced(source))
+
+    def _spaced(self, source: str) -> Column:
+        """The text with a space in front, if the model treats the first word like any other."""
+        text = text_of(source)
+        return F.when(text == "", text).otherwise(F.concat(F.lit(" "), text)) if self.adds_space else text
 
     def _encode(self, texts: pa.Array) -> pa.Array:
         """No piece reaches into the spaces after a word, so each distinct word with its leading spaces is cut once."""
@@ -151,6 +166,10 @@ class UnigramModel:
         return pa.array([text.removeprefix(" " * self.adds_space) for text in texts], pa.string())
 
 
+def _in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    return (texts[rows] for texts in batches for rows in arrays.text_slices(texts, SLICE_BYTES))
+
+
 def log_probabilities(scores: np.ndarray) -> np.ndarray:
     """A model's scores as log probabilities. Whole numbers are ranks, and rank r has a probability in 1 / r."""
     if np.any(scores % 1):
