@@ -1,7 +1,7 @@
 """Exact deduplication against an index of live documents, to which batches can be added and from which they can go.
 
 Each text has a 64-bit digest, which picks one shard of a cuckoo filter. A miss proves that the text is new, so most
-texts are never shuffled or compared. Hits are verified against the content stored in the digest's shard.
+texts are never compared. Hits are verified against the content stored in the digest's shard.
 """
 
 import math
