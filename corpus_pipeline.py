@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from tabwright.domains.tables import table_path
 from tabwright.llm.exact_dedup import without_copies
 from tabwright.llm.jaccard_join import without_near_copies
+from tabwright.llm.packing import cut_documents, pack_pieces
 from tabwright.llm.quality_rules import without_junk
-from tabwright.llm.queries import sequence_layout
+from tabwright.llm.queries import BPE_FILE, END_ID, SEQUENCE_TOKENS
 from tabwright.llm.repeated_spans import without_repeated_spans
+from tabwright.llm.tokens import tokenizer_file
 from tabwright.runtime import staged
 
 
@@ -38,8 +40,9 @@ def cut_repeated_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 1,024 tokens."""
-    return sequence_layout(docs)
+    """Give every piece of every document, with its token ids and their checksum, a place in a sequence."""
+    pieces = cut_documents(docs, tokenizer_file(BPE_FILE), END_ID, SEQUENCE_TOKENS)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
 
 
 STAGES = [

@@ -76,7 +76,7 @@ def test_every_child_is_a_packing_of_all_items():
         assert len(child) == len(sizes) and np.bincount(child, sizes).max() <= 1_000
 
 
-def test_an_empty_table_gives_no_rows_and_an_oversized_piece_is_an_error(spark):
-    assert queries.sequence_layout(documents(spark, {})).collect() == []
+def test_an_empty_table_gives_no_rows_and_an_oversized_piece_is_an_error(spark, bpe_path):
+    assert packing.pack_pieces(packing.cut_documents(documents(spark, {}), bpe_path, 2, 8), 8).collect() == []
     with pytest.raises(InvalidInput, match="1 to 8 tokens"):
         packing.pack_pieces(small_table(spark, [(1, 0, 9)], "doc_id long, piece int, length long"), 8)
