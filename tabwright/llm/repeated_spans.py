@@ -1,25 +1,22 @@
 """Cutting passages that an earlier document already holds, found with suffix arrays.
 
 No task can sort the suffixes of a corpus, and a row per suffix would be many times its size. So the suffix array is
-built in parts, over which equal *windows* (the first ``length`` bytes of a suffix) never spread:
+built in parts, over which equal windows never spread; see ``stretches`` for the terms.
 
-1. A window's *anchor* is the least hash of its half-length substrings, so equal windows have equal anchors.
-   Neighbouring windows mostly share theirs and form a *stretch*.
-2. A census finds the anchors that occur in two documents or more. No other stretch can hold a repeat.
-3. Those stretches are dealt out by anchor. Each part sorts its suffixes by bucket-pointer refinement, which puts
-   equal windows side by side, and reports those that a smaller ``doc_id`` also holds.
-4. The blocks merge the reported spans and cut them out.
+1. A census finds the anchors that occur in two documents or more. No other stretch can hold a repeat.
+2. The stretches of those anchors are dealt out to the parts by anchor.
+3. Each part sorts its suffixes by bucket-pointer refinement, which puts equal windows side by side, and reports
+   those that a smaller ``doc_id`` also holds.
+4. The blocks of documents merge the reported spans and cut them out.
 
 Hashes only decide where bytes are compared, so the result is exact. A passage in a third of all documents stays
 small, since a block sends equal stretches once, and a crowded anchor's windows are dealt out one by one.
 """
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,13 +25,13 @@ from tabwright.functions.columns import quoted
 from tabwright.llm import arrays
 from tabwright.llm.corpus import identified, text_of
 from tabwright.llm.parcels import PARCELS, Channel, KeyCensus, in_blocks
-from tabwright.llm.suffix_sort import Q, gram_offsets, prefix_classes, q_grams
+from tabwright.llm.stretches import Stretches
+from tabwright.llm.suffix_sort import Q, prefix_classes
 
 BLOCK_BYTES = 8 << 20
 
-# How much a task handles at once: bytes to hash, stretches to copy, and bytes to sort.
-SCAN_BYTES = 1 << 15
-COPY_STRETCHES = 1 << 17
+# How many bytes of stretches a task copies at once, and how many it sorts at once.
+COPY_BYTES = 12 << 20
 SORT_BYTES = 1 << 18
 
 # An anchor is crowded if it has more stretches than one per this many bytes of an average block.
@@ -52,6 +49,8 @@ STRETCH_FIELDS = {
 }
 SPAN_FIELDS = {"start": pa.uint32(), "size": pa.uint32()}
 
+RESULT_COLUMNS = {"n_bytes": "long", "spans": "array<struct<start: long, end: long>>", "kept": "binary"}
+
 
 def remove_repeated_spans(
     docs: DataFrame,
@@ -80,35 +79,20 @@ def remove_repeated_spans(
     census, outward, homeward = KeyCensus(n_blocks), Channel(STRETCH_FIELDS, n_blocks), Channel(SPAN_FIELDS, n_blocks)
 
     def anchors_of(block):
-        found = _stretches(*arrays.flat_bytes(block["text"]), length)
-        _, once_per_document = np.unique(found.anchor + arrays.mix(found.row), return_index=True)
-        return found.anchor[once_per_document], found.anchor
+        found = Stretches.find(*arrays.flat_bytes(block["text"]), length)
+        return found.anchors_once_per_text(), found.anchor
 
     def deal_out(group, block, replies):
-        block = block.sort_by("doc_id")
-        data, offsets = arrays.flat_bytes(block["text"])
-        found = _stretches(data, offsets, length)
+        # Places in a block must mean the same in every step and every retry, whatever order the rows arrive in.
+        block, number = block.sort_by("doc_id"), group[0].as_py()
+        found = Stretches.find(*arrays.flat_bytes(block["text"]), length)
         n_documents, n_stretches = census.totals(replies, found.anchor)
-        shared = n_documents > 1
-        found, is_crowded = found.select(shared), n_stretches[shared] > crowded_above
-        doc_ids, sender = block["doc_id"].to_numpy(), group[0].as_py()
-        parts = list(arrays.bounded_slices(np.where(is_crowded, found.n_windows, 1), COPY_STRETCHES)) or [slice(0)]
-        parcels = []
-        for part in parts:
-            spread = _split_crowded(found.select(part), is_crowded[part], data, length)
-            records, keys = _distinct_stretches(spread, data, doc_ids, length)
-            records.update(block=np.full(len(keys), sender), lane=keys.astype(np.uint8))
-            parcels.append(outward.pack(records, (keys >> 8) % n_blocks, sender))
-        return pa.concat_tables(parcels)
+        shared, is_crowded = found.select(n_documents > 1), n_stretches[n_documents > 1] > crowded_above
+        batches = _stretch_records(block, number, shared, is_crowded, length)
+        return pa.concat_tables([outward.pack(records, keys % n_blocks, number) for records, keys in batches])
 
     def find_repeats(group, parcels):
-        records = outward.unpack(parcels).sort_by("lane")
-        low, high = _repeated_ranges(records, length)
-        record = records["starts"].value_parent_indices().to_numpy()
-        is_repeat = (low < high)[record]
-        record, starts = record[is_repeat], records["starts"].flatten().to_numpy()[is_repeat]
-        spans = {"start": starts + low[record], "size": (high - low)[record]}
-        return homeward.pack(spans, records["block"].to_numpy()[record], group[0].as_py())
+        return homeward.pack(*_repeats(outward.unpack(parcels), length), sender=group[0].as_py())
 
     def cut(block, parcels):
         return _cut(block.sort_by("doc_id"), homeward.unpack(parcels), whole_characters)
@@ -117,9 +101,8 @@ def remove_repeated_spans(
     counts = census.take(blocks, anchors_of, lambda n_documents, _: n_documents > 1)
     parts = outward.deliver(blocks.cogroup(counts).applyInArrow(deal_out, PARCELS))
     repeats = homeward.deliver(parts.applyInArrow(find_repeats, PARCELS))
-    added = {"n_bytes": "long", "spans": "array<struct<start: long, end: long>>", "kept": "binary"}
-    schema = rows.drop("text").withColumns({name: F.lit(None).cast(kind) for name, kind in added.items()}).schema
-    return blocks.cogroup(repeats).applyInArrow(cut, schema)
+    result = rows.drop("text").withColumns({name: F.lit(None).cast(kind) for name, kind in RESULT_COLUMNS.items()})
+    return blocks.cogroup(repeats).applyInArrow(cut, result.schema)
 
 
 def without_repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -130,110 +113,64 @@ def without_repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     return left.select("carried.*", F.col("kept").cast("string").alias("text")).select(*map(quoted, docs.columns))
 
 
-class _Stretches(NamedTuple):
-    """Runs of windows: the document's row in its block, the first window's place in the block's bytes, and so on."""
-
-    row: np.ndarray
-    start: np.ndarray
-    n_windows: np.ndarray
-    anchor: np.ndarray
-
-    def select(self, which: np.ndarray | slice) -> "_Stretches":
-        return _Stretches(*(field[which] for field in self))
-
-    def split(self, limit: np.ndarray) -> tuple["_Stretches", np.ndarray]:
-        """Cut each stretch into parts of at most its ``limit`` of windows. Also returns each part's origin."""
-        n_parts = -(-self.n_windows // limit)
-        origin = arrays.owners(n_parts)
-        whole, skipped = self.select(origin), arrays.ranges(0, n_parts) * limit[origin]
-        n_windows = np.minimum(whole.n_windows - skipped, limit[origin])
-        return whole._replace(start=whole.start + skipped, n_windows=n_windows), origin
-
-
-def _stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> _Stretches:
-    """Stretches of at most ``length`` windows that together hold every window of every document once."""
-    changes, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-    for low in range(0, len(data) - length + 1, SCAN_BYTES):
-        per_window = _anchors(data[low : low + SCAN_BYTES + length - 1], length)
-        heads, _ = arrays.runs(per_window)
-        changes.append(low + heads)
-        anchors.append(per_window[heads])
-    changes, anchors = np.concatenate(changes), np.concatenate(anchors)
-
-    window_ends = np.maximum(offsets[1:] - length + 1, offsets[:-1])
-    cuts = np.sort(np.concatenate([changes, offsets, window_ends]))
-    sizes = np.diff(cuts)
-    starts, sizes = cuts[:-1][sizes > 0], sizes[sizes > 0]
-    rows = np.searchsorted(offsets, starts, "right") - 1
-    inside = starts < window_ends[rows]
-    rows, starts, sizes = rows[inside], starts[inside], sizes[inside]
-    found = _Stretches(rows, starts, sizes, anchors[np.searchsorted(changes, starts, "right") - 1])
-    return found.split(np.full(len(rows), length))[0]
-
-
-def _anchors(data: np.ndarray, length: int) -> np.ndarray:
-    """The anchor of each window of ``data``, by a sliding minimum that doubles its reach."""
-    size = max(Q, length // 2 // Q * Q)
-    grams, n_substrings = arrays.mix(q_grams(data)), len(data) - size + 1
-    least = sum(grams[offset : offset + n_substrings] * (2 * offset + 1) for offset in gram_offsets(size))
-    reach = 1
-    while step := min(reach, length - size + 1 - reach):
-        least = np.minimum(least[:-step], least[step:])
-        reach += step
-    return least
-
-
-def _split_crowded(found: _Stretches, is_crowded: np.ndarray, data: np.ndarray, length: int) -> _Stretches:
-    """Make each window of a crowded stretch a stretch of its own, anchored by the hash of all its bytes."""
-    parts, origin = found.split(np.where(is_crowded, 1, length))
-    single = is_crowded[origin]
-    grams, starts, hashes = q_grams(data), parts.start[single], np.uint64(0)
-    for offset in gram_offsets(length):
-        hashes = arrays.mix(grams[starts + offset] + hashes)
-    parts.anchor[single] = hashes
-    return parts
-
-
-def _distinct_stretches(
-    found: _Stretches, data: np.ndarray, doc_ids: np.ndarray, length: int
-) -> tuple[dict, np.ndarray]:
-    """Per distinct text, a record for its first document and a settled one for all later ones; and their keys."""
-    sizes, widest = found.n_windows + length - 1, 2 * length
-    padded = sliding_window_view(np.concatenate([data, np.zeros(widest, np.uint8)]), widest)[found.start]
-    texts = arrays.binary_column(padded[np.arange(widest) < sizes[:, None]], arrays.offsets_of(sizes))
+def _stretch_records(
+    block: pa.Table, number: int, shared: Stretches, is_crowded: np.ndarray, length: int
+) -> Iterator[tuple[dict, np.ndarray]]:
+    """Batches of records, with the keys to deal them out by.
+
+    Each distinct text of a batch gives one record for its first document, and a settled one for all later ones.
+    """
+    data, _ = arrays.flat_bytes(block["text"])
+    n_bytes = 2 * length * np.where(is_crowded, shared.n_windows, 1)
+    for part in list(arrays.bounded_slices(n_bytes, COPY_BYTES)) or [slice(0)]:
+        found = shared.select(part).dissolved(is_crowded[part], data, length)
+        texts, doc_ids = found.texts(data, length), block["doc_id"].to_numpy()[found.row]
+        _, text_no, first_doc = _first_holders(texts, doc_ids)
+        is_settled = doc_ids > first_doc[text_no]
+
+        record_no = 2 * text_no + is_settled
+        order = np.argsort(record_no)
+        heads, counts = arrays.runs(record_no[order])
+        one = order[heads]
+        # A settled record has nothing to meet, and goes anywhere but where its many equals from other blocks go.
+        keys = np.where(is_settled[one], arrays.mix(found.anchor[one], seed=number + 1), arrays.mix(found.anchor[one]))
+        records = {
+            "text": texts.take(one),
+            "doc_id": first_doc[text_no[one]],
+            "block": np.full(len(one), number),
+            "starts": pa.ListArray.from_arrays(arrays.offsets_of(counts), pa.array(found.start[order], pa.uint32())),
+            "settled": is_settled[one],
+            "lane": keys.astype(np.uint8),
+        }
+        yield records, keys >> 8
+
+
+def _first_holders(texts: pa.Array, doc_ids: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct texts, each row's number among them, and the smallest document that holds each."""
     encoded = texts.dictionary_encode()
     text_no = encoded.indices.to_numpy()
-    first_doc = arrays.group_minimum(text_no, doc_ids[found.row], len(encoded.dictionary))[text_no]
-    is_later = doc_ids[found.row] > first_doc
-
-    order = np.argsort(2 * text_no + is_later)
-    heads, counts = arrays.runs((2 * text_no + is_later)[order])
-    one = order[heads]
-    records = {
-        "text": texts.take(one),
-        "doc_id": first_doc[one],
-        "starts": pa.ListArray.from_arrays(arrays.offsets_of(counts), pa.array(found.start[order], pa.uint32())),
-        "settled": is_later[one],
-    }
-    # A settled record has nothing to meet, and goes anywhere but where its many equals from other blocks go.
-    salts = np.where(is_later[one], arrays.mix(first_doc[one]), 0)
-    return records, arrays.mix(found.anchor[one] + salts)
-
-
-def _repeated_ranges(records: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """For records in lane order, the bytes of each text that an earlier document holds, as ``low`` to ``high``."""
+    return encoded.dictionary, text_no, arrays.group_minimum(text_no, doc_ids, len(encoded.dictionary))
+
+
+def _repeats(records: pa.RecordBatch, length: int) -> tuple[dict, np.ndarray]:
+    """The spans of one part's stretches that an earlier document holds, and the block of each."""
+    records = records.sort_by("lane")
     lanes = np.append(arrays.runs(records["lane"].to_numpy())[0], len(records))
-    offsets = arrays.flat_bytes(records["text"])[1]
+    _, offsets = arrays.flat_bytes(records["text"])
+    # All of a stretch is a repeat, unless its document is the first to hold it; then the suffix array decides.
     low, high = np.zeros(len(records), np.int64), np.diff(offsets)
     for some_lanes in arrays.bounded_slices(np.diff(offsets[lanes]), SORT_BYTES):
-        part = slice(lanes[some_lanes.start], lanes[some_lanes.stop])
-        encoded, doc_ids = records["text"][part].dictionary_encode(), records["doc_id"][part].to_numpy()
-        text_no = encoded.indices.to_numpy()
-        first_doc = arrays.group_minimum(text_no, doc_ids, len(encoded.dictionary))
-        lows, highs = _compare_suffixes(encoded.dictionary, first_doc, length)
-        is_first = (doc_ids == first_doc[text_no]) & ~records["settled"][part].to_numpy(zero_copy_only=False)
-        low[part][is_first], high[part][is_first] = lows[text_no[is_first]], highs[text_no[is_first]]
-    return low, high
+        rows = slice(lanes[some_lanes.start], lanes[some_lanes.stop])
+        doc_ids = records["doc_id"][rows].to_numpy()
+        texts, text_no, first_doc = _first_holders(records["text"][rows], doc_ids)
+        lows, highs = _compare_suffixes(texts, first_doc, length)
+        is_first = (doc_ids == first_doc[text_no]) & ~records["settled"][rows].to_numpy(zero_copy_only=False)
+        low[rows][is_first], high[rows][is_first] = lows[text_no[is_first]], highs[text_no[is_first]]
+
+    record = records["starts"].value_parent_indices().to_numpy()
+    is_repeat = (low < high)[record]
+    record, starts = record[is_repeat], records["starts"].flatten().to_numpy()[is_repeat]
+    return {"start": starts + low[record], "size": (high - low)[record]}, records["block"].to_numpy()[record]
 
 
 def _compare_suffixes(texts: pa.Array, doc_ids: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -251,19 +188,16 @@ def _compare_suffixes(texts: pa.Array, doc_ids: np.ndarray, length: int) -> tupl
 
 
 def _cut(block: pa.Table, spans: pa.RecordBatch, whole_characters: bool) -> pa.Table:
+    """The block's rows with the ``RESULT_COLUMNS`` in place of their texts."""
     data, offsets = arrays.flat_bytes(block["text"])
     spans = spans.sort_by("start")
     starts = spans["start"].to_numpy().astype(np.int64)
     ends = starts + spans["size"].to_numpy()
     if whole_characters:
         continues = np.append(data & 0xC0 == 0x80, False)
-        for _ in range(3):
+        while continues[starts].any() or continues[ends].any():
             starts, ends = starts - continues[starts], ends + continues[ends]
-
-    rows, reach = np.searchsorted(offsets, starts, "right") - 1, np.maximum.accumulate(ends)
-    opens = np.ones(len(starts), bool)
-    opens[1:] = (starts[1:] > reach[:-1]) | (rows[1:] != rows[:-1])
-    rows, starts, ends = rows[opens], starts[opens], reach[np.roll(opens, -1)]
+    rows, starts, ends = _merge(starts, ends, offsets)
 
     borders = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(data)]])
     is_kept = np.repeat(np.arange(len(borders) - 1) % 2 == 0, np.diff(borders))
@@ -273,3 +207,11 @@ def _cut(block: pa.Table, spans: pa.RecordBatch, whole_characters: bool) -> pa.T
     result = block.drop_columns(["text", "block"]).append_column("n_bytes", pa.array(np.diff(offsets)))
     result = result.append_column("spans", pa.ListArray.from_arrays(span_offsets, listed))
     return result.append_column("kept", arrays.binary_column(data[is_kept], arrays.offsets_of(n_kept)))
+
+
+def _merge(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join sorted spans that touch or overlap within a document. Returns each run's document, start and end."""
+    rows, reach = np.searchsorted(offsets, starts, "right") - 1, np.maximum.accumulate(ends)
+    opens = np.ones(len(starts), bool)
+    opens[1:] = (starts[1:] > reach[:-1]) | (rows[1:] != rows[:-1])
+    return rows[opens], starts[opens], reach[np.roll(opens, -1)]

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tabwright.llm import parcels, queries, repeated_spans, suffix_sort
+from tabwright.llm import parcels, queries, repeated_spans, stretches, suffix_sort
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_TEXTS, by_id, documents, edited, numbered, prose, stored_texts
 
@@ -29,8 +29,9 @@ def test_the_query_equals_brute_force(spark, medium_tables):
 @pytest.mark.parametrize("length, direct_blocks", [(50, 2048), (50, 4), (8, 2048), (21, 2048)])
 def test_hot_passages_and_odd_texts_equal_brute_force(spark, monkeypatch, length, direct_blocks):
     monkeypatch.setattr(parcels, "MAX_DIRECT_BLOCKS", direct_blocks)
-    for name in ("SCAN_BYTES", "COPY_STRETCHES", "SORT_BYTES"):
-        monkeypatch.setattr(repeated_spans, name, 1_000)
+    monkeypatch.setattr(stretches, "SCAN_BYTES", 1_000)
+    monkeypatch.setattr(repeated_spans, "SORT_BYTES", 1_000)
+    monkeypatch.setattr(repeated_spans, "COPY_BYTES", 100_000)
     dice, passage, long_text = random.Random(0), prose(0, 12), prose(1, 20_000)
     texts = [f"{prose(seed, 9)} {passage} {prose(-seed, 9)}" for seed in range(2, 200)] + [prose(500)] * 100
     texts += [long_text, edited(long_text, 0, 300), prose(501) * 3, "ab" * 900, "x" * 49, "x" * 50, "x" * 51]
