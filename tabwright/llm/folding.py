@@ -21,7 +21,7 @@ SUBSTITUTES = {"a": "4@", "b": "8", "e": "3", "g": "9", "i": "1!lL", "o": "0", "
 _TO_LATIN = {ord(sign): letter for table in (HOMOGLYPHS, SUBSTITUTES) for letter in table for sign in table[letter]}
 _INVISIBLE = regex.compile(r"\p{Cf}")
 # A sign stands for a letter only if more of the word follows it; an exclamation mark never starts a word.
-_WORD = regex.compile(r"[@$]*[\p{L}\p{M}\p{N}]+(?:[@$!]+[\p{L}\p{M}\p{N}]+)*")
+_WORD = regex.compile(r"[@$]?[\p{L}\p{M}\p{N}]+(?:[@$!]+[\p{L}\p{M}\p{N}]+)*")
 
 
 def fold(text: str) -> str:

@@ -45,7 +45,7 @@ def test_scores_worked_out_by_hand(spark):
 
 
 def test_odd_and_repeated_rows_score_by_the_bias(spark):
-    texts = ODD_TEXTS * 2 + [prose(0, 700_000)]
+    texts = ODD_TEXTS * 2 + [prose(0, 700_000), "$" * 10**6]
     assert [row.score for row in scored(spark, texts)] == pytest.approx([1 / (1 + math.exp(3))] * len(texts))
     assert scored(spark, []) == []
 
