@@ -1,5 +1,7 @@
 """Uploaded CSV files, exports and saved models."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -146,11 +148,11 @@ def training_upload_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _loaded_sql(feeds: str, layout: CsvLayout) -> str:
-    n_numbers = sum(kind != "string" for kind in layout.types.values())
+    numbers = replace(layout, types={name: kind for name, kind in layout.types.items() if kind != "string"})
     return f"""
     SELECT feed, file_id, line_no, names, cells, list_has_all(names, {list(layout.headers.values())}) AS is_whole,
            {_picked_sql(layout)} AS picked,
-           fits AND len([cell FOR cell IN picked[:{n_numbers}] IF NOT {_IS_DECIMAL_SQL}]) = 0 AS is_sound
+           fits AND len([cell FOR cell IN {_picked_sql(numbers)} IF NOT {_IS_DECIMAL_SQL}]) = 0 AS is_sound
     FROM (SELECT DISTINCT feed, file_id FROM upload_lines WHERE feed IN ({feeds}))
     LEFT JOIN headers USING (feed, file_id)
     LEFT JOIN (SELECT * EXCLUDE (names) FROM data_lines) USING (feed, file_id)"""

@@ -82,7 +82,7 @@ def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
 def check_files(
     lines: DataFrame, layout: CsvLayout, targets: Sequence[str], domains: LabelDomains
 ) -> tuple[DataFrame, DataFrame]:
-    """A report with one row per file, and a warning per file and label outside ``domains``, from one scan.
+    """A report with one row per file, and a warning per accepted file and label outside ``domains``.
 
     A file is accepted if its header has all of the layout's columns; only then does it get counts. ``n_rows`` counts
     data lines with the header's number of fields and ``n_malformed`` the others. Among the rows, ``n_missing``
@@ -108,7 +108,7 @@ def check_files(
     counts["n_unknown_labels"] = F.count("unknown")
     files = by_label.groupBy(*FILE, accepted.alias("accepted"), "missing_columns")
     report = files.agg(*(F.when(accepted, count).alias(name) for name, count in counts.items()))
-    strays = by_label.where(F.col("unknown").isNotNull())
+    strays = by_label.where(accepted & F.col("unknown").isNotNull())
     return report, strays.select(*FILE, "unknown.*", F.col("n_lines").alias("n_rows"), F.lit(WARNING).alias("severity"))
 
 
