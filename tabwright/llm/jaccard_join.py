@@ -8,9 +8,12 @@
    are joined to cells, not to sets, which keeps a group of near copies from producing all its pairs.
 4. *Verify.* Each cell is compared with the sets that hit it, on their words and not on hashes. A crowded cell is cut
    into tiles. A tile reports only each member's number of links and one edge that keeps its group connected.
+
+Set sizes and the merging of equal sets rest on 64-bit hashes of the shingles; every other link is verified.
 """
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
 
 import numpy as np
@@ -24,9 +27,9 @@ from tabwright.errors import InvalidInput
 from tabwright.functions.columns import quoted
 from tabwright.functions.hashing import bucket
 from tabwright.llm import pigeonholes
-from tabwright.llm.arrays import offsets_of, ranges
 from tabwright.llm.components import connected_components
 from tabwright.llm.corpus import Corpus, identified, shuffle_partitions
+from tabwright.llm.overlaps import overlaps
 from tabwright.llm.parcels import KeyCensus, in_blocks
 from tabwright.llm.words import shingle_sets
 from tabwright.operators.lookup import lookup
@@ -38,6 +41,7 @@ BLOCK_BYTES = 4 << 20
 # to share their work among tasks.
 TILE_SHINGLES = 1 << 19
 TILE_SETS = 128
+TILE_KEY = ["cell", "index_part", "probe_part"]
 
 
 def similarity_groups(
@@ -72,7 +76,9 @@ def _groups(corpus: Corpus, width: int, threshold: float, block_bytes: int) -> D
         )
     )
     members = staged(_probe(staged(_allocate(distinct.select("doc_id", "text"), width, limit, n_blocks))))
-    tiles = _tiles(members).join(distinct.drop("set_digest"), "doc_id").groupBy("cell", "index_part", "probe_part")
+    placed = _tiles(members).join(distinct.drop("set_digest"), "doc_id")
+    # Near copies compress to few bytes of much work, so their partitions must not be merged for being small.
+    tiles = placed.repartition(shuffle_partitions(placed.sparkSession), *TILE_KEY).groupBy(*TILE_KEY)
     links = staged(tiles.applyInArrow(lambda tile: _verify(tile, width, limit), "a long, b long, n_links long"))
 
     components = connected_components(links).toDF("doc_id", "component")
@@ -160,7 +166,7 @@ def _tiles(members: DataFrame) -> DataFrame:
     def n_parts(role: str) -> Column:
         for_memory = F.ceil(F.sum(F.when(F.col(role), F.col("size"))) / TILE_SHINGLES)
         for_balance = F.least(F.ceil(F.count_if(role) / TILE_SETS), F.lit(spread))
-        return F.greatest(for_memory, for_balance).cast("int")
+        return F.least(F.greatest(for_memory, for_balance), F.count_if(role)).cast("int")
 
     cells = members.groupBy("cell").agg(
         n_parts("indexed").alias("n_index_parts"), n_parts("probes").alias("n_probe_parts"), F.count("*").alias("n")
@@ -168,7 +174,7 @@ def _tiles(members: DataFrame) -> DataFrame:
     placed = lookup(members, cells.where("n > 1 AND n_probe_parts > 0"), ["cell"], spread_by=["doc_id"]).where("n > 1")
     index_part, probe_part = bucket(["doc_id"], F.col("n_index_parts")), bucket(["doc_id"], F.col("n_probe_parts"))
 
-    def line(role: str, n_tiles: str, tile_at) -> Column:
+    def line(role: str, n_tiles: str, tile_at: Callable[[Column], Column]) -> Column:
         return F.when(F.col(role), F.transform(F.sequence(F.lit(0), F.col(n_tiles) - 1), tile_at)).otherwise(F.array())
 
     across = line("indexed", "n_probe_parts", lambda part: F.array(index_part, part))
@@ -189,25 +195,19 @@ def _verify(tile: pa.Table, width: int, limit: Fraction) -> pa.Table:
 
     Returns each linked set ``a``, the smallest id ``b`` that it reaches in this tile, and its linked documents.
     """
-    sets = shingle_sets(tile["text"], width, hashed=False)
-    universe, tokens = np.unique(sets.tokens, return_inverse=True)
-    sets, sizes = sets._replace(tokens=tokens), sets.sizes
-    doc_ids, n_copies = tile["doc_id"].to_numpy(), tile["n_copies"].to_numpy()
-    order = np.lexsort((doc_ids, sizes))
-    is_indexed, is_probing = tile["indexed"].to_numpy()[order], tile["probes"].to_numpy()[order]
-    indexed = order[is_indexed]
-    indexed_tokens, bounds = tokens[ranges(sets.offsets[indexed], sizes[indexed])], offsets_of(sizes[indexed])
-
-    roots, n_links, in_probe = doc_ids.copy(), np.zeros(len(tile), np.int64), np.zeros(len(universe), np.int32)
-    for probe, n_before in zip(order[is_probing], offsets_of(is_indexed)[:-1][is_probing]):
-        in_probe[sets.members(probe)] = 1
-        common = np.add.reduceat(in_probe[indexed_tokens[: bounds[n_before]]], bounds[:n_before], dtype=np.int64)
-        in_probe[sets.members(probe)] = 0
-        union = sizes[indexed[:n_before]] + sizes[probe] - common
-        partners = indexed[:n_before][common * limit.denominator >= union * limit.numerator]
-        n_links[partners] += n_copies[probe]
-        n_links[probe] += n_copies[partners].sum()
-        joined = np.append(roots[partners], roots[probe])
-        if joined.min() < joined.max():
-            roots[np.isin(roots, joined)] = joined.min()
-    return pa.table({"a": doc_ids, "b": roots, "n_links": n_links}).filter(n_links > 0)
+    tile = tile.sort_by("doc_id")
+    sets, n_copies = shingle_sets(tile["text"], width, hashed=False), tile["n_copies"].to_numpy()
+    sizes, rank = sets.sizes, np.argsort(np.argsort(sets.sizes, kind="stable"))
+    indexed, probing = (np.flatnonzero(tile[role].to_numpy()) for role in ("indexed", "probes"))
+
+    roots, n_links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
+    for probes, common in overlaps(sets, probing, indexed):
+        union = sizes[probes, None] + sizes[indexed] - common
+        linked = (common * limit.denominator >= union * limit.numerator) & (rank[indexed] < rank[probes, None])
+        n_links[probes] += linked @ n_copies[indexed]
+        n_links[indexed] += (linked * n_copies[probes, None]).sum(axis=0)
+        for probe, is_new in zip(probes, linked & (roots[indexed] != roots[probes, None])):
+            joined = roots[np.append(indexed[is_new], probe)]
+            roots[joined] = joined.min()
+            roots = roots[roots]
+    return pa.table({"a": tile["doc_id"], "b": tile["doc_id"].take(roots), "n_links": n_links}).filter(n_links > 0)

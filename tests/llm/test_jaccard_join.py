@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tabwright.errors import InvalidInput
-from tabwright.llm import jaccard_join, pigeonholes, queries
+from tabwright.llm import jaccard_join, overlaps, pigeonholes, queries
 from tabwright.llm.arrays import offsets_of
 from tabwright.llm.components import connected_components
 from tabwright.llm.words import ShingleSets, number_tuples
@@ -15,6 +15,11 @@ from tests.llm import brute_force
 from tests.llm.made_up import ODD_TEXTS, by_id, documents, edited, numbered, prose
 
 
+def as_shingle_sets(sets: list[set[int]]) -> ShingleSets:
+    tokens = np.array([token for members in sets for token in sorted(members)], np.uint64)
+    return ShingleSets(tokens, offsets_of(np.array(list(map(len, sets)))))
+
+
 def test_the_query_equals_its_sql(spark, medium_tables, sql_by_id):
     docs = spark.read.parquet(f"{medium_tables}/documents.parquet")
     expected = sql_by_id(queries.NEAR_DUPLICATE_GROUPS_SQL, documents=docs)
@@ -57,8 +62,7 @@ def test_every_similar_pair_meets_under_the_cheapest_allocation(threshold):
     for size in (1, 2, 5, 8, 13, 21, 34, 55, 89):
         universe = [dice.getrandbits(64) for _ in range(int(size / threshold) + 1)]
         sets += [set(dice.sample(universe, dice.randint(size, len(universe)))) for _ in range(30)]
-    tokens = np.array([token for members in sets for token in sorted(members)], np.uint64)
-    segments = pigeonholes.segment(ShingleSets(tokens, offsets_of(np.array(list(map(len, sets))))), threshold)
+    segments = pigeonholes.segment(as_shingle_sets(sets), threshold)
     tallies = Counter(segments.signatures.tolist()), Counter(segments.neighbours.tolist())
     keys = [*segments.signatures.tolist(), *segments.neighbours.tolist()]
     as_whole, as_neighbour = (np.array([tally[key] for key in keys]) for tally in tallies)
@@ -73,6 +77,16 @@ def test_every_similar_pair_meets_under_the_cheapest_allocation(threshold):
         assert set(chosen.probes[chosen.probe_rows == larger]) & set(chosen.postings[chosen.posting_rows == smaller])
 
 
+def test_overlaps_count_common_and_rare_tokens_alike(monkeypatch):
+    monkeypatch.setattr(overlaps, "BLOCK_CELLS", 1_000)
+    dice = random.Random(0)
+    sets = [{int(dice.paretovariate(0.4)) % 10**6 for _ in range(dice.randrange(60))} for _ in range(200)]
+    blocks = list(overlaps.overlaps(as_shingle_sets(sets), np.arange(150), np.arange(100, 200)))
+    assert len(blocks) > 1 and np.concatenate([rows for rows, _ in blocks]).tolist() == list(range(150))
+    expected = [[len(a & b) for b in sets[100:]] for a in sets[:150]]
+    assert np.vstack([counts for _, counts in blocks]).tolist() == expected
+
+
 def test_tuples_get_distinct_numbers_where_a_product_would_overflow():
     rows = np.random.default_rng(0).choice([0, 1, 2**32, 2**40], size=(2_000, 5))
     numbers = number_tuples(list(rows.T))
