@@ -17,7 +17,7 @@ from tabwright.llm.corpus import text_of
 from tabwright.llm.words import Words, number_tuples, split_words
 from tabwright.runtime import staged
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 COUNTED_SYMBOLS = b"#*$%&|<>"
 PROSE_PUNCTUATION = ".,;:?'\"()-"

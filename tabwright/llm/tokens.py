@@ -15,8 +15,9 @@ from tabwright.llm import arrays
 # In a column, a document's ids are one binary value of little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-BATCH_BYTES = 48 << 20
-SLICE_BYTES = 1 << 19
+# Words are told apart over this much text, and encoded this much at a time.
+BATCH_BYTES = 18 << 20
+SLICE_BYTES = 1 << 17
 
 # ASCII white space, and the first bytes of all other white space in UTF-8.
 ASCII_SPACES = b"\t\n\v\f\r "
@@ -66,6 +67,8 @@ class DocumentEncoder:
         words, word_offsets = zip(*(_cut_before_words(texts[part]) for part in parts))
         words = pa.chunked_array(words).dictionary_encode()
         vocabulary = words.chunks[-1].dictionary if words.num_chunks else pa.array([], pa.binary())
+        # The library allocates by itself, and cannot reuse what Arrow has just freed.
+        pa.default_memory_pool().release_unused()
         ids, starts, counts = self._encode_distinct(vocabulary)
         waiting = pa.chunked_array([chunk.indices for chunk in words.chunks], pa.int32())
         for part, offsets in zip(parts, word_offsets):
