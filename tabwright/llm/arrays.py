@@ -37,6 +37,13 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(values))
 
 
+def is_first(values: np.ndarray) -> np.ndarray:
+    """True at the first place of each distinct value."""
+    flags = np.zeros(len(values), bool)
+    flags[np.unique(values, return_index=True)[1]] = True
+    return flags
+
+
 def group_minimum(groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
     """The least value of each group; the largest 64-bit integer for a group without values."""
     least = np.full(n_groups, np.iinfo(np.int64).max)

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from tabwright.llm.arrays import mix
+from tabwright.llm.arrays import is_first, mix
 
 SLOTS = 4
 MAX_KICKS = 200
@@ -54,7 +54,7 @@ class CuckooFilter:
             cells = np.where(found < SLOTS, first, self._other(first, prints)) * SLOTS + found % SLOTS
             self.table.flat[cells] = 0
             # Keys with the same fingerprint and buckets have a slot each, and clear them one at a time.
-            waiting = ~_first_of_each(cells)
+            waiting = ~is_first(cells)
             prints, first = prints[waiting], first[waiting]
 
     def _settle(self, keys: np.ndarray) -> bool:
@@ -64,7 +64,7 @@ class CuckooFilter:
         for _ in range(MAX_KICKS):
             if len(prints) == 0:
                 break
-            moving = _first_of_each(buckets)
+            moving = is_first(buckets)
             at, is_free = buckets[moving], self.table[buckets[moving]] == 0
             slots = np.where(is_free.any(axis=1), is_free.argmax(axis=1), victims.integers(SLOTS, size=len(at)))
             self.table[at, slots], prints[moving] = prints[moving], self.table[at, slots]
@@ -82,9 +82,3 @@ class CuckooFilter:
 
     def _slots(self, first: np.ndarray, prints: np.ndarray) -> np.ndarray:
         return np.hstack([self.table[first], self.table[self._other(first, prints)]])
-
-
-def _first_of_each(values: np.ndarray) -> np.ndarray:
-    is_first = np.zeros(len(values), bool)
-    is_first[np.unique(values, return_index=True)[1]] = True
-    return is_first

@@ -1,5 +1,6 @@
 """Scoring quality by the vote of the most similar labelled documents in a latent semantic space."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tabwright.llm import arrays
 from tabwright.llm.corpus import labelled_sample, text_of
-from tabwright.llm.words import hash_strings, number_tuples, split_words
+from tabwright.llm.words import Words, hash_strings, number_tuples, split_words
 
 # A document's terms are its words, and their forms: how a word is written, and whether it follows the word before it
 # for the first time. Both are hashed, each into its own columns.
@@ -19,11 +20,14 @@ FORM_COLUMNS = 512
 N_TERMS = WORD_COLUMNS + FORM_COLUMNS
 
 SLICE_BYTES = 4 << 20
-BLOCK_ROWS = 256
+BLOCK_ROWS = 64
 
 # A neighbour's weight grows by a factor of e with this much similarity, so a few close ones outvote many far ones.
 TEMPERATURE = 0.02
 
+# Products of vectors on this grid add up exactly, so equal texts score equally in whichever batch they come.
+VECTOR_GRID = 2.0**-24
+
 
 @dataclass(frozen=True)
 class NeighbourVote:
@@ -56,10 +60,11 @@ class NeighbourVote:
             return pa.ListArray.from_arrays(N_TERMS * np.arange(len(texts) + 1), _weighted_terms(texts, idf).ravel())
 
         sample = labelled_sample(docs, labels, label, max_examples)
-        examples = sample.withColumn("text", F.arrow_udf(weigh, "array<float>")("text")).toArrow().sort_by("doc_id")
-        terms = pc.list_flatten(examples["text"]).to_numpy().reshape(-1, N_TERMS)
-        basis = np.linalg.eigh((terms.T @ terms).astype(np.float64))[1][:, -n_dimensions:].astype(np.float32)
-        return cls(idf, basis, _unit(terms @ basis), examples["label"].to_numpy(), n_neighbours)
+        weighed = sample.select("doc_id", "label", F.arrow_udf(weigh, "array<float>")("text").alias("terms"))
+        examples = weighed.toArrow().sort_by("doc_id")
+        terms = pc.list_flatten(examples["terms"]).to_numpy().reshape(-1, N_TERMS)
+        basis = np.linalg.eigh((terms.T @ terms).astype(np.float64))[1][:, -n_dimensions:].copy()
+        return cls(idf, basis, _embed(terms, basis), examples["label"].to_numpy(), n_neighbours)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Every row's ``doc_id`` and ``score``: the mean label of its nearest examples, weighted by cosine similarity.
@@ -71,9 +76,9 @@ class NeighbourVote:
 
         def score(texts):
             model = NeighbourVote(**shared.value)
-            terms = _weighted_terms(texts, model.idf)
-            blocks = np.split(_unit(terms @ model.basis), range(BLOCK_ROWS, len(texts), BLOCK_ROWS))
-            return pa.array(np.concatenate([model._vote(block) for block in blocks]) * terms.any(axis=1))
+            blocks = np.split(_weighted_terms(texts, model.idf), range(BLOCK_ROWS, len(texts), BLOCK_ROWS))
+            votes = [model._vote(_embed(terms, model.basis)) * terms.any(axis=1) for terms in blocks]
+            return pa.array(np.concatenate(votes))
 
         return docs.select("doc_id", F.arrow_udf(score, "double")(text_of()).alias("score"))
 
@@ -82,9 +87,9 @@ class NeighbourVote:
             return np.full(len(block), 0.5)
         similarity = block @ self.vectors.T
         place = max(0, len(self.labels) - self.n_neighbours)
-        least = np.maximum(np.partition(similarity, place, axis=1)[:, [place]], np.finfo(np.float32).tiny)
+        least = np.maximum(np.partition(similarity, place, axis=1)[:, [place]], VECTOR_GRID**2)
         row, example = np.divmod(np.flatnonzero(similarity >= least), len(self.labels))
-        weights = np.exp(similarity[row, example].astype(np.float64) / TEMPERATURE)
+        weights = np.exp(similarity[row, example] / TEMPERATURE)
         total, in_favour = (np.bincount(row, each, len(block)) for each in (weights, weights * self.labels[example]))
         return np.divide(in_favour, total, out=np.full(len(block), self.labels.mean()), where=total > 0)
 
@@ -92,23 +97,29 @@ class NeighbourVote:
 def term_counts(texts: pa.Array) -> np.ndarray:
     """A row of ``N_TERMS`` counts for each text."""
     words = split_words(texts)
-    forms = words.vocabulary
-    for pattern, sign in ((r"[\p{Ll}\p{Lo}\p{M}]+", "a"), (r"\p{Lu}+", "A"), (r"\p{N}+", "0")):
-        forms = pc.replace_substring_regex(forms, pattern, sign)
     row = arrays.owners(words.counts)
-    is_new_pair = np.zeros(len(row), np.uint64)
+    by_word = hash_strings(pc.utf8_lower(words.vocabulary))[words.codes] % WORD_COLUMNS
+    by_form = arrays.mix(_shapes(words.vocabulary)[words.codes] + _is_new_pair(words, row)) % FORM_COLUMNS
+    cells = np.tile(row * N_TERMS, 2) + np.concatenate([by_word, WORD_COLUMNS + by_form]).astype(np.int64)
+    return np.bincount(cells, minlength=len(texts) * N_TERMS).reshape(-1, N_TERMS)
+
+
+def _shapes(words: pa.Array) -> np.ndarray:
+    """A hash of how each word is written, such as "Aa," for "Indeed,", and of whether it is short."""
+    is_short = pc.utf8_length(words).to_numpy() <= 4
+    for pattern, sign in ((r"[\p{Ll}\p{Lo}\p{M}]+", "a"), (r"\p{Lu}+", "A"), (r"\p{N}+", "0")):
+        words = pc.replace_substring_regex(words, pattern, sign)
+    return arrays.mix(hash_strings(words) + is_short)
+
+
+def _is_new_pair(words: Words, row: np.ndarray) -> np.ndarray:
+    """True where a word follows its predecessor for the first time in its text."""
     previous = np.roll(words.codes + 1, 1)
     previous[words.offsets[:-1][words.counts > 0]] = 0
-    is_new_pair[np.unique(number_tuples([row, previous, words.codes]), return_index=True)[1]] = 1
-
-    is_short = pc.utf8_length(words.vocabulary).to_numpy() <= 4
-    by_word = (hash_strings(pc.utf8_lower(words.vocabulary)) % WORD_COLUMNS)[words.codes]
-    by_form = WORD_COLUMNS + arrays.mix((hash_strings(forms) + is_short)[words.codes] + 2 * is_new_pair) % FORM_COLUMNS
-    cells = np.tile(row * N_TERMS, 2) + np.concatenate([by_word, by_form]).astype(np.int64)
-    return np.bincount(cells, minlength=len(texts) * N_TERMS).reshape(-1, N_TERMS)
+    return arrays.is_first(number_tuples([row, previous, words.codes]))
 
 
-def _sliced_term_counts(texts: pa.Array):
+def _sliced_term_counts(texts: pa.Array) -> Iterator[np.ndarray]:
     return (term_counts(texts[rows]) for rows in arrays.text_slices(texts, SLICE_BYTES, row_bytes=N_TERMS))
 
 
@@ -132,6 +143,10 @@ def _inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
     return 1 + np.log((1 + n_documents[-1]) / (1 + n_documents[:-1]))
 
 
+def _embed(terms: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    return np.rint(_unit(terms @ basis) / VECTOR_GRID) * VECTOR_GRID
+
+
 def _unit(rows: np.ndarray) -> np.ndarray:
     lengths = np.linalg.norm(rows, axis=1, keepdims=True)
     return rows / np.where(lengths > 0, lengths, 1)

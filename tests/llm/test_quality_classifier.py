@@ -54,7 +54,7 @@ def test_odd_rows_and_odd_labels(spark):
     texts = ODD_TEXTS * 2 + [prose(0, 700_000)]
     scores = [row.score for row in model.score(documents(spark, [(None, text) for text in texts])).collect()]
     assert scores[:3] == [0, 0, 0] and all(0 <= score <= 1 for score in scores)
-    assert scores[: len(ODD_TEXTS)] == pytest.approx(scores[len(ODD_TEXTS) : -1], abs=1e-4)
+    assert scores[: len(ODD_TEXTS)] == scores[len(ODD_TEXTS) : -1]
 
 
 def test_examples_that_tie_all_vote(spark):
