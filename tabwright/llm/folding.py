@@ -19,6 +19,8 @@ HOMOGLYPHS = {
 SUBSTITUTES = {"a": "4@", "b": "8", "e": "3", "g": "9", "i": "1!lL", "o": "0", "s": "5$", "t": "7"}
 
 _TO_LATIN = {ord(sign): letter for table in (HOMOGLYPHS, SUBSTITUTES) for letter in table for sign in table[letter]}
+# A capital that resembles nothing follows its small letter, so that folding twice changes nothing more.
+_TO_LATIN = {ord(chr(point).upper()): letter for point, letter in _TO_LATIN.items()} | _TO_LATIN
 _INVISIBLE = regex.compile(r"\p{Cf}")
 # A sign stands for a letter only if more of the word follows it; an exclamation mark never starts a word.
 _WORD = regex.compile(r"[@$]?[\p{L}\p{M}\p{N}]+(?:[@$!]+[\p{L}\p{M}\p{N}]+)*")

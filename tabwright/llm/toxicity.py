@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import ahocorasick
@@ -19,7 +19,7 @@ from tabwright.llm.folding import fold, fold_all
 from tabwright.llm.words import number_tuples, split_words
 from tabwright.runtime import spread, staged
 
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 
 # Harmless English phrases with a word that is also an insult.
 HARMLESS_PHRASES = ("circus clown", "clown fish", "garbage collection", "idiot proof", "pond scum", "trash can")
@@ -32,6 +32,9 @@ FULL_WEIGHT_WORDS = 500
 # at most this often.
 STEM_LENGTHS = range(4, 9)
 MAX_CHANCE = 0.002
+
+# Every rare word of a much copied toxic text looks telling, so the regression sees only a text's best candidates.
+TERMS_PER_EXAMPLE = 64
 FLAT_PENALTY, PROPORTIONAL_PENALTY = 0.02, 0.05
 
 # However many of the examples are toxic, a text without a match is not.
@@ -57,7 +60,7 @@ class Lexicon:
         *,
         exceptions: Sequence[str] = HARMLESS_PHRASES,
         max_examples: int = 50_000,
-        max_terms: int = 2_000,
+        max_terms: int = 50_000,
     ) -> "Lexicon":
         """Pick the terms that mark toxic texts, and weigh them by logistic regression.
 
@@ -70,7 +73,8 @@ class Lexicon:
             return cls({}, exceptions=exceptions)
         terms = _candidate_terms(sample, n_toxic / n_examples, max_terms)
         matched = cls(dict.fromkeys(terms, 0.0), exceptions=exceptions)._scored(sample, "doc_id", "label")
-        weights, bias = _fit_weights(matched.toArrow().sort_by("doc_id"), terms)
+        best = matched.withColumns({name: F.slice(name, 1, TERMS_PER_EXAMPLE) for name in ("terms", "strengths")})
+        weights, bias = _fit_weights(best.toArrow().sort_by("doc_id"), terms)
         return cls({term: weight for term, weight in zip(terms, weights.tolist()) if weight > 0}, bias, exceptions)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -97,26 +101,29 @@ class _Matcher:
     """One automaton for terms and exceptions. Patterns include the spaces around them, so they match whole words."""
 
     def __init__(self, lexicon: Lexicon):
-        self.weights, self.bias, self.automaton = dict(lexicon.weights), lexicon.bias, ahocorasick.Automaton()
-        entries = [(term, term) for term in lexicon.weights] + [(phrase, None) for phrase in lexicon.exceptions]
-        for phrase, term in entries:
+        self.terms, self.weights, self.bias = list(lexicon.weights), list(lexicon.weights.values()), lexicon.bias
+        self.automaton = ahocorasick.Automaton()
+        for number, phrase in [*enumerate(self.terms), *((None, phrase) for phrase in lexicon.exceptions)]:
             if words := fold(phrase):
                 pattern = " " + (words.rstrip() if phrase.endswith("*") else words)
-                self.automaton.add_word(pattern, (term, len(pattern)))
+                self.automaton.add_word(pattern, (number, len(pattern)))
         self.automaton.make_automaton()
 
     def score(self, folded: str) -> tuple[float, list[str], list[float]]:
-        matches = list(self.automaton.iter(" " + folded)) if len(self.automaton) else []
-        excused = {place for end, (term, size) in matches if term is None for place in range(end - size + 2, end)}
-        counts = Counter(term for end, (term, size) in matches if not {end - size + 2, end - 1} <= excused)
-        dilution = max(1, folded.count(" ") / FULL_WEIGHT_WORDS) ** 0.25
-        strengths = {term: (1 + math.log(count)) / dilution for term, count in counts.items()}
-        log_odds = self.bias + sum(self.weights[term] * strength for term, strength in strengths.items())
-        return (1 + math.tanh(log_odds / 2)) / 2, list(strengths), list(strengths.values())
+        """A row of ``SCORED``, with the terms in the lexicon's order."""
+        found = self.automaton.iter(" " + folded) if len(self.automaton) else ()
+        matches = [(number, range(end - size + 2, end)) for end, (number, size) in found]
+        excused = {place for number, places in matches if number is None for place in places}
+        counts = Counter(number for number, places in matches if not excused.issuperset([places.start, *places]))
+
+        numbers, dilution = sorted(counts), max(1, folded.count(" ") / FULL_WEIGHT_WORDS) ** 0.25
+        strengths = [(1 + math.log(counts[number])) / dilution for number in numbers]
+        log_odds = self.bias + sum(self.weights[number] * strength for number, strength in zip(numbers, strengths))
+        return (1 + math.tanh(log_odds / 2)) / 2, [self.terms[number] for number in numbers], strengths
 
 
 def _candidate_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> list[str]:
-    """Words and stems whose texts are mostly toxic, and least likely so by chance."""
+    """Words and stems whose texts are mostly toxic, and hardly by chance; first those in the fewest clean texts."""
 
     def count(batches):
         for batch in batches:
@@ -124,25 +131,27 @@ def _candidate_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> l
                 yield from _count_texts_per_term(batch["text"][rows], batch["label"][rows].to_numpy())
 
     counted = sample.select("text", "label").mapInArrow(count, "term string, n long, n_toxic long")
-    totals = counted.groupBy("term").agg(F.sum("n").alias("n"), (F.sum("n_toxic") / F.sum("n")).alias("share"))
-    share = F.col("share")
+    totals = counted.groupBy("term").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
+    share = F.col("n_toxic") / F.col("n")
     # The exponent of the Chernoff bound on drawing such a share by chance.
     on_clean = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - toxic_share))).otherwise(0)
     surprise = F.col("n") * (share * F.log(share / toxic_share) + on_clean)
     marked = totals.where((share > (1 + toxic_share) / 2) & (surprise > -math.log(MAX_CHANCE)))
-    return [row.term for row in marked.orderBy(surprise.desc(), "term").take(max_terms)]
+    found = marked.orderBy(surprise.desc(), "term").take(max_terms)
+    return [row.term for row in sorted(found, key=lambda row: row.n - row.n_toxic)]
 
 
-def _count_texts_per_term(texts: pa.Array, labels: np.ndarray):
+def _count_texts_per_term(texts: pa.Array, labels: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """For whole words, and then for each length of stem: the texts with the term, and the toxic ones among them."""
     words = split_words(fold_all(texts))
     row, lengths = arrays.owners(words.counts), pc.utf8_length(words.vocabulary).to_numpy()
-    _, once = np.unique(number_tuples([row, words.codes]), return_index=True)
+    once = arrays.is_first(number_tuples([row, words.codes]))
     row, codes = row[once], words.codes[once]
     stems = {n: pc.utf8_replace_slice(words.vocabulary, n, 2**31 - 1, "*") for n in STEM_LENGTHS}
     for least_length, terms in {1: words.vocabulary, **stems}.items():
         encoded, is_long = terms.dictionary_encode(), lengths[codes] >= least_length
         term = encoded.indices.to_numpy()[codes[is_long]]
-        _, once = np.unique(number_tuples([row[is_long], term]), return_index=True)
+        once = arrays.is_first(number_tuples([row[is_long], term]))
         n = np.bincount(term[once], minlength=len(encoded.dictionary))
         n_toxic = np.bincount(term[once], labels[row[is_long][once]], len(n)).astype(np.int64)
         yield pa.record_batch({"term": encoded.dictionary, "n": n, "n_toxic": n_toxic}).filter(n > 0)

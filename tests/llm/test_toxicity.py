@@ -23,6 +23,12 @@ def test_disguises_fold_to_the_plain_word(spelling):
     assert fold(spelling) == fold("idiot")
 
 
+def test_folded_words_fold_to_themselves():
+    """Learned terms are folded already, and are folded again when the automaton is built."""
+    folded = fold(" ".join(f"x{chr(point)}x" for point in range(0x21, 0x530)))
+    assert fold(folded) == folded
+
+
 def test_numbers_accents_and_trailing_signs_are_not_taken_for_letters():
     assert fold("455 é $tupid$$$ tr@sh") == "455 é stupid trash "
 
@@ -59,6 +65,15 @@ def test_a_lexicon_is_learned_from_labels_and_extends_to_unseen_endings(spark):
     assert "grumf*" in lexicon.weights
 
 
+def test_a_long_toxic_text_in_a_third_of_the_rows_does_not_crowd_out_other_terms(spark):
+    texts = {n: prose(n) + " zorblat" * (n % 10 == 0) for n in range(200)}
+    texts |= dict.fromkeys(range(200, 300), prose(999, 5_000) + " grumf")
+    labels = small_table(spark, [(n, int(n % 10 == 0 or n >= 200)) for n in texts], "doc_id long, toxic int")
+    unseen = [prose(n) + " zorblat" * (n % 2) for n in range(500, 540)]
+    rows = scored(spark, unseen, Lexicon.learn(documents(spark, texts), labels))
+    assert [row.score >= 0.5 for row in rows] == [False, True] * 20
+
+
 @pytest.mark.parametrize("rows", [[], [(1, 0)], [(1, 1)], [(1, 1), (2, 0)]])
 def test_too_few_examples_give_an_empty_lexicon(spark, rows):
     lexicon = Lexicon.learn(documents(spark, {1: "a", 2: None}), small_table(spark, rows, "doc_id long, toxic int"))
