@@ -90,6 +90,8 @@ def learn_profiles(docs: DataFrame, rules: Rules = Rules()) -> list[LanguageProf
                 summed = pa.concat_tables(parts).group_by(["word", "bin"], use_threads=False).aggregate([("n", "sum")])
                 named = summed.append_column("language", pa.repeat(language, len(summed)))
                 yield from named.select(["language", "word", "bin", "n_sum"]).to_batches()
+            # The worker outlives this job, and would otherwise hold on to the memory of the word tables.
+            pa.default_memory_pool().release_unused()
 
     language = text_of("lang") if "lang" in docs.columns else F.lit("")
     rows = docs.select(language.alias("language"), text_of().alias("text"))
