@@ -9,6 +9,7 @@ executor costs nothing but the scan.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import ClassVar
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from tabwright.operators.matrices import from_matrix, to_matrix
 from tabwright.operators.points import PointSet
 from tabwright.operators.ranking import running_totals
+from tabwright.runtime import cached
 from tabwright.sources.documents import read_document, write_document
 
 N_BINS = 64
@@ -54,13 +56,15 @@ class GradientBoosting:
             leaves=np.zeros((*splits[:2], 2**self.depth)),
         )
         labelled = points.frame.withColumn("features", F.array_append("features", F.col("class_no").cast("double")))
-        with replace(points, frame=labelled).packed(partial(_encode, trees)) as blocks:
-            n_stored = 0
+        with ExitStack() as cache:
+            rows, n_stored = cache.enter_context(replace(points, frame=labelled).packed(partial(_encode, trees))), 0
             for stage in range(self.n_stages):
                 if stage - n_stored == STAGES_PER_CHECKPOINT:
-                    blocks, n_stored = blocks.rewritten(partial(_advance, trees, range(n_stored, stage))), stage
+                    rows, n_stored = rows.rewritten(partial(_advance, trees, range(n_stored, stage))), stage
+                    cache.close()
+                    cache.enter_context(cached(rows.blocks))
                 for level in range(self.depth):
-                    histograms = blocks.total(partial(_histograms, trees, range(n_stored, stage), level))
+                    histograms = rows.total(partial(_histograms, trees, range(n_stored, stage), level))
                     self._split(trees, stage, level, histograms)
         return trees
 
