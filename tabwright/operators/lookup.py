@@ -1,6 +1,7 @@
-"""Many-to-one joins that survive a hot key."""
+"""Joins that survive a hot key."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,14 +17,23 @@ MAX_HOT_KEYS = 10_000
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str]) -> DataFrame:
     """Left-join ``table``, which has one row per key, to ``rows``.
 
-    The table is measured first. A small one is broadcast and the rows are not shuffled at all. Otherwise
-    the rows of each hot key are spread over several tasks by the hash of ``spread_by``, and only those
-    keys' table rows are repeated to meet them.
+    The table is measured first. A small one is broadcast and the rows are not shuffled at all. A large one takes a
+    ``salted_join``.
     """
     table = materialize(table)
     if size_in_bytes(table) <= BROADCAST_BYTES.of(rows.sparkSession):
         return rows.join(F.broadcast(table), list(keys), "left")
+    return salted_join(rows, table, keys, "left", spread_by=spread_by)
 
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: Literal["inner", "left"], *, spread_by: Sequence[str]
+) -> DataFrame:
+    """Join two large tables, of which ``rows`` may have hot keys.
+
+    The rows of each hot key are spread over several tasks by the hash of ``spread_by``, and only those keys' table
+    rows are repeated to meet them.
+    """
     hot = F.broadcast(materialize(hot_keys(rows, keys)))
     n_salts = F.coalesce("_n_tasks", F.lit(1))
 
@@ -33,7 +43,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, spread_by:
 
     left = salted(rows, bucket(spread_by, n_salts))
     right = salted(table, every_bucket(n_salts))
-    return left.join(right.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
+    return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Pacific/Auckland",
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
     }
-    session = build_session("local[*]", settings)
+    # A task may fail once, so that tests can watch it being retried.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

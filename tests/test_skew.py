@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabwright.errors import TooLarge
-from tabwright.operators.lookup import lookup, size_in_bytes
+from tabwright.operators.lookup import lookup, salted_join, size_in_bytes
 from tabwright.operators.points import FAN_IN
 from tabwright.operators.ranking import running_totals
 from tabwright.runtime import collect_bounded, small_table
@@ -34,6 +34,13 @@ def test_a_large_lookup_spreads_the_hot_key(spark, as_if_huge, configure):
     assert len(tasks) >= 4 and max(tasks.values()) <= 100
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_equals_a_plain_one_with_repeated_keys_on_both_sides(spark, any_size, how):
+    table = spark.range(120).selectExpr("nullif(id % 40, 7) AS key", "id AS other")
+    salted = salted_join(skewed(spark), table, ["key"], how, spread_by=["id"])
+    assert Counter(salted.collect()) == Counter(skewed(spark).join(table, "key", how).collect())
+
+
 def test_size_counts_the_length_of_text(spark):
     table = small_table(spark, [("x" * 1_000, ["y" * 500, None]), (None, None)], "text string, more array<string>")
     assert 1_500 < size_in_bytes(table) < 1_700
