@@ -5,8 +5,8 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.operators.lookup import lookup
-from tabwright.runtime import staged
+from tabwright.operators.lookup import lookup, salted_join
+from tabwright.runtime import ROWS_PER_TASK, staged
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,17 +14,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each step merges the nodes that choose the same neighbour, and goes on with the edges between the merged nodes.
     Choosing the smallest collapses a star at once; choosing by hash, as every third step does, shortens any chain by
-    a constant share. So steps are logarithmic in number, and no step gathers a node's neighbours in one task.
+    a constant share. So steps are logarithmic in number. A hub, a node with more edges than one task should take, has
+    them salted in every join.
     """
     edges = edges.select("a", "b").where("a != b")
-    merges = []
+    merges, has_hub = [], []
     for step in itertools.count():
         ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.array("a", "b").alias("options"))
         options = ends.select("node", F.explode("options").alias("option"))
         rank = F.xxhash64("option", F.lit(step)) if step % 3 == 2 else F.col("option")
-        merged = staged(options.groupBy("node").agg(F.min_by("option", rank).alias("merged")))
-        merges.append(merged)
-        renamed = edges.join(merged.toDF("a", "x"), "a").join(merged.toDF("b", "y"), "b").where("x != y")
+        n_edges = F.count_if(F.col("option") != F.col("node")).alias("n_edges")
+        choices = staged(options.groupBy("node").agg(F.min_by("option", rank).alias("merged"), n_edges))
+        merges.append(choices.drop("n_edges"))
+        has_hub.append(not choices.where(F.col("n_edges") > ROWS_PER_TASK.of(edges.sparkSession)).isEmpty())
+        renamed = _rename(edges, merges[step].toDF("a", "x"), has_hub[step])
+        renamed = _rename(renamed, merges[step].toDF("b", "y"), has_hub[step]).where("x != y")
         edges = staged(renamed.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
         if edges.isEmpty():
             break
@@ -33,8 +37,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     last = len(merges) - 1
     final = merges[last].withColumn("step", F.lit(last))
     for step in reversed(range(last)):
-        joined = merges[step].join(final.toDF("merged", "later", "step"), "merged", "left")
+        joined = _rename(merges[step], final.toDF("merged", "later", "step"), has_hub[step])
         name, last_step = F.coalesce("later", "merged"), F.coalesce("step", F.lit(step))
         final = joined.select("node", name.alias("merged"), last_step.alias("step"))
     smallest = final.groupBy("merged", "step").agg(F.min("node").alias("component"))
     return lookup(final, smallest, ["merged", "step"], spread_by=["node"]).select("node", "component")
+
+
+def _rename(rows: DataFrame, names: DataFrame, has_hub: bool) -> DataFrame:
+    """Left-join ``names`` by its first column, a node."""
+    node = names.columns[:1]
+    return salted_join(rows, names, node, "left", spread_by=rows.columns) if has_hub else rows.join(names, node, "left")

@@ -32,7 +32,7 @@ from tabwright.llm.corpus import Corpus, identified, shuffle_partitions
 from tabwright.llm.overlaps import overlaps
 from tabwright.llm.parcels import KeyCensus, in_blocks
 from tabwright.llm.words import shingle_sets
-from tabwright.operators.lookup import lookup
+from tabwright.operators.lookup import lookup, salted_join
 from tabwright.runtime import staged
 
 BLOCK_BYTES = 4 << 20
@@ -154,7 +154,9 @@ def _probe(allocated: DataFrame) -> DataFrame:
     index = postings.groupBy("key", "cell").agg(F.min("size").alias("smallest"))
     probes = allocated.select(F.explode("probes").alias("key"), "doc_id", "size")
     member = ["cell", "doc_id", "size"]
-    hits = probes.join(index, "key").where("smallest <= size").select(*member, F.lit(True).alias("hit"))
+    # All near copies of one text probe the same few keys.
+    matches = salted_join(probes, index, ["key"], "inner", spread_by=["doc_id"])
+    hits = matches.where("smallest <= size").select(*member, F.lit(True).alias("hit"))
     roles = hits.unionByName(allocated.select(*member, F.lit(False).alias("hit")))
     return roles.groupBy(*member).agg(F.max("hit").alias("probes"), (~F.min("hit")).alias("indexed"))
 

@@ -10,7 +10,7 @@ from tabwright.llm import jaccard_join, overlaps, pigeonholes, queries
 from tabwright.llm.arrays import offsets_of
 from tabwright.llm.components import connected_components
 from tabwright.llm.words import ShingleSets, number_tuples
-from tabwright.runtime import small_table
+from tabwright.runtime import ROWS_PER_TASK, small_table
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_TEXTS, by_id, documents, edited, numbered, prose
 
@@ -93,7 +93,9 @@ def test_tuples_get_distinct_numbers_where_a_product_would_overflow():
     assert len(set(numbers)) == len(set(map(tuple, rows))) == len(set(zip(numbers, map(tuple, rows))))
 
 
-def test_components_of_a_long_chain_a_star_and_random_edges(spark):
+def test_components_of_a_long_chain_a_star_and_random_edges(spark, configure):
+    """The star's centre counts as a hub, so the first step is salted and the later ones are not."""
+    configure({ROWS_PER_TASK.setting: 100})
     dice = random.Random(0)
     edges = [(n, n + 1) for n in range(60)] + [(500, n) for n in range(100, 400)] + [(7_000, 7_000)]
     edges += [(dice.randrange(1_000, 1_300), dice.randrange(1_300, 1_600)) for _ in range(250)]
