@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import ahocorasick
@@ -28,13 +28,18 @@ HARMLESS_PHRASES = ("circus clown", "clown fish", "garbage collection", "idiot p
 # of the excess: a long text has more chances of a stray match, but must not be able to bury a few slurs.
 FULL_WEIGHT_WORDS = 500
 
-# Learning: stems of these lengths are candidates beside whole words, if chance explains their share of toxic texts
-# at most this often.
+# Learning: stems of these lengths are candidates beside whole words, if chance explains their share of uses in toxic
+# texts at most this often.
 STEM_LENGTHS = range(4, 9)
 MAX_CHANCE = 0.002
 
-# Every rare word of a much copied toxic text looks telling, so the regression sees only a text's best candidates.
+# Repeated use tells abuse from a passing mention, but one text must not make a term by repeating it.
+USES_PER_TEXT = 3
+
+# All rare words of a toxic text with many near copies look telling. So the regression sees only a text's best ones,
+# and a text that holds enough accepted terms no longer vouches for new ones.
 TERMS_PER_EXAMPLE = 64
+ENOUGH_TERMS = 8
 FLAT_PENALTY, PROPORTIONAL_PENALTY = 0.02, 0.05
 
 # However many of the examples are toxic, a text without a match is not.
@@ -64,10 +69,11 @@ class Lexicon:
     ) -> "Lexicon":
         """Pick the terms that mark toxic texts, and weigh them by logistic regression.
 
-        ``max_examples`` and ``max_terms`` bound what is collected; see ``labelled_sample`` for odd labels. Without
-        examples of both kinds the lexicon is empty, and nothing is toxic.
+        ``max_examples`` and ``max_terms`` bound what is collected; see ``labelled_sample`` for odd labels. Copies
+        of a text are one example. Without examples of both kinds the lexicon is empty, and nothing is toxic.
         """
-        sample = spread(staged(labelled_sample(docs, labels, label, max_examples)))
+        copies = labelled_sample(docs, labels, label, max_examples).groupBy("text", "label")
+        sample = spread(staged(copies.agg(F.min("doc_id").alias("doc_id"))))
         n_examples, n_toxic = sample.agg(F.count("*"), F.sum("label")).first()
         if not n_toxic or n_toxic == n_examples:
             return cls({}, exceptions=exceptions)
@@ -123,12 +129,12 @@ class _Matcher:
 
 
 def _candidate_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> list[str]:
-    """Words and stems whose texts are mostly toxic, and hardly by chance; first those in the fewest clean texts."""
+    """Words and stems mostly used in toxic texts, and hardly by chance; first those least used in clean ones."""
 
     def count(batches):
         for batch in batches:
             for rows in arrays.text_slices(batch["text"], SLICE_BYTES):
-                yield from _count_texts_per_term(batch["text"][rows], batch["label"][rows].to_numpy())
+                yield from _count_uses(batch["text"][rows], batch["label"][rows].to_numpy())
 
     counted = sample.select("text", "label").mapInArrow(count, "term string, n long, n_toxic long")
     totals = counted.groupBy("term").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
@@ -136,27 +142,57 @@ def _candidate_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> l
     # The exponent of the Chernoff bound on drawing such a share by chance.
     on_clean = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - toxic_share))).otherwise(0)
     surprise = F.col("n") * (share * F.log(share / toxic_share) + on_clean)
-    marked = totals.where((share > (1 + toxic_share) / 2) & (surprise > -math.log(MAX_CHANCE)))
-    found = marked.orderBy(surprise.desc(), "term").take(max_terms)
-    return [row.term for row in sorted(found, key=lambda row: row.n - row.n_toxic)]
+    is_marked = (share > (1 + toxic_share) / 2) & (surprise > -math.log(MAX_CHANCE))
+    marked = totals.where(is_marked & (F.col("n_toxic") > USES_PER_TEXT))
+    narrowest_first = [F.col("term").endswith("*"), F.length("term").desc(), "term"]
+    found = marked.orderBy(surprise.desc(), *narrowest_first).take(max_terms)
+    clean_uses = {row.term: row.n - row.n_toxic for row in found}
+    return sorted(_without_overlaps(clean_uses), key=clean_uses.get)
+
 
+def _without_overlaps(terms: Iterable[str]) -> Iterator[str]:
+    """Each term, unless an earlier one matches some of the same words.
 
-def _count_texts_per_term(texts: pa.Array, labels: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """For whole words, and then for each length of stem: the texts with the term, and the toxic ones among them."""
+    So a stem gives way to a word that explains it just as well, as "path*" does to "pathetic", and rare forms give
+    way to a stem that tells more than they do.
+    """
+    taken, too_wide = set(), set()
+    for term in terms:
+        word = term.removesuffix("*")
+        stems = {word[:n] + "*" for n in STEM_LENGTHS if n <= len(word)}
+        if term not in too_wide and taken.isdisjoint(stems):
+            taken.add(term)
+            too_wide |= stems
+            yield term
+
+
+def _count_uses(texts: pa.Array, labels: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """For whole words, and then for each length of stem: the uses of each term, and those in toxic texts."""
     words = split_words(fold_all(texts))
     row, lengths = arrays.owners(words.counts), pc.utf8_length(words.vocabulary).to_numpy()
-    once = arrays.is_first(number_tuples([row, words.codes]))
+    _, once, repeats = np.unique(number_tuples([row, words.codes]), return_index=True, return_counts=True)
     row, codes = row[once], words.codes[once]
     stems = {n: pc.utf8_replace_slice(words.vocabulary, n, 2**31 - 1, "*") for n in STEM_LENGTHS}
     for least_length, terms in {1: words.vocabulary, **stems}.items():
         encoded, is_long = terms.dictionary_encode(), lengths[codes] >= least_length
         term = encoded.indices.to_numpy()[codes[is_long]]
-        once = arrays.is_first(number_tuples([row[is_long], term]))
-        n = np.bincount(term[once], minlength=len(encoded.dictionary))
-        n_toxic = np.bincount(term[once], labels[row[is_long][once]], len(n)).astype(np.int64)
+        _, once, pair = np.unique(number_tuples([row[is_long], term]), return_index=True, return_inverse=True)
+        uses = np.minimum(np.bincount(pair, repeats[is_long]), USES_PER_TEXT)
+        n = np.bincount(term[once], uses, len(encoded.dictionary)).astype(np.int64)
+        n_toxic = np.bincount(term[once], uses * labels[row[is_long][once]], len(n)).astype(np.int64)
         yield pa.record_batch({"term": encoded.dictionary, "n": n, "n_toxic": n_toxic}).filter(n > 0)
 
 
+def _vouched_for(row: np.ndarray, term: np.ndarray, n_rows: int, n_terms: int) -> np.ndarray:
+    """Accept each term in turn if two of the texts that hold it, given as pairs, are still short of terms."""
+    holders = np.split(row[np.argsort(term)], np.cumsum(np.bincount(term, minlength=n_terms)))[:-1]
+    n_accepted, is_accepted = np.zeros(n_rows, np.int64), np.zeros(n_terms, bool)
+    for number, rows in enumerate(holders):
+        is_accepted[number] = np.count_nonzero(n_accepted[rows] < ENOUGH_TERMS) >= 2
+        n_accepted[rows] += is_accepted[number]
+    return is_accepted
+
+
 def _fit_weights(examples: pa.Table, terms: list[str], n_steps: int = 400) -> tuple[np.ndarray, float]:
     """Logistic regression by RMSProp, with weights of 0 or more.
 
@@ -164,7 +200,9 @@ def _fit_weights(examples: pa.Table, terms: list[str], n_steps: int = 400) -> tu
     """
     row, labels = pc.list_parent_indices(examples["terms"].combine_chunks()).to_numpy(), examples["label"].to_numpy()
     term = pc.index_in(pc.list_flatten(examples["terms"]), pa.array(terms, pa.string())).to_numpy()
-    strength = pc.list_flatten(examples["strengths"]).to_numpy()
+    is_toxic = labels[row] == 1
+    is_vouched = _vouched_for(row[is_toxic], term[is_toxic], len(labels), len(terms))
+    strength = pc.list_flatten(examples["strengths"]).to_numpy() * is_vouched[term]
     values, squares = np.zeros(len(terms) + 1), np.full(len(terms) + 1, 1e-9)
     weights = values[:-1]
     for step in range(n_steps):

@@ -65,9 +65,36 @@ def test_a_lexicon_is_learned_from_labels_and_extends_to_unseen_endings(spark):
     assert "grumf*" in lexicon.weights
 
 
-def test_a_long_toxic_text_in_a_third_of_the_rows_does_not_crowd_out_other_terms(spark):
+def learned(spark, toxic: list[str], clean: list[str]) -> Lexicon:
+    """The lexicon from texts of prose that end in these words."""
+    texts = {n: f"{prose(n)} {ending}" for n, ending in enumerate(toxic + clean)}
+    labels = small_table(spark, [(n, int(n < len(toxic))) for n in texts], "doc_id long, toxic int")
+    return Lexicon.learn(documents(spark, texts), labels)
+
+
+def test_harmless_words_that_start_like_an_insult_are_left_alone(spark):
+    lexicon = learned(spark, ["pathetic", "worthless"] * 20, [""] * 160)
+    harmless, rude = scored(spark, ["This path is worth a walk.", "You are pathetic."], lexicon)
+    assert harmless.terms == [] and harmless.score < 0.5 <= rude.score
+
+
+def test_a_stem_that_clean_texts_mention_in_passing_is_learned_from_its_repeats(spark):
+    forms = [f"grumf{first}{second}" for first in "abcdefghjkmn" for second in "opqrstuvwxyz"]
+    lexicon = learned(spark, [" ".join(forms[n::36]) for n in range(36)], forms[:40] + [""] * 260)
+    rows = scored(spark, ["grumfzz", "grumfza grumfzb grumfzc grumfzd"], lexicon)
+    assert [term for term in lexicon.weights if term.startswith("grum")] == ["grumf*"]
+    assert [row.score >= 0.5 for row in rows] == [False, True]
+
+
+def test_one_text_cannot_make_a_term_by_repeating_it(spark):
+    lexicon = learned(spark, ["zorbat"] * 19 + ["teapot " * 500], [""] * 180)
+    assert "zorbat" in lexicon.weights and scored(spark, ["teapot"], lexicon)[0].terms == []
+
+
+@pytest.mark.parametrize("ending", [" grumf", " grumf {}"], ids=["copies", "near_copies"])
+def test_a_long_toxic_text_in_a_third_of_the_rows_does_not_crowd_out_other_terms(spark, ending):
     texts = {n: prose(n) + " zorblat" * (n % 10 == 0) for n in range(200)}
-    texts |= dict.fromkeys(range(200, 300), prose(999, 5_000) + " grumf")
+    texts |= {n: prose(999, 5_000) + ending.format(n) for n in range(200, 300)}
     labels = small_table(spark, [(n, int(n % 10 == 0 or n >= 200)) for n in texts], "doc_id long, toxic int")
     unseen = [prose(n) + " zorblat" * (n % 2) for n in range(500, 540)]
     rows = scored(spark, unseen, Lexicon.learn(documents(spark, texts), labels))
