@@ -1,9 +1,10 @@
 """Rejecting junk by counting rules, and by how far a text's make-up is from that of any language in the corpus."""
 
+import json
 import math
 import string
 import unicodedata
-from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,12 +13,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabwright.functions.columns import quoted
+from tabwright.functions.hashing import bucket, every_bucket
 from tabwright.llm import arrays
-from tabwright.llm.corpus import text_of
+from tabwright.llm.corpus import Corpus, text_of
 from tabwright.llm.words import Words, number_tuples, split_words
+from tabwright.operators.lookup import lookup
 from tabwright.runtime import staged
 
 SLICE_BYTES = 1 << 20
+BLOCK_BYTES = 16 << 20
 
 COUNTED_SYMBOLS = b"#*$%&|<>"
 PROSE_PUNCTUATION = ".,;:?'\"()-"
@@ -43,7 +48,7 @@ class Rules:
     max_character_distance: float = 0.16
     max_word_distance: float = 0.35
     n_common_words: int = 24
-    # Rarer values of ``lang`` get no profile of their own, which bounds the model; their texts are still judged.
+    # So many profiles are broadcast, and the others meet the texts in a shuffle. Verdicts do not depend on it.
     max_languages: int = 256
 
 
@@ -56,8 +61,18 @@ class LanguageProfile:
     common_words: list[str]
     word_shares: np.ndarray
 
+    def to_json(self) -> str:
+        return json.dumps([self.language, self.characters.tolist(), self.common_words, self.word_shares.tolist()])
 
-def judge_quality(docs: DataFrame, rules: Rules = Rules(), profiles: list[LanguageProfile] | None = None) -> DataFrame:
+    @classmethod
+    def from_json(cls, text: str) -> "LanguageProfile":
+        language, characters, common_words, word_shares = json.loads(text)
+        return cls(language, np.array(characters), common_words, np.array(word_shares))
+
+
+def judge_quality(
+    docs: DataFrame, rules: Rules = Rules(), profiles: DataFrame | list[LanguageProfile] | None = None
+) -> DataFrame:
     """Give every row its ``doc_id``, counts and verdict. Profiles are learned from ``docs`` unless given.
 
     ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an earlier one) and
@@ -67,17 +82,22 @@ def judge_quality(docs: DataFrame, rules: Rules = Rules(), profiles: list[Langua
 
     Texts under ``min_words``, among them null and empty ones, are too short for histograms and have null distances.
     """
-    verdict = _verdict(learn_profiles(docs, rules) if profiles is None else profiles, rules)
-    return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
+    profiles = profile_table(docs, rules) if profiles is None else profiles
+    return _judged(docs, ["doc_id", "text"], profiles, rules).select("row.doc_id", "verdict.*")
 
 
 def without_junk(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """The rows of ``docs`` that ``judge_quality`` keeps. They are not shuffled."""
-    return docs.where(_verdict(learn_profiles(docs, rules), rules)["kept"])
+    """The rows of ``docs`` that ``judge_quality`` keeps. They are not shuffled if all profiles can be broadcast."""
+    return _judged(docs, docs.columns, profile_table(docs, rules), rules).where("verdict.kept").select("row.*")
 
 
 def learn_profiles(docs: DataFrame, rules: Rules = Rules()) -> list[LanguageProfile]:
-    """A profile per value of ``lang``, null included, from all texts that pass the counting rules.
+    """The profiles of the ``max_languages`` largest languages, to look at. ``profile_table`` has all, to judge by."""
+    return _largest(profile_table(docs, rules), rules)
+
+
+def profile_table(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """A JSON ``profile`` per value of ``lang``, null included, from all texts that pass the counting rules.
 
     Character shares are medians over documents, so that the junk among them does not shift the profile.
     """
@@ -93,29 +113,24 @@ def learn_profiles(docs: DataFrame, rules: Rules = Rules()) -> list[LanguageProf
             # The worker outlives this job, and would otherwise hold on to the memory of the word tables.
             pa.default_memory_pool().release_unused()
 
-    language = text_of("lang") if "lang" in docs.columns else F.lit("")
-    rows = docs.select(language.alias("language"), text_of().alias("text"))
+    def describe(parts: pa.Table) -> pa.Table:
+        name, total = parts["language"][0].as_py(), pc.sum(parts["n_words"]).as_py()
+        words = parts.filter(parts["word"].is_valid()).sort_by("word").to_pydict()
+        characters = _median_shares(parts.filter(parts["bin"].is_valid()))
+        shares = np.array([*words["n"], total - sum(words["n"])]) / total
+        profile = LanguageProfile(name, characters, words["word"], shares)
+        return pa.table({"language": [name], "n_words": [total], "profile": [profile.to_json()]})
+
+    rows = docs.select(_language(docs), text_of().alias("text"))
     tallies = rows.mapInArrow(count, "language string, word string, bin int, n_sum long")
     counts = staged(tallies.groupBy("language", "word", "bin").agg(F.sum("n_sum").alias("n")))
 
-    sizes = counts.where("word IS NOT NULL").groupBy("language").agg(F.sum("n").alias("n"))
-    n_words = dict(sizes.orderBy(F.desc("n"), "language").take(rules.max_languages))
-    counts = counts.where(F.col("language").isin(*n_words))
+    sizes = counts.where("word IS NOT NULL").groupBy("language").agg(F.sum("n").alias("n_words"))
     place = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("n"), "word"))
     common = counts.where("word != ''").withColumn("place", place).where(F.col("place") <= rules.n_common_words)
-    words, histograms = defaultdict(dict), defaultdict(lambda: np.zeros((len(CHARACTER_CLASSES), SHARE_STEPS)))
-    for row in sorted(common.collect()):
-        words[row.language][row.word] = row.n
-    for row in counts.where("bin IS NOT NULL").toArrow().to_pylist():
-        histograms[row["language"]].flat[row["bin"]] = row["n"]
-
-    profiles = []
-    for name, total in sorted(n_words.items()):
-        so_far = histograms[name].cumsum(axis=1)
-        medians = (so_far >= so_far[:, -1:] / 2).argmax(axis=1) + 1e-9
-        shares = np.array([*words[name].values(), total - sum(words[name].values())]) / total
-        profiles.append(LanguageProfile(name, medians / medians.sum(), list(words[name]), shares))
-    return profiles
+    histograms = counts.where("bin IS NOT NULL")
+    parts = common.drop("place").unionByName(histograms).unionByName(sizes, allowMissingColumns=True)
+    return staged(parts.groupBy("language").applyInArrow(describe, "language string, n_words long, profile string"))
 
 
 def jensen_shannon_distance(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
@@ -132,39 +147,106 @@ def _shares(counts: np.ndarray) -> np.ndarray:
     return counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
 
 
-def _verdict(profiles: list[LanguageProfile], rules: Rules) -> Column:
-    def judge(texts):
-        parts = [_judge(texts[rows], profiles, rules) for rows in arrays.text_slices(texts, SLICE_BYTES)]
+def _median_shares(bins: pa.Table) -> np.ndarray:
+    """Each character class's median share, from the number ``n`` of texts in each ``bin``."""
+    histogram = np.zeros((len(CHARACTER_CLASSES), SHARE_STEPS))
+    histogram.flat[bins["bin"].to_numpy()] = bins["n"].to_numpy()
+    so_far = histogram.cumsum(axis=1)
+    medians = (so_far >= so_far[:, -1:] / 2).argmax(axis=1) + 1e-9
+    return medians / medians.sum()
+
+
+def _language(docs: DataFrame) -> Column:
+    return (text_of("lang") if "lang" in docs.columns else F.lit("")).alias("language")
+
+
+def _largest(profiles: DataFrame, rules: Rules) -> list[LanguageProfile]:
+    rows = profiles.orderBy(F.desc("n_words"), "language").take(rules.max_languages)
+    return [LanguageProfile.from_json(row.profile) for row in sorted(rows)]
+
+
+def _judged(
+    docs: DataFrame, columns: list[str], profiles: DataFrame | list[LanguageProfile], rules: Rules
+) -> DataFrame:
+    """Each document's ``columns`` as the struct ``row``, with its ``verdict``."""
+    rows, text = docs.select(F.struct(*map(quoted, columns)).alias("row"), _language(docs)), text_of("row.text")
+    if not isinstance(profiles, DataFrame):
+        return rows.select("row", _verdict(text, profiles, [], rules))
+
+    spread_by, joined = [f"row.{name}" for name in ("doc_id", "text") if name in columns], []
+    largest = _largest(profiles, rules)
+    others = profiles.where(~F.col("language").isin([profile.language for profile in largest]))
+    if not others.isEmpty():
+        nearest = _nearest_profiles(rows.select(text.alias("text")), others, rules)
+        rows = lookup(rows.withColumn("digest", F.sha2(text, 256)), nearest, ["digest"], spread_by=spread_by)
+        joined.append("nearest")
+    return rows.select("row", _verdict(text, largest, joined, rules))
+
+
+def _nearest_profiles(texts: DataFrame, profiles: DataFrame, rules: Rules) -> DataFrame:
+    """The ``digest`` and ``nearest`` profile of each distinct text. Every block of texts meets all ``profiles``."""
+
+    def search(block: pa.Table, stored: pa.Table) -> pa.Table:
+        candidates = [LanguageProfile.from_json(profile) for profile in stored["profile"].to_pylist()]
+        own = block["text"].combine_chunks()
+        parts = [_judge(own[rows], candidates, rules) for rows in arrays.text_slices(own, SLICE_BYTES)]
+        places = pc.index_in(pa.concat_batches(parts)["nearest_language"], stored["language"].combine_chunks())
+        return pa.table({"digest": block["digest"], "nearest": stored["profile"].take(places)})
+
+    n_rows, n_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    n_blocks = Corpus(texts, n_rows, n_bytes or 0).n_blocks(BLOCK_BYTES)
+    blocks = texts.distinct().withColumns({"digest": F.sha2("text", 256), "block": bucket(["text"], n_blocks)})
+    copies = profiles.select("language", "profile", every_bucket(n_blocks).alias("block"))
+    paired = blocks.groupBy("block").cogroup(copies.groupBy("block"))
+    return paired.applyInArrow(search, "digest string, nearest string")
+
+
+def _verdict(text: Column, profiles: list[LanguageProfile], joined: list[str], rules: Rules) -> Column:
+    def judge(texts, *columns):
+        slices = arrays.text_slices(texts, SLICE_BYTES)
+        parts = [_judge(texts[rows], profiles, rules, [column[rows] for column in columns]) for rows in slices]
         return pa.concat_batches(parts).to_struct_array()
 
-    return F.arrow_udf(judge, VERDICT)(text_of())
+    return F.arrow_udf(judge, VERDICT)(text, *joined).alias("verdict")
 
 
-def _judge(texts: pa.Array, profiles: list[LanguageProfile], rules: Rules) -> pa.RecordBatch:
+def _judge(
+    texts: pa.Array, profiles: list[LanguageProfile], rules: Rules, joined: Sequence[pa.Array] = ()
+) -> pa.RecordBatch:
+    """Compare each text with all ``profiles``, and with those that its row holds in the ``joined`` columns."""
     words, (characters, n_symbols) = split_words(texts), _count_characters(texts)
-    n_repeats, row = _count_repeat_words(words), arrays.owners(words.counts)
-    bare_words = _bare(words.vocabulary)
+    n_repeats, bare_words = _count_repeat_words(words), _bare(words.vocabulary)
+
+    candidates = [(profile, slice(None)) for profile in profiles]
+    for stored in map(pc.dictionary_encode, joined):
+        codes = stored.indices.fill_null(-1).to_numpy()
+        for code, profile in enumerate(stored.dictionary.to_pylist()):
+            candidates.append((LanguageProfile.from_json(profile), np.flatnonzero(codes == code)))
 
     # Only the words that some profile lists are counted one by one.
-    listed = sorted({word for profile in profiles for word in profile.common_words})
+    listed = sorted({word for profile, _ in candidates for word in profile.common_words})
+    places = {word: place for place, word in enumerate(listed)}
     column = pc.index_in(bare_words, pa.array(listed, bare_words.type)).fill_null(-1).to_numpy()[words.codes]
-    row, column = row[column >= 0], column[column >= 0]
+    n_listed, column = arrays.slice_sums(column >= 0, words.offsets), column[column >= 0]
+    starts, numbers = arrays.offsets_of(n_listed)[:-1], np.arange(len(texts))
 
     excess, nearest, distances = np.full(len(texts), np.inf), np.full(len(texts), None), np.zeros((2, len(texts)))
-    for profile in profiles:
-        n_bins = len(profile.word_shares)
+    for profile, chosen in sorted(candidates, key=lambda candidate: candidate[0].language):
+        rows, n_bins = numbers[chosen], len(profile.word_shares)
         bins = np.full(len(listed), n_bins - 1)
-        bins[[listed.index(word) for word in profile.common_words]] = np.arange(n_bins - 1)
-        found = np.bincount(row * n_bins + bins[column], minlength=len(texts) * n_bins).reshape(-1, n_bins)
-        found[:, -1] += words.counts - found.sum(axis=1)
-        by_character, over_character = _compare(characters, profile.characters, rules.max_character_distance)
+        bins[[places[word] for word in profile.common_words]] = np.arange(n_bins - 1)
+        cells = arrays.owners(n_listed[rows]) * n_bins + bins[column[arrays.ranges(starts[rows], n_listed[rows])]]
+        found = np.bincount(cells, minlength=len(rows) * n_bins).reshape(-1, n_bins)
+        found[:, -1] += words.counts[rows] - found.sum(axis=1)
+        by_character, over_character = _compare(characters[rows], profile.characters, rules.max_character_distance)
         by_word, over_word = _compare(found, profile.word_shares, rules.max_word_distance)
-        closer = np.maximum(over_character, over_word) < excess
-        excess[closer], nearest[closer] = np.maximum(over_character, over_word)[closer], profile.language
-        distances[:, closer] = by_character[closer], by_word[closer]
+        over = np.maximum(over_character, over_word)
+        closer = over < excess[rows]
+        excess[rows[closer]], nearest[rows[closer]] = over[closer], profile.language
+        distances[:, rows[closer]] = by_character[closer], by_word[closer]
 
     failed = _fails_counts(words, n_repeats, rules)
-    unmeasured = (words.counts < rules.min_words) | (not profiles)
+    unmeasured = (words.counts < rules.min_words) | np.isinf(excess)
     return pa.record_batch(
         {
             "n_words": words.counts,

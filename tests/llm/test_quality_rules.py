@@ -4,10 +4,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabwright.llm import quality_rules, queries
+from tabwright.runtime import small_table
 from tests.llm import brute_force
 from tests.llm.made_up import COMMON_WORDS, ODD_TEXTS, by_id, documents, junk, prose, stored_texts
 
 
+def dialect(name: str, seed: int, n_words: int = 200) -> str:
+    """Prose in a language made up for the tests, whose common words end in its name."""
+    return " ".join(word + name if word in COMMON_WORDS else word for word in prose(seed, n_words).split())
+
+
+def tagged_documents(spark, rows: list[tuple]):
+    numbered = [(doc_id, *row) for doc_id, row in enumerate(rows)]
+    return small_table(spark, numbered, "doc_id long, lang string, text string").coalesce(3)
+
+
 def test_distances_worked_out_by_hand():
     distances = quality_rules.jensen_shannon_distance(np.array([[5, 0], [0, 5], [3, 3]]), np.array([1.0, 0.0]))
     assert distances == pytest.approx([0, 1, np.sqrt(1.5 - 0.75 * np.log2(3))])
@@ -52,6 +63,22 @@ def test_profiles_list_the_commonest_words_of_the_largest_languages(spark):
     assert profile.word_shares[-1] == pytest.approx(0.7, abs=0.03) and profile.characters.sum() == pytest.approx(1)
 
 
+def test_the_smallest_of_many_languages_keeps_its_texts_whatever_their_tag(spark):
+    large = [prose(n, 220) for n in range(20)]
+    rows = [(tag, dialect("o", n)) for n, tag in enumerate(["small"] * 20 + ["large0", None])]
+    rows += [(f"large{number}", text) for number in range(256) for text in large]
+    kept = quality_rules.without_junk(tagged_documents(spark, [*rows, ("small", junk(1))]))
+    assert by_id(kept.select("doc_id")).keys() == set(range(len(rows)))
+
+
+def test_verdicts_do_not_depend_on_how_many_profiles_are_broadcast(spark, any_size):
+    rows = [(name, dialect(name, n)) for name in "aeo" for n in range(22)]
+    rows += [("a", dialect("o", 50)), ("o", dialect("e", 51)), ("e", junk(1)), *(("o", text) for text in ODD_TEXTS)] * 2
+    docs = tagged_documents(spark, rows)
+    shuffled = quality_rules.judge_quality(docs, quality_rules.Rules(max_languages=1))
+    assert by_id(shuffled) == by_id(quality_rules.judge_quality(docs))
+
+
 def test_tables_without_usable_texts_need_no_profile(spark):
     assert quality_rules.judge_quality(documents(spark, {})).collect() == []
     assert quality_rules.without_junk(documents(spark, {1: None, 2: ""}).drop("lang")).collect() == []
