@@ -17,7 +17,7 @@ from tabwright.functions.columns import quoted
 from tabwright.functions.hashing import bucket, every_bucket
 from tabwright.llm import arrays
 from tabwright.llm.corpus import Corpus, text_of
-from tabwright.llm.words import Words, number_tuples, split_words
+from tabwright.llm.words import Words, hash_strings, number_tuples, split_words
 from tabwright.operators.lookup import lookup
 from tabwright.runtime import staged
 
@@ -35,6 +35,10 @@ DIGIT, COUNTED_SYMBOL = 5, 6
 # A class's share of a text is rounded to one of this many values, from which its median is exact.
 SHARE_STEPS = 1_001
 
+# Whatever its script, prose consists mostly of small or caseless letters.
+MIN_PROSE_LETTER_SHARE = 2 / 3
+
+PROFILES = "language string, n_words long, is_general boolean, profile string"
 VERDICT = """struct<n_words: long, word_chars: long, n_symbols: long, n_dup_lines: long, n_repeat_words: long,
     base_failed: boolean, kept: boolean, nearest_language: string, character_distance: double, word_distance: double>"""
 
@@ -50,6 +54,8 @@ class Rules:
     n_common_words: int = 24
     # So many profiles are broadcast, and the others meet the texts in a shuffle. Verdicts do not depend on it.
     max_languages: int = 256
+    # A profile that rests on fewer distinct texts vouches only for texts under its own tag.
+    min_distinct_texts: int = 20
 
 
 @dataclass(frozen=True)
@@ -78,9 +84,11 @@ def judge_quality(
     ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an earlier one) and
     ``n_repeat_words`` (words in a run of three that occurs twice) are counts. ``base_failed`` says that the text has
     too few words or too many repeated ones. Any other is ``kept`` if ``character_distance`` and ``word_distance``
-    to its ``nearest_language`` are within their limits; so a wrong or null ``lang`` does a row no harm.
+    to its ``nearest_language`` are within their limits. It meets the profile of its own tag and all general ones; so a
+    wrong or null ``lang`` does a row no harm, if some tag holds ``min_distinct_texts`` of its language.
 
     Texts under ``min_words``, among them null and empty ones, are too short for histograms and have null distances.
+    So has a text that meets no profile, which is kept if its characters could be prose.
     """
     profiles = profile_table(docs, rules) if profiles is None else profiles
     return _judged(docs, ["doc_id", "text"], profiles, rules).select("row.doc_id", "verdict.*")
@@ -92,24 +100,27 @@ def without_junk(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 
 def learn_profiles(docs: DataFrame, rules: Rules = Rules()) -> list[LanguageProfile]:
-    """The profiles of the ``max_languages`` largest languages, to look at. ``profile_table`` has all, to judge by."""
+    """The ``max_languages`` largest general profiles, to look at. ``profile_table`` has all, to judge by."""
     return _largest(profile_table(docs, rules), rules)
 
 
 def profile_table(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """A JSON ``profile`` per value of ``lang``, null included, from all texts that pass the counting rules.
 
-    Character shares are medians over documents, so that the junk among them does not shift the profile.
+    Character shares are medians over documents, so that the junk among them does not shift the profile. A tag
+    whose medians are not those of a language is held mostly by junk and gets no profile. One ``is_general``, and so
+    holds for texts of any tag, if it rests on ``min_distinct_texts``.
     """
+    keys = ["word", "bin", "text_hash"]
 
     def count(batches):
         for batch in batches:
             for language in pc.unique(batch["language"]):
                 texts = batch["text"].filter(pc.equal(batch["language"], language))
                 parts = [_tally(texts[rows], rules) for rows in arrays.text_slices(texts, SLICE_BYTES)]
-                summed = pa.concat_tables(parts).group_by(["word", "bin"], use_threads=False).aggregate([("n", "sum")])
+                summed = pa.concat_tables(parts).group_by(keys, use_threads=False).aggregate([("n", "sum")])
                 named = summed.append_column("language", pa.repeat(language, len(summed)))
-                yield from named.select(["language", "word", "bin", "n_sum"]).to_batches()
+                yield from named.select(["language", *keys, "n_sum"]).to_batches()
             # The worker outlives this job, and would otherwise hold on to the memory of the word tables.
             pa.default_memory_pool().release_unused()
 
@@ -119,18 +130,22 @@ def profile_table(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
         characters = _median_shares(parts.filter(parts["bin"].is_valid()))
         shares = np.array([*words["n"], total - sum(words["n"])]) / total
         profile = LanguageProfile(name, characters, words["word"], shares)
-        return pa.table({"language": [name], "n_words": [total], "profile": [profile.to_json()]})
+        is_general = pc.sum(parts["n_texts"]).as_py() >= rules.min_distinct_texts
+        row = {"language": name, "n_words": total, "is_general": is_general, "profile": profile.to_json()}
+        return pa.Table.from_pylist([row]).filter([_is_plausible(characters, usual, rules)])
 
     rows = docs.select(_language(docs), text_of().alias("text"))
-    tallies = rows.mapInArrow(count, "language string, word string, bin int, n_sum long")
-    counts = staged(tallies.groupBy("language", "word", "bin").agg(F.sum("n_sum").alias("n")))
+    tallies = rows.mapInArrow(count, "language string, word string, bin int, text_hash long, n_sum long")
+    counts = staged(tallies.groupBy("language", *keys).agg(F.sum("n_sum").alias("n")))
 
-    sizes = counts.where("word IS NOT NULL").groupBy("language").agg(F.sum("n").alias("n_words"))
+    histograms = counts.where("bin IS NOT NULL")
+    usual = _median_shares(histograms.groupBy("bin").agg(F.sum("n").alias("n")).toArrow())
+    n_words = F.sum(F.when(F.col("word").isNotNull(), F.col("n")))
+    sizes = counts.groupBy("language").agg(n_words.alias("n_words"), F.count("text_hash").alias("n_texts"))
     place = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("n"), "word"))
     common = counts.where("word != ''").withColumn("place", place).where(F.col("place") <= rules.n_common_words)
-    histograms = counts.where("bin IS NOT NULL")
     parts = common.drop("place").unionByName(histograms).unionByName(sizes, allowMissingColumns=True)
-    return staged(parts.groupBy("language").applyInArrow(describe, "language string, n_words long, profile string"))
+    return staged(parts.groupBy("language").applyInArrow(describe, PROFILES))
 
 
 def jensen_shannon_distance(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
@@ -156,12 +171,25 @@ def _median_shares(bins: pa.Table) -> np.ndarray:
     return medians / medians.sum()
 
 
+def _is_plausible(characters: np.ndarray, usual: np.ndarray, rules: Rules) -> bool:
+    """Whether character shares are near the ``usual`` ones of the corpus, or could be prose in another script."""
+    is_usual = jensen_shannon_distance(characters[None], usual) <= rules.max_character_distance
+    return (is_usual | _is_prose(characters[None], rules)).item()
+
+
+def _is_prose(shares: np.ndarray, rules: Rules) -> np.ndarray:
+    """Scripts differ widely in spaces, capitals and punctuation, but all have many letters and next to no symbols."""
+    symbols = np.column_stack([shares[:, SYMBOL], 1 - shares[:, SYMBOL]])
+    has_few_symbols = jensen_shannon_distance(symbols, np.array([0.0, 1.0])) <= rules.max_character_distance
+    return has_few_symbols & (shares[:, LETTER] >= MIN_PROSE_LETTER_SHARE)
+
+
 def _language(docs: DataFrame) -> Column:
     return (text_of("lang") if "lang" in docs.columns else F.lit("")).alias("language")
 
 
 def _largest(profiles: DataFrame, rules: Rules) -> list[LanguageProfile]:
-    rows = profiles.orderBy(F.desc("n_words"), "language").take(rules.max_languages)
+    rows = profiles.where("is_general").orderBy(F.desc("n_words"), "language").take(rules.max_languages)
     return [LanguageProfile.from_json(row.profile) for row in sorted(rows)]
 
 
@@ -175,11 +203,16 @@ def _judged(
 
     spread_by, joined = [f"row.{name}" for name in ("doc_id", "text") if name in columns], []
     largest = _largest(profiles, rules)
-    others = profiles.where(~F.col("language").isin([profile.language for profile in largest]))
-    if not others.isEmpty():
+    n_general, n_all = profiles.agg(F.count_if("is_general"), F.count("*")).first()
+    if n_general > len(largest):
+        others = profiles.where(F.col("is_general") & ~F.col("language").isin([each.language for each in largest]))
         nearest = _nearest_profiles(rows.select(text.alias("text")), others, rules)
         rows = lookup(rows.withColumn("digest", F.sha2(text, 256)), nearest, ["digest"], spread_by=spread_by)
         joined.append("nearest")
+    if n_all > n_general:
+        own = profiles.where("NOT is_general").select("language", F.col("profile").alias("own"))
+        rows = lookup(rows, own, ["language"], spread_by=spread_by)
+        joined.append("own")
     return rows.select("row", _verdict(text, largest, joined, rules))
 
 
@@ -187,6 +220,8 @@ def _nearest_profiles(texts: DataFrame, profiles: DataFrame, rules: Rules) -> Da
     """The ``digest`` and ``nearest`` profile of each distinct text. Every block of texts meets all ``profiles``."""
 
     def search(block: pa.Table, stored: pa.Table) -> pa.Table:
+        if len(block) == 0:
+            return pa.schema({"digest": pa.string(), "nearest": pa.string()}).empty_table()
         candidates = [LanguageProfile.from_json(profile) for profile in stored["profile"].to_pylist()]
         own = block["text"].combine_chunks()
         parts = [_judge(own[rows], candidates, rules) for rows in arrays.text_slices(own, SLICE_BYTES)]
@@ -255,7 +290,7 @@ def _judge(
             "n_dup_lines": _count_duplicate_lines(texts),
             "n_repeat_words": n_repeats,
             "base_failed": failed,
-            "kept": ~failed & (unmeasured | (excess <= 1)),
+            "kept": ~failed & np.where(unmeasured, _is_prose(_shares(characters), rules), excess <= 1),
             "nearest_language": pa.array(nearest, pa.string(), mask=unmeasured),
             "character_distance": pa.array(distances[0], mask=unmeasured),
             "word_distance": pa.array(distances[1], mask=unmeasured),
@@ -271,7 +306,7 @@ def _compare(counts: np.ndarray, shares: np.ndarray, limit: float) -> tuple[np.n
 
 
 def _tally(texts: pa.Array, rules: Rules) -> pa.Table:
-    """Over the texts that pass the counting rules: each word's count, and the texts per class and share."""
+    """Over the texts that pass the counting rules: each word's count, the texts per class and share, and hashes."""
     words = split_words(texts)
     passed = ~_fails_counts(words, _count_repeat_words(words), rules)
     n_each = np.bincount(words.codes[np.repeat(passed, words.counts)], minlength=len(words.vocabulary))
@@ -279,7 +314,10 @@ def _tally(texts: pa.Array, rules: Rules) -> pa.Table:
     steps = np.rint((SHARE_STEPS - 1) * _shares(characters)).astype(np.int32)
     bins, n_documents = np.unique(steps + SHARE_STEPS * np.array(CHARACTER_CLASSES, np.int32), return_counts=True)
     of_words = pa.table({"word": _bare(words.vocabulary).cast(pa.string()), "n": n_each}).filter(n_each > 0)
-    return pa.concat_tables([of_words, pa.table({"bin": bins, "n": n_documents})], promote_options="default")
+    # The hashes only have to tell whether ``min_distinct_texts`` is reached, and so many from one slice settle that.
+    hashes = np.unique(hash_strings(texts)[passed]).view(np.int64)[: rules.min_distinct_texts]
+    of_texts = pa.table({"text_hash": hashes, "n": np.ones_like(hashes)})
+    return pa.concat_tables([of_words, pa.table({"bin": bins, "n": n_documents}), of_texts], promote_options="default")
 
 
 def _fails_counts(words: Words, n_repeats: np.ndarray, rules: Rules) -> np.ndarray:

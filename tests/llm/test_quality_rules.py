@@ -71,7 +71,9 @@ def test_the_smallest_of_many_languages_keeps_its_texts_whatever_their_tag(spark
     assert by_id(kept.select("doc_id")).keys() == set(range(len(rows)))
 
 
-def test_verdicts_do_not_depend_on_how_many_profiles_are_broadcast(spark, any_size):
+def test_verdicts_do_not_depend_on_how_many_profiles_are_broadcast(spark, configure, any_size):
+    """With so many partitions, some blocks get no text."""
+    configure({"spark.sql.shuffle.partitions": 48})
     rows = [(name, dialect(name, n)) for name in "aeo" for n in range(22)]
     rows += [("a", dialect("o", 50)), ("o", dialect("e", 51)), ("e", junk(1)), *(("o", text) for text in ODD_TEXTS)] * 2
     docs = tagged_documents(spark, rows)
@@ -79,6 +81,25 @@ def test_verdicts_do_not_depend_on_how_many_profiles_are_broadcast(spark, any_si
     assert by_id(shuffled) == by_id(quality_rules.judge_quality(docs))
 
 
+@pytest.mark.parametrize(("tag", "n_junk"), [("und", 1), (None, 1), ("und", 25)])
+def test_junk_under_a_tag_of_its_own_is_no_language(spark, tag, n_junk):
+    rows = [("a", prose(n)) for n in range(60)] + [("a", junk(1)), *((tag, junk(5 + 4 * n)) for n in range(n_junk))]
+    assert by_id(quality_rules.without_junk(tagged_documents(spark, rows))).keys() == set(range(60))
+
+
+def test_copies_of_one_text_vouch_only_for_their_own_tag(spark, any_size):
+    rows = [("a", prose(n)) for n in range(30)] + [("rare", dialect("o", 0))] * 25 + [("a", dialect("o", 1))]
+    assert by_id(quality_rules.without_junk(tagged_documents(spark, rows))).keys() == set(range(55))
+
+
+def test_a_language_in_another_script_is_not_taken_for_junk(spark):
+    # Made up for the test: random ideographs, with few spaces and no capitals.
+    points = np.random.default_rng(0).integers(0x4E00, 0x5E00, (21, 60, 5, 8))
+    texts = [" ".join("，".join("".join(map(chr, part)) for part in line) + "。" for line in text) for text in points]
+    rows = [("a", prose(n)) for n in range(60)] + list(zip(["a"] + ["b"] * 20, texts))
+    assert quality_rules.without_junk(tagged_documents(spark, rows)).count() == len(rows)
+
+
 def test_tables_without_usable_texts_need_no_profile(spark):
     assert quality_rules.judge_quality(documents(spark, {})).collect() == []
     assert quality_rules.without_junk(documents(spark, {1: None, 2: ""}).drop("lang")).collect() == []
