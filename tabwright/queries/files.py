@@ -1,6 +1,7 @@
 """Uploaded CSV files, exports and saved models."""
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tabwright.queries.datasets import cohort_and_model, label_domains, saved_pr
 from tabwright.queries.datasets_sql import COHORT_SQL, PLAUSIBLE_RANGES, POINT_SQL, each
 from tabwright.runtime import scratch_path, small_table, spread
 from tabwright.sources.csv_files import CsvLayout, export_csv, read_export
-from tabwright.sources.documents import load_feature_list, save_feature_list
+from tabwright.sources.documents import read_feature_list, save_feature_list
 from tabwright.sources.outputs import current, publish
 from tabwright.sources.uploads import check_files, infer_types
 
@@ -253,12 +254,8 @@ def feature_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     with publish(spark, scratch_path(spark, "features")) as folder:
         for workflow, spec in specs.items():
             save_feature_list(spark, f"{folder}/{workflow}", spec)
-    rows = [
-        (workflow, position, *feature)
-        for workflow in specs
-        for position, feature in enumerate(load_feature_list(spark, f"{folder}/{workflow}").roles.items())
-    ]
-    return small_table(spark, rows, "workflow string, position int, name string, role string")
+    lists = [read_feature_list(spark, f"{folder}/{name}").select(F.lit(name).alias("workflow"), "*") for name in specs]
+    return reduce(DataFrame.unionByName, lists)
 
 
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabwright import filesystem
 from tabwright.errors import MissingArtifact
@@ -37,6 +38,13 @@ def load_feature_list(spark: SparkSession, folder: str) -> FeatureSpec:
     return FeatureSpec.from_document(read_document(spark, f"{folder}/features.json", "feature list"))
 
 
+def read_feature_list(spark: SparkSession, folder: str) -> DataFrame:
+    """What ``save_feature_list`` wrote, as rows of ``position``, ``name`` and ``role``; an absent list is an error."""
+    path = require_saved(spark, f"{folder}/features.json", "feature list")
+    saved = spark.read.json(path, "features array<struct<name: string, role: string>>", multiLine=True, mode="FAILFAST")
+    return saved.select(F.posexplode("features").alias("position", "feature")).select("position", "feature.*")
+
+
 def write_json_lines(documents: DataFrame, path: str) -> None:
     """Write each row as one UTF-8 document on its own line, with nulls spelled out."""
     documents.write.json(path, ignoreNullFields=False)

@@ -193,6 +193,18 @@ def test_feature_lists_keep_order_and_roles(spark, empty_tables, tmp_path):
         load_feature_list(spark, str(tmp_path))
 
 
+def test_the_manifest_is_a_scan_of_the_saved_lists(spark, empty_tables):
+    manifest = files.feature_manifest(spark, empty_tables)
+    folders = {Path(path).parent.name: path.rpartition("/")[0] for path in manifest.inputFiles()}
+    assert folders.keys() == {"patients", "wines", "purchases"}
+    assert manifest.dtypes == [("workflow", "string"), ("position", "int"), ("name", "string"), ("role", "string")]
+    assert sorted(manifest.collect()) == [
+        (workflow, position, *feature)
+        for workflow, folder in sorted(folders.items())
+        for position, feature in enumerate(load_feature_list(spark, folder).roles.items())
+    ]
+
+
 def test_scratch_files_go_to_the_folder_that_the_session_names(spark):
     assert spark.conf.get(CHECKPOINT_SETTING) in scratch_path(spark, "anything")
 
