@@ -10,8 +10,9 @@ from tests.llm.made_up import COMMON_WORDS, ODD_TEXTS, by_id, documents, junk, p
 
 
 def dialect(name: str, seed: int, n_words: int = 200) -> str:
-    """Prose in a language made up for the tests, whose common words end in its name."""
-    return " ".join(word + name if word in COMMON_WORDS else word for word in prose(seed, n_words).split())
+    """Prose in a language made up for the tests, whose common words start with its name."""
+    words = prose(seed, n_words).split()
+    return " ".join(name + word if word.lower().rstrip(".") in COMMON_WORDS else word for word in words)
 
 
 def tagged_documents(spark, rows: list[tuple]):
