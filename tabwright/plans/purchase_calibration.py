@@ -13,7 +13,7 @@ from tabwright.functions.hashing import uniform
 from tabwright.operators.metrics import accuracy_and_baseline
 from tabwright.operators.profiling import union_all
 from tabwright.operators.splitting import is_test
-from tabwright.plans.purchase_targets import FOREST, split_purchases
+from tabwright.plans.purchase_targets import FOREST, stored_splits
 from tabwright.runtime import SEED, concurrently, materialize, staged
 from tabwright.sources.csv_files import export_csv
 from tabwright.sources.documents import save_feature_list, write_document
@@ -42,13 +42,13 @@ def calibrate(
     refused, since probabilities learned from it would look trustworthy and mean nothing.
     """
     rows = read_real_input(spark, source, replace(purchases.CSV, multi_line=multi_line), purchases.ID)
-    split = staged(split_purchases(rows, seed=seed), ["target", "split"])
+    splits = stored_splits(rows, seed)
     for_sigmoids = uniform(["target", purchases.ID], "calibration", seed) < CALIBRATION_SHARE
 
     with publish(spark, output) as folder:
 
         def calibrate_target(target: str) -> DataFrame:
-            own = split.where(F.col("target") == target).withColumnRenamed("label", "actual")
+            own = splits[target].withColumnRenamed("label", "actual")
             training, ids = own.where(~is_test()), [purchases.ID]
             forest = Classifier.fit(training.where(~for_sigmoids), ids, purchases.FEATURES, "actual", learner)
             model = forest.calibrated(training.where(for_sigmoids), ids, "actual")
